@@ -18,6 +18,7 @@ _CELLS = list(itertools.product(AGE_BANDS, GENDERS))
 
 # What a victim row can say about its age band and gender; None is unknown.
 _ANSWERS = list(itertools.product((None, *AGE_BANDS), (None, *GENDERS)))
+_VAGUE_ANSWERS = [answer for answer in _ANSWERS if None in answer]
 
 
 def allocate_unknown_victims(victims: DataFrame, iterations: int = 20) -> DataFrame:
@@ -37,7 +38,9 @@ def allocate_unknown_victims(victims: DataFrame, iterations: int = 20) -> DataFr
     people = _array(f"sum(if(answer = {no}, weight, 0))" for no in range(len(_ANSWERS)))
     places = answers.groupBy("chv_localidade").agg(F.expr(people).alias("people"))
 
-    start, step = f"array_repeat(1D, {len(_CELLS)})", _array(map(_next_value, _CELLS))
+    rates = _array(map(_people_per_unit, _VAGUE_ANSWERS))
+    start = f"array_repeat(1D, {len(_CELLS)})"
+    step = f"transform(array({rates}), rates -> {_array(map(_next_value, _CELLS))})[0]"
     estimates = f"aggregate(array_repeat(0, {iterations}), {start}, (cells, ignored) -> {step})"
     cells = _array(
         f"struct({literals(cell)}, {_people(cell)}, estimates[{no}])" for no, cell in enumerate(_CELLS)
@@ -67,5 +70,6 @@ def _people_per_unit(answer: tuple) -> str:
 
 def _next_value(cell: tuple) -> str:
     band, gender = cell
-    shares = " + ".join(map(_people_per_unit, [(band, None), (None, gender), (None, None)]))
+    fitted_by = [(band, None), (None, gender), (None, None)]
+    shares = " + ".join(f"rates[{_VAGUE_ANSWERS.index(answer)}]" for answer in fitted_by)
     return f"{_people(cell)} + cells[{_CELLS.index(cell)}] * ({shares})"

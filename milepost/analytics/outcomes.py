@@ -2,70 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.analytics.category_model import CategoryModel
 from milepost.domains import ROAD_ATTRIBUTES, VICTIM_ATTRIBUTES, value_of
 from milepost.history.current import current_accidents
 from milepost.operators.joins import lookup
-from milepost.runtime.scratch import stage, stage_and_measure
+from milepost.runtime.scratch import stage
 
 FATALITY_PREDICTORS = (*ROAD_ATTRIBUTES, "tp_acidente", "cond_meteorologica")
 SEVERITIES = ("ILESO", "LEVE", "GRAVE", "OBITO")
 _VICTIM_PREDICTORS = tuple(name for name in VICTIM_ATTRIBUTES if name != "gravidade_lesao")
 _ACCIDENT_PREDICTORS = ("fase_dia", "lim_velocidade", "tp_acidente")
 
-# Hashing fixes the model's size however many spellings turn up, and needs no vocabulary.
-_HASHED_FEATURES = 1 << 14
-
-# The effect of one value on the log odds is expected to be about this large. The ridge penalty
-# follows from it, so it tames rare spellings and fades as the evidence grows.
-_TYPICAL_EFFECT = 0.4
-
-
-@dataclass(frozen=True)
-class CategoryModel:
-    """A logistic regression on one indicator per predictor value. Null and new values add nothing."""
-
-    hasher: FeatureHasher
-    regression: LogisticRegressionModel
-
-    @classmethod
-    def fit(cls, rows: DataFrame, predictors: Sequence[str], label: str, classes: int) -> CategoryModel:
-        """Learn a ``label`` from 0 to ``classes - 1`` on the counted distinct rows."""
-        counts = rows.groupBy(*predictors, F.col(label).cast("double").alias("_class")).count()
-        # One row per class without predictors keeps every class possible, even with no data.
-        smoothing = rows.sparkSession.range(classes, numPartitions=1).selectExpr(
-            "double(id) AS _class", "1L AS count"
-        )
-        training, seen = stage_and_measure(
-            counts.unionByName(smoothing, allowMissingColumns=True), examples=F.sum("count")
-        )
-        hasher = FeatureHasher(
-            inputCols=list(predictors), outputCol="_features", numFeatures=_HASHED_FEATURES
-        )
-        regression = LogisticRegression(
-            featuresCol="_features",
-            labelCol="_class",
-            weightCol="count",
-            probabilityCol="_probability",
-            regParam=1 / (_TYPICAL_EFFECT**2 * seen["examples"]),
-            standardization=False,
-            tol=1e-4,
-        )
-        return cls(hasher, regression.fit(hasher.transform(training)))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, an array with one entry per class."""
-        scored = self.regression.transform(self.hasher.transform(rows))
-        return scored.select(*rows.columns, vector_to_array(F.col("_probability")).alias("probabilities"))
-
 
 def score_fatality(accidents: DataFrame, from_year: int) -> DataFrame:
     """Learn from the accidents before ``from_year`` how likely each later one was to be fatal."""

@@ -23,10 +23,11 @@ KNOWN_FORMATS = (
 # Where a file's values fit several orders of fields equally well, the earlier one here wins.
 _FIELD_ORDERS = (("yyyy", "MM", "dd"), ("dd", "MM", "yyyy"), ("MM", "dd", "yyyy"), ("yyyy", "dd", "MM"))
 
-# Three groups of digits with the same mark between them, or eight digits; then an optional time.
+# Eight digits, or three groups with the same mark between them and the year at one end; then an
+# optional time.
 _DAY_PART = (
-    r"^\s*(\d{8}|\d{1,4}([\p{Punct} ])\d{1,2}\2\d{1,4})"
-    r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?\s*\z"
+    r"^\s*+(\d{4}([\p{Punct} ])\d\d?\2\d\d?|\d\d?([\p{Punct} ])\d\d?\3\d{4}|\d{8})"
+    r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?\s*+\z"
 )
 
 
@@ -48,23 +49,15 @@ def guess_dates(rows: DataFrame, name: str, file_columns: Sequence[str]) -> Data
     """
     shaped = _with_layout(rows, name)
     keys = [*file_columns, "_mark", "_year_first"]
-    spellings = shaped.where(F.col("_day") != "").groupBy(*keys, "_day").count()
-    votes = spellings.groupBy(*keys).agg(
-        F.array(
-            *(
-                F.sum(F.when(_read(order).isNotNull(), F.col("count")).otherwise(0))
-                for order in _FIELD_ORDERS
-            )
-        ).alias("_votes")
-    )
+    spellings = shaped.groupBy(*keys, "_day").count()
+    support = ", ".join(f"sum(if({_read(order)} IS NULL, 0, count))" for order in _FIELD_ORDERS)
+    votes = spellings.groupBy(*keys).agg(F.expr(f"array({support}) AS _votes"))
     layouts = stage(_elect(votes, keys, file_columns))
     files = layouts.select(*file_columns, "file_format").distinct()
     decided = lookup(lookup(shaped, layouts.drop("file_format"), keys), files, file_columns)
-    day = F.coalesce(
-        *(F.when(F.col("_order") == no, _read(order)) for no, order in enumerate(_FIELD_ORDERS))
-    )
+    readings = " ".join(f"WHEN {no} THEN {_read(order)}" for no, order in enumerate(_FIELD_ORDERS))
     was_read = F.col("data").isNotNull()
-    return decided.withColumn("data", day).select(
+    return decided.withColumn("data", F.expr(f"CASE _order {readings} END")).select(
         *rows.columns,
         "data",
         F.when(was_read, F.col("date_format")).alias("date_format"),
@@ -74,25 +67,30 @@ def guess_dates(rows: DataFrame, name: str, file_columns: Sequence[str]) -> Data
 
 
 def _with_layout(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumn("_day", F.regexp_extract(name, _DAY_PART, 1)).withColumns(
-        {
-            "_mark": F.regexp_extract("_day", r"\D", 0),
-            "_year_first": F.col("_day").rlike(r"^\d{4}\D"),
-        }
+    mark = "substr(_day, if(_year_first, 5, -5), 1)"
+    return (
+        rows.withColumn("_day", F.regexp_extract(name, _DAY_PART, 1))
+        .withColumn("_year_first", F.col("_day").rlike(r"^\d{4}\D"))
+        .withColumn("_mark", F.expr(f"if({mark} >= '0' AND {mark} <= '9', '', {mark})"))
     )
 
 
-def _read(order: Sequence[str]) -> Column:
-    """The day that ``_day`` names if its fields stand in this order."""
-    packed = "".join(rf"(\d{{{len(field)}}})" for field in order)
-    marked = r"\D".join(r"(\d{4})" if field == "yyyy" else r"(\d\d?)" for field in order)
-    groups = [order.index(field) + 1 for field in ("yyyy", "MM", "dd")]
-    iso = "-".join(f"${group}${group + 3}" for group in groups)
-    pattern = rf"^(?:{packed}|{marked})\z"
-    day = F.regexp_replace("_day", pattern, iso).try_cast("date")
-    # Eight digits are only believed to be a day if the year is plausible for a record.
-    years = F.when(F.col("_mark") == "", F.year(day).between(1900, 2099)).otherwise(F.year(day) > 0)
-    return F.when(F.col("_day").rlike(pattern) & years, day)
+def _read(order: Sequence[str]) -> str:
+    """SQL for the day that ``_day`` names if its fields stand in this order.
+
+    Eight digits are only believed to be a day if the year is plausible for a record.
+    """
+    fields = ("yyyy", "MM", "dd")
+    packed = [f"substr(_day, {''.join(order).index(field) + 1}, {len(field)})" for field in fields]
+    marked = [
+        f"substring_index(substring_index(_day, _mark, {order.index(field) + 1}), _mark, -1)"
+        for field in fields
+    ]
+    return f"""try_cast(CASE
+        WHEN _mark = '' AND {packed[0]} >= '1900' AND {packed[0]} < '2100'
+        THEN concat_ws('-', {", ".join(packed)})
+        WHEN _mark != '' AND _year_first = {order[0] == "yyyy"} AND {marked[0]} != '0000'
+        THEN concat_ws('-', {", ".join(marked)}) END AS DATE)"""
 
 
 def _elect(votes: DataFrame, keys: Sequence[str], file_columns: Sequence[str]) -> DataFrame:

@@ -32,7 +32,8 @@ _ISO_DAY = literal(rf"^{_format_pattern('yyyy-MM-dd')}(?:[ T]{_format_pattern('H
 def as_date(name: str) -> Column:
     """A real day written ``yyyy-MM-dd``; a valid time after a space or ``T`` is dropped."""
     text = identifier(name)
-    return F.expr(f"CASE WHEN {text} RLIKE {_ISO_DAY} THEN try_cast(left({text}, 10) AS DATE) END")
+    is_iso = f"{text} < ':' AND octet_length({text}) >= 10 AND {text} RLIKE {_ISO_DAY}"
+    return F.expr(f"CASE WHEN {is_iso} THEN try_cast({text} AS DATE) END")
 
 
 def as_date_in(name: str, date_format: str) -> Column:

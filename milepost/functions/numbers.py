@@ -2,6 +2,9 @@
 
 A plain cast won't do: to ``double`` it accepts ``1d`` and ``NaN`` and corrupts 17-digit
 identifiers, and to ``bigint`` it rejects ``3.0`` and ``1e3``.
+
+The expressions are kept short on purpose. Spark compiles a whole projection into one method, and
+the JVM never optimizes a method of more than 8,000 bytes, which makes it several times slower.
 """
 
 from __future__ import annotations
@@ -12,65 +15,80 @@ from pyspark.sql import functions as F
 from milepost.functions.sqltext import identifier
 
 # Groups: digits before the point, digits after it, exponent.
-_NUMBER = r"r'^\s*+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z'"
-_PLAIN_INTEGER = r"r'^\s*+[+-]?\d++\s*+\z'"
+_NUMBER = r"\s*+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
+_ZERO = rf"(?![^eE]*[1-9]){_NUMBER}"
+_UP_TO_19_DIGITS = rf"(?![^eE1-9]*+[1-9](?:\.?\d){{18}}[0.]*+[1-9]){_NUMBER}"
+_PLAIN_INTEGER = r"\s*+[+-]?\d++\s*+\z"
 
 # So many digits always fit the type, which lets nearly every value skip the exact reading.
 _SAFE_DIGITS = {"int": 9, "bigint": 18}
 
 
-def _is_number(text: str) -> str:
-    return f"({text} RLIKE {_NUMBER} AND abs(try_cast({text} AS DOUBLE)) < double('inf'))"
-
-
-def _significant_digits(text: str) -> str:
-    return f"length(trim(TRAILING '0' FROM regexp_replace({text}, {_NUMBER}, '$1$2')))"
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE r'^{pattern}'"
 
 
-def _is_whole(text: str) -> str:
-    """Decided on the digits themselves, because no numeric type holds every fraction."""
-    digits = _significant_digits(text)
-    point = f"length(regexp_extract({text}, {_NUMBER}, 1))"
-    exponent = f"try_cast(concat(regexp_extract({text}, {_NUMBER}, 3), '.0') AS DOUBLE)"
-    return f"({_is_number(text)} AND {digits} <= greatest(0, {point} + {exponent}))"
+def _is_digit(text: str) -> str:
+    """Most counts are a single digit, which can be told without a regular expression."""
+    return f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
 
 
 def _is_short(text: str, data_type: str) -> str:
-    return rf"{text} RLIKE r'^\d{{1,{_SAFE_DIGITS[data_type]}}}\z'"
+    return _matches(text, rf"\d{{1,{_SAFE_DIGITS[data_type]}}}\z")
 
 
-def _whole_value(text: str, data_type: str) -> str:
-    exact = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS {data_type})"
-    return f"if(try_cast({text} AS DOUBLE) = 0, 0, {exact})"
+def _is_number(text: str) -> str:
+    """Whatever can start a number sorts before the colon, so words are turned away at once."""
+    finite = f"abs(try_cast({text} AS DOUBLE)) < double('inf')"
+    return f"{text} < ':' AND {_matches(text, _NUMBER)} AND {finite}"
 
 
 def as_number(name: str) -> Column:
     """A finite decimal number with optional sign, exponent and padding, as a double."""
     text = identifier(name)
-    return F.expr(f"CASE WHEN {_is_number(text)} THEN try_cast({text} AS DOUBLE) + 0D END")
+    return F.expr(
+        f"CASE WHEN {_is_digit(text)} THEN double(try_cast({text} AS INT)) "
+        f"WHEN {_is_number(text)} THEN try_cast({text} AS DOUBLE) + 0D END"
+    )
 
 
 def as_integer(name: str, data_type: str = "int") -> Column:
-    """A number that is exactly whole (``007``, ``3.0``, ``1e3``) and fits ``int`` or ``bigint``."""
+    """A number that is exactly whole (``007``, ``3.0``, ``1e3``) and fits ``int`` or ``bigint``.
+
+    Such a number has at most 19 significant digits. Any number of at least 1 with so few digits
+    is held exactly by 19 decimal places, which then show whether it has a fraction.
+    """
     text = identifier(name)
-    return F.expr(
-        f"CASE WHEN {_is_short(text, data_type)} THEN try_cast({text} AS {data_type}) "
-        f"WHEN {_is_whole(text)} THEN {_whole_value(text, data_type)} END"
-    )
+    decimal = f"try_cast(try_cast({text} AS DECIMAL(38, 19)) AS STRING)"
+    digits = f"""CASE
+        WHEN {_is_digit(text)} OR {_is_short(text, data_type)} THEN {text}
+        WHEN {_matches(text, _ZERO)} THEN '0'
+        WHEN {_matches(text, _UP_TO_19_DIGITS)} AND abs(try_cast({text} AS DOUBLE)) >= 1
+        THEN replace({decimal}, '.{"0" * 19}') END"""
+    return F.expr(f"try_cast({digits} AS {data_type})")
 
 
 def as_plain_integer(name: str) -> Column:
     """A 64-bit integer written without a point or an exponent."""
     text = identifier(name)
-    return F.expr(f"CASE WHEN {text} RLIKE {_PLAIN_INTEGER} THEN try_cast({text} AS BIGINT) END")
+    return F.expr(f"CASE WHEN {_matches(text, _PLAIN_INTEGER)} THEN try_cast({text} AS BIGINT) END")
 
 
 def overflows(name: str, data_type: str) -> Column:
-    """Whether the text is a whole number outside the range of ``int`` or ``bigint``."""
+    """Whether the text is a whole number outside the range of ``int`` or ``bigint``.
+
+    No numeric type holds every such number, so wholeness is decided on the digits. That rare and
+    long test stands in a lambda, which Spark evaluates outside the generated method.
+    """
     text = identifier(name)
+    digits = f"length(trim(TRAILING '0' FROM regexp_replace(_text, r'^{_NUMBER}', '$1$2')))"
+    point = f"length(regexp_extract(_text, r'^{_NUMBER}', 1))"
+    exponent = f"try_cast(concat(regexp_extract(_text, r'^{_NUMBER}', 3), '.0') AS DOUBLE)"
+    misfits = f"try_cast(try_cast(_text AS DECIMAL(38, 0)) AS {data_type}) IS NULL"
+    exact = f"{_is_number('_text')} AND {digits} > 0 AND {digits} <= {point} + {exponent}"
     return F.expr(
-        f"CASE WHEN {_is_short(text, data_type)} THEN false "
-        f"WHEN {_is_whole(text)} THEN {_whole_value(text, data_type)} IS NULL ELSE false END"
+        f"if({text} IS NULL OR {_is_digit(text)} OR {_is_short(text, data_type)}, false, "
+        f"exists(array({text}), _text -> {exact} AND {misfits}))"
     )
 
 

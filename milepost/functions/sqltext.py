@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,7 +14,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Braces are escaped too, because Spark expands ``${...}`` before it parses."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

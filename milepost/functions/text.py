@@ -63,14 +63,18 @@ def null_if_empty(name: str) -> Column:
 
 def normalize_flag(name: str) -> Column:
     """Map a flag through ``FLAG_VALUES``, ignoring case and Unicode white space at its ends."""
-    answer = rf"upper(regexp_replace({identifier(name)}, r'(?U)^\s++|(?<!\s)\s++\z', ''))"
-    pairs = literals(text for pair in FLAG_VALUES.items() for text in pair)
-    return F.expr(f"try_element_at(map({pairs}), {answer})")
+    raw = identifier(name)
+    tidied = rf"upper(regexp_replace({raw}, r'(?U)^\s++|(?<!\s)\s++\z', ''))"
+    values = f"map({literals(text for pair in FLAG_VALUES.items() for text in pair)})"
+    # Nearly all answers are tidy already and are found by the first, much cheaper lookup.
+    return F.expr(f"coalesce(try_element_at({values}, {raw}), try_element_at({values}, {tidied}))")
 
 
 def too_long(name: str, max_length: int) -> Column:
     """Whether a ``VARCHAR(max_length)`` column would refuse the text; trailing spaces are free."""
-    return F.expr(f"coalesce(length(rtrim({identifier(name)})) > {max_length}, false)")
+    text = identifier(name)
+    exceeds = f"octet_length({text}) > {max_length} AND length(rtrim({text})) > {max_length}"
+    return F.expr(f"{text} IS NOT NULL AND {exceeds}")
 
 
 def holds(condition: Column) -> Column:

@@ -91,7 +91,7 @@ def summarize_deliveries(store: TableStore, accidents: DataFrame) -> None:
         done = delivery_dates(changes.read(SUMMARY_TABLE)) if changes.has(SUMMARY_TABLE) else []
         new = accidents.where(F.col("num_acidente").isNotNull() & ~F.col("reference_date").isin(done))
         summaries = new.groupBy("reference_date", F.year(value_of("data_acidente")).alias("ano")).agg(
-            F.count("*").alias("row_count"), distinct_sketch("num_acidente").alias("numbers")
+            F.count("*").alias("row_count"), F.expr(distinct_sketch("num_acidente")).alias("numbers")
         )
         changes.append(SUMMARY_TABLE, summaries)
         changes.commit()

@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.sqltext import identifier
-
-# A stretch of 2 ** 20 distinct positions holds at most about a million rows.
-_STRETCH_BITS = 20
+from milepost.operators.ordering import STRETCH_BITS
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Column) -> DataFrame:
@@ -49,7 +47,7 @@ def with_previous(rows: DataFrame, key: str, position: str, value: str, name: st
     then only the first row of each stretch meets the rest of its key, to be handed the last
     value of the stretch before.
     """
-    stretch = F.shiftright(position, _STRETCH_BITS)
+    stretch = F.shiftright(position, STRETCH_BITS)
     nearby = Window.partitionBy(key, "_stretch").orderBy(position)
     whole = nearby.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = rows.withColumn("_stretch", stretch).withColumns(

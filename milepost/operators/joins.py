@@ -29,14 +29,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*theirs.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """``join_null_safe`` for ``rows`` among which one key may be very frequent.
 
     Nothing is forced into a broadcast: Spark broadcasts ``table`` if it is under the session's
     threshold. Otherwise both sides are shuffled, and the most frequent keys of ``rows`` are
-    salted over all partitions.
+    salted over all partitions. ``keys_from`` can name a cheaper frame in which to find them.
     """
-    if _is_broadcast(table) or not (hashes := _hot_key_hashes(rows, on)):
+    if is_broadcast(table) or not (hashes := _hot_key_hashes(keys_from or rows, on)):
         return join_null_safe(rows, table, on, how)
     return join_null_safe(*_salt(rows, table, on, hashes), [*on, "_salt"], how).drop("_salt")
 
@@ -68,10 +74,10 @@ def measured(table: DataFrame) -> DataFrame:
     An aggregate is estimated to be about as large as its input, so the other side would be
     shuffled before Spark found out otherwise. A staged table is judged by its bytes.
     """
-    return table if _is_broadcast(table) else stage(table)
+    return table if is_broadcast(table) else stage(table)
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def is_broadcast(table: DataFrame) -> bool:
     """Whether the planner's own size check will choose to broadcast the table."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

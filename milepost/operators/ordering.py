@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.sqltext import column
-from milepost.runtime.scratch import stage_and_measure
+from milepost.operators.frames import small_table
+from milepost.runtime.scratch import stage, stage_and_measure
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
+# Positions are grouped into stretches of 2 ** 18, and at most this many stretches are collected.
+STRETCH_BITS = 18
+_MAX_LISTED_STRETCHES = 50_000
+
 
 def nulls_last(names: Sequence[str], descending: Collection[str] = ()) -> list[Column]:
     """A sort order with nulls at the end in either direction. Text sorts by code point."""
@@ -42,6 +47,37 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int
     return staged.select(number.alias(name), "*").drop("_place")
 
 
+def number_by_position(
+    rows: DataFrame, position: str, ties: Sequence[str], name: str, start: int = 1
+) -> DataFrame:
+    """``number_rows`` for an order that starts with an integer ``position`` that few rows share.
+
+    The position's high bits already cut the rows into bounded stretches, the same in every run,
+    so nothing is sampled or staged. ``rows`` is read twice, the first time for that column only.
+    """
+    placed = rows.withColumn("_stretch", F.shiftright(position, STRETCH_BITS))
+    starts = _stretch_starts(placed.groupBy("_stretch").agg(F.count("*").alias("_size")), start)
+    within = Window.partitionBy("_stretch").orderBy(*nulls_last([position, *ties]))
+    number = F.col("_start") + F.row_number().over(within) - 1
+    return placed.join(starts, "_stretch").select(number.alias(name), *map(column, rows.columns))
+
+
+def _stretch_starts(sizes: DataFrame, start: int) -> DataFrame:
+    """Running sums of the sizes. Too many to list are summed within stretches of stretches."""
+    listed = sorted(sizes.limit(_MAX_LISTED_STRETCHES + 1).collect())
+    if len(listed) <= _MAX_LISTED_STRETCHES:
+        starts = itertools.accumulate((size for _, size in listed), initial=start)
+        pairs = zip((stretch for stretch, _ in listed), starts)
+        return small_table(sizes.sparkSession, pairs, "_stretch bigint, _start bigint")
+    inner = stage(sizes).selectExpr(
+        "_stretch AS _inner", "_size", f"shiftright(_stretch, {STRETCH_BITS}) AS _stretch"
+    )
+    outer = _stretch_starts(inner.groupBy("_stretch").agg(F.sum("_size").alias("_size")), start)
+    earlier = "sum(_size) OVER (PARTITION BY _stretch ORDER BY _inner) - _size"
+    joined = inner.join(outer, "_stretch")
+    return stage(joined.selectExpr("_inner AS _stretch", f"_start + {earlier} AS _start"))
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -1,75 +1,85 @@
-"""Exact order statistics and moments of groups that don't fit in one task."""
+"""Exact quantiles and moments of weighted values, for groups that don't fit in one task.
+
+Each row stands for ``weight`` copies of its ``value``. Groups and values must not be null.
+"""
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import measured
 from milepost.runtime.scratch import stage
 
+# Sorted values are cut into runs of at most 2 ** 14 rows.
+_RUN_BITS = 14
+
 
 def describe_weighted(
     rows: DataFrame, groups: Sequence[str], value: str, weight: str, levels: Mapping[str, float]
 ) -> DataFrame:
-    """Per group: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and exact quantiles.
+    """Per group: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and the named quantiles.
 
-    Each row stands for ``weight`` copies of its value; groups and values must not be null. The
-    quantiles are interpolated linearly and named by ``levels``. Spark's ``percentile`` keeps all
-    of a group's distinct values in one task's memory. Here they are split into ranges, the
-    ranges' weights show which of them hold a wanted rank, and only those few are sorted.
+    Quantiles are interpolated linearly. Spark's ``percentile`` keeps all of a group's distinct
+    values in one task's memory. Here all values are sorted across the cluster and cut into runs,
+    a group's weight in each shows which of them hold a wanted rank, and only those are searched.
     """
     values = rows.select(*groups, F.col(value).alias("_value"), F.col(weight).alias("_weight"))
-    split = values.repartitionByRange(*groups, "_value")
-    ranged = stage(split.withColumn("_range", F.spark_partition_id()))
-    placed = ranged.join(measured(_range_totals(ranged, groups)), [*groups, "_range"])
-
-    moments = placed.groupBy(*groups).agg(
-        F.max("_total").alias("count"),
-        F.max("_mean").alias("mean"),
-        F.expr("sqrt(try_divide(sum(_weight * pow(_value - _mean, 2)), max(_total) - 1)) AS std"),
-        F.min("_value").alias("min"),
-        F.max("_value").alias("max"),
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+    runs = stage(values.orderBy("_value").withColumn("_run", run))
+    return _moments(runs, groups).join(_quantiles(runs, groups, levels), list(groups))
+
+
+def _moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Values of equal weight go through Spark's stable variance, and those parts are pooled."""
+    parts = values.groupBy(*groups, "_weight").agg(
+        F.expr("sum(_weight) AS size"),
+        F.expr("avg(_value) AS centre"),
+        F.expr("var_pop(_value) AS spread"),
+        F.expr("min(_value) AS min"),
+        F.expr("max(_value) AS max"),
     )
-    within_range = Window.partitionBy(*groups, "_range").orderBy("_value")
-    quantiles = (
-        placed.where(functools.reduce(operator.or_, map(_range_holds, levels.values())))
-        .withColumn("_end", F.col("_start") + F.sum("_weight").over(within_range))
-        .groupBy(*groups)
-        .agg(*(_interpolated(level).alias(name) for name, level in levels.items()))
+    group = Window.partitionBy(*groups)
+    mean = F.expr("sum(size * centre)").over(group) / F.sum("size").over(group)
+    squares = "sum(size * (spread + pow(centre - mean, 2)))"
+    return (
+        parts.withColumn("mean", mean)
+        .groupBy(*groups, "mean")
+        .agg(
+            F.expr("sum(size) AS count"),
+            F.expr(f"sqrt(try_divide({squares}, sum(size) - 1)) AS std"),
+            F.expr("min(min) AS min"),
+            F.expr("max(max) AS max"),
+        )
     )
-    return moments.join(quantiles, list(groups))
 
 
-def _range_totals(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One row per group and range: the ranks that it covers, and the group's size and mean."""
+def _quantiles(runs: DataFrame, groups: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     group = Window.partitionBy(*groups)
-    sums = ranged.groupBy(*groups, "_range").agg(
-        F.expr("sum(_weight) AS _size"), F.expr("sum(_weight * _value) AS _sum")
-    )
-    return sums.select(
-        *groups,
-        "_range",
-        "_size",
-        (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_start"),
-        F.sum("_size").over(group).alias("_total"),
-        (F.sum("_sum").over(group) / F.sum("_size").over(group)).alias("_mean"),
+    ranks = {name: f"((_total - 1) * {float(level)}D)" for name, level in levels.items()}
+    holds_a_rank = (f"_start <= ceil({r}) AND _start + _size > floor({r})" for r in ranks.values())
+    wanted = (
+        runs.groupBy(*groups, "_run")
+        .agg(F.sum("_weight").alias("_size"))
+        .select(
+            "*",
+            (F.sum("_size").over(group.orderBy("_run")) - F.col("_size")).alias("_start"),
+            F.sum("_size").over(group).alias("_total"),
+        )
+        .where(" OR ".join(holds_a_rank))
     )
 
+    def interpolated(rank: str) -> str:
+        below, above = (f"min(if(_end > {to}({rank}), _value, NULL))" for to in ("floor", "ceil"))
+        return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
 
-def _rank(level: float) -> str:
-    return f"((_total - 1) * {float(level)}D)"
-
-
-def _range_holds(level: float) -> Column:
-    return F.expr(f"_start <= ceil({_rank(level)}) AND _start + _size > floor({_rank(level)})")
-
-
-def _interpolated(level: float) -> Column:
-    rank = _rank(level)
-    below, above = (f"min(if(_end > {whole}({rank}), _value, NULL))" for whole in ("floor", "ceil"))
-    return F.expr(f"{below} + ({above} - {below}) * max({rank} - floor({rank}))")
+    within_run = Window.partitionBy(*groups, "_run").orderBy("_value")
+    return (
+        runs.join(measured(wanted), [*groups, "_run"])
+        .repartition(*groups)
+        .withColumn("_end", F.col("_start") + F.sum("_weight").over(within_run))
+        .groupBy(*groups)
+        .agg(*(F.expr(interpolated(rank)).alias(name) for name, rank in ranks.items()))
+    )

@@ -32,6 +32,15 @@ def _oversized(domain: str, tables: Sequence[Table]) -> str:
     return f"({' OR '.join(['false', *own])})"
 
 
+def fitting_star(condition: str = "true") -> str:
+    """The tables with suffix ``_fit``, built from the chosen rows that break no limit."""
+    fitting = ", ".join(
+        f"{d.name}_fit AS (FROM {d.name} WHERE {condition} AND NOT {_oversized(d.name, TABLES)})"
+        for d in DOMAINS
+    )
+    return f"{fitting}, {dimensions('_fit')}, {facts('_fit')}"
+
+
 def verdict(suffix: str, tables: Sequence[Table]) -> str:
     """The one-row table ``verdict<suffix>``: whether that build may be ``published``."""
     faults = [f"SELECT 1 FROM {fact.name}{suffix} WHERE {unresolved(fact)}" for fact in FACTS]
@@ -98,9 +107,6 @@ _COLUMN_COUNTS = union(
 )
 EXPORTED_COLUMN_COUNTS = f"WITH {STAR} SELECT * FROM ({_COLUMN_COUNTS})"
 
-_FITTING = ", ".join(
-    f"{d.name}_fit AS (FROM {d.name} WHERE NOT {_oversized(d.name, TABLES)})" for d in DOMAINS
-)
 _OUTCOMES = union(
     [
         *(
@@ -115,7 +121,7 @@ _OUTCOMES = union(
         "SELECT 'localidade', 'loaded', row_id FROM localidade_fit",
     ]
 )
-QUARANTINE_OUTCOMES = f"""WITH {_FITTING}, {dimensions("_fit")}, {facts("_fit")}
+QUARANTINE_OUTCOMES = f"""WITH {fitting_star()}
 SELECT table_name, outcome, count(DISTINCT row_id) AS source_rows, min(row_id) AS first_row_id,
     CASE WHEN outcome != 'loaded' THEN 0
         WHEN table_name = 'localidade' THEN (SELECT count(*) FROM dim_localidade_fit)

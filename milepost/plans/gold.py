@@ -1,11 +1,12 @@
 """Silver to gold: the strict loads, which publish everything or nothing.
 
-Tables are written straight into an open transaction and checked by the same pass that writes
-them. A load with any fault is not committed, so readers keep the tables that they had.
+A load with an unresolved key, or a value that is too long or too large, is not committed, so
+readers keep the tables that they had. Its report names every table and count at fault.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -17,9 +18,10 @@ from milepost.domains import Sources
 from milepost.operators.ordering import preview
 from milepost.quality.keys import any_null
 from milepost.quality.limits import audit_limits
-from milepost.runtime.scratch import scratch_scope
+from milepost.runtime.scratch import scratch_scope, stage_and_measure
 from milepost.runtime.threads import map_together, run_together
 from milepost.sinks.store import Snapshot, TableStore, Transaction
+from milepost.sources.deliveries import delivered
 from milepost.star.dimensions import build_dimension
 from milepost.star.facts import number_fact, resolve_keys
 from milepost.star.model import DIMENSIONS, FACTS, TABLES
@@ -27,7 +29,8 @@ from milepost.star.schema import Dimension, Fact, Table
 
 logger = logging.getLogger(__name__)
 
-_APPENDED_BATCHES = "appended_batches"
+# The mark that lists, per source domain, the deliveries that its fact holds.
+LOADED_DELIVERIES = "loaded_deliveries"
 
 
 class LoadRefused(ValueError):
@@ -53,6 +56,7 @@ class LoadReport:
 
     built_rows: dict[str, int] = field(default_factory=dict)
     null_key_rows: dict[str, int] = field(default_factory=dict)
+    deliveries: dict[str, list[str]] = field(default_factory=dict)
     faults: list[Fault] = field(default_factory=list)
 
     @property
@@ -94,59 +98,43 @@ def previews(snapshot: Snapshot, rows: int = 5) -> dict[str, tuple[int, DataFram
 
 def refresh_all(store: TableStore, sources: Sources) -> LoadReport:
     """Rebuild the five dimensions and then the three facts, with new keys throughout."""
-    _require_domains(sources, TABLES)
     create_tables(store)
-    report = LoadReport()
-    with scratch_scope(store.spark), store.transaction() as changes:
-
-        def build() -> None:
-            report.built_rows |= write_dimensions(changes, DIMENSIONS, sources)
-            _write_facts(changes, sources, sources, report, append=False)
-
-        run_together(store.spark, build, lambda: _check_limits(sources, TABLES, report))
-        _finish("Full refresh", changes, report)
-    return report
+    with store.transaction() as changes:
+        return _load("Full refresh", changes, DIMENSIONS, sources)
 
 
 def refresh_facts(store: TableStore, sources: Sources) -> LoadReport:
     """Rebuild the three facts against the stored dimensions, whose keys stay as they are."""
-    _require_domains(sources, FACTS)
     create_tables(store)
-    report = LoadReport()
-    with scratch_scope(store.spark), store.transaction() as changes:
-        run_together(
-            store.spark,
-            lambda: _write_facts(changes, sources, sources, report, append=False),
-            lambda: _check_limits(sources, FACTS, report),
-        )
-        _finish("Facts refresh", changes, report)
-    return report
+    with store.transaction() as changes:
+        return _load("Facts refresh", changes, (), sources)
 
 
-def append_facts(
-    store: TableStore, batch_name: str, batch: Sources, parents: Sources | None = None
+def append_deliveries(
+    store: TableStore, sources: Sources, since: str | None = None, before: str | None = None
 ) -> LoadReport:
-    """Add a batch to the stored facts, continuing each key sequence.
+    """Add the deliveries from ``since`` until ``before`` to the facts, continuing their keys.
 
-    ``parents`` holds the accidents among which vehicles find theirs, normally all delivered so
-    far. A batch whose name has been appended before is skipped, so a retry repeats no rows.
+    Vehicles find their accident among all deliveries until ``before``. Deliveries that the facts
+    already hold are skipped, so neither a retry nor an overlapping range repeats a row.
     """
-    _require_domains(batch, FACTS)
     create_tables(store)
-    report = LoadReport()
-    with scratch_scope(store.spark), store.transaction() as changes:
-        appended = changes.marks.setdefault(_APPENDED_BATCHES, [])
-        if batch_name in appended:
-            logger.info("Batch %s was appended before", batch_name)
-            return report
-        appended.append(batch_name)
-        run_together(
-            store.spark,
-            lambda: _write_facts(changes, batch, parents or batch, report, append=True),
-            lambda: _check_limits(batch, FACTS, report),
-        )
-        _finish(f"Batch {batch_name}", changes, report)
-    return report
+    with store.transaction() as changes:
+        held = changes.marks.get(LOADED_DELIVERIES, {})
+        batch = {
+            domain: rows.where(~F.col("reference_date").isin(held.get(domain, [])))
+            for domain, rows in delivered(sources, since, before).items()
+        }
+        title = f"Append from {since or 'the start'} until {before or 'now'}"
+        return _load(title, changes, (), batch, delivered(sources, before=before), append=True)
+
+
+def record_deliveries(
+    changes: Transaction, fact: Fact, deliveries: Iterable[str], replace: bool = False
+) -> None:
+    """Note which deliveries a fact holds, whichever job loaded them, for later appends to skip."""
+    held = changes.marks.setdefault(LOADED_DELIVERIES, {})
+    held[fact.domain] = sorted({*deliveries, *([] if replace else held.get(fact.domain, []))})
 
 
 def seed_dimensions(
@@ -174,46 +162,62 @@ def write_dimensions(
     return dict(map_together(changes.spark, write, dimensions))
 
 
-def forget_fact_loads(changes: Transaction) -> None:
-    """Once the facts are replaced, the batches that went into the old ones may be loaded anew."""
-    changes.marks.pop(_APPENDED_BATCHES, None)
-
-
-def _require_domains(sources: Sources, tables: Sequence[Table]) -> None:
+def _load(
+    title: str,
+    changes: Transaction,
+    dimensions: Sequence[Dimension],
+    sources: Sources,
+    parents: Sources | None = None,
+    append: bool = False,
+) -> LoadReport:
+    """Rebuild ``dimensions``, resolve and check the facts, and only then number and commit them."""
+    spark, tables, report = changes.spark, (*dimensions, *FACTS), LoadReport()
     if absent := sorted({table.domain for table in tables} - set(sources)):
-        raise ValueError(f"The load needs the domains {', '.join(absent)}")
-
+        raise ValueError(f"{title} needs the domains {', '.join(absent)}")
 
-def _write_facts(
-    changes: Transaction, sources: Sources, parents: Sources, report: LoadReport, append: bool
-) -> None:
-    dimensions = read_tables(changes, DIMENSIONS)
-    if not append:
-        forget_fact_loads(changes)
+    def resolve_facts() -> dict[Fact, DataFrame]:
+        report.built_rows.update(write_dimensions(changes, dimensions, sources))
+        stored = read_tables(changes, DIMENSIONS)
 
-    def write(fact: Fact) -> None:
-        start = changes.next_key(fact.name) if append else 1
-        rows = number_fact(fact, resolve_keys(fact, sources, dimensions, parents), start)
-        nulls = {key: F.count_if(F.col(key).isNull()) for key in fact.foreign_keys}
-        seen = (changes.append if append else changes.replace)(
-            fact.name, rows, fact.key, unresolved=F.count_if(any_null(fact.foreign_keys)), **nulls
-        )
-        report.built_rows[fact.name] = seen["row_count"]
-        report.null_key_rows[fact.name] = seen["unresolved"]
-        report.faults.extend([Fault(fact.name, key, "null_key", seen[key]) for key in nulls if seen[key]])
+        def resolve(fact: Fact) -> tuple[Fact, DataFrame]:
+            return fact, _stage_checked(fact, resolve_keys(fact, sources, stored, parents), report)
 
-    map_together(changes.spark, write, FACTS)
+        return dict(map_together(spark, resolve, FACTS))
 
+    def check_limits() -> list[Fault]:
+        broken = audit_limits(sources, tables).where("violations > 0").drop("first_row_id")
+        return [Fault(*row) for row in broken.collect()]
 
-def _check_limits(sources: Sources, tables: Sequence[Table], report: LoadReport) -> None:
-    broken = audit_limits(sources, tables).where("violations > 0").drop("first_row_id")
-    report.faults.extend([Fault(*row) for row in broken.collect()])
+    def write(fact: Fact) -> None:
+        rows = number_fact(fact, resolved[fact], changes.next_key(fact.name) if append else 1)
+        (changes.append if append else changes.replace)(fact.name, rows, fact.key)
+        record_deliveries(changes, fact, report.deliveries[fact.name], replace=not append)
+
+    with scratch_scope(spark):
+        resolved, broken_limits = run_together(spark, resolve_facts, check_limits)
+        report.faults.extend(broken_limits)
+        if report.faults:
+            logger.warning("%s refused: %s", title, report.reasons)
+            return report
+        map_together(spark, write, FACTS)
+    changes.commit()
+    for table in tables:
+        logger.info("%s: %s has %d rows", title, table.name, changes.tables[table.name].row_count)
+    return report
 
 
-def _finish(title: str, changes: Transaction, report: LoadReport) -> None:
-    if not report.published:
-        logger.warning("%s refused: %s", title, report.reasons)
-        return
-    changes.commit()
-    for name in report.built_rows:
-        logger.info("%s published: %s has %d rows", title, name, changes.tables[name].row_count)
+def _stage_checked(fact: Fact, resolved: DataFrame, report: LoadReport) -> DataFrame:
+    """Null keys are counted by the pass that stages the rows."""
+    nulls = {key: F.expr(f"count_if({key} IS NULL)") for key in fact.foreign_keys}
+    staged, seen = stage_and_measure(
+        resolved,
+        built=F.count("*"),
+        deliveries=F.to_json(F.collect_set("reference_date")),
+        unresolved=F.count_if(any_null(fact.foreign_keys)),
+        **nulls,
+    )
+    report.built_rows[fact.name] = seen["built"]
+    report.null_key_rows[fact.name] = seen["unresolved"]
+    report.deliveries[fact.name] = sorted(json.loads(seen["deliveries"]))
+    report.faults.extend([Fault(fact.name, key, "null_key", seen[key]) for key in nulls if seen[key]])
+    return staged

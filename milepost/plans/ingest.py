@@ -6,9 +6,11 @@ domains that have cleaning rules are cleaned. Each file is also described in a J
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from milepost.cleaning.rules import clean, rules_for
 from milepost.functions.paths import FILE_KEY, LINEAGE_COLUMNS
 from milepost.operators.frames import by_position
-from milepost.runtime.scratch import scratch_scope, stage
+from milepost.runtime.scratch import scratch_scope
 from milepost.runtime.threads import map_together, run_together
 from milepost.sinks.silver import SilverWriter
 from milepost.sources.csv_files import CsvFormat
@@ -67,11 +69,12 @@ class Ingestion:
     aliases: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        folders = {path.rstrip("/") for path in (self.raw_dir, self.silver_dir, self.metadata_dir)}
-        if len(folders) < 3:
-            raise ValueError("The raw, silver and metadata folders must differ")
+        """A domain's folder is replaced whole, so it must never be one of the other two."""
+        folders = [path.rstrip("/") + "/" for path in (self.raw_dir, self.silver_dir, self.metadata_dir)]
+        if any(inner.startswith(outer) for inner, outer in itertools.permutations(folders, 2)):
+            raise ValueError("The raw, silver and metadata folders must lie apart")
 
-    @property
+    @cached_property
     def landing(self) -> LandingFolder:
         return LandingFolder(self.spark, self.raw_dir, self.csv_format)
 
@@ -81,21 +84,25 @@ class Ingestion:
             logger.warning("Nothing has landed: there is no folder %s", self.raw_dir)
             return IngestReport()
         with scratch_scope(self.spark):
-            landed, manifest = self._read()
+            landed, without_domain = run_together(
+                self.spark,
+                self.landing.read,
+                lambda: _paths(self.landing.manifest().where("NOT accepted")),
+            )
             self._replace_domains(landed, landed.domains, load_no)
-            return _report(landed, _paths(manifest.where("NOT accepted")))
+            return _report(landed, without_domain)
 
     def reload_domain(self, domain: str, load_no: int = 1) -> IngestReport:
         """Replace one domain's dataset with the files that it has now, even if those are none."""
         with scratch_scope(self.spark):
-            landed, _ = self._read(domain=domain)
+            landed = self.landing.read(domain)
             self._replace_domains(landed, [domain], load_no)
             return _report(landed)
 
     def reload_files(self, relative_paths: Sequence[str], load_no: int = 1) -> IngestReport:
         """Replace the rows and descriptions of just these files."""
         with scratch_scope(self.spark):
-            landed, _ = self._read(files=relative_paths)
+            landed = self.landing.read_files(relative_paths)
             if unknown := sorted(set(relative_paths) - set(_paths(landed.files))):
                 raise FileNotFoundError(f"Not CSV files of a domain in {self.raw_dir}: {unknown}")
             return self.store_files(landed, load_no)
@@ -116,21 +123,15 @@ class Ingestion:
     def _writer(self) -> SilverWriter:
         return SilverWriter(self.silver_dir, self.metadata_dir)
 
-    def _read(self, **choice) -> tuple[LandedFiles, DataFrame]:
-        landed, manifest = run_together(
-            self.spark, lambda: self.landing.read(**choice), lambda: stage(self.landing.manifest())
-        )
-        numbers = manifest.select("source_relative_path", "file_no")
-        numbered = landed.files.join(numbers, "source_relative_path", "left")
-        return replace(landed, files=stage(numbered)), manifest
-
     def _replace_domains(self, landed: LandedFiles, domains: Sequence[str], load_no: int) -> None:
         def write(domain: str) -> None:
             self._writer.replace_domain(domain, *self._outputs(landed, domain, load_no))
 
         map_together(self.spark, write, domains)
 
-    def _outputs(self, landed: LandedFiles, domain: str, load_no: int) -> tuple[DataFrame, DataFrame]:
+    def _outputs(
+        self, landed: LandedFiles, domain: str, load_no: int
+    ) -> tuple[DataFrame, DataFrame]:
         rows = clean(rows_with_lineage(landed, domain, load_no), domain, self.aliases)
         return rows, describe_files(landed, domain, self.aliases)
 
@@ -138,10 +139,9 @@ class Ingestion:
 def rows_with_lineage(landed: LandedFiles, domain: str, load_no: int = 1) -> DataFrame:
     """A domain's uncleaned rows with what silver adds, which replaces columns of the same name."""
     columns = [name for name in landed.columns(domain) if name.lower() not in _ADDED_COLUMNS]
-    file_no = F.col("file_no") if "file_no" in landed.files.columns else F.lit(None)
-    origin = zip((file_no, F.col("line_no"), F.lit(load_no)), ORIGIN_COLUMNS.items(), strict=True)
-    added = [*LINEAGE_COLUMNS, *(value.cast(kind).alias(name) for value, (name, kind) in origin)]
-    return _merge_case_variants(landed.table(domain, columns, [*added, FILE_KEY]))
+    origin = zip((F.col("file_no"), F.col("line_no"), F.lit(load_no)), ORIGIN_COLUMNS, strict=True)
+    added = [*LINEAGE_COLUMNS, *(value.alias(name) for value, name in origin), FILE_KEY]
+    return _merge_case_variants(landed.table(domain, columns, added))
 
 
 def describe_files(

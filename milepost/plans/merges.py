@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.domains import ACCIDENT_COUNTS, typed
 from milepost.operators.dedup import last_per_key
+from milepost.operators.frames import stack
 from milepost.operators.joins import join_null_safe, lookup
 from milepost.runtime.scratch import scratch_scope
 from milepost.runtime.threads import run_together
@@ -48,16 +49,15 @@ def upsert_accidents(changes: Transaction, batch: DataFrame) -> None:
 def replace_victims(changes: Transaction, batch: DataFrame) -> None:
     """Keep each accident's victim rows from the latest delivery that has any.
 
-    Victims have no key of their own, so a re-sent accident's rows replace all its earlier ones.
+    Victims have no key of their own, so a re-sent accident's rows replace all its earlier ones. A
+    batch holds whole deliveries, and one that was merged before replaces itself.
     """
-    incoming = _not_stored(changes, CURRENT_VICTIMS, batch.where(F.col("num_acidente").isNotNull()))
+    incoming = batch.where(F.col("num_acidente").isNotNull()).withColumn("is_new", F.lit(True))
     rows = _with_stored(changes, CURRENT_VICTIMS, incoming)
-    latest = (
-        _with_stored(changes, CURRENT_VICTIMS, batch)
-        .groupBy("num_acidente")
-        .agg(F.max("reference_date").alias("reference_date"))
-    )
-    _store_merge(changes, CURRENT_VICTIMS, lookup(rows, latest, latest.columns, "left_semi"), batch)
+    sendings = rows.select("num_acidente", "reference_date", "is_new")
+    latest = sendings.groupBy("num_acidente").agg(F.expr("max((reference_date, is_new)) AS last"))
+    merged = lookup(rows, latest.select("num_acidente", "last.*"), sendings.columns, "left_semi")
+    _store_merge(changes, CURRENT_VICTIMS, merged.drop("is_new"), batch)
 
 
 def extend_dimension(
@@ -91,17 +91,13 @@ def merge_by_year(
 
 
 def _with_stored(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    return changes.read(table).unionByName(rows) if changes.has(table) else rows
-
-
-def _not_stored(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    if not changes.has(table):
-        return rows
-    return rows.join(changes.read(table).select("row_id"), "row_id", "left_anti")
+    return stack([changes.read(table), rows]) if changes.has(table) else rows
 
 
 def _store_merge(changes: Transaction, table: str, merged: DataFrame, batch: DataFrame) -> None:
-    unnumbered = _not_stored(changes, unnumbered_of(table), batch.where(F.col("num_acidente").isNull()))
+    unnumbered = batch.where(F.col("num_acidente").isNull())
+    if changes.has(unnumbered_of(table)):
+        unnumbered = unnumbered.join(changes.read(unnumbered_of(table)), "row_id", "left_anti")
     run_together(
         changes.spark,
         lambda: changes.replace(table, merged),

@@ -69,8 +69,7 @@ def gold_facts_append(
     sources, store = read_domains(spark, data_dir), open_store(spark)
     gold.seed_dimensions(store, delivered(sources, before=cutoffs[-1]))
     for since, before in itertools.pairwise([None, *cutoffs, None]):
-        batch, so_far = delivered(sources, since, before), delivered(sources, before=before)
-        gold.append_facts(store, f"{since or ''}..{before or ''}", batch, so_far)
+        gold.append_deliveries(store, sources, since, before)
     return fact_keys(store.snapshot())
 
 
@@ -114,7 +113,7 @@ def gold_database_load(spark: SparkSession, data_dir: str, database: Database |
     with contextlib.nullcontext(database) if database else embedded_database(spark) as target:
         export_star(target, star)
         held = Values.of({table.name: target.read(table) for table in TABLES}, missing=())
-        profile = held.counted().per_column(
+        profile = held.per_column(
             total_rows=F.sum("frequency"),
             null_count=rows_where(F.col("value").isNull()),
             distinct_count=F.count("value"),
@@ -131,9 +130,8 @@ def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def victim_replace_by_accident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the victims year by year, each re-sent accident's rows replacing its earlier ones."""
-    store, victims = open_store(spark), read_domain(spark, data_dir, VICTIMS)
-    merges.merge_by_year(store, victims, lambda changes, batch, _: merges.replace_victims(changes, batch))
-    return store.read(merges.CURRENT_VICTIMS).select(
+    store = open_store(spark)
+    victims = read_domain(spark, data_dir, VICTIMS).select(
         "row_id",
         "num_acidente",
         "reference_date",
@@ -141,6 +139,8 @@ def victim_replace_by_accident(spark: SparkSession, data_dir: str) -> DataFrame:
         "gravidade_lesao",
         *typed("qtde_envolvidos", "qtde_obitos"),
     )
+    merges.merge_by_year(store, victims, lambda changes, batch, _: merges.replace_victims(changes, batch))
+    return store.read(merges.CURRENT_VICTIMS)
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from milepost.domains import Sources
 from milepost.operators.ordering import nulls_last, number_rows
-from milepost.plans.gold import read_tables
+from milepost.plans.gold import LOADED_DELIVERIES, read_tables, record_deliveries
 from milepost.quality.keys import any_null
 from milepost.runtime.scratch import scratch_scope, stage
 from milepost.runtime.threads import run_together
 from milepost.sinks.store import TableStore, Transaction
 from milepost.sources.deliveries import delivery_dates
-from milepost.star.facts import fact_order, resolve_keys
+from milepost.star.facts import resolve_keys, version_keys
 from milepost.star.schema import Fact
 
 logger = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def split_and_number(fact: Fact, resolved: DataFrame, start: int) -> tuple[DataF
     """The loadable rows, keyed from ``start`` by delivery and source order, and the others."""
     rows = stage(resolved)
     is_unresolved = any_null(fact.foreign_keys)
-    order = nulls_last(["reference_date", *fact_order(fact)])
+    order = nulls_last(["reference_date", "row_id", *version_keys(fact)])
     return number_rows(rows.where(~is_unresolved), order, fact.key, start), rows.where(is_unresolved)
 
 
@@ -69,7 +69,8 @@ def load_by_delivery(
     with store.transaction() as changes:
         create_traced_fact(changes, fact)
         changes.commit()
-    rows, done = sources[fact.domain], changes.marks.get(fact.name, [])
+    rows = sources[fact.domain]
+    done = changes.marks.get(LOADED_DELIVERIES, {}).get(fact.domain, [])
     pending = [delivery for delivery in delivery_dates(rows) if delivery not in done]
     dimensions = read_tables(changes, fact.dimensions)
     for group in itertools.batched(pending, look_ahead):
@@ -82,7 +83,7 @@ def load_by_delivery(
                 append_split(changes, fact, *(part.where(is_due) for part in parts))
                 if before_commit:
                     before_commit(delivery)
-                changes.marks.setdefault(fact.name, []).append(delivery)
+                record_deliveries(changes, fact, [delivery])
                 changes.commit()
                 logger.info("%s: delivery %s loaded", fact.name, delivery)
     return pending

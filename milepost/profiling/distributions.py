@@ -23,8 +23,15 @@ def count_values(rows: DataFrame, name: str) -> DataFrame:
 
 def most_frequent(values: Values, count: int = 10) -> DataFrame:
     """Each column's most frequent values, the missing ones shown as one; ties go by value."""
-    label = F.coalesce("value", F.lit(MISSING_LABEL)).alias("value")
-    counts = values.rows.groupBy(*COLUMN_KEY, label).agg(F.sum("frequency").alias("row_count"))
+    label = F.coalesce("value", F.lit(MISSING_LABEL))
+    # The few spellings of a missing value are merged after the top values are picked, not before,
+    # which would shuffle all values again. Ranking them first makes sure that all of them survive.
+    order = [(label == MISSING_LABEL).desc(), F.desc("frequency"), F.col("value")]
+    counts = (
+        top_per_group(values.rows, COLUMN_KEY, order, count + len(values.missing) + 2)
+        .groupBy(*COLUMN_KEY, label.alias("value"))
+        .agg(F.sum("frequency").alias("row_count"))
+    )
     ranked = top_per_group(counts, COLUMN_KEY, [F.desc("row_count"), F.col("value")], count)
     return ranked.select(*COLUMN_KEY, "rank_no", "value", "row_count")
 
@@ -41,7 +48,7 @@ def histogram(values: Values, bins: int = 30) -> DataFrame:
     def edge(no: str) -> str:
         return f"if({no} = {bins}, high, low + ({no}) * ((high - low) / {bins}))"
 
-    numbers = stage(values.counted().numbers())
+    numbers = stage(values.numbers())
     margin = "if(min(number) = max(number), 0.5D, 0D)"
     bounds = measured(
         numbers.groupBy(*COLUMN_KEY).agg(

@@ -40,7 +40,7 @@ def with_inferred_types(datasets: Datasets) -> dict[str, DataFrame]:
 def describe_types(datasets: Datasets) -> DataFrame:
     """Per column of typed tables: its type, values, distinct values and numeric extremes."""
     values = Values.of(datasets, missing=())
-    figures = values.counted().per_column(
+    figures = values.per_column(
         non_null_count=rows_where(F.col("value").isNotNull()),
         distinct_count=F.count("value"),
         lowest=F.min(as_number("value")),

@@ -28,6 +28,11 @@ class Profile:
     values: Values
     columns: DataFrame
 
+    def figures(self) -> DataFrame:
+        """All reports as one table."""
+        counts = ["row_count", "duplicate_rows", "null_count", "null_pct", "distinct_count"]
+        return self.columns.select(*COLUMN_KEY, *counts, "inferred_type", *summaries.STATISTICS)
+
     def overview(self) -> DataFrame:
         return summaries.summarize_datasets(self.columns).orderBy("dataset_name")
 

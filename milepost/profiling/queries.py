@@ -18,7 +18,8 @@ from milepost.profiling.values import Datasets, Values
 from milepost.sources.deliveries import read_domain
 
 
-def _datasets(spark: SparkSession, data_dir: str, *domains: Domain) -> Datasets:
+def read_datasets(spark: SparkSession, data_dir: str, *domains: Domain) -> Datasets:
+    """The data columns of the given domains, or of all four."""
     return {
         domain.name: read_domain(spark, data_dir, domain).select(*domain.columns)
         for domain in domains or DOMAINS
@@ -26,7 +27,7 @@ def _datasets(spark: SparkSession, data_dir: str, *domains: Domain) -> Datasets:
 
 
 def _values(spark: SparkSession, data_dir: str, *domains: Domain) -> Values:
-    return Values.of(_datasets(spark, data_dir, *domains))
+    return Values.of(read_datasets(spark, data_dir, *domains))
 
 
 def null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's size, duplicate rows and missing values, in one line."""
-    return summaries.overview(_datasets(spark, data_dir))
+    return summaries.overview(read_datasets(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def numeric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's fifteen columns with the most missing values, among those with any."""
-    counts = summaries.missing_counts(_values(spark, data_dir))
+    counts = summaries.missing_counts(read_datasets(spark, data_dir))
     return summaries.top_columns(counts.where("null_count > 0"), "null_count")
 
 
@@ -84,14 +85,14 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's cardinality, estimated without shuffling its values."""
-    return sketches.estimate_distinct(_datasets(spark, data_dir))
+    return sketches.estimate_distinct(read_datasets(spark, data_dir))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column's quartiles, estimated without shuffling its values."""
-    return sketches.estimate_quartiles(_datasets(spark, data_dir))
+    return sketches.estimate_quartiles(read_datasets(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot keys and placeholders of the victim columns: values in 1% of the rows or more."""
-    return sketches.estimate_frequent(_datasets(spark, data_dir, VICTIMS)).drop("dataset_name")
+    return sketches.estimate_frequent(read_datasets(spark, data_dir, VICTIMS)).drop("dataset_name")

@@ -7,44 +7,45 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.text import MISSING_LABEL
+from milepost.functions.numbers import as_number
+from milepost.functions.text import MISSING_LABEL, null_if_missing
 from milepost.profiling.summaries import QUARTILES
-from milepost.profiling.values import COLUMN_KEY, Datasets, Values
+from milepost.profiling.values import COLUMN_KEY, Datasets, aggregate_columns, cells, slot_names
 
 # 2 ** 14 registers: a standard error of 0.8%, and next to none for small counts.
 _HLL_PRECISION = 14
 
 
-def distinct_sketch(name: str) -> Column:
-    """A mergeable sketch of a text column's non-null values."""
+def distinct_sketch(text: str) -> str:
+    """SQL for a mergeable sketch of a text column's non-null values."""
     # The sketch skips empty text, so it is given hashes.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_PRECISION)
+    return f"hll_sketch_agg(if({text} IS NULL, NULL, xxhash64({text})), {_HLL_PRECISION})"
 
 
 def estimate_distinct(datasets: Datasets) -> DataFrame:
     """Per column: the exact number of values that aren't missing, and about how many differ."""
-    return Values.of(datasets).per_column(
-        non_null_count=F.count("value"),
-        distinct_estimate=F.hll_sketch_estimate(distinct_sketch("value")),
-    )
+    estimate = f"hll_sketch_estimate({distinct_sketch('{0}')})"
+    return aggregate_columns(datasets, non_null_count="count({0})", distinct_estimate=estimate)
 
 
 def estimate_quartiles(datasets: Datasets, rank_error: float = 0.0005) -> DataFrame:
     """Per column with numbers: exact extremes, and quartiles within ``rank_error`` of their rank."""
-    levels = list(QUARTILES.values())
+    accuracy = math.ceil(1 / rank_error)
     sketched = (
-        Values.of(datasets)
-        .numbers()
-        .groupBy(*COLUMN_KEY)
+        cells(datasets)
+        .select("slot", as_number("value").alias("number"))
+        .groupBy("slot")
         .agg(
-            F.count("*").alias("numeric_count"),
+            F.count("number").alias("numeric_count"),
             F.min("number").alias("min_value"),
-            F.percentile_approx("number", levels, math.ceil(1 / rank_error)).alias("quartiles"),
+            F.percentile_approx("number", list(QUARTILES.values()), accuracy).alias("quartiles"),
             F.max("number").alias("max_value"),
         )
     )
     quartiles = [F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES)]
-    return sketched.select(*COLUMN_KEY, "numeric_count", "min_value", *quartiles, "max_value")
+    return sketched.where("numeric_count > 0").select(
+        *slot_names(datasets), "numeric_count", "min_value", *quartiles, "max_value"
+    )
 
 
 def estimate_frequent(datasets: Datasets, support: float = 0.01) -> DataFrame:
@@ -53,17 +54,12 @@ def estimate_frequent(datasets: Datasets, support: float = 0.01) -> DataFrame:
     The frequent-items sketch is sized so that no count is off by more than a quarter of the
     support, and the cut is made half-way between the two limits.
     """
-    candidates, tracked = math.ceil(2 / support), math.ceil(16 / support)
-    sketched = (
-        Values.of(datasets)
-        .rows.fillna(MISSING_LABEL, ["value"])
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            F.expr(f"approx_top_k(value, {candidates}, {tracked}) AS frequent"),
-            F.count("*").alias("total_rows"),
-        )
-    )
-    listed = sketched.select(
-        *COLUMN_KEY, F.inline("frequent").alias("value", "count_estimate"), "total_rows"
+
+    def labelled(name: str) -> Column:
+        return F.coalesce(null_if_missing(name), F.lit(MISSING_LABEL))
+
+    top = f"approx_top_k({{0}}, {math.ceil(2 / support)}, {math.ceil(16 / support)})"
+    listed = aggregate_columns(datasets, labelled, frequent=top, total_rows="count(*)").selectExpr(
+        *COLUMN_KEY, "inline(frequent) AS (value, count_estimate)", "total_rows"
     )
     return listed.where(F.col("count_estimate") >= F.col("total_rows") * (0.75 * support))

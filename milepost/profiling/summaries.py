@@ -11,7 +11,7 @@ from milepost.functions.text import null_if_missing
 from milepost.operators.frames import by_position, stack
 from milepost.operators.ordering import top_per_group
 from milepost.operators.quantiles import describe_weighted
-from milepost.profiling.values import COLUMN_KEY, Datasets, Values, rows_where
+from milepost.profiling.values import COLUMN_KEY, Datasets, Values, aggregate_columns, rows_where
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ["numeric_count", "mean", "std", "min_value", *QUARTILES, "max_value"]
@@ -20,14 +20,14 @@ STATISTICS = ["numeric_count", "mean", "std", "min_value", *QUARTILES, "max_valu
 TYPE_THRESHOLD_PCT = 90
 
 
-def missing_counts(values: Values) -> DataFrame:
+def missing_counts(datasets: Datasets) -> DataFrame:
     """Missing values per column. Unlike ``null_counts``, this shuffles no values."""
-    return values.per_column(null_count=rows_where(F.col("value").isNull()))
+    return aggregate_columns(datasets, null_count="count(*) - count({0})")
 
 
 def null_counts(values: Values) -> DataFrame:
     """Missing and distinct values per column, ranked within the dataset by missing values."""
-    counts = values.counted().per_column(
+    counts = values.per_column(
         null_count=rows_where(F.col("value").isNull()),
         row_count=F.sum("frequency"),
         distinct_count=F.count("value"),
@@ -62,7 +62,7 @@ def likely_types(values: Values) -> DataFrame:
 
 def number_statistics(values: Values) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the numbers in every column."""
-    numbers = values.counted().numbers()
+    numbers = values.numbers()
     described = describe_weighted(numbers, COLUMN_KEY, "number", "frequency", QUARTILES)
     return (
         values.columns.join(described, COLUMN_KEY, "left")
@@ -97,7 +97,7 @@ def duplicate_counts(datasets: Datasets) -> DataFrame:
 
 def overview(datasets: Datasets) -> DataFrame:
     """One line per dataset: size, duplicate rows and how much is missing."""
-    nulls = missing_counts(Values.of(datasets))
+    nulls = missing_counts(datasets)
     return summarize_datasets(nulls.join(duplicate_counts(datasets), "dataset_name"))
 
 

@@ -1,21 +1,24 @@
-"""Tables of any shape as one long table of values, which every profile starts from.
+"""The two shapes from which tables with any columns are profiled.
 
-A distinct count per column would expand each row once per column, and a job per column would
-scan the input again each time. In long form all columns of all datasets share one scan and one
-shuffle, each task counts its own values first, and a column's values spread over all tasks.
+Figures that need no distinct values are aggregated across each table as it is. The others start
+from one long table of counted values: a distinct count per column would expand each row once per
+column, and a job per column would scan the input again each time. In long form all columns of all
+datasets share one scan and one shuffle, each task counts its own values first, and a column's
+values spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import as_number
-from milepost.functions.sqltext import literal
-from milepost.functions.text import MISSING_TOKENS, null_if_token
+from milepost.functions.sqltext import literals
+from milepost.functions.text import MISSING_TOKENS, null_if_missing, null_if_token
 from milepost.operators.frames import by_position, named, small_table, stack
 from milepost.runtime.scratch import stage
 
@@ -25,44 +28,77 @@ Datasets = Mapping[str, DataFrame]
 COLUMN_KEY = ["dataset_name", "column_name"]
 
 
+def aggregate_columns(
+    datasets: Datasets, read: Callable[[str], Column] = null_if_missing, **aggregates: str
+) -> DataFrame:
+    """One row per column, with SQL aggregates in which ``{0}`` is the column as ``read`` gives it.
+
+    Only one row of partial results per task is shuffled.
+    """
+
+    def aggregate(dataset: str, table: DataFrame) -> DataFrame:
+        texts = _as_text(table)
+        figures = ", ".join(
+            f"struct({literals([dataset, name])}, {', '.join(aggregates.values()).format(slot)})"
+            for name, slot in zip(table.columns, texts.columns, strict=True)
+        )
+        values = texts.select(*(read(slot).alias(slot) for slot in texts.columns))
+        names = ", ".join([*COLUMN_KEY, *aggregates])
+        return values.selectExpr(f"inline(array({figures})) AS ({names})")
+
+    return stack(aggregate(dataset, table) for dataset, table in datasets.items())
+
+
+def cells(datasets: Datasets) -> DataFrame:
+    """Every ``value`` with its column's ``slot``, a number that is cheaper to group by than names."""
+    firsts = itertools.accumulate((len(table.columns) for table in datasets.values()), initial=0)
+    return stack(
+        _as_text(table)
+        .selectExpr("posexplode(array(*)) AS (no, value)")
+        .selectExpr(f"no + {first} AS slot", "value")
+        for table, first in zip(datasets.values(), firsts)
+    )
+
+
+def slot_names(datasets: Datasets) -> list[Column]:
+    """The dataset and column names of the ``slot`` that ``cells`` gave."""
+    pairs = [(dataset, name) for dataset, table in datasets.items() for name in table.columns]
+    return [
+        F.expr(f"get(array({literals(names)}), slot) AS {key}")
+        for key, names in zip(COLUMN_KEY, zip(*pairs), strict=True)
+    ]
+
+
 @dataclass(frozen=True)
 class Values:
-    """``columns`` has one row per column; ``rows`` has its ``value``s, each with a ``frequency``.
+    """``columns`` has one row per column, ``rows`` one per distinct ``value`` with its ``frequency``.
 
-    Missing values are null. Before ``counted``, a value may have several rows.
+    Null and each of the ``missing`` tokens keep a row of their own, with a null value.
     """
 
     columns: DataFrame
     rows: DataFrame
-    is_counted: bool = False
+    missing: Sequence[str]
 
     @classmethod
     def of(cls, datasets: Datasets, missing: Sequence[str] = MISSING_TOKENS) -> Values:
-        spark = next(iter(datasets.values())).sparkSession
         columns = small_table(
-            spark,
+            next(iter(datasets.values())).sparkSession,
             (
-                (dataset, name, place, storage_type)
+                (dataset, name, no, storage_type)
                 for dataset, table in datasets.items()
-                for place, (name, storage_type) in enumerate(table.dtypes, start=1)
+                for no, (name, storage_type) in enumerate(table.dtypes, start=1)
             ),
             "dataset_name string, column_name string, column_no int, storage_type string",
         )
-        cells = stack(_cells(dataset, table) for dataset, table in datasets.items())
-        value = null_if_token("value", missing).alias("value")
-        return cls(columns, cells.select(*COLUMN_KEY, value, F.expr("1L AS frequency")))
-
-    def counted(self) -> Values:
-        """One row per distinct value of each column."""
-        if self.is_counted:
-            return self
-        rows = self.rows.groupBy(*COLUMN_KEY, "value").agg(F.count("*").alias("frequency"))
-        return replace(self, rows=rows, is_counted=True)
+        counts = cells(datasets).groupBy("slot", "value").count()
+        value, frequency = null_if_token("value", missing), F.col("count")
+        rows = counts.select(*slot_names(datasets), value.alias("value"), frequency.alias("frequency"))
+        return cls(columns.coalesce(1), rows, missing)
 
     def staged(self) -> Values:
         """Counted once, for several summaries to share."""
-        counted = self.counted()
-        return replace(counted, rows=stage(counted.rows))
+        return replace(self, rows=stage(self.rows))
 
     def numbers(self) -> DataFrame:
         """The values that read as a ``number``, with their ``frequency``."""
@@ -81,9 +117,8 @@ def rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("frequency")).otherwise(0))
 
 
-def _cells(dataset: str, table: DataFrame) -> DataFrame:
-    pairs = (f"({literal(name)}, string(_{no}))" for no, name in enumerate(table.columns))
-    return by_position(table).selectExpr(
-        f"{literal(dataset)} AS dataset_name",
-        f"inline(array({', '.join(pairs)})) AS (column_name, value)",
-    )
+def _as_text(table: DataFrame) -> DataFrame:
+    slots = by_position(table)
+    if all(kind == "string" for _, kind in slots.dtypes):
+        return slots
+    return slots.selectExpr(*(f"string({slot}) AS {slot}" for slot in slots.columns))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.domains import COLUMN_TYPES, Sources
-from milepost.functions.casting import read_as
-from milepost.profiling.values import COLUMN_KEY, Values
+from milepost.domains import COLUMN_TYPES, Sources, value_of
+from milepost.functions.text import null_if_missing
+from milepost.operators.frames import named
+from milepost.profiling.values import Values
+
+# Stands in for every readable value. Empty text is missing, so no lost value can be mistaken for it.
+_READABLE = ""
 
 
 def coercion_losses(sources: Sources) -> DataFrame:
@@ -15,28 +19,21 @@ def coercion_losses(sources: Sources) -> DataFrame:
 
     Readable values are counted as one group, so only the lost texts are shuffled.
     """
-    values = Values.of(
-        {
-            domain: rows.select(*(name for name in rows.columns if name in COLUMN_TYPES))
-            for domain, rows in sources.items()
+
+    def lost_texts(rows: DataFrame) -> DataFrame:
+        lost = {
+            name: F.when(value_of(name).isNotNull(), _READABLE).otherwise(null_if_missing(name))
+            for name in rows.columns
+            if name in COLUMN_TYPES
         }
-    )
-    lost = F.coalesce(
-        *(
-            F.when(
-                F.col("column_name").isin([n for n, kind in COLUMN_TYPES.items() if kind == wanted])
-                & read_as("value", wanted).isNull(),
-                F.col("value"),
-            )
-            for wanted in sorted(set(COLUMN_TYPES.values()))
-        )
-    )
-    texts = values.rows.select(*COLUMN_KEY, lost.alias("lost"), "value")
-    counts = texts.groupBy(*COLUMN_KEY, "lost").agg(F.count("value")).toDF(*values.rows.columns)
-    report = Values(values.columns, counts).per_column(
-        present_count=F.sum("frequency"),
-        lost_count=F.expr("sum(if(value IS NULL, 0, frequency))"),
-        lost_distinct=F.count("value"),
-        top_lost_value=F.expr("min_by(value, (-frequency, value)) FILTER (WHERE value IS NOT NULL)"),
+        return rows.select(*named(lost))
+
+    values = Values.of({domain: lost_texts(rows) for domain, rows in sources.items()}, missing=())
+    is_lost = f"value != '{_READABLE}'"
+    report = values.per_column(
+        present_count=F.expr("sum(if(value IS NULL, 0, frequency))"),
+        lost_count=F.expr(f"sum(if({is_lost}, frequency, 0))"),
+        lost_distinct=F.expr(f"count_if({is_lost})"),
+        top_lost_value=F.expr(f"min_by(value, (-frequency, value)) FILTER (WHERE {is_lost})"),
     )
     return report.withColumnRenamed("dataset_name", "table_name")

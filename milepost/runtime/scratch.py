@@ -77,7 +77,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

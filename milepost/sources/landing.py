@@ -6,7 +6,7 @@ unfinished and are skipped, and so are files of no bytes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,7 +24,7 @@ _CSV_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """Files that have been read. ``files`` has each one's lineage, header and record counts."""
+    """Files that have been read. ``files`` has each one's lineage, number, header and counts."""
 
     scan: CsvScan
     files: DataFrame
@@ -80,36 +80,39 @@ class LandingFolder:
         """
         reader = self.spark.read.format("binaryFile").options(**_CSV_AT_ANY_DEPTH)
         listing = reader.load(escape_glob(self.path)).selectExpr("_metadata.file_path AS file_uri")
-        in_order = Window.partitionBy("domain_name").orderBy(paths.path_order("source_relative_path"))
-        return (
-            listing.select(*named(self._lineage))
-            .withColumn("accepted", F.col("domain_name") != "")
-            .withColumn("file_no", F.when(F.col("accepted"), F.row_number().over(in_order)))
-        )
+        files = listing.select(*named(self._lineage))
+        accepted = F.col("domain_name") != ""
+        return files.withColumns({"accepted": accepted, "file_no": F.when(accepted, _file_number())})
 
-    def read(self, domain: str | None = None, files: Sequence[str] | None = None) -> LandedFiles:
-        """Read all accepted files, one domain's, or those with the given relative paths.
-
-        The choice is made on the listing, so other files aren't opened.
-        """
+    def read(self, domain: str | None = None) -> LandedFiles:
+        """Read all accepted files, or one domain's. Other files aren't opened."""
         lines = self._accepted_lines(self.spark.read)
         if domain is not None:
             lines = lines.where(self._lineage["domain_name"] == domain)
-        if files is not None:
-            lines = lines.where(self._lineage["source_relative_path"].isin(list(files)))
-        return self.parse(lines)
+        return self._parse(lines, lambda files: files.withColumn("file_no", _file_number()))
+
+    def read_files(self, relative_paths: Sequence[str]) -> LandedFiles:
+        """Read just these files, numbered as they stand among all files of their domains."""
+        path = "source_relative_path"
+        lines = self._accepted_lines(self.spark.read).where(self._lineage[path].isin(*relative_paths))
+        numbers = self.manifest().select(path, "file_no")
+        return self._parse(lines, lambda files: files.join(numbers, path))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of accepted files as a stream, whose batches ``parse`` can read."""
+        """The lines of accepted files as a stream, for ``read_batch``."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # By default a stream ignores files whose timestamp is a week behind the newest seen.
         return self._accepted_lines(self.spark.readStream.options(maxFileAge="36500d", **limit))
 
-    def parse(self, lines: DataFrame) -> LandedFiles:
+    def read_batch(self, lines: DataFrame) -> LandedFiles:
+        """Read a batch from ``watch``. Its files have no number, since others may yet precede them."""
+        return self._parse(lines, lambda files: files.withColumn("file_no", F.expr("int(NULL)")))
+
+    def _parse(self, lines: DataFrame, number: Callable[[DataFrame], DataFrame]) -> LandedFiles:
         scan = CsvScan(lines, self.csv_format)
         key = paths.file_key(F.col("source_relative_path"))
         files = scan.files().withColumns(self._lineage).withColumn(paths.FILE_KEY, key)
-        return LandedFiles(scan, stage(files))
+        return LandedFiles(scan, stage(number(files)))
 
     def _accepted_lines(self, reader) -> DataFrame:
         lines = text_lines(reader.options(**_CSV_AT_ANY_DEPTH), escape_glob(self.path))
@@ -119,3 +122,8 @@ class LandingFolder:
     def _lineage(self) -> dict[str, Column]:
         root = Location(self.spark, self.path).absolute_path()
         return paths.lineage(paths.relative_path(F.col("file_uri"), root), root.rpartition("/")[2])
+
+
+def _file_number() -> Column:
+    in_order = Window.partitionBy("domain_name").orderBy(paths.path_order("source_relative_path"))
+    return F.row_number().over(in_order)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 
 from milepost.domains import Sources
 from milepost.operators.dedup import first_per_key
-from milepost.operators.joins import lookup
-from milepost.operators.ordering import nulls_last, number_rows
+from milepost.operators.joins import is_broadcast, lookup
+from milepost.operators.ordering import number_by_position
+from milepost.runtime.scratch import stage
 from milepost.runtime.threads import map_together
 from milepost.star.dimensions import build_dimensions
 from milepost.star.schema import Dimension, Fact
@@ -52,12 +53,17 @@ def fact_inputs(fact: Fact, sources: Sources, parents: Sources | None = None) ->
         candidates = (parents or sources)[parent.domain]
         found = parent_lookup(candidates, parent.on, _natural_keys(inherited))
         rows = lookup(rows, found, [parent.on])
+        # Later lookups sample their input for hot keys, and mustn't repeat a shuffle join for it.
+        rows = rows if is_broadcast(found) else stage(rows)
     return rows.withColumn(fact.business_key.name, fact.business_key.value())
 
 
-def attach_key(rows: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
+def attach_key(
+    rows: DataFrame, dimension: Dimension, stored: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the key of every member with the row's natural key, or a null key if there is none."""
-    return lookup(rows, stored.select(dimension.key, *dimension.natural_key), dimension.natural_key)
+    keys = stored.select(dimension.key, *dimension.natural_key)
+    return lookup(rows, keys, dimension.natural_key, keys_from=keys_from)
 
 
 def resolve_keys(
@@ -68,26 +74,27 @@ def resolve_keys(
     Versioned dimensions come last: they are the large ones and they multiply rows, and by then
     the wide text attributes have been exchanged for integers.
     """
-    rows = fact_inputs(fact, sources, parents)
+    rows = inputs = fact_inputs(fact, sources, parents)
     for dimension in sorted(fact.dimensions, key=lambda dimension: dimension.is_versioned):
-        rows = attach_key(rows, dimension, dimensions[dimension.name]).drop(*dimension.natural_key)
+        rows = attach_key(rows, dimension, dimensions[dimension.name], keys_from=inputs)
+        rows = rows.drop(*dimension.natural_key)
     return rows.select("row_id", "reference_date", *fact.columns[1:])
 
 
-def fact_order(fact: Fact) -> list[str]:
-    """Source order, and within one source row the order of the versions that it matched."""
-    return ["row_id", *(dimension.key for dimension in fact.dimensions if dimension.is_versioned)]
+def version_keys(fact: Fact) -> list[str]:
+    """The keys that tell apart, and order, the fact rows of one source row."""
+    return [dimension.key for dimension in fact.dimensions if dimension.is_versioned]
 
 
 def number_fact(fact: Fact, resolved: DataFrame, start: int = 1) -> DataFrame:
-    """The finished table, with gap-free primary keys from ``start``."""
-    rows = resolved.select("row_id", *fact.columns[1:])
-    return number_rows(rows, nulls_last(fact_order(fact)), fact.key, start).select(*fact.columns)
+    """The finished table from staged ``resolve_keys`` rows, keyed gap-free in source order."""
+    numbered = number_by_position(resolved, "row_id", version_keys(fact), fact.key, start)
+    return numbered.select(*fact.columns)
 
 
-def build_fact(fact: Fact, sources: Sources, dimensions: Tables, start: int = 1) -> DataFrame:
+def build_fact(fact: Fact, sources: Sources, dimensions: Tables) -> DataFrame:
     """A fact against the given dimensions. Keys that don't resolve are null, for checks to find."""
-    return number_fact(fact, resolve_keys(fact, sources, dimensions), start)
+    return number_fact(fact, stage(resolve_keys(fact, sources, dimensions).drop("reference_date")))
 
 
 def build_star(facts: Sequence[Fact], sources: Sources) -> dict[str, DataFrame]:

@@ -25,7 +25,7 @@ def watch_landing(
 
     def handle(lines: DataFrame, batch_no: int) -> None:
         with scratch_scope(ingestion.spark):
-            ingestion.store_files(landing.parse(lines), load_no=batch_no + 1)
+            ingestion.store_files(landing.read_batch(lines), load_no=batch_no + 1)
 
     writer = landing.watch(files_per_batch).writeStream.foreachBatch(handle)
     return scheduled(writer, checkpoint, interval).start()
