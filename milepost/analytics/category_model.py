@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.sqltext import identifier, literal
+from milepost.functions.sqltext import identifier, literal, literals
 from milepost.operators.ordering import top_per_group
 from milepost.runtime.scratch import stage_and_measure
 
@@ -65,24 +65,30 @@ class CategoryModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array with one entry per class."""
+        known: dict[str, list[str]] = {}
+        for name, value in self.effects:
+            known.setdefault(name, []).append(value)
+        places = [
+            f"int(coalesce(array_position(array({literals(values)}), {identifier(name)}), 0))"
+            for name, values in known.items()
+        ]
+
+        def log_weight(class_no: int) -> str:
+            terms = [f"{self.intercepts[class_no]!r}D"]
+            for no, (name, values) in enumerate(known.items()):
+                effects = ", ".join(f"{self.effects[name, value][class_no]!r}D" for value in values)
+                terms.append(f"get(array(0D, {effects}), _place_{no})")
+            return " + ".join(terms)
+
         classes = range(len(self.intercepts))
-        weights = ", ".join(f"exp({self._log_weight(no)})" for no in classes)
-        total = " + ".join(f"_weights[{no}]" for no in classes)
-        shares = ", ".join(f"_weights[{no}] / ({total})" for no in classes)
+        total = " + ".join(f"_weight_{no}" for no in classes)
+        shares = ", ".join(f"_weight_{no} / ({total})" for no in classes)
         return (
-            rows.selectExpr("*", f"array({weights}) AS _weights")
-            .selectExpr("*", f"array({shares}) AS probabilities")
-            .drop("_weights")
+            rows.selectExpr("*", *(f"{place} AS _place_{no}" for no, place in enumerate(places)))
+            .selectExpr("*", *(f"exp({log_weight(no)}) AS _weight_{no}" for no in classes))
+            .selectExpr(*map(identifier, rows.columns), f"array({shares}) AS probabilities")
         )
 
-    def _log_weight(self, class_no: int) -> str:
-        branches: dict[str, str] = {}
-        for (name, value), effect in self.effects.items():
-            branch = f" WHEN {literal(value)} THEN {effect[class_no]!r}D"
-            branches[name] = branches.get(name, "") + branch
-        terms = (f"CASE {identifier(name)}{cases} ELSE 0D END" for name, cases in branches.items())
-        return " + ".join([f"{self.intercepts[class_no]!r}D", *terms])
-
 
 def _vocabulary(training: DataFrame, predictors: Sequence[str]) -> list[tuple[str, str]]:
     uses = (

@@ -20,8 +20,14 @@ KNOWN_FORMATS = (
     "yyyyMMdd",
 )
 
-# Where a file's values fit several orders of fields equally well, the earlier one here wins.
-_FIELD_ORDERS = (("yyyy", "MM", "dd"), ("dd", "MM", "yyyy"), ("MM", "dd", "yyyy"), ("yyyy", "dd", "MM"))
+# Where a file's values fit several orders of fields equally well, the earlier one here wins. The
+# last is so unusual that it has to win outright, and a tie with it casts no doubt.
+_FIELD_ORDERS = (
+    ("yyyy", "MM", "dd"),
+    ("dd", "MM", "yyyy"),
+    ("MM", "dd", "yyyy"),
+    ("yyyy", "dd", "MM"),
+)
 
 # Eight digits, or three groups with the same mark between them and the year at one end; then an
 # optional time.
@@ -94,7 +100,7 @@ def _read(order: Sequence[str]) -> str:
 
 
 def _elect(votes: DataFrame, keys: Sequence[str], file_columns: Sequence[str]) -> DataFrame:
-    most = F.array_max("_votes")
+    most, usual = F.array_max("_votes"), F.slice("_votes", 1, len(_FIELD_ORDERS) - 1)
     spelled = F.array(*(F.array_join(F.lit(list(order)), "/") for order in _FIELD_ORDERS))
     winner = F.expr("int(array_position(_votes, array_max(_votes))) - 1")
     elected = votes.where(most > 0).select(
@@ -102,7 +108,7 @@ def _elect(votes: DataFrame, keys: Sequence[str], file_columns: Sequence[str]) -
         most.alias("_support"),
         winner.alias("_order"),
         F.replace(F.get(spelled, winner), F.lit("/"), F.col("_mark")).alias("date_format"),
-        (F.size(F.filter("_votes", lambda count: count == most)) > 1).alias("ambiguous"),
+        (F.size(F.filter(usual, lambda count: count == most)) > 1).alias("ambiguous"),
     )
     by_support = Window.partitionBy(*file_columns).orderBy(F.desc("_support"), "date_format")
     return elected.withColumn("file_format", F.first("date_format").over(by_support)).drop("_support")

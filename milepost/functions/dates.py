@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.sqltext import identifier, literal
+from milepost.functions.sqltext import identifier, literal, literals
+
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # The fields that a date format may use, with the digits that each accepts.
 _FIELD_PATTERNS = {
@@ -69,8 +71,8 @@ def month_index(day: Column | str) -> Column:
 
 
 def weekday_name(day: Column | str) -> Column:
-    """The full English name, such as ``Monday``."""
-    return F.date_format(day, "EEEE")
+    """The full English name. ``date_format`` would go through a timestamp in the session's zone."""
+    return F.get(F.expr(f"array({literals(WEEKDAY_NAMES)})"), F.weekday(day))
 
 
 def week_start(day: Column | str) -> Column:

@@ -55,16 +55,16 @@ def as_number(name: str) -> Column:
 def as_integer(name: str, data_type: str = "int") -> Column:
     """A number that is exactly whole (``007``, ``3.0``, ``1e3``) and fits ``int`` or ``bigint``.
 
-    Such a number has at most 19 significant digits. Any number of at least 1 with so few digits
-    is held exactly by 19 decimal places, which then show whether it has a fraction.
+    Such a number has at most 19 significant digits. With so few, 19 decimal places show any
+    fraction, except that of a number so tiny that it becomes 0; only a true zero may give 0.
     """
     text = identifier(name)
     decimal = f"try_cast(try_cast({text} AS DECIMAL(38, 19)) AS STRING)"
     digits = f"""CASE
-        WHEN {_is_digit(text)} OR {_is_short(text, data_type)} THEN {text}
+        WHEN octet_length({text}) = 1 OR {_is_short(text, data_type)} THEN {text}
         WHEN {_matches(text, _ZERO)} THEN '0'
-        WHEN {_matches(text, _UP_TO_19_DIGITS)} AND abs(try_cast({text} AS DOUBLE)) >= 1
-        THEN replace({decimal}, '.{"0" * 19}') END"""
+        WHEN {_matches(text, _UP_TO_19_DIGITS)}
+        THEN trim(LEADING '0' FROM replace({decimal}, '.{"0" * 19}')) END"""
     return F.expr(f"try_cast({digits} AS {data_type})")
 
 

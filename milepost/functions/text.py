@@ -48,9 +48,12 @@ FLAG_VALUES = {
 }
 
 
+def null_if_token_sql(text: str, tokens: Sequence[str]) -> str:
+    return f"if({text} IN ({literals(tokens)}), NULL, {text})" if tokens else text
+
+
 def null_if_token(name: str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    text = identifier(name)
-    return F.expr(f"if({text} IN ({literals(tokens)}), NULL, {text})" if tokens else text)
+    return F.expr(null_if_token_sql(identifier(name), tokens))
 
 
 def null_if_missing(name: str) -> Column:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Very wide files would otherwise compile to methods that are too long for the JVM to optimize.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from milepost.functions import csv_text
 from milepost.functions.paths import path_order, relative_path
-from milepost.functions.sqltext import literal
-from milepost.functions.text import NULL_TOKENS, null_if_token
+from milepost.functions.sqltext import literal, literals
+from milepost.functions.text import NULL_TOKENS, null_if_token_sql
 from milepost.runtime.scratch import stage
 
 
@@ -118,25 +118,24 @@ class CsvScan:
         and, if ``numbered``, its gap-free ``record_no`` within the file. ``name_prefix``, a start
         shared by the files' ``uri_name``s, lets Parquet skip the lines of other files.
         """
-        places = F.transform(
-            F.lit(list(columns)).cast("array<string>"),
-            lambda name: (F.array_position("header", name) - 1).cast("int"),
+        layouts = files.selectExpr(
+            "* EXCEPT (uri_name)",
+            f"transform(array({literals(columns)}), n -> int(array_position(header, n)) - 1) AS places",
+            "size(header) AS header_width",
         )
-        layouts = files.withColumns({"places": places, "header_width": F.size("header")})
         kept = (
             self._records.where(F.col("uri_name").startswith(name_prefix))
-            .join(layouts.drop("uri_name"), "file_uri")
+            .join(layouts, "file_uri")
             .where("width <= header_width")
         )
-        slots = [f"_{no}" for no in range(len(columns))]
-        picked = (
+        value = null_if_token_sql("get(fields, place)", self.format.null_tokens)
+        aligned = (
             (_number_within_files(kept) if numbered else kept)
-            .withColumn("fields", F.expr(csv_text.split_fields("text", self._separator)))
-            .selectExpr("*", *(f"get(fields, places[{no}]) AS {s}" for no, s in enumerate(slots)))
+            .selectExpr("*", f"{csv_text.split_fields('text', self._separator)} AS fields")
+            .selectExpr("*", f"transform(places, place -> {value}) AS aligned")
         )
-        tokens = self.format.null_tokens
-        values = (null_if_token(s, tokens).alias(name) for s, name in zip(slots, columns, strict=True))
-        return picked.select(*values, *carry)
+        values = (F.expr(f"get(aligned, {no})").alias(name) for no, name in enumerate(columns))
+        return aligned.select(*values, *carry)
 
     def _describe_lines(self, lines: DataFrame) -> DataFrame:
         """A line ``turns`` if its unpaired quote can open or close a field; others are just text."""
