@@ -22,6 +22,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def pick(texts: Iterable[str], index: str) -> str:
+    """The text at an index, counted from 0."""
+    return f"string(get(array({literals(texts)}), {index}))"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col(identifier(name))

@@ -30,6 +30,14 @@ def by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"_{no}" for no in range(len(rows.columns))))
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """``by_position``, with every column as text."""
+    slots = by_position(rows)
+    if all(kind == "string" for _, kind in slots.dtypes):
+        return slots
+    return slots.selectExpr(*(f"string({slot}) AS {slot}" for slot in slots.columns))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 

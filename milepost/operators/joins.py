@@ -57,9 +57,10 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: Sequence[str], time:
     payload = [name for name in versions.columns if name not in point]
     offered = versions.select(*point, F.struct(*payload).alias("_version"))
     asked = rows.select(*point).distinct()
-    timeline = offered.unionByName(asked, allowMissingColumns=True).where(F.col(time).isNotNull())
+    timeline = offered.unionByName(asked, allowMissingColumns=True)
     is_question = F.col("_version").isNull()
-    so_far = Window.partitionBy(*on).orderBy(time, is_question)
+    # Without a time, a question comes before every version and a version after every question.
+    so_far = Window.partitionBy(*on).orderBy(F.col(time).isNull() & ~is_question, time, is_question)
     answers = (
         timeline.withColumn("_found", F.last("_version", ignorenulls=True).over(so_far))
         .where(is_question)

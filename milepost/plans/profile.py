@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from milepost.operators.packed import pack
 from milepost.profiling.profile import Profile, build_profile
 from milepost.runtime.threads import map_together
 from milepost.sources.csv_files import CsvFormat, read_csv
@@ -16,10 +17,10 @@ def profile_landing(
     landing: LandingFolder, dataset: str | None = None, output_dir: str | None = None
 ) -> Profile:
     """Profile every domain of a landing folder, or one. Reports are exported if asked for."""
-    datasets = landing.read(domain=dataset).datasets()
-    if dataset is not None and not datasets:
+    packed = landing.read(dataset).packed()
+    if dataset is not None and not packed.schemas:
         raise FileNotFoundError(f"No files of {dataset} in {landing.path}")
-    return _exported(build_profile(landing.spark, datasets), output_dir)
+    return _exported(build_profile(packed), output_dir)
 
 
 def profile_files(
@@ -31,7 +32,7 @@ def profile_files(
 ) -> Profile:
     """Profile files, folders or globs under names of your choice, or only their first records."""
     tables = map_together(spark, lambda path: read_csv(spark, path, csv_format, max_rows), paths.values())
-    return _exported(build_profile(spark, dict(zip(paths, tables, strict=True))), output_dir)
+    return _exported(build_profile(pack(dict(zip(paths, tables, strict=True)))), output_dir)
 
 
 def _exported(profile: Profile, output_dir: str | None) -> Profile:

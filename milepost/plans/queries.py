@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from milepost.domains import ACCIDENTS, LOCALITIES, VICTIMS, Sources, typed
 from milepost.operators.frames import stack
+from milepost.operators.packed import pack
 from milepost.plans import gold, merges, quarantine
 from milepost.plans.export import export_star
 from milepost.plans.resumable import load_by_delivery
@@ -112,8 +113,8 @@ def gold_database_load(spark: SparkSession, data_dir: str, database: Database |
     star = build_star(FACTS, read_domains(spark, data_dir))
     with contextlib.nullcontext(database) if database else embedded_database(spark) as target:
         export_star(target, star)
-        held = Values.of({table.name: target.read(table) for table in TABLES}, missing=())
-        profile = held.per_column(
+        held = pack({table.name: target.read(table) for table in TABLES})
+        profile = Values.of(held, missing=()).per_column(
             total_rows=F.sum("frequency"),
             null_count=rows_where(F.col("value").isNull()),
             distinct_count=F.count("value"),

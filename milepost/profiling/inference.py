@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import as_number, as_plain_integer
 from milepost.operators.frames import by_position
-from milepost.profiling.values import COLUMN_KEY, Datasets, Values, rows_where
+from milepost.operators.packed import Packed, pack
+from milepost.profiling.values import COLUMN_KEY, Datasets, Values, cells, rows_where, slot_names
+from milepost.sources.landing import LandedFiles
 
 # From the narrowest type to the widest, with the way to read text as each.
 _READERS = {"bigint": as_plain_integer, "double": as_number, "string": F.col}
 
 
-def with_inferred_types(datasets: Datasets) -> dict[str, DataFrame]:
-    """Each column as the narrowest of ``bigint``, ``double`` and ``string`` that loses no value.
+def infer_types(packed: Packed) -> dict[str, dict[str, str]]:
+    """Per dataset and column, the narrowest of ``bigint``, ``double`` and ``string`` that fits.
 
     Every value has a say, so one bad value keeps a column text. Dates stay text, and a column
     without values is ``double``.
@@ -22,24 +26,30 @@ def with_inferred_types(datasets: Datasets) -> dict[str, DataFrame]:
     narrowest = F.coalesce(
         *(F.when(read("value").isNotNull(), no) for no, read in enumerate(_READERS.values()))
     )
-    widths = Values.of(datasets, missing=()).per_column(width=F.max(narrowest)).collect()
-    types = {
-        (dataset, name): "double" if width is None else list(_READERS)[width]
-        for dataset, name, width in widths
-    }
+    widths = cells(packed).groupBy("slot").agg(F.max(narrowest).alias("width")).dropna()
+    types = {name: dict.fromkeys(dict(schema), "double") for name, schema in packed.schemas.items()}
+    for dataset, name, width in widths.select(*slot_names(packed), "width").collect():
+        types[dataset][name] = list(_READERS)[width]
+    return types
+
+
+def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """A text table read by the types that ``infer_types`` found for it."""
+    typed = (_READERS[types[name]](f"_{no}").alias(name) for no, name in enumerate(table.columns))
+    return by_position(table).select(*typed)
 
-    def typed_columns(dataset: str, table: DataFrame) -> list[Column]:
-        return [_READERS[types[dataset, n]](f"_{no}").alias(n) for no, n in enumerate(table.columns)]
 
-    return {
-        dataset: by_position(table).select(*typed_columns(dataset, table))
-        for dataset, table in datasets.items()
-    }
+def typed_domains(landed: LandedFiles) -> dict[str, DataFrame]:
+    """Each landed domain as a table with inferred types."""
+    found = infer_types(landed.packed())
+    return {domain: with_types(landed.table(domain), types) for domain, types in found.items()}
 
 
-def describe_types(datasets: Datasets) -> DataFrame:
+def describe_types(spark: SparkSession, datasets: Datasets) -> DataFrame:
     """Per column of typed tables: its type, values, distinct values and numeric extremes."""
-    values = Values.of(datasets, missing=())
+    if not datasets:
+        return describe_types(spark, {"": spark.range(0)}).where("false")
+    values = Values.of(pack(datasets), missing=())
     figures = values.per_column(
         non_null_count=rows_where(F.col("value").isNotNull()),
         distinct_count=F.count("value"),

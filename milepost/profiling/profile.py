@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.packed import Packed
 from milepost.profiling import summaries
-from milepost.profiling.values import COLUMN_KEY, Datasets, Values
+from milepost.profiling.values import COLUMN_KEY, Values
 from milepost.runtime.filesystem import folder_name
 from milepost.runtime.scratch import stage
 from milepost.runtime.threads import map_together, run_together
@@ -62,13 +63,12 @@ class Profile:
         map_together(self.columns.sparkSession, write, reports)
 
 
-def build_profile(spark: SparkSession, datasets: Datasets) -> Profile:
+def build_profile(packed: Packed) -> Profile:
     """Profile the datasets in two passes: one over their values, one over their whole rows."""
-    if not datasets:
-        nothing = build_profile(spark, {"": spark.range(0)})
-        return Profile((), nothing.values, nothing.columns.where("false"))
     values, sizes = run_together(
-        spark, Values.of(datasets).staged, lambda: stage(summaries.duplicate_counts(datasets))
+        packed.rows.sparkSession,
+        Values.of(packed).staged,
+        lambda: stage(summaries.duplicate_counts(packed)),
     )
     columns = (
         summaries.null_counts(values)
@@ -77,7 +77,7 @@ def build_profile(spark: SparkSession, datasets: Datasets) -> Profile:
         .join(values.columns, COLUMN_KEY)
         .join(sizes, "dataset_name")
     )
-    return Profile(tuple(datasets), values, stage(columns))
+    return Profile(tuple(packed.schemas), values, stage(columns))
 
 
 def _report(columns: DataFrame, dataset: str, order: str, figures: list[str]) -> DataFrame:

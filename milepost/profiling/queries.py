@@ -13,6 +13,7 @@ from milepost.domains import (
     VICTIMS,
     Domain,
 )
+from milepost.operators.packed import pack
 from milepost.profiling import distributions, sketches, summaries
 from milepost.profiling.values import Datasets, Values
 from milepost.sources.deliveries import read_domain
@@ -27,7 +28,7 @@ def read_datasets(spark: SparkSession, data_dir: str, *domains: Domain) -> Datas
 
 
 def _values(spark: SparkSession, data_dir: str, *domains: Domain) -> Values:
-    return Values.of(read_datasets(spark, data_dir, *domains))
+    return Values.of(pack(read_datasets(spark, data_dir, *domains)))
 
 
 def null_summary(spark: SparkSession, data_dir: str) -> DataFrame:

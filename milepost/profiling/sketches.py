@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import as_number
 from milepost.functions.text import MISSING_LABEL, null_if_missing
+from milepost.operators.packed import pack
 from milepost.profiling.summaries import QUARTILES
 from milepost.profiling.values import COLUMN_KEY, Datasets, aggregate_columns, cells, slot_names
 
@@ -30,9 +31,9 @@ def estimate_distinct(datasets: Datasets) -> DataFrame:
 
 def estimate_quartiles(datasets: Datasets, rank_error: float = 0.0005) -> DataFrame:
     """Per column with numbers: exact extremes, and quartiles within ``rank_error`` of their rank."""
-    accuracy = math.ceil(1 / rank_error)
+    packed, accuracy = pack(datasets), math.ceil(1 / rank_error)
     sketched = (
-        cells(datasets)
+        cells(packed)
         .select("slot", as_number("value").alias("number"))
         .groupBy("slot")
         .agg(
@@ -44,7 +45,7 @@ def estimate_quartiles(datasets: Datasets, rank_error: float = 0.0005) -> DataFr
     )
     quartiles = [F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES)]
     return sketched.where("numeric_count > 0").select(
-        *slot_names(datasets), "numeric_count", "min_value", *quartiles, "max_value"
+        *slot_names(packed), "numeric_count", "min_value", *quartiles, "max_value"
     )
 
 

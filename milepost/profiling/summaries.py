@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import as_date
-from milepost.functions.numbers import as_number, percentage, total
-from milepost.functions.text import null_if_missing
-from milepost.operators.frames import by_position, stack
+from milepost.functions.numbers import as_number, percentage
+from milepost.functions.text import MISSING_TOKENS, null_if_token_sql
+from milepost.operators.frames import small_table
 from milepost.operators.ordering import top_per_group
+from milepost.operators.packed import Packed, pack
 from milepost.operators.quantiles import describe_weighted
 from milepost.profiling.values import COLUMN_KEY, Datasets, Values, aggregate_columns, rows_where
 
+SIZES = ["dataset_name", "row_count", "column_count", "duplicate_rows"]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ["numeric_count", "mean", "std", "min_value", *QUARTILES, "max_value"]
 
@@ -78,33 +80,33 @@ def of_datasets_with_numbers(statistics: DataFrame) -> DataFrame:
     return statistics.withColumn("_most", most).where("_most > 0").drop("_most")
 
 
-def duplicate_counts(datasets: Datasets) -> DataFrame:
+def duplicate_counts(packed: Packed) -> DataFrame:
     """Per dataset: its size, and the rows that repeat an earlier one, all missing values equal."""
-
-    def count(dataset: str, table: DataFrame) -> DataFrame:
-        rows = by_position(table)
-        cells = [null_if_missing(n).alias(n) if kind == "string" else n for n, kind in rows.dtypes]
-        copies = rows.groupBy(*cells).count()
-        return copies.agg(
-            F.lit(dataset).alias("dataset_name"),
-            total("count").alias("row_count"),
-            F.lit(len(cells)).alias("column_count"),
-            total(F.col("count") - 1).alias("duplicate_rows"),
-        )
-
-    return stack(count(dataset, table) for dataset, table in datasets.items())
+    content = F.expr(f"transform(cells, cell -> {null_if_token_sql('cell', MISSING_TOKENS)})")
+    counts = (
+        packed.rows.select("dataset_no", content.alias("content"))
+        .groupBy("dataset_no", "content")
+        .count()
+        .groupBy("dataset_no")
+        .agg(F.sum("count").alias("row_count"), F.expr("sum(count - 1) AS duplicate_rows"))
+    )
+    datasets = small_table(
+        packed.rows.sparkSession,
+        ((no, name, len(schema)) for no, (name, schema) in enumerate(packed.schemas.items())),
+        "dataset_no int, dataset_name string, column_count int",
+    )
+    return datasets.coalesce(1).join(counts, "dataset_no", "left").fillna(0).select(*SIZES)
 
 
 def overview(datasets: Datasets) -> DataFrame:
     """One line per dataset: size, duplicate rows and how much is missing."""
     nulls = missing_counts(datasets)
-    return summarize_datasets(nulls.join(duplicate_counts(datasets), "dataset_name"))
+    return summarize_datasets(nulls.join(duplicate_counts(pack(datasets)), "dataset_name"))
 
 
 def summarize_datasets(columns: DataFrame) -> DataFrame:
     """The overview of per-column rows that carry ``null_count`` and their dataset's counts."""
-    sizes = ["dataset_name", "row_count", "column_count", "duplicate_rows"]
-    return columns.groupBy(*sizes).agg(
+    return columns.groupBy(*SIZES).agg(
         F.count_if(F.col("null_count") > 0).cast("int").alias("columns_with_nulls"),
         percentage(F.max("null_count"), F.col("row_count")).alias("max_null_pct"),
     )

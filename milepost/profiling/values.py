@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import as_number
-from milepost.functions.sqltext import literals
+from milepost.functions.sqltext import literals, pick
 from milepost.functions.text import MISSING_TOKENS, null_if_missing, null_if_token
-from milepost.operators.frames import by_position, named, small_table, stack
+from milepost.operators.frames import as_text, named, small_table, stack
+from milepost.operators.packed import Packed
 from milepost.runtime.scratch import stage
 
 # The tables to profile, by name. All their columns are profiled, as text.
@@ -37,7 +38,7 @@ def aggregate_columns(
     """
 
     def aggregate(dataset: str, table: DataFrame) -> DataFrame:
-        texts = _as_text(table)
+        texts = as_text(table)
         figures = ", ".join(
             f"struct({literals([dataset, name])}, {', '.join(aggregates.values()).format(slot)})"
             for name, slot in zip(table.columns, texts.columns, strict=True)
@@ -49,29 +50,27 @@ def aggregate_columns(
     return stack(aggregate(dataset, table) for dataset, table in datasets.items())
 
 
-def cells(datasets: Datasets) -> DataFrame:
-    """Every ``value`` with its column's ``slot``, a number that is cheaper to group by than names."""
-    firsts = itertools.accumulate((len(table.columns) for table in datasets.values()), initial=0)
-    return stack(
-        _as_text(table)
-        .selectExpr("posexplode(array(*)) AS (no, value)")
-        .selectExpr(f"no + {first} AS slot", "value")
-        for table, first in zip(datasets.values(), firsts)
-    )
+def cells(packed: Packed) -> DataFrame:
+    """Every ``value`` with its column's ``slot``, which is cheaper to group by than two names."""
+    firsts = itertools.accumulate(map(len, packed.schemas.values()), initial=0)
+    first = f"get(array({', '.join(map(str, firsts))}), dataset_no) AS first"
+    # No array is empty, and the inner form would have Catalyst compute each again to find that out.
+    listed = packed.rows.selectExpr(first, "posexplode_outer(cells) AS (no, value)")
+    return listed.selectExpr("first + no AS slot", "value")
 
 
-def slot_names(datasets: Datasets) -> list[Column]:
+def slot_names(packed: Packed) -> list[Column]:
     """The dataset and column names of the ``slot`` that ``cells`` gave."""
-    pairs = [(dataset, name) for dataset, table in datasets.items() for name in table.columns]
+    pairs = [(dataset, name) for dataset, schema in packed.schemas.items() for name, _ in schema]
     return [
-        F.expr(f"get(array({literals(names)}), slot) AS {key}")
-        for key, names in zip(COLUMN_KEY, zip(*pairs), strict=True)
+        F.expr(pick([pair[side] for pair in pairs], "slot")).alias(key)
+        for side, key in enumerate(COLUMN_KEY)
     ]
 
 
 @dataclass(frozen=True)
 class Values:
-    """``columns`` has one row per column, ``rows`` one per distinct ``value`` with its ``frequency``.
+    """``columns`` lists the columns, and ``rows`` each distinct ``value`` with its ``frequency``.
 
     Null and each of the ``missing`` tokens keep a row of their own, with a null value.
     """
@@ -81,20 +80,19 @@ class Values:
     missing: Sequence[str]
 
     @classmethod
-    def of(cls, datasets: Datasets, missing: Sequence[str] = MISSING_TOKENS) -> Values:
+    def of(cls, packed: Packed, missing: Sequence[str] = MISSING_TOKENS) -> Values:
         columns = small_table(
-            next(iter(datasets.values())).sparkSession,
+            packed.rows.sparkSession,
             (
                 (dataset, name, no, storage_type)
-                for dataset, table in datasets.items()
-                for no, (name, storage_type) in enumerate(table.dtypes, start=1)
+                for dataset, schema in packed.schemas.items()
+                for no, (name, storage_type) in enumerate(schema, start=1)
             ),
             "dataset_name string, column_name string, column_no int, storage_type string",
         )
-        counts = cells(datasets).groupBy("slot", "value").count()
-        value, frequency = null_if_token("value", missing), F.col("count")
-        rows = counts.select(*slot_names(datasets), value.alias("value"), frequency.alias("frequency"))
-        return cls(columns.coalesce(1), rows, missing)
+        counts = cells(packed).groupBy("slot", "value").agg(F.count("*").alias("frequency"))
+        value = null_if_token("value", missing).alias("value")
+        return cls(columns.coalesce(1), counts.select(*slot_names(packed), value, "frequency"), missing)
 
     def staged(self) -> Values:
         """Counted once, for several summaries to share."""
@@ -115,10 +113,3 @@ class Values:
 def rows_where(condition: Column) -> Column:
     """The number of table rows behind the values that meet a condition."""
     return F.sum(F.when(condition, F.col("frequency")).otherwise(0))
-
-
-def _as_text(table: DataFrame) -> DataFrame:
-    slots = by_position(table)
-    if all(kind == "string" for _, kind in slots.dtypes):
-        return slots
-    return slots.selectExpr(*(f"string({slot}) AS {slot}" for slot in slots.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.domains import COLUMN_TYPES, Sources, value_of
 from milepost.functions.text import null_if_missing
 from milepost.operators.frames import named
+from milepost.operators.packed import pack
 from milepost.profiling.values import Values
 
 # Stands in for every readable value. Empty text is missing, so no lost value can be mistaken for it.
@@ -28,9 +29,9 @@ def coercion_losses(sources: Sources) -> DataFrame:
         }
         return rows.select(*named(lost))
 
-    values = Values.of({domain: lost_texts(rows) for domain, rows in sources.items()}, missing=())
+    packed = pack({domain: lost_texts(rows) for domain, rows in sources.items()})
     is_lost = f"value != '{_READABLE}'"
-    report = values.per_column(
+    report = Values.of(packed, missing=()).per_column(
         present_count=F.expr("sum(if(value IS NULL, 0, frequency))"),
         lost_count=F.expr(f"sum(if({is_lost}, frequency, 0))"),
         lost_distinct=F.expr(f"count_if({is_lost})"),

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import total
-from milepost.functions.sqltext import literal
+from milepost.functions.sqltext import literal, literals
 from milepost.operators.frames import stack
 from milepost.star.facts import Tables
 from milepost.star.schema import Dimension, Fact, Table
@@ -48,32 +48,46 @@ def require_resolved_keys(table_name: str, rows: DataFrame, keys: Sequence[str])
         raise UnresolvedKeys(f"{table_name} has unresolved keys: {counts}")
 
 
-def audit_keys(stored: Tables, tables: Iterable[Table]) -> DataFrame:
-    """Violations of each primary and foreign key, and as a warning, repeated natural keys."""
-    return stack(finding for table in tables for finding in _key_findings(stored, table))
+def audit_keys(stored: Tables, tables: Sequence[Table]) -> DataFrame:
+    """Violations of each primary and foreign key, and as a warning, repeated natural keys.
 
+    Every table is read once, and one shuffle counts how often each table uses each key value.
+    """
+    keys = [table.key for table in tables]
 
-def _key_findings(stored: Tables, table: Table) -> Iterator[DataFrame]:
-    rows = stored[table.name]
+    def foreign_keys(table: Table) -> list[str]:
+        return table.foreign_keys if isinstance(table, Fact) else []
 
-    def uses(*names: str) -> DataFrame:
-        return rows.groupBy(*names).count()
+    def mentions(no: int, table: Table) -> DataFrame:
+        pairs = (f"{keys.index(key)}, bigint({key})" for key in [table.key, *foreign_keys(table)])
+        listed = f"stack({1 + len(foreign_keys(table))}, {', '.join(pairs)}) AS (key_no, value)"
+        return stored[table.name].selectExpr(f"{no} AS table_no", listed)
 
-    def finding(counted: DataFrame, name: str, rule: str, violations: Column) -> DataFrame:
-        labels = {"table_name": table.name, "column_name": name, "rule": rule}
-        return counted.agg(violations.alias("violations")).selectExpr(
-            *(f"{literal(text)} AS {label}" for label, text in labels.items()), "violations"
-        )
+    def findings(no: int, table: Table) -> Iterator[str]:
+        surplus = f"if(value IS NULL, uses_{no}, greatest(uses_{no} - 1, 0))"
+        yield _finding(table, table.key, "primary_key", f"if(key_no = {no}, {surplus}, 0)")
+        for key in foreign_keys(table):
+            owner = keys.index(key)
+            dangles = f"key_no = {owner} AND value IS NOT NULL AND uses_{owner} = 0"
+            yield _finding(table, key, "foreign_key", f"if({dangles}, uses_{no}, 0)")
 
-    yield finding(uses(table.key), table.key, "primary_key", total("count") - F.count(table.key))
-    if isinstance(table, Fact):
-        for dimension in table.dimensions:
-            key = dimension.key
-            dangling = uses(key).dropna().join(stored[dimension.name].select(key), key, "left_anti")
-            yield finding(dangling, key, "foreign_key", total("count"))
-    if isinstance(table, Dimension) and table.is_versioned:
-        repeats = total(F.col("count") - 1)
-        yield finding(uses(*table.natural_key), ", ".join(table.natural_key), "natural_key", repeats)
+    uses = (
+        stack(itertools.starmap(mentions, enumerate(tables)))
+        .groupBy("key_no", "value")
+        .agg(*(F.expr(f"count_if(table_no = {no}) AS uses_{no}") for no in range(len(tables))))
+    )
+    rules = itertools.chain.from_iterable(itertools.starmap(findings, enumerate(tables)))
+    audits = [uses.selectExpr(f"inline(array({', '.join(rules)}))")]
+    for table in tables:
+        if isinstance(table, Dimension) and table.is_versioned:
+            repeats = _finding(table, ", ".join(table.natural_key), "natural_key", "count - 1")
+            versions = stored[table.name].groupBy(*table.natural_key).count()
+            audits.append(versions.selectExpr(f"inline(array({repeats}))"))
+    return stack(audits).toDF("table_name", "column_name", "rule", "violations")
+
+
+def _finding(table: Table, name: str, rule: str, violations: str) -> str:
+    return f"struct({literals([table.name, name, rule])}, coalesce(sum({violations}), 0))"
 
 
 def count_rows(stored: Tables) -> DataFrame:

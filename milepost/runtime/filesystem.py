@@ -14,7 +14,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
@@ -55,7 +55,7 @@ class Location:
             raise FileExistsError(self._path.toString())
 
     def _matches(self, pattern: str):
-        name_filter = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        name_filter = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return self._fs.listStatus(self._path, name_filter)
 
 

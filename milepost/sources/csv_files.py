@@ -111,16 +111,22 @@ class CsvScan:
         name_prefix: str = "",
         numbered: bool = False,
     ) -> DataFrame:
-        """The kept records of some ``files()``, with ``columns`` found by name in each header.
-
-        Absent fields and null tokens are null; a record with more fields than its header is left
-        out. ``carry`` can add columns of ``files``, the ``line_no`` on which the record starts
-        and, if ``numbered``, its gap-free ``record_no`` within the file. ``name_prefix``, a start
-        shared by the files' ``uri_name``s, lets Parquet skip the lines of other files.
+        """``records`` as a table of ``columns``, followed by whatever ``carry`` takes from them."""
+        wanted = files.withColumn("wanted", F.expr(f"array({literals(columns)})"))
+        values = (F.expr(f"get(cells, {no})").alias(name) for no, name in enumerate(columns))
+        return self.records(wanted, name_prefix, numbered).select(*values, *carry)
+
+    def records(self, files: DataFrame, name_prefix: str = "", numbered: bool = False) -> DataFrame:
+        """The kept records of some ``files()``, to which an array of ``wanted`` names was added.
+
+        ``cells`` has the fields of those names; absent fields and null tokens are null. A record
+        with more fields than its header is left out. Each record also has its file's columns, the
+        ``line_no`` on which it starts and, if ``numbered``, its gap-free ``record_no`` in the file.
+        ``name_prefix``, a start shared by the files' ``uri_name``s, lets Parquet skip other files.
         """
         layouts = files.selectExpr(
             "* EXCEPT (uri_name)",
-            f"transform(array({literals(columns)}), n -> int(array_position(header, n)) - 1) AS places",
+            "transform(wanted, name -> int(array_position(header, string(name))) - 1) AS places",
             "size(header) AS header_width",
         )
         kept = (
@@ -129,13 +135,11 @@ class CsvScan:
             .where("width <= header_width")
         )
         value = null_if_token_sql("get(fields, place)", self.format.null_tokens)
-        aligned = (
+        return (
             (_number_within_files(kept) if numbered else kept)
             .selectExpr("*", f"{csv_text.split_fields('text', self._separator)} AS fields")
-            .selectExpr("*", f"transform(places, place -> {value}) AS aligned")
+            .selectExpr("*", f"transform(places, place -> {value}) AS cells")
         )
-        values = (F.expr(f"get(aligned, {no})").alias(name) for no, name in enumerate(columns))
-        return aligned.select(*values, *carry)
 
     def _describe_lines(self, lines: DataFrame) -> DataFrame:
         """A line ``turns`` if its unpaired quote can open or close a field; others are just text."""

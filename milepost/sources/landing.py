@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions import paths
-from milepost.operators.frames import named
+from milepost.operators.frames import named, small_table
+from milepost.operators.joins import measured
+from milepost.operators.packed import Packed
 from milepost.runtime.filesystem import Location, escape_glob
 from milepost.runtime.scratch import stage
 from milepost.sources.csv_files import CsvFormat, CsvScan, header_columns, text_lines
@@ -60,9 +62,17 @@ class LandedFiles:
         files = self.files.where(F.col("domain_name") == domain)
         return self.scan.rows(files, present if columns is None else columns, carry, prefix, numbered)
 
-    def datasets(self) -> dict[str, DataFrame]:
-        """Every domain that has a column, by name."""
-        return {domain: self.table(domain) for domain in self.domains if self.columns(domain)}
+    def packed(self) -> Packed:
+        """Every domain that has a column, in one plan however many domains there are."""
+        domains = [domain for domain in self.domains if self.columns(domain)]
+        wanted = small_table(
+            self.files.sparkSession,
+            ((domain, no, self.columns(domain)) for no, domain in enumerate(domains)),
+            "domain_name string, dataset_no int, wanted array<string>",
+        )
+        records = self.scan.records(measured(self.files.join(wanted, "domain_name")))
+        schemas = {domain: [(name, "string") for name in self.columns(domain)] for domain in domains}
+        return Packed(schemas, records.select("dataset_no", "cells"))
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from milepost.functions.numbers import as_number
 from milepost.operators.dedup import first_per_key
 from milepost.operators.frames import project, stack
 from milepost.operators.ordering import nulls_last, number_by_position, preview
+from milepost.operators.packed import pack
 from milepost.plans import gold
 from milepost.plans.export import export_star
 from milepost.plans.quarantine import refresh_with_quarantine
@@ -166,17 +167,18 @@ def fact_sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's rows, columns, and rows that repeat another in all data columns."""
-    return duplicate_counts(read_datasets(spark, data_dir))
+    return duplicate_counts(pack(read_datasets(spark, data_dir)))
 
 
 def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the complete profile, for each column of the four domains."""
-    return build_profile(spark, read_datasets(spark, data_dir)).figures()
+    return build_profile(pack(read_datasets(spark, data_dir))).figures()
 
 
 def profile_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the complete profile as CSV, and read its overview back."""
-    profile, folder = build_profile(spark, read_datasets(spark, data_dir)), scratch_path(spark, "profile")
+    profile = build_profile(pack(read_datasets(spark, data_dir)))
+    folder = scratch_path(spark, "profile")
     profile.export(folder)
     return spark.read.csv(f"{folder}/overview_summary", profile.overview().schema, header=True)
 

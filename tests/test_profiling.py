@@ -8,17 +8,17 @@ import pytest
 
 from milepost.domains import ACCIDENTS
 from milepost.history import accidents as history
+from milepost.operators.packed import pack
 from milepost.plans.profile import profile_files, profile_landing
 from milepost.profiling import distributions, sketches, summaries
-from milepost.profiling.inference import describe_types, with_inferred_types
-from milepost.profiling.profile import build_profile
+from milepost.profiling.inference import describe_types, infer_types, with_types
 from milepost.profiling.values import Values
 from milepost.sources.landing import LandingFolder
 from tests.builders import domain_rows, texts, tuples, write_files
 
 
 def values(spark, **columns):
-    return Values.of({"t": texts(spark, **columns)})
+    return Values.of(pack({"t": texts(spark, **columns)}))
 
 
 def exported(folder, name):
@@ -37,7 +37,7 @@ def test_types_need_nine_in_ten_of_all_rows(spark):
 
 def test_statistics_cover_text_columns_only_beside_numeric_ones(spark):
     datasets = {"mixed": texts(spark, n=list("1234x"), t=list("abcde")), "words": texts(spark, t=["a"])}
-    statistics = summaries.number_statistics(Values.of(datasets))
+    statistics = summaries.number_statistics(Values.of(pack(datasets)))
     assert tuples(summaries.of_datasets_with_numbers(statistics)) == [
         ("mixed", "n", 4, 2.5, pytest.approx(1.290994), 1, 1.75, 2.5, 3.25, 4),
         ("mixed", "t", 0, *[None] * 7),
@@ -75,9 +75,10 @@ def test_types_are_inferred_from_every_value(spark):
         "day": ["2023-01-01"] * 3,
         "nothing": [None] * 3,
     }
-    typed = with_inferred_types({"t": texts(spark, **columns)})
+    table = texts(spark, **columns)
+    typed = {"t": with_types(table, infer_types(pack({"t": table}))["t"])}
     assert tuples(typed["t"], "whole") == [(1,), (1,), (9007199254740993,)]
-    assert tuples(describe_types(typed), "column_name", "data_type", "distinct_count", "min_value") == [
+    assert tuples(describe_types(spark, typed), "column_name", "data_type", "distinct_count", "min_value") == [
         ("day", "string", 1, None),
         ("fraction", "double", 1, 1.0),
         ("huge", "double", 2, 1.0),
@@ -120,8 +121,8 @@ def test_named_files_can_be_profiled_by_their_first_records(spark, tmp_path):
     assert tuples(profile.column_types("sample")) == [("n", "string", "probably_numeric")]
 
 
-def test_no_datasets_give_an_empty_profile(spark):
-    assert build_profile(spark, {}).figures().collect() == []
+def test_no_files_give_an_empty_profile(spark, tmp_path):
+    assert profile_landing(LandingFolder(spark, str(tmp_path))).figures().collect() == []
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +136,7 @@ def large(spark):
 
 
 def test_distinct_estimates_are_within_five_percent(large):
-    exact = tuples(summaries.null_counts(Values.of({"t": large})), "column_name", "non_null_count", "distinct_count")
+    exact = tuples(summaries.null_counts(Values.of(pack({"t": large}))), "column_name", "non_null_count", "distinct_count")
     expected = [("t", name, present, pytest.approx(n, rel=0.05)) for name, present, n in exact]
     assert tuples(sketches.estimate_distinct({"t": large})) == expected
 
