@@ -42,11 +42,10 @@ def allocate_unknown_victims(victims: DataFrame, iterations: int = 20) -> DataFr
     start = f"array_repeat(1D, {len(_CELLS)})"
     step = f"transform(array({rates}), rates -> {_array(map(_next_value, _CELLS))})[0]"
     estimates = f"aggregate(array_repeat(0, {iterations}), {start}, (cells, ignored) -> {step})"
-    cells = _array(
-        f"struct({literals(cell)}, {_people(cell)}, estimates[{no}])" for no, cell in enumerate(_CELLS)
-    )
+    cells = (f"struct({literals(c)}, {_people(c)}, estimates[{no}])" for no, c in enumerate(_CELLS))
     return places.withColumn("estimates", F.expr(estimates)).selectExpr(
-        "chv_localidade", f"inline({cells}) AS (faixa_idade, genero, known_people, estimated_people)"
+        "chv_localidade",
+        f"inline({_array(cells)}) AS (faixa_idade, genero, known_people, estimated_people)",
     )
 
 

@@ -50,7 +50,9 @@ class CategoryModel:
             counts.unionByName(smoothing, allowMissingColumns=True), examples=F.sum("count")
         )
         vocabulary = _vocabulary(training, predictors)
-        indicators = [f"double({identifier(name)} <=> {literal(value)})" for name, value in vocabulary]
+        indicators = [
+            f"double({identifier(name)} <=> {literal(value)})" for name, value in vocabulary
+        ]
         features = array_to_vector(F.expr(f"array({', '.join(indicators or ['0D'])})"))
         fitted = LogisticRegression(
             labelCol="_class",
@@ -100,4 +102,6 @@ def _vocabulary(training: DataFrame, predictors: Sequence[str]) -> list[tuple[st
     )
     order = [F.desc("uses"), F.col("value")]
     kept = top_per_group(uses, ["predictor"], order, _EFFECTS_PER_PREDICTOR).collect()
-    return [(row.predictor, row.value) for row in sorted(kept, key=lambda r: (r.predictor, r.rank_no))]
+    return [
+        (row.predictor, row.value) for row in sorted(kept, key=lambda r: (r.predictor, r.rank_no))
+    ]

@@ -75,5 +75,6 @@ estimates(step, chv_localidade, faixa_idade, genero, estimate) AS (
 SELECT e.chv_localidade, faixa_idade, genero, coalesce(people, 0)::BIGINT AS known_people,
     estimate AS estimated_people
 FROM estimates e
-LEFT JOIN answers a ON a.chv_localidade = e.chv_localidade AND band = faixa_idade AND gender = genero
+LEFT JOIN answers a ON a.chv_localidade = e.chv_localidade
+    AND band = faixa_idade AND gender = genero
 WHERE step = 20"""

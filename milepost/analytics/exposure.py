@@ -63,7 +63,9 @@ def fit_poisson(rows: DataFrame, count: str, predictors: Sequence[str], mean: fl
     ]
 
     def log_mean(weights: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"{float(w)!r}D * {t}" for w, t in zip(weights, terms, strict=True)))
+        return F.expr(
+            " + ".join(f"{float(w)!r}D * {t}" for w, t in zip(weights, terms, strict=True))
+        )
 
     weights, step = np.zeros(len(terms)), np.zeros(len(terms))
     weights[0], best = np.log(mean), -np.inf

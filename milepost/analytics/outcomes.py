@@ -54,5 +54,7 @@ def impute_severity(victims: DataFrame, accidents: DataFrame, cutoff: str) -> Da
         "class_no",
         classes=len(SEVERITIES),
     )
-    chances = [F.get("probabilities", no).alias(f"p_{s.lower()}") for no, s in enumerate(SEVERITIES)]
+    chances = [
+        F.get("probabilities", no).alias(f"p_{s.lower()}") for no, s in enumerate(SEVERITIES)
+    ]
     return model.score(rows.where(~is_example)).select("row_id", "label", *chances)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import as_date_in_any
@@ -111,4 +111,5 @@ def _elect(votes: DataFrame, keys: Sequence[str], file_columns: Sequence[str]) -
         (F.size(F.filter(usual, lambda count: count == most)) > 1).alias("ambiguous"),
     )
     by_support = Window.partitionBy(*file_columns).orderBy(F.desc("_support"), "date_format")
-    return elected.withColumn("file_format", F.first("date_format").over(by_support)).drop("_support")
+    dominant = F.first("date_format").over(by_support)
+    return elected.withColumn("file_format", dominant).drop("_support")

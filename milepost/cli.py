@@ -11,8 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.cleaning.rules import CURRENT_FEED_ALIASES
-from milepost.plans import export, flow, gold, profile, quarantine
+from milepost.plans import export, flow, gold, merges, profile, quarantine
 from milepost.plans.ingest import Ingestion
+from milepost.plans.resumable import load_by_delivery
 from milepost.quality.keys import audit_keys
 from milepost.reports import star as star_reports
 from milepost.runtime.session import build_session
@@ -25,7 +26,7 @@ from milepost.sources.deliveries import delivered
 from milepost.sources.landing import LandingFolder
 from milepost.sources.silver import silver_sources
 from milepost.star.cube import GoldCube
-from milepost.star.model import TABLES
+from milepost.star.model import FACTS, TABLES
 from milepost.streaming.ingest import watch_landing
 
 logger = logging.getLogger("milepost")
@@ -51,7 +52,8 @@ def profile_landing(spark: SparkSession, options: Options) -> None:
 def profile_files(spark: SparkSession, options: Options) -> None:
     """Profile CSV files, folders or globs under names of your choice."""
     paths, csv_format = dict(options.datasets), _csv_format(options)
-    _show(profile.profile_files(spark, paths, options.output, csv_format, options.max_rows).overview())
+    found = profile.profile_files(spark, paths, options.output, csv_format, options.max_rows)
+    _show(found.overview())
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
@@ -61,6 +63,8 @@ def ingest(spark: SparkSession, options: Options) -> None:
         ingestion.reload_domain(options.domain, options.load_no)
     elif options.files:
         ingestion.reload_files(options.files, options.load_no)
+    elif options.describe_only:
+        ingestion.describe()
     else:
         ingestion.run(options.load_no)
 
@@ -75,14 +79,22 @@ def load_gold(spark: SparkSession, options: Options) -> None:
     """Build and publish gold from stored silver."""
     store = TableStore(spark, options.gold)
     everything = flow.with_date_formats(silver_sources(spark, options.silver), options.date_format)
-    sources = delivered(everything, options.since, options.before)
+    period = (options.since, options.before)
+    sources = delivered(everything, *period)
+    if options.extend_dimensions:
+        merges.extend_dimensions(store, sources)
     match options.mode:
         case "full":
             gold.refresh_all(store, sources).require_published()
         case "facts":
             gold.refresh_facts(store, sources).require_published()
         case "append":
-            gold.append_deliveries(store, everything, options.since, options.before).require_published()
+            gold.append_deliveries(store, everything, *period).require_published()
+        case "by-delivery":
+            gold.create_tables(store)
+            gold.seed_dimensions(store, sources)
+            for fact in FACTS:
+                load_by_delivery(store, fact, {**everything, fact.domain: sources[fact.domain]})
         case "quarantine":
             quarantine.refresh_with_quarantine(store, sources)
             _show(quarantine.account_for_rows(store.snapshot(), sources))
@@ -96,6 +108,19 @@ def run(spark: SparkSession, options: Options) -> None:
     _show_gold(store)
 
 
+def merge(spark: SparkSession, options: Options) -> None:
+    """Merge deliveries into tables that hold each accident and its victims once."""
+    sources = delivered(silver_sources(spark, options.silver), options.since)
+    merges.merge_current(TableStore(spark, options.store), sources)
+
+
+def admit(spark: SparkSession, options: Options) -> None:
+    """Load the accidents whose place is known, and hold back the others until it is."""
+    store = TableStore(spark, options.store)
+    quarantine.load_when_place_is_known(store, silver_sources(spark, options.silver))
+    _show(quarantine.admission_status(store.snapshot()).groupBy("status").count())
+
+
 def audit(spark: SparkSession, options: Options) -> None:
     """Check published gold's keys, and list the folders that it no longer uses."""
     store = TableStore(spark, options.gold)
@@ -104,6 +129,11 @@ def audit(spark: SparkSession, options: Options) -> None:
         print(f"superseded: {folder}")
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite the tables that many appends have left in many folders."""
+    TableStore(spark, options.gold).compact()
+
+
 def export_gold(spark: SparkSession, options: Options) -> None:
     """Copy published gold to the catalog or, given a URL, to a database."""
     star = gold.read_tables(TableStore(spark, options.gold).snapshot())
@@ -166,17 +196,24 @@ def build_parser() -> argparse.ArgumentParser:
     only = sub.add_mutually_exclusive_group()
     only.add_argument("--domain", help="replace only this domain")
     only.add_argument("--files", nargs="+", help="replace only these files, by relative path")
+    only.add_argument("--describe-only", action="store_true", help="write metadata and no rows")
 
     sub = command("watch", watch, "raw", "silver", "metadata", "checkpoint")
     sub.add_argument("--interval", help="keep running and look this often, e.g. '5 minutes'")
 
     sub = command("gold", load_gold, "silver", "gold")
-    sub.add_argument("--mode", choices=["full", "facts", "append", "quarantine"], default="full")
+    modes = ["full", "facts", "append", "by-delivery", "quarantine"]
+    sub.add_argument("--mode", choices=modes, default="full")
+    sub.add_argument("--extend-dimensions", action="store_true", help="first add unseen members")
     sub.add_argument("--since", help="first delivery date to load")
     sub.add_argument("--before", help="first delivery date not to load")
 
     command("run", run, "raw", "silver", "metadata", "gold")
+    sub = command("merge", merge, "silver", "store")
+    sub.add_argument("--since", help="first delivery date to merge")
+    command("admit", admit, "silver", "store")
     command("audit", audit, "gold")
+    command("compact", compact, "gold")
 
     exporting = command("export", export_gold, "gold")
     exporting.add_argument("--facts-only", action="store_true")

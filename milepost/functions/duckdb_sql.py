@@ -29,7 +29,8 @@ def unpadded(text: str) -> str:
 def number(text: str) -> str:
     value = f"TRY_CAST({unpadded(text)} AS DOUBLE)"
     pattern = rf"{_SPACE}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_SPACE}*"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END)"
+    is_number = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"(CASE WHEN {is_number} THEN {value} END)"
 
 
 def exact(text: str) -> str:

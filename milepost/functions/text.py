@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.sqltext import identifier, literal, literals
+from milepost.functions.sqltext import identifier, literals
 
 # Texts that stand for "no value" in a CSV file: the defaults of pandas, matched exactly.
 NULL_TOKENS = (

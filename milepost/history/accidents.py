@@ -71,7 +71,10 @@ def restate_months(accidents: DataFrame) -> DataFrame:
     changes = (
         bookings.where(F.col("reference_date").isNotNull())
         .groupBy("reference_date", "mes_ano")
-        .agg(F.expr("sum(sign) AS accidents_change"), F.expr("sum(sign * qtde_obitos) AS deaths_change"))
+        .agg(
+            F.expr("sum(sign) AS accidents_change"),
+            F.expr("sum(sign * qtde_obitos) AS deaths_change"),
+        )
         .where("accidents_change != 0 OR deaths_change != 0")
     )
     so_far = Window.partitionBy("mes_ano").orderBy("reference_date")
@@ -89,9 +92,13 @@ def summarize_deliveries(store: TableStore, accidents: DataFrame) -> None:
     """Store a row count and a sketch of accident numbers per year of each delivery not yet seen."""
     with store.transaction() as changes:
         done = delivery_dates(changes.read(SUMMARY_TABLE)) if changes.has(SUMMARY_TABLE) else []
-        new = accidents.where(F.col("num_acidente").isNotNull() & ~F.col("reference_date").isin(done))
-        summaries = new.groupBy("reference_date", F.year(value_of("data_acidente")).alias("ano")).agg(
-            F.count("*").alias("row_count"), F.expr(distinct_sketch("num_acidente")).alias("numbers")
+        summaries = (
+            accidents.where(F.col("num_acidente").isNotNull() & ~F.col("reference_date").isin(done))
+            .groupBy("reference_date", F.year(value_of("data_acidente")).alias("ano"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.expr(distinct_sketch("num_acidente")).alias("numbers"),
+            )
         )
         changes.append(SUMMARY_TABLE, summaries)
         changes.commit()

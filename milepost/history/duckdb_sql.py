@@ -68,7 +68,8 @@ classified AS (
         if(kind = 'new', {day("delivered")} - {day("data_acidente")}, NULL) AS delay
     FROM compared)
 SELECT reference_date, count(*) FILTER (kind = 'unnumbered') AS unnumbered_rows,
-    count(*) FILTER (kind = 'new') AS new_rows, count(*) FILTER (kind = 'repeated') AS repeated_rows,
+    count(*) FILTER (kind = 'new') AS new_rows,
+    count(*) FILTER (kind = 'repeated') AS repeated_rows,
     count(*) FILTER (kind = 'corrected') AS corrected_rows,
     median(delay::DOUBLE) AS median_delay, max(delay)::INT AS max_delay
 FROM classified

@@ -47,7 +47,9 @@ def locality_in_force(accidents: DataFrame, localities: DataFrame) -> DataFrame:
             *typed("qtde_habitantes", "frota_total"),
         )
         .where(F.col(key).isNotNull())
-        .withColumn("month", F.expr("if(mes_ref BETWEEN 1 AND 12, ano_ref * 12L + mes_ref - 1, NULL)"))
+        .withColumn(
+            "month", F.expr("if(mes_ref BETWEEN 1 AND 12, ano_ref * 12L + mes_ref - 1, NULL)")
+        )
     )
     versions = last_per_key(listings, [key, "month"], "locality_row_id")
     months = accidents.select("row_id", key, *typed("data_acidente")).select(

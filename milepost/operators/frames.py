@@ -26,7 +26,7 @@ def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def by_position(rows: DataFrame) -> DataFrame:
-    """Columns renamed ``_0``, ``_1``, ...: Spark can't tell names apart that differ only in case."""
+    """Columns renamed ``_0``, ``_1``, ...: Spark confuses names that differ only in case."""
     return rows.toDF(*(f"_{no}" for no in range(len(rows.columns))))
 
 

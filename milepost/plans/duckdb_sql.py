@@ -44,7 +44,9 @@ def fitting_star(condition: str = "true") -> str:
 def verdict(suffix: str, tables: Sequence[Table]) -> str:
     """The one-row table ``verdict<suffix>``: whether that build may be ``published``."""
     faults = [f"SELECT 1 FROM {fact.name}{suffix} WHERE {unresolved(fact)}" for fact in FACTS]
-    faults += [f"SELECT 1 FROM {d.name}{suffix} WHERE {_oversized(d.name, tables)}" for d in DOMAINS]
+    faults += [
+        f"SELECT 1 FROM {d.name}{suffix} WHERE {_oversized(d.name, tables)}" for d in DOMAINS
+    ]
     return f"verdict{suffix} AS (SELECT count(*) = 0 AS published FROM ({union(faults)}))"
 
 
@@ -115,7 +117,8 @@ _OUTCOMES = union(
             for d in DOMAINS
         ),
         *(
-            f"SELECT '{f.domain}', if({unresolved(f)}, 'null_key', 'loaded'), row_id FROM {f.name}_fit"
+            f"""SELECT '{f.domain}', if({unresolved(f)}, 'null_key', 'loaded'), row_id
+            FROM {f.name}_fit"""
             for f in FACTS
         ),
         "SELECT 'localidade', 'loaded', row_id FROM localidade_fit",
@@ -153,4 +156,6 @@ FROM victim"""
 
 GROWN_LOCALITY_DIMENSION = f"""
 SELECT row_number() OVER (ORDER BY added_in, {LOCALITY_ORDER})::INT AS pk_localidade, *
-FROM (SELECT {LOCALITY_MEMBER}, min(reference_date[1:4]) AS added_in FROM localidade GROUP BY ALL)"""
+FROM (
+    SELECT {LOCALITY_MEMBER}, min(reference_date[1:4]) AS added_in
+    FROM localidade GROUP BY ALL)"""

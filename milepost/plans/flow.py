@@ -13,13 +13,17 @@ from milepost.sinks.store import TableStore
 from milepost.sources.silver import silver_sources
 
 
-def raw_to_gold(ingestion: Ingestion, gold: TableStore, date_formats: Sequence[str] = ()) -> LoadReport:
+def raw_to_gold(
+    ingestion: Ingestion, gold: TableStore, date_formats: Sequence[str] = ()
+) -> LoadReport:
     """Ingest the landing folder and rebuild gold from the silver that this leaves."""
     ingestion.run()
     return silver_to_gold(ingestion.silver_dir, gold, date_formats)
 
 
-def silver_to_gold(silver_dir: str, gold: TableStore, date_formats: Sequence[str] = ()) -> LoadReport:
+def silver_to_gold(
+    silver_dir: str, gold: TableStore, date_formats: Sequence[str] = ()
+) -> LoadReport:
     """Rebuild gold from stored silver. Raises ``FileNotFoundError`` if a domain is absent."""
     with scratch_scope(gold.spark):
         sources = silver_sources(gold.spark, silver_dir)

@@ -132,7 +132,7 @@ def append_deliveries(
 def record_deliveries(
     changes: Transaction, fact: Fact, deliveries: Iterable[str], replace: bool = False
 ) -> None:
-    """Note which deliveries a fact holds, whichever job loaded them, for later appends to skip."""
+    """Note which deliveries a fact holds, so that later batch loads skip them."""
     held = changes.marks.setdefault(LOADED_DELIVERIES, {})
     held[fact.domain] = sorted({*deliveries, *([] if replace else held.get(fact.domain, []))})
 
@@ -219,5 +219,7 @@ def _stage_checked(fact: Fact, resolved: DataFrame, report: LoadReport) -> DataF
     report.built_rows[fact.name] = seen["built"]
     report.null_key_rows[fact.name] = seen["unresolved"]
     report.deliveries[fact.name] = sorted(json.loads(seen["deliveries"]))
-    report.faults.extend([Fault(fact.name, key, "null_key", seen[key]) for key in nulls if seen[key]])
+    report.faults.extend(
+        [Fault(fact.name, key, "null_key", seen[key]) for key in nulls if seen[key]]
+    )
     return staged

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -70,7 +71,9 @@ class Ingestion:
 
     def __post_init__(self) -> None:
         """A domain's folder is replaced whole, so it must never be one of the other two."""
-        folders = [path.rstrip("/") + "/" for path in (self.raw_dir, self.silver_dir, self.metadata_dir)]
+        folders = [
+            path.rstrip("/") + "/" for path in (self.raw_dir, self.silver_dir, self.metadata_dir)
+        ]
         if any(inner.startswith(outer) for inner, outer in itertools.permutations(folders, 2)):
             raise ValueError("The raw, silver and metadata folders must lie apart")
 
@@ -107,6 +110,18 @@ class Ingestion:
                 raise FileNotFoundError(f"Not CSV files of a domain in {self.raw_dir}: {unknown}")
             return self.store_files(landed, load_no)
 
+    def describe(self) -> IngestReport:
+        """Write only the files' descriptions, to see what a delivery holds before loading it."""
+        with scratch_scope(self.spark):
+            landed = self.landing.read()
+
+            def write(domain: str) -> None:
+                descriptions = describe_files(landed, domain, self.aliases)
+                self._writer.replace_descriptions(domain, descriptions)
+
+            map_together(self.spark, write, landed.domains)
+            return _report(landed)
+
     def store_files(self, landed: LandedFiles, load_no: int) -> IngestReport:
         """Add files that have been read to silver, replacing any earlier load of them."""
         without_rows = landed.files.where("record_count = surplus_records")
@@ -121,7 +136,7 @@ class Ingestion:
 
     @property
     def _writer(self) -> SilverWriter:
-        return SilverWriter(self.silver_dir, self.metadata_dir)
+        return SilverWriter(self.spark, self.silver_dir, self.metadata_dir)
 
     def _replace_domains(self, landed: LandedFiles, domains: Sequence[str], load_no: int) -> None:
         def write(domain: str) -> None:
@@ -194,12 +209,14 @@ def _report(landed: LandedFiles, without_domain: Sequence[str] = ()) -> IngestRe
         )
         .collect()
     )
-    report = IngestReport(without_domain=list(without_domain))
-    for row in sorted(found, key=lambda row: (row.domain_name, row.path or "")):
-        report.rows_by_domain[row.domain_name] = report.rows_by_domain.get(row.domain_name, 0) + row.kept
-        if row.surplus:
-            report.surplus_records[row.path] = row.surplus
-        if row.stray_quotes:
-            report.stray_quotes.append(row.path)
+    rows_by_domain: Counter[str] = Counter()
+    for row in found:
+        rows_by_domain[row.domain_name] += row.kept
+    report = IngestReport(
+        dict(sorted(rows_by_domain.items())),
+        list(without_domain),
+        dict(sorted((row.path, row.surplus) for row in found if row.surplus)),
+        sorted(row.path for row in found if row.stray_quotes),
+    )
     report.log()
     return report

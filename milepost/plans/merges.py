@@ -10,15 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.domains import ACCIDENT_COUNTS, typed
+from milepost.domains import ACCIDENT_COUNTS, ACCIDENTS, VICTIMS, Sources, typed
 from milepost.operators.dedup import last_per_key
 from milepost.operators.frames import stack
 from milepost.operators.joins import join_null_safe, lookup
+from milepost.quality.limits import broken_limits
 from milepost.runtime.scratch import scratch_scope
-from milepost.runtime.threads import run_together
+from milepost.runtime.threads import map_together, run_together
 from milepost.sinks.store import TableStore, Transaction
 from milepost.sources.deliveries import yearly_batches
 from milepost.star.dimensions import assign_keys, members
+from milepost.star.model import DIMENSIONS
 from milepost.star.schema import Dimension
 
 CURRENT_ACCIDENTS = "current_accidents"
@@ -41,7 +43,9 @@ def upsert_accidents(changes: Transaction, batch: DataFrame) -> None:
         F.col("reference_date").alias("first_delivery"),
     )
     rows = _with_stored(changes, CURRENT_ACCIDENTS, incoming)
-    winners = last_per_key(rows, ["num_acidente"], "row_id", F.min("first_delivery").alias("earliest"))
+    winners = last_per_key(
+        rows, ["num_acidente"], "row_id", F.min("first_delivery").alias("earliest")
+    )
     merged = winners.withColumn("first_delivery", F.col("earliest")).drop("earliest")
     _store_merge(changes, CURRENT_ACCIDENTS, merged, batch)
 
@@ -77,6 +81,32 @@ def extend_dimension(
     changes.append(dimension.name, keyed, dimension.key)
 
 
+def extend_dimensions(store: TableStore, sources: Sources) -> None:
+    """Add the unseen members of all five dimensions in one commit, ahead of a fact load.
+
+    Rows that break a column limit found no members, so that load will still stop for them.
+    """
+    with scratch_scope(store.spark), store.transaction() as changes:
+
+        def extend(dimension: Dimension) -> None:
+            fits = broken_limits(dimension.domain, [dimension]) == ""
+            extend_dimension(changes, dimension, sources[dimension.domain].where(fits))
+
+        map_together(store.spark, extend, DIMENSIONS)
+        changes.commit()
+
+
+def merge_current(store: TableStore, sources: Sources) -> None:
+    """Merge a batch's accidents and victims in one commit."""
+    with scratch_scope(store.spark), store.transaction() as changes:
+        run_together(
+            store.spark,
+            lambda: upsert_accidents(changes, sources[ACCIDENTS.name]),
+            lambda: replace_victims(changes, sources[VICTIMS.name]),
+        )
+        changes.commit()
+
+
 def merge_by_year(
     store: TableStore, rows: DataFrame, merge: Callable[[Transaction, DataFrame, str], None]
 ) -> None:

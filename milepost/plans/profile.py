@@ -31,7 +31,9 @@ def profile_files(
     max_rows: int | None = None,
 ) -> Profile:
     """Profile files, folders or globs under names of your choice, or only their first records."""
-    tables = map_together(spark, lambda path: read_csv(spark, path, csv_format, max_rows), paths.values())
+    tables = map_together(
+        spark, lambda path: read_csv(spark, path, csv_format, max_rows), paths.values()
+    )
     return _exported(build_profile(pack(dict(zip(paths, tables, strict=True)))), output_dir)
 
 

@@ -50,13 +50,17 @@ def fact_keys(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def gold_full_refresh(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END) -> DataFrame:
+def gold_full_refresh(
+    spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END
+) -> DataFrame:
     """Refresh all of gold from the deliveries before ``cutoff``, then from all deliveries."""
     sources = read_domains(spark, data_dir)
     return _refresh_twice(open_store(spark), gold.refresh_all, TABLES, sources, cutoff)
 
 
-def gold_facts_refresh(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END) -> DataFrame:
+def gold_facts_refresh(
+    spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END
+) -> DataFrame:
     """With dimensions fixed at ``cutoff``, refresh the facts up to it and then from everything."""
     sources, store = read_domains(spark, data_dir), open_store(spark)
     gold.seed_dimensions(store, delivered(sources, before=cutoff))
@@ -105,7 +109,9 @@ def fact_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.admission_status(store.snapshot())
 
 
-def gold_database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def gold_database_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Load the star schema into a database, and profile every column of what it then holds.
 
     Without a ``database``, a local session uses one inside its own process.
@@ -125,7 +131,9 @@ def gold_database_load(spark: SparkSession, data_dir: str, database: Database |
 def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accidents year by year into a table that holds each once, in its latest version."""
     store, accidents = open_store(spark), read_domain(spark, data_dir, ACCIDENTS)
-    merges.merge_by_year(store, accidents, lambda changes, batch, _: merges.upsert_accidents(changes, batch))
+    merges.merge_by_year(
+        store, accidents, lambda changes, batch, _: merges.upsert_accidents(changes, batch)
+    )
     return store.read(merges.CURRENT_ACCIDENTS)
 
 
@@ -140,7 +148,9 @@ def victim_replace_by_accident(spark: SparkSession, data_dir: str) -> DataFrame:
         "gravidade_lesao",
         *typed("qtde_envolvidos", "qtde_obitos"),
     )
-    merges.merge_by_year(store, victims, lambda changes, batch, _: merges.replace_victims(changes, batch))
+    merges.merge_by_year(
+        store, victims, lambda changes, batch, _: merges.replace_victims(changes, batch)
+    )
     return store.read(merges.CURRENT_VICTIMS)
 
 

@@ -41,7 +41,8 @@ def split_and_number(fact: Fact, resolved: DataFrame, start: int) -> tuple[DataF
     rows = stage(resolved)
     is_unresolved = any_null(fact.foreign_keys)
     order = nulls_last(["reference_date", "row_id", *version_keys(fact)])
-    return number_rows(rows.where(~is_unresolved), order, fact.key, start), rows.where(is_unresolved)
+    loadable = number_rows(rows.where(~is_unresolved), order, fact.key, start)
+    return loadable, rows.where(is_unresolved)
 
 
 def append_split(changes: Transaction, fact: Fact, loadable: DataFrame, others: DataFrame) -> None:

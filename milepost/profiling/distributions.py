@@ -93,14 +93,19 @@ def drift(rows: DataFrame, period: str, names: Sequence[str]) -> DataFrame:
         rows.groupBy(period)
         .agg(F.count("*").alias("row_count"))
         .withColumn("column_name", F.explode(F.lit(list(names))))
-        .withColumn("preceding", F.lag(period).over(Window.partitionBy("column_name").orderBy(period)))
+        .withColumn(
+            "preceding", F.lag(period).over(Window.partitionBy("column_name").orderBy(period))
+        )
     )
     sightings = Window.partitionBy("column_name", "value").orderBy(period)
     shares = (
         lookup(counts, measured(periods), [period, "column_name"], "inner")
         .withColumn("share", F.col("count") / F.col("row_count"))
         .withColumns(
-            {"last_seen": F.lag(period).over(sightings), "last_share": F.lag("share").over(sightings)}
+            {
+                "last_seen": F.lag(period).over(sightings),
+                "last_share": F.lag("share").over(sightings),
+            }
         )
     )
     gain = "greatest(share - if(last_seen = preceding, last_share, 0), 0)"

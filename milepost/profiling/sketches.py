@@ -30,7 +30,7 @@ def estimate_distinct(datasets: Datasets) -> DataFrame:
 
 
 def estimate_quartiles(datasets: Datasets, rank_error: float = 0.0005) -> DataFrame:
-    """Per column with numbers: exact extremes, and quartiles within ``rank_error`` of their rank."""
+    """Per numeric column: exact extremes, and quartiles within ``rank_error`` of their rank."""
     packed, accuracy = pack(datasets), math.ceil(1 / rank_error)
     sketched = (
         cells(packed)

@@ -92,7 +92,9 @@ class Values:
         )
         counts = cells(packed).groupBy("slot", "value").agg(F.count("*").alias("frequency"))
         value = null_if_token("value", missing).alias("value")
-        return cls(columns.coalesce(1), counts.select(*slot_names(packed), value, "frequency"), missing)
+        return cls(
+            columns.coalesce(1), counts.select(*slot_names(packed), value, "frequency"), missing
+        )
 
     def staged(self) -> Values:
         """Counted once, for several summaries to share."""

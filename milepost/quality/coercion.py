@@ -11,7 +11,7 @@ from milepost.operators.frames import named
 from milepost.operators.packed import pack
 from milepost.profiling.values import Values
 
-# Stands in for every readable value. Empty text is missing, so no lost value can be mistaken for it.
+# Stands in for every readable value. Empty text is missing, so it is never a lost value.
 _READABLE = ""
 
 

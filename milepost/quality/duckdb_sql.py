@@ -89,7 +89,8 @@ GROUP BY dataset_name, column_name"""
 LOCALITY_FANOUT = f"""WITH {dimensions()},
 versions AS (SELECT localidade, count(*) AS versions FROM dim_localidade GROUP BY ALL),
 accidents AS (
-    SELECT nullif(chv_localidade, '') AS key, count(*) AS n, {total(integer("qtde_obitos"))} AS deaths
+    SELECT nullif(chv_localidade, '') AS key, count(*) AS n,
+        {total(integer("qtde_obitos"))} AS deaths
     FROM acidentes GROUP BY key),
 victims AS (SELECT nullif(chv_localidade, '') AS key, count(*) AS n FROM vitimas GROUP BY key)
 SELECT localidade, versions, coalesce(a.n, 0) AS accident_rows, coalesce(v.n, 0) AS victim_rows,

@@ -73,7 +73,9 @@ def orphans(sources: Sources) -> DataFrame:
     accidents = sources[ACCIDENTS.name].where(F.col("num_acidente").isNotNull())
     number = value_of("num_acidente").alias("number")
     children = stack(
-        sources[domain.name].select(F.lit(domain.name).alias("table_name"), "row_id", "num_acidente")
+        sources[domain.name].select(
+            F.lit(domain.name).alias("table_name"), "row_id", "num_acidente"
+        )
         for domain in (VICTIMS, VEHICLES)
     )
     texts = accidents.select("num_acidente").distinct()

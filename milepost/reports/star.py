@@ -32,14 +32,16 @@ def by_month_and_region(cube: Cube) -> DataFrame:
 
 
 def lethality_by_road(cube: Cube) -> DataFrame:
-    """Deaths per hundred accidents by time of day, speed limit and carriageway, against the mean."""
+    """Deaths per 100 accidents by time of day, speed limit and carriageway, against the mean."""
     totals = cube.totals(
         ACCIDENT_FACT,
         ["fase_dia", "lim_velocidade", "tp_pista"],
         accidents=F.col("qtde_acidente"),
         deaths=F.col("qtde_obitos"),
     )
-    roads, overall = stage_and_measure(totals, rate=ratio(total("deaths") * 100.0, total("accidents")))
+    roads, overall = stage_and_measure(
+        totals, rate=ratio(total("deaths") * 100.0, total("accidents"))
+    )
     rate = ratio(F.col("deaths") * 100.0, F.col("accidents"))
     relative = ratio(rate, F.lit(overall["rate"]).cast("double"))
     return roads.withColumns({"deaths_per_100": rate, "relative_risk": relative})

@@ -30,9 +30,9 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def contains(self, pattern: str) -> bool:
-        """Whether any entry of this folder matches a glob pattern."""
-        return self.exists() and len(self._matches(pattern)) > 0
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern."""
+        return len(self._matches(pattern)) if self.exists() else 0
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -75,6 +75,16 @@ class OwnFolder(Location):
         self._fs.deleteOnExit(self._path)
 
 
+def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> None:
+    """Refuse an output folder that holds anything but an earlier output of the same kind.
+
+    Spark's overwrite would delete it, and a mistyped argument shouldn't cost anyone their files.
+    """
+    folder = Location(spark, path)
+    if folder.count("[^_.]*") > folder.count(own_entries):
+        raise FileExistsError(f"{path} holds files that this job doesn't write; not replacing it")
+
+
 def escape_glob(path: str) -> str:
     """Spark's readers expand wildcards in paths; this makes one stand for itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from milepost.runtime.filesystem import escape_glob
+from milepost.runtime.filesystem import escape_glob, require_replaceable
 from milepost.runtime.scratch import scratch_path
 
 
@@ -18,6 +18,7 @@ def write_dataset(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Replace a report of a few rows, such as one per column, with one CSV file."""
+    require_replaceable(rows.sparkSession, path, "part-*.csv")
     rows.coalesce(1).write.csv(
         path,
         mode="overwrite",

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.paths import FILE_KEY
+from milepost.runtime.filesystem import require_replaceable
 from milepost.runtime.threads import run_together
 from milepost.sources.silver import domain_path
 
@@ -16,6 +17,7 @@ from milepost.sources.silver import domain_path
 class SilverWriter:
     """Rows and descriptions both carry ``FILE_KEY``, so they are replaced in the same units."""
 
+    spark: SparkSession
     silver_dir: str
     metadata_dir: str
 
@@ -36,13 +38,23 @@ class SilverWriter:
             path = f"{domain_path(self.silver_dir, domain)}/{FILE_KEY}={key}"
             rows.drop(FILE_KEY).where("false").write.parquet(path, mode="overwrite")
 
-    def _write(self, domain: str, rows: DataFrame, descriptions: DataFrame, scope: str) -> None:
-        def writer(table: DataFrame) -> DataFrameWriter:
-            by_file = table.write.partitionBy(FILE_KEY)
-            return by_file.mode("overwrite").option("partitionOverwriteMode", scope)
+    def replace_descriptions(self, domain: str, descriptions: DataFrame) -> None:
+        _save(descriptions, "json", self._checked(self.metadata_dir, domain), "static")
 
+    def _write(self, domain: str, rows: DataFrame, descriptions: DataFrame, scope: str) -> None:
+        rows_path = self._checked(self.silver_dir, domain)
+        descriptions_path = self._checked(self.metadata_dir, domain)
         run_together(
-            rows.sparkSession,
-            lambda: writer(rows).parquet(domain_path(self.silver_dir, domain)),
-            lambda: writer(descriptions).json(domain_path(self.metadata_dir, domain)),
+            self.spark,
+            lambda: _save(rows, "parquet", rows_path, scope),
+            lambda: _save(descriptions, "json", descriptions_path, scope),
         )
+
+    def _checked(self, root: str, domain: str) -> str:
+        path = domain_path(root, domain)
+        require_replaceable(self.spark, path, f"{FILE_KEY}=*")
+        return path
+
+
+def _save(table: DataFrame, file_format: str, path: str, scope: str) -> None:
+    table.write.save(path, file_format, "overwrite", FILE_KEY, partitionOverwriteMode=scope)

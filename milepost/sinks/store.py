@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from milepost.operators.frames import named, small_table
 from milepost.runtime.filesystem import Location, OwnFolder, escape_glob, folder_name
 from milepost.runtime.scratch import scratch_path
+from milepost.runtime.threads import map_together
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,8 @@ class Transaction(Snapshot):
         self, name: str, rows: DataFrame, key: str | None = None, **metrics: Column
     ) -> dict[str, Any]:
         """Make ``rows`` the whole table. Returns ``row_count`` and the ``metrics`` over them."""
-        return self._write(name, StoredTable(rows.schema.toNullable().toDDL(), []), rows, key, metrics)
+        empty = StoredTable(rows.schema.toNullable().toDDL(), [])
+        return self._write(name, empty, rows, key, metrics)
 
     def append(
         self, name: str, rows: DataFrame, key: str | None = None, **metrics: Column
@@ -99,6 +101,12 @@ class Transaction(Snapshot):
         table = self.tables[name]
         return self._write(name, table, rows.to(StructType.fromDDL(table.schema)), key, metrics)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table's rows, unchanged, into one folder of evenly sized files."""
+        table = self.tables[name]
+        empty = StoredTable(table.schema, [], highest_key=table.highest_key)
+        self._write(name, empty, self.read(name).hint("rebalance"), None, {})
+
     def commit(self) -> None:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         state = json.dumps({"tables": tables, "marks": self.marks}, indent=1)
@@ -159,6 +167,16 @@ class TableStore:
         finally:
             changes.discard()
 
+    def compact(self, max_folders: int = 16) -> None:
+        """Compact the tables that appends have spread over more than ``max_folders`` folders."""
+        with self.transaction() as changes:
+            scattered = [
+                n for n, table in changes.tables.items() if len(table.folders) > max_folders
+            ]
+            if scattered:
+                map_together(self.spark, changes.compact, scattered)
+                changes.commit()
+
     def superseded_folders(self) -> list[str]:
         """Folders that the latest commit doesn't use, for a retention job to expire.
 

@@ -21,6 +21,7 @@ from milepost.functions import csv_text
 from milepost.functions.paths import path_order, relative_path
 from milepost.functions.sqltext import literal, literals
 from milepost.functions.text import NULL_TOKENS, null_if_token_sql
+from milepost.operators.joins import lookup
 from milepost.runtime.scratch import stage
 
 
@@ -129,11 +130,8 @@ class CsvScan:
             "transform(wanted, name -> int(array_position(header, string(name))) - 1) AS places",
             "size(header) AS header_width",
         )
-        kept = (
-            self._records.where(F.col("uri_name").startswith(name_prefix))
-            .join(layouts, "file_uri")
-            .where("width <= header_width")
-        )
+        candidates = self._records.where(F.col("uri_name").startswith(name_prefix))
+        kept = lookup(candidates, layouts, ["file_uri"], "inner").where("width <= header_width")
         value = null_if_token_sql("get(fields, place)", self.format.null_tokens)
         return (
             (_number_within_files(kept) if numbered else kept)
@@ -142,7 +140,7 @@ class CsvScan:
         )
 
     def _describe_lines(self, lines: DataFrame) -> DataFrame:
-        """A line ``turns`` if its unpaired quote can open or close a field; others are just text."""
+        """A line ``turns`` if its unpaired quote can open or close a field; others are text."""
         unpaired = csv_text.has_unpaired_quote("text")
         described = (
             lines.withColumn("text", self.format.decode(F.col("value")))
@@ -177,7 +175,9 @@ class CsvScan:
         names = csv_text.split_fields("text", self._separator)
         unusable = f"name = '' OR array_position({names}, name) <= no"
         renamed = "concat(if(name = '', 'unnamed', name), '_', no + 1)"
-        return F.expr(f"transform({names}, (name, no) -> if({unusable}, {renamed}, name)) AS header")
+        return F.expr(
+            f"transform({names}, (name, no) -> if({unusable}, {renamed}, name)) AS header"
+        )
 
 
 def _count_turns(lines: DataFrame) -> DataFrame:
@@ -206,7 +206,8 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
         F.expr("every(NOT turns OR if(turns_before % 2 = 0, opens, closes)) AS fits_even_shift"),
         F.expr("every(NOT turns OR if(turns_before % 2 = 0, closes, opens)) AS fits_odd_shift"),
     )
-    so_far, whole_file = "OVER (PARTITION BY file_uri ORDER BY block)", "OVER (PARTITION BY file_uri)"
+    so_far = "OVER (PARTITION BY file_uri ORDER BY block)"
+    whole_file = "OVER (PARTITION BY file_uri)"
     shifted = blocks.selectExpr(
         "*",
         f"sum(lines) {so_far} - lines - first_position + 1 AS line_shift",
@@ -252,7 +253,7 @@ def read_csv(
 
     With ``max_rows``, only that many records from the start are kept, for a quick look.
     """
-    scan = CsvScan(text_lines(spark.read, path), csv_format)
+    scan = CsvScan(text_lines(spark.read.option("recursiveFileLookup", True), path), csv_format)
     order = path_order(relative_path(F.col("file_uri"), "/"))
     files = stage(scan.files().withColumn("_file_order", order))
     columns = [row.column_name for row in header_columns(files, "_file_order").dropna().collect()]

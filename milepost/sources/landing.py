@@ -60,7 +60,9 @@ class LandedFiles:
         """A domain's records stacked by column name, as text. See ``CsvScan.rows``."""
         prefix, present = self._layouts.get(domain, ("", []))
         files = self.files.where(F.col("domain_name") == domain)
-        return self.scan.rows(files, present if columns is None else columns, carry, prefix, numbered)
+        return self.scan.rows(
+            files, present if columns is None else columns, carry, prefix, numbered
+        )
 
     def packed(self) -> Packed:
         """Every domain that has a column, in one plan however many domains there are."""
@@ -71,7 +73,9 @@ class LandedFiles:
             "domain_name string, dataset_no int, wanted array<string>",
         )
         records = self.scan.records(measured(self.files.join(wanted, "domain_name")))
-        schemas = {domain: [(name, "string") for name in self.columns(domain)] for domain in domains}
+        schemas = {
+            domain: [(name, "string") for name in self.columns(domain)] for domain in domains
+        }
         return Packed(schemas, records.select("dataset_no", "cells"))
 
 
@@ -92,7 +96,9 @@ class LandingFolder:
         listing = reader.load(escape_glob(self.path)).selectExpr("_metadata.file_path AS file_uri")
         files = listing.select(*named(self._lineage))
         accepted = F.col("domain_name") != ""
-        return files.withColumns({"accepted": accepted, "file_no": F.when(accepted, _file_number())})
+        return files.withColumns(
+            {"accepted": accepted, "file_no": F.when(accepted, _file_number())}
+        )
 
     def read(self, domain: str | None = None) -> LandedFiles:
         """Read all accepted files, or one domain's. Other files aren't opened."""
@@ -104,7 +110,9 @@ class LandingFolder:
     def read_files(self, relative_paths: Sequence[str]) -> LandedFiles:
         """Read just these files, numbered as they stand among all files of their domains."""
         path = "source_relative_path"
-        lines = self._accepted_lines(self.spark.read).where(self._lineage[path].isin(*relative_paths))
+        lines = self._accepted_lines(self.spark.read).where(
+            self._lineage[path].isin(*relative_paths)
+        )
         numbers = self.manifest().select(path, "file_no")
         return self._parse(lines, lambda files: files.join(numbers, path))
 
@@ -115,7 +123,7 @@ class LandingFolder:
         return self._accepted_lines(self.spark.readStream.options(maxFileAge="36500d", **limit))
 
     def read_batch(self, lines: DataFrame) -> LandedFiles:
-        """Read a batch from ``watch``. Its files have no number, since others may yet precede them."""
+        """Read a batch from ``watch``. Its files have no number: others may yet precede them."""
         return self._parse(lines, lambda files: files.withColumn("file_no", F.expr("int(NULL)")))
 
     def _parse(self, lines: DataFrame, number: Callable[[DataFrame], DataFrame]) -> LandedFiles:

@@ -48,9 +48,9 @@ def read_silver(
     """
     path = domain_path(silver_dir, domain)
     folder = Location(spark, path)
-    if folder.contains(f"{FILE_KEY}=*") and not folder.contains("_temporary"):
+    if folder.count(f"{FILE_KEY}=*") and not folder.count("_temporary"):
         rows = spark.read.parquet(escape_glob(path), mergeSchema=True).drop(FILE_KEY)
-    elif folder.contains("_SUCCESS"):
+    elif folder.count("_SUCCESS"):
         types = dict.fromkeys(LINEAGE_COLUMNS, "string") | ORIGIN_COLUMNS
         rows = small_table(spark, [], ", ".join(map(" ".join, types.items())))
     else:

@@ -19,7 +19,8 @@ def _flags(names: tuple[str, ...]) -> str:
 def _key_lookup(values: str, table: str, dimension: str, on: tuple[str, ...]) -> str:
     return f"""WITH {STAR}
     SELECT s.*, pk_{dimension}
-    FROM (SELECT row_id, {values} FROM {table}) s LEFT JOIN dim_{dimension} d ON {same("s", "d", on)}"""
+    FROM (SELECT row_id, {values} FROM {table}) s
+    LEFT JOIN dim_{dimension} d ON {same("s", "d", on)}"""
 
 
 def _published_row_counts(condition: str) -> str:

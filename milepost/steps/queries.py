@@ -60,7 +60,7 @@ def normalize_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle row's accident number as an integer, and its count as a number and an integer."""
+    """Each vehicle row's accident number as an integer, and its count read both ways."""
     return read_domain(spark, data_dir, VEHICLES).select(
         "row_id",
         value_of("num_acidente").alias("num_acidente"),

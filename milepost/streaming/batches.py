@@ -43,7 +43,9 @@ def stream_into_store(
     return scheduled(rows.writeStream.foreachBatch(handle), checkpoint, interval).start()
 
 
-def add_to_totals(changes: Transaction, table: str, keys: Sequence[str], sums: DataFrame) -> DataFrame:
+def add_to_totals(
+    changes: Transaction, table: str, keys: Sequence[str], sums: DataFrame
+) -> DataFrame:
     """A batch's ``sums`` plus those of the same names in the stored table, per key."""
     if not changes.has(table):
         return sums

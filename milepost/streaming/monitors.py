@@ -24,11 +24,12 @@ MISSING_VALUES = "missing_values"
 def stream_weekly_totals(
     accidents: DataFrame, localities: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep accident rows, accidents and deaths per week and state. Places are fixed at the start."""
+    """Keep rows, accidents and deaths per week and state. Places are fixed at the start."""
     places = stage(current_places(localities, "uf"))
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        per_place = batch.groupBy("chv_localidade", week_start("data_acidente").alias("week_start")).agg(
+        week = week_start("data_acidente").alias("week_start")
+        per_place = batch.groupBy("chv_localidade", week).agg(
             F.count("*").alias("row_count"),
             total("qtde_acidente").alias("accidents"),
             total("qtde_obitos").alias("deaths"),
@@ -41,7 +42,9 @@ def stream_weekly_totals(
         )
         changes.replace(WEEKLY_TOTALS, add_to_totals(changes, WEEKLY_TOTALS, keys, sums))
 
-    rows = accidents.select("chv_localidade", *typed("data_acidente", "qtde_acidente", "qtde_obitos"))
+    rows = accidents.select(
+        "chv_localidade", *typed("data_acidente", "qtde_acidente", "qtde_obitos")
+    )
     return stream_into_store(rows, store, WEEKLY_TOTALS, apply, interval)
 
 

@@ -40,7 +40,9 @@ def stream_vehicle_matches(
         *typed("data_acidente"),
         "chv_localidade",
     )
-    return stream_into_store(stack([vehicles.select(*_VEHICLE), reports]), store, MATCHES, _match, interval)
+    return stream_into_store(
+        stack([vehicles.select(*_VEHICLE), reports]), store, MATCHES, _match, interval
+    )
 
 
 def matched_vehicles(snapshot: Snapshot) -> DataFrame:

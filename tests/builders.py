@@ -122,11 +122,31 @@ def awkward_records(seed: int = 0, count: int = 300) -> dict[str, list[dict]]:
     and a third of the rows share one accident number and one place.
     """
     chance = random.Random(seed)
-    words = [None, "", " ", "NA", "<<NULL>>", "SIM", " não ", "NOITE", "a|b", "é", "🚗", "～", "x" * 60]
-    counts = [None, "", "0", "1", "1", "2", "-3", "02", "2.0", "1e1", "2.5", "-0", "x", "2147483647", "3e9"]
+    words = [
+        None, "", " ", "NA", "<<NULL>>", "SIM", " não ", "NOITE", "a|b", "é", "🚗", "～", "x" * 60
+    ]
+    counts = [
+        None,
+        "",
+        "0",
+        "1",
+        "1",
+        "2",
+        "-3",
+        "02",
+        "2.0",
+        "1e1",
+        "2.5",
+        "-0",
+        "x",
+        "2147483647",
+        "3e9",
+    ]
     days = [None, "", "2022-12-31", "2023-01-01", "2023-01-01T10:00:00", "2024-01-15", "2023-02-30"]
     pools = {
-        "num_acidente": [*["S/N"] * 15, None, "", "007", "7.0", "9" * 17, "9" * 19, *map(str, range(24))],
+        "num_acidente": [
+            *["S/N"] * 15, None, "", "007", "7.0", "9" * 17, "9" * 19, *map(str, range(24))
+        ],
         "chv_localidade": [*["hot"] * 6, None, "", " ", "NA", *"abcdefgh"],
         "data_acidente": [*days, "0001-01-01", "9999-12-31", "01/02/2023", "20230102"],
         "hora_acidente": [None, "10:00", "10:30", "11:01", "24:00", "9:00"],
@@ -151,6 +171,8 @@ def awkward_records(seed: int = 0, count: int = 300) -> dict[str, list[dict]]:
     def records(domain: Domain) -> list[dict]:
         row_ids = chance.sample(range(-(2**61), 2**61), count)
         originals = [record(domain, row_id) for row_id in row_ids[count // 5 :]]
-        return originals + [copy | {"row_id": no} for copy, no in zip(originals, row_ids[: count // 5])]
+        return originals + [
+            copy | {"row_id": no} for copy, no in zip(originals, row_ids[: count // 5])
+        ]
 
     return {domain.name: records(domain) for domain in DOMAINS}

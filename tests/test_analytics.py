@@ -39,15 +39,19 @@ def spread_within(places: pd.DataFrame, groups) -> float:
 
 
 def test_clusters_equal_those_of_comparing_every_pair(spark, tmp_path):
-    """Coordinates come in steps that often put two reports exactly at, or just beyond, the limit."""
+    """Coordinates come in steps that often put two reports at, or just beyond, the limit."""
     chance = random.Random(5)
 
     def near(step, steps):
         return chance.randrange(steps) * step + chance.randrange(2)
 
-    reports = [report(no, near(50, 40) - 999, near(50, 40) - 999, near(15, 40)) for no in range(1800)]
+    reports = [
+        report(no, near(50, 40) - 999, near(50, 40) - 999, near(15, 40)) for no in range(1800)
+    ]
     reports += [report(f"same{no}", 5000, 5000) for no in range(30)]
-    reports += [report("origin", 0, 0), report(0, 9_000_001, 0), report(1, 5, 5) | {"num_acidente": None}]
+    reports += [
+        report("origin", 0, 0), report(0, 9_000_001, 0), report(1, 5, 5) | {"num_acidente": None}
+    ]
     folder = write_tables(tmp_path, {"acidentes": reports})
     clusters = queries.duplicate_report_clusters(spark, folder)
     assert clusters.select("cluster_id").distinct().count() > 100
@@ -73,7 +77,9 @@ def test_fatality_scores_beat_the_speed_limit_alone_on_later_accidents(spark, me
 
     known = accidents.dropna().astype({"was_fatal": bool})
     earlier, later = known[~known.is_later], known.merge(scored)
-    by_speed = later.speed.map(earlier.groupby("speed").was_fatal.mean()).fillna(earlier.was_fatal.mean())
+    by_speed = later.speed.map(earlier.groupby("speed").was_fatal.mean()).fillna(
+        earlier.was_fatal.mean()
+    )
     assert (later.fatal == later.was_fatal).all()
     ours, theirs = (area_under_curve(later.was_fatal, s) for s in (later.p_fatal, by_speed))
     assert ours > theirs + 0.05
@@ -94,7 +100,9 @@ def test_severity_chances_beat_the_plain_shares_on_later_victims(spark, medium_t
 
 @pytest.mark.parametrize("examples", [[], [("x", 1)] * 100])
 def test_a_model_with_one_class_or_no_data_still_gives_every_row_its_chances(spark, examples):
-    model = CategoryModel.fit(small_table(spark, examples, "v string, y int"), ["v"], "y", classes=3)
+    model = CategoryModel.fit(
+        small_table(spark, examples, "v string, y int"), ["v"], "y", classes=3
+    )
     for _, chances in tuples(model.score(texts(spark, v=["x", "unseen", None]))):
         assert sum(chances) == pytest.approx(1) and min(chances) > 0
         assert chances[1] == pytest.approx(max(chances))
@@ -115,9 +123,13 @@ def test_expected_accidents_meet_the_conditions_of_maximum_likelihood(spark, med
 
 
 def test_a_poisson_fit_copes_with_collinear_predictors_and_a_dominant_row(spark):
-    rows = small_table(spark, [(1, 0.0, 0.0)] * 500 + [(90_000, 9.0, 18.0)], "y long, a double, b double")
+    rows = small_table(
+        spark, [(1, 0.0, 0.0)] * 500 + [(90_000, 9.0, 18.0)], "y long, a double, b double"
+    )
     expected = fit_poisson(rows, "y", ["a", "b"], mean=90_500 / 501)
-    assert tuples(rows.select(expected).distinct()) == [(pytest.approx(1),), (pytest.approx(90_000),)]
+    assert tuples(rows.select(expected).distinct()) == [
+        (pytest.approx(1),), (pytest.approx(90_000),)
+    ]
 
 
 def test_segments_are_tighter_than_bands_of_one_share(spark, medium_tables):

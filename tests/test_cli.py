@@ -14,13 +14,17 @@ def run(spark, monkeypatch):
 
 
 def test_from_landed_files_to_a_report(spark, run, tmp_path, capsys, caplog):
-    raw, silver, metadata, gold = (tmp_path / name for name in ("raw", "silver", "metadata", "gold"))
+    raw, silver, metadata, gold = (
+        tmp_path / name for name in ("raw", "silver", "metadata", "gold")
+    )
     write_files(raw, EXAMPLE_FILES)
 
     assert run("run", raw, silver, metadata, gold) == 0
     assert "fato_acidente: 5 rows" in capsys.readouterr().out
     facts = TableStore(spark, str(gold)).read("fato_acidente")
-    assert tuples(facts, "pk_fato_acidente", "num_acidente") == [(1, 1), (2, 2), (3, 2), (4, 3), (5, 1)]
+    assert tuples(facts, "pk_fato_acidente", "num_acidente") == [
+        (1, 1), (2, 2), (3, 2), (4, 3), (5, 1)
+    ]
 
     assert run("report", gold, "month-region", "--output", tmp_path / "report") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "mes_ano", "regiao", "deaths") == [

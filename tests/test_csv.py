@@ -20,7 +20,9 @@ from tests.builders import tuples, write_files
 NAMES = ["a", "b", "c", "obs. do órgão", "two\nlines"]
 
 # Deliberately awkward field contents, made up for the test.
-PIECES = ["x", "ação", ";", '"', '""', "\n", "\n\n", "\r\n", "\r", "\\", " ", "NA", '";"', "y" * 150]
+PIECES = [
+    "x", "ação", ";", '"', '""', "\n", "\n\n", "\r\n", "\r", "\\", " ", "NA", '";"', "y" * 150
+]
 
 
 def random_file(chance: random.Random, separator: str = ";") -> str:
@@ -34,13 +36,17 @@ def random_file(chance: random.Random, separator: str = ";") -> str:
     records = [[]] * chance.randrange(2) + [header]
     for _ in range(chance.choice([0, 60, 60, 60])):
         width = max(0, len(header) + chance.choice([0, 0, 0, 0, -1, 1, -9]))
-        records.append(["".join(chance.choices(PIECES, k=chance.randrange(4))) for _ in range(width)])
+        records.append(
+            ["".join(chance.choices(PIECES, k=chance.randrange(4))) for _ in range(width)]
+        )
     return "".join(separator.join(map(field, record)) + ending for record in records)
 
 
 def parse(content: str, separator: str = ";", tokens=NULL_TOKENS) -> list[dict]:
     """The kept records according to Python's own CSV reader."""
-    lines = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""), delimiter=separator)
+    lines = csv.reader(
+        io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline=""), delimiter=separator
+    )
     header, *records = filter(None, lines)
     return [
         dict.fromkeys(header) | {name: v for name, v in zip(header, record) if v not in tokens}
@@ -57,7 +63,10 @@ def extract_cells(name: str, separator: str, encoding: str, content: bytes, limi
 @pytest.mark.parametrize("block_bytes", ["128m", "1500"])
 def test_files_read_the_same_wherever_they_are_split(spark, tmp_path, configure, block_bytes):
     chance = random.Random(3)
-    files = {f"d_{no}.csv": chance.choice(["", "﻿"]) + random_file(chance) for no in range(8)}
+    files = {
+        f"d_{no}.csv": chance.choice(["", "\N{BYTE ORDER MARK}"]) + random_file(chance)
+        for no in range(8)
+    }
     write_files(tmp_path, {name: content.encode() for name, content in files.items()})
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
     lines = text_lines(spark.read, str(tmp_path)).cache()
@@ -84,8 +93,12 @@ def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
     }
     landed = LandingFolder(spark, write_files(tmp_path, files)).read()
     values = [b for _, b in tuples(landed.table("d"))]
-    assert values == ['5" pipe', "two\nlines", "x", '"never closed', "x", '"open', "x", '"open again']
-    assert [row[1] for row in tuples(landed.files, "file_no", "stray_quotes")] == [False, True, True]
+    assert values == [
+        '5" pipe', "two\nlines", "x", '"never closed', "x", '"open', "x", '"open again'
+    ]
+    assert [
+        row[1] for row in tuples(landed.files, "file_no", "stray_quotes")
+    ] == [False, True, True]
 
 
 def test_long_quoted_fields_are_read_whole(spark, tmp_path):
@@ -98,13 +111,17 @@ def test_long_quoted_fields_are_read_whole(spark, tmp_path):
 
 
 def test_separator_encoding_and_row_limit_can_be_chosen(spark, tmp_path):
-    path = write_files(tmp_path, {"f.csv": 'preço|n\n"€|ã"|1\nx|2|surplus\ny|3\nz|4\n'.encode("cp1252")})
+    path = write_files(
+        tmp_path, {"f.csv": 'preço|n\n"€|ã"|1\nx|2|surplus\ny|3\nz|4\n'.encode("cp1252")}
+    )
     rows = read_csv(spark, path, CsvFormat("|", "cp1252"), max_rows=2)
     assert rows.columns == ["preço", "n"]
     assert tuples(rows) == [("y", "3"), ("€|ã", "1")]
 
 
-@pytest.mark.parametrize("options", [{"separator": ";;"}, {"separator": '"'}, {"encoding": "utf-16"}])
+@pytest.mark.parametrize(
+    "options", [{"separator": ";;"}, {"separator": '"'}, {"encoding": "utf-16"}]
+)
 def test_unusable_formats_are_refused(options):
     with pytest.raises(ValueError):
         CsvFormat(**options)
@@ -140,9 +157,14 @@ def test_structure_is_compared_with_the_first_file_of_the_domain(spark, tmp_path
 def test_extracts_are_read_by_their_own_separator_and_encoding(spark):
     chance = random.Random(4)
     extracts = [
-        (f"{encoding}{separator}", separator, encoding, (mark + random_file(chance, separator)).encode(encoding))
+        (
+            f"{encoding}{separator}",
+            separator,
+            encoding,
+            (mark + random_file(chance, separator)).encode(encoding),
+        )
         for separator in ";,|\t"
-        for encoding, mark in [("utf-8", "﻿"), ("iso-8859-1", "")]
+        for encoding, mark in [("utf-8", "\N{BYTE ORDER MARK}"), ("iso-8859-1", "")]
     ]
     table = small_table(spark, extracts, "dataset_name string, s string, e string, content binary")
     expected = [cell for extract in extracts for cell in extract_cells(*extract)]

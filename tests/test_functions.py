@@ -25,7 +25,9 @@ def assert_reads(spark, column, expected):
 
 
 def exact_number(value):
-    if value is None or not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", value, re.A):
+    if value is None or not re.fullmatch(
+        r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", value, re.A
+    ):
         return None
     return Fraction(value.strip()) if math.isfinite(float(value)) else None
 
@@ -33,15 +35,32 @@ def exact_number(value):
 def number_like_texts():
     chance = random.Random(1)
     yield from [None, "", " ", ".", "-", "x", "1d", "2f", "0x1p3", "NaN", "inf", "1,5", "1_0", "١٢"]
-    yield from ["1\x00", "\x011", "1 ", "1e", "e1", "1e400", "1e-400", "0e999", "-0", "-0.0"]
+    yield from [
+        "1\x00",
+        "\x011",
+        "1\N{NO-BREAK SPACE}",
+        "1e",
+        "e1",
+        "1e400",
+        "1e-400",
+        "0e999",
+        "-0",
+        "-0.0",
+    ]
     yield from ["1." + "0" * 40 + "1", "0." + "0" * 40 + "1e41", "1" + "0" * 50 + "e-50", "9" * 45]
-    yield from ["0." + "9" * 19, "0." + "9" * 25, "0" * 60 + "7", "9007199254740993", "1\n", "\t2\v"]
+    yield from [
+        "0." + "9" * 19, "0." + "9" * 25, "0" * 60 + "7", "9007199254740993", "1\n", "\t2\v"
+    ]
     for edge in (2**31, 2**63):
         for value in (edge - 1, edge, -edge, -edge - 1):
             yield from [f"{value}", f"{value}.0", f"{value}.5", f"{value}0e-1"]
     for _ in range(3000):
-        whole, fraction = ("".join(chance.choices("0001259", k=chance.randrange(n))) for n in (22, 5))
-        exponent = chance.choice(["", "", f"e{chance.randint(-22, 22)}", f"E+{chance.randrange(9)}"])
+        whole, fraction = (
+            "".join(chance.choices("0001259", k=chance.randrange(n))) for n in (22, 5)
+        )
+        exponent = chance.choice(
+            ["", "", f"e{chance.randint(-22, 22)}", f"E+{chance.randrange(9)}"]
+        )
         sign, point = chance.choice(["", "", "-", "+", " "]), chance.choice(["", "."])
         yield f"{sign}{whole}{point}{fraction}{exponent}"
 
@@ -64,7 +83,9 @@ def test_numbers_read_as_exact_arithmetic_says(spark, configure, ansi):
 
 
 def test_fixed_point_takes_halves_away_from_zero(spark):
-    expected = {"0.000005": 1, "-5.451905": -545191, "1.0000049999": 100000, "1e-30": 0, "1,5": None}
+    expected = {
+        "0.000005": 1, "-5.451905": -545191, "1.0000049999": 100000, "1e-30": 0, "1,5": None
+    }
     assert_reads(spark, numbers.as_fixed_point("v", 5), expected)
 
 
@@ -110,9 +131,9 @@ def test_weeks_start_on_monday(spark):
 
 
 def test_flags_ignore_case_and_padding_but_not_accents(spark):
-    expected = {" sim ": "True", "não": "False", "NAO ": "False", "Sim\t": "True"}
+    expected = {" sim ": "True", "não": "False", "NAO\N{NO-BREAK SPACE}": "False", "Sim\t": "True"}
     expected |= {"DESCONHECIDO": "", "nao aplicavel": "NA"}
-    unknown = ["NAO INFORMADO", "NÃO APLICÁVEL", "NÃO", "S", "", None]
+    unknown = ["NAO INFORMADO", "NÃO APLICÁVEL", "NA\N{COMBINING TILDE}O", "S", "", None]
     assert_reads(spark, text.normalize_flag("v"), expected | dict.fromkeys(unknown))
 
 

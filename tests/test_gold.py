@@ -39,7 +39,9 @@ def test_dimensions_of_the_worked_example(published):
     ]
     places = tuples(published.read("dim_localidade"), "pk_localidade", "localidade", "frota_total")
     assert places == [(1, "L1", 500), (2, "L2", 90), (3, "L2", 95)]
-    roads = tuples(published.read("dim_condicao_via"), "pk_condicao_via", "fase_dia", "lim_velocidade")
+    roads = tuples(
+        published.read("dim_condicao_via"), "pk_condicao_via", "fase_dia", "lim_velocidade"
+    )
     assert roads == [(1, "MANHA", "100"), (2, "MANHA", "60"), (3, "NOITE", "100")]
     profiles = tuples(published.read("dim_vitima"), "pk_vitima", "faixa_idade")
     assert profiles == [(1, "18-24"), (2, "25-34"), (3, None)]
@@ -107,7 +109,9 @@ def test_a_refused_refresh_names_every_fault_and_changes_nothing(spark, publishe
 
 
 def test_an_orphan_vehicle_passes_when_both_null_members_exist(spark, store):
-    sources = example_sources(spark, tipo_veiculo=[ORPHAN_VEHICLE], localidade=[{"chv_localidade": ""}])
+    sources = example_sources(
+        spark, tipo_veiculo=[ORPHAN_VEHICLE], localidade=[{"chv_localidade": ""}]
+    )
     assert gold.refresh_all(store, sources).published
     assert tuples(store.read("fato_veiculo_acidente"))[-1] == (5, 99, 4, 4, 3, None)
 
@@ -176,12 +180,15 @@ def test_accidents_wait_for_their_place_across_runs(spark, store):
     sources = example_sources(
         spark,
         acidentes=[{"chv_localidade": "late"}, {"chv_localidade": "never"}, {"chv_localidade": ""}],
-        localidade=[{"chv_localidade": key, "reference_date": "20231001"} for key in ("late", None)],
+        localidade=[
+            {"chv_localidade": key, "reference_date": "20231001"} for key in ("late", None)
+        ],
     )
     quarantine.load_when_place_is_known(store, delivered(sources, before=SECOND))
     assert store.read(quarantine.WAITING_ACCIDENTS).count() == 3
     quarantine.load_when_place_is_known(store, sources)
-    assert tuples(quarantine.admission_status(store.snapshot()), "row_id", "status", "loaded_in")[2:] == [
+    status = quarantine.admission_status(store.snapshot())
+    assert tuples(status, "row_id", "status", "loaded_in")[2:] == [
         (3, "loaded", FIRST),
         (4, "loaded", SECOND),
         (5, "replayed", "20231001"),
@@ -193,7 +200,9 @@ def test_accidents_wait_for_their_place_across_runs(spark, store):
 def test_the_key_guard_names_the_table_and_each_nonzero_count(spark):
     rows = texts(spark, a=[None, None], b=["1", "2"], c=["1", None])
     require_resolved_keys("sales", rows, ["b"])
-    with pytest.raises(UnresolvedKeys, match="^sales has unresolved keys: a in 2 rows, c in 1 rows$"):
+    with pytest.raises(
+        UnresolvedKeys, match="^sales has unresolved keys: a in 2 rows, c in 1 rows$"
+    ):
         require_resolved_keys("sales", rows, ["a", "b", "c"])
 
 
@@ -209,5 +218,7 @@ def test_the_key_audit_finds_repeated_and_dangling_keys(published):
 
 
 def test_further_date_formats_can_be_let_in(spark):
-    sources = with_date_formats({"a": texts(spark, data_acidente=["02/01/2023", "x"])}, ["dd/MM/yyyy"])
+    sources = with_date_formats(
+        {"a": texts(spark, data_acidente=["02/01/2023", "x"])}, ["dd/MM/yyyy"]
+    )
     assert tuples(sources["a"]) == [("2023-01-02",), ("x",)]

@@ -38,7 +38,9 @@ def data_files(ingestion, pattern):
 
 def test_rows_gain_lineage_and_only_ruled_domains_are_cleaned(ingestion):
     files = {
-        "x/vitimas_2023.csv": ["ind_motorista;qtde_feridosilesos", " sim ;2.5", "S;x", "a;b;surplus"],
+        "x/vitimas_2023.csv": [
+            "ind_motorista;qtde_feridosilesos", " sim ;2.5", "S;x", "a;b;surplus"
+        ],
         "y/vitimas_2023.csv": ["qtde_obitos;reference_date", "1;overridden"],
         "Vitimas_DadosAbertos_1.csv": ["ind_motorista", " sim ", "", " sim ", "NA"],
         "plain.csv": ["a", "1"],
@@ -125,3 +127,11 @@ def test_a_domain_can_never_stand_for_another_folder(spark):
         folder_name("")
     with pytest.raises(ValueError, match="apart"):
         Ingestion(spark, "lake/raw", "lake", "metadata")
+
+
+def test_a_folder_with_other_contents_is_not_replaced(ingestion):
+    land(ingestion, {"notes_1.csv": ["a", "1"]})
+    write_files(Path(ingestion.silver_dir), {"notes/precious.txt": ["not ours"]})
+    with pytest.raises(FileExistsError, match="not replacing"):
+        ingestion.run()
+    assert Path(ingestion.silver_dir, "notes/precious.txt").exists()

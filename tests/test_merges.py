@@ -16,7 +16,9 @@ def merge(store, how, *arguments):
 
 def batch(spark, domain, delivery, *rows):
     names = ("row_id", "num_acidente", "qtde_obitos")
-    return domain_rows(spark, domain, [dict(zip(names, row), reference_date=delivery) for row in rows])
+    return domain_rows(
+        spark, domain, [dict(zip(names, row), reference_date=delivery) for row in rows]
+    )
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
@@ -32,7 +34,9 @@ def test_the_latest_accident_row_wins_in_any_order_of_batches(spark, store, orde
         ("007", 2, 2, "2021"),
         ("7", 5, None, "2021"),
     ]
-    assert tuples(store.read(merges.unnumbered_of(merges.CURRENT_ACCIDENTS)), "row_id") == [(3,), (6,)]
+    assert tuples(
+        store.read(merges.unnumbered_of(merges.CURRENT_ACCIDENTS)), "row_id"
+    ) == [(3,), (6,)]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
@@ -52,7 +56,9 @@ def test_new_members_come_after_the_stored_ones_wherever_they_sort(spark, store)
         rows = domain_rows(spark, ACCIDENTS, [{"data_acidente": day} for day in days])
         merge(store, merges.extend_dimension, DATE, rows)
     members = tuples(store.read(DATE.name), "pk_tempo", "mes_ano", "dia_semana")
-    assert members == [(1, 202305, "Monday"), (2, None, None), (3, 202301, "Sunday"), (4, 202301, "Monday")]
+    assert members == [
+        (1, 202305, "Monday"), (2, None, None), (3, 202301, "Sunday"), (4, 202301, "Monday")
+    ]
 
 
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)

@@ -67,7 +67,9 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, skewed, as_if_large, how):
-    table = small_table(spark, [(None, "a"), (None, "b"), (2, "c"), (-1, "d")], "key long, v string")
+    table = small_table(
+        spark, [(None, "a"), (None, "b"), (2, "c"), (-1, "d")], "key long, v string"
+    )
     salted = lookup(skewed, table, ["key"], how)
     assert_same_rows(salted, join_null_safe(skewed, table, ["key"], how))
     assert largest_partition_share(salted) < 0.25
@@ -128,5 +130,7 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     edges = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), *pairs, *pairs]
     labels = connected_components(small_table(spark, edges, "a long, b long"), edges_per_task=150)
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(members) for _, members in found) == sorted(map(sorted, [chain, hub, *pairs]))
+    assert sorted(sorted(members) for _, members in found) == sorted(
+        map(sorted, [chain, hub, *pairs])
+    )
     assert all(label in members for label, members in found)

@@ -28,7 +28,8 @@ def exported(folder, name):
 
 def test_types_need_nine_in_ten_of_all_rows(spark):
     columns = {"a": ["1"] * 9 + [None], "b": ["1"] * 8 + [None] * 2, "c": ["2023-01-01"] * 10}
-    assert tuples(summaries.likely_types(values(spark, **columns)), "column_name", "inferred_type") == [
+    types = summaries.likely_types(values(spark, **columns))
+    assert tuples(types, "column_name", "inferred_type") == [
         ("a", "probably_numeric"),
         ("b", "string_or_categorical"),
         ("c", "probably_datetime"),
@@ -36,7 +37,9 @@ def test_types_need_nine_in_ten_of_all_rows(spark):
 
 
 def test_statistics_cover_text_columns_only_beside_numeric_ones(spark):
-    datasets = {"mixed": texts(spark, n=list("1234x"), t=list("abcde")), "words": texts(spark, t=["a"])}
+    datasets = {
+        "mixed": texts(spark, n=list("1234x"), t=list("abcde")), "words": texts(spark, t=["a"])
+    }
     statistics = summaries.number_statistics(Values.of(pack(datasets)))
     assert tuples(summaries.of_datasets_with_numbers(statistics)) == [
         ("mixed", "n", 4, 2.5, pytest.approx(1.290994), 1, 1.75, 2.5, 3.25, 4),
@@ -57,7 +60,9 @@ def test_spellings_of_missing_add_up_among_the_frequent_values(spark):
 
 
 def test_histograms_agree_with_numpy_on_the_edges(spark):
-    columns = {"tenths": [no / 10 for no in range(31)], "same": [3.0] * 31, "gap": [0.0] * 30 + [1e9]}
+    columns = {
+        "tenths": [no / 10 for no in range(31)], "same": [3.0] * 31, "gap": [0.0] * 30 + [1e9]
+    }
     as_text = {name: list(map(str, numbers)) for name, numbers in columns.items()}
     bins = tuples(distributions.histogram(values(spark, words=["x"] * 31, **as_text)))
     assert len(bins) == 90
@@ -78,7 +83,8 @@ def test_types_are_inferred_from_every_value(spark):
     table = texts(spark, **columns)
     typed = {"t": with_types(table, infer_types(pack({"t": table}))["t"])}
     assert tuples(typed["t"], "whole") == [(1,), (1,), (9007199254740993,)]
-    assert tuples(describe_types(spark, typed), "column_name", "data_type", "distinct_count", "min_value") == [
+    described = describe_types(spark, typed)
+    assert tuples(described, "column_name", "data_type", "distinct_count", "min_value") == [
         ("day", "string", 1, None),
         ("fraction", "double", 1, 1.0),
         ("huge", "double", 2, 1.0),
@@ -136,7 +142,12 @@ def large(spark):
 
 
 def test_distinct_estimates_are_within_five_percent(large):
-    exact = tuples(summaries.null_counts(Values.of(pack({"t": large}))), "column_name", "non_null_count", "distinct_count")
+    exact = tuples(
+        summaries.null_counts(Values.of(pack({"t": large}))),
+        "column_name",
+        "non_null_count",
+        "distinct_count",
+    )
     expected = [("t", name, present, pytest.approx(n, rel=0.05)) for name, present, n in exact]
     assert tuples(sketches.estimate_distinct({"t": large})) == expected
 
@@ -153,7 +164,9 @@ def test_estimated_quartiles_are_within_a_thousandth_of_their_rank(large):
 
 
 def test_frequent_values_are_found_and_rare_ones_are_not(large):
-    found = tuples(sketches.estimate_frequent({"t": large}), "column_name", "value", "count_estimate")
+    found = tuples(
+        sketches.estimate_frequent({"t": large}), "column_name", "value", "count_estimate"
+    )
     assert found == [
         ("nothing", "<<NULL>>", 200_000),
         ("skewed", "7", pytest.approx(2_667, abs=1_000)),

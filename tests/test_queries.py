@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.analytics import duckdb_sql as analytics_sql
@@ -22,6 +23,7 @@ from milepost.star import duckdb_sql as star_sql
 from milepost.star import queries as star
 from milepost.steps import duckdb_sql as steps_sql
 from milepost.steps import queries as steps
+from tests.builders import awkward_records, write_tables
 from tests.comparison import assert_matches_sql
 
 EXPECTED = {
@@ -115,10 +117,59 @@ EXPECTED = {
     steps.gold_overwrite: steps_sql.ROLLED_BACK_ROW_COUNTS,
 }
 
+STRICT_LOADS = [plans.gold_full_refresh, plans.gold_facts_refresh, plans.gold_facts_append]
+WITH_ROWS_FOR_NOTHING = [
+    profiling.null_summary,
+    profiling.profile_overview,
+    quality.column_limit_audit,
+    quality.coercion_loss_report,
+    steps.constraint_audit,
+]
+WITH_LARGE_JOINS = [
+    star.fato_veiculo_acidente,
+    history.accident_locality_as_of,
+    profiling.numeric_histogram,
+    quality.orphan_rows,
+    reports.three_fact_drill_across,
+]
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_says(spark, small_tables, query):
-    rows = query(spark, small_tables)
-    assert_matches_sql(rows, EXPECTED[query], small_tables)
+
+def name_of(query) -> str:
+    return query.__name__
+
+
+@pytest.fixture(scope="module")
+def awkward_tables(small_tables, tmp_path_factory) -> str:
+    """The small tables with awkward rows added."""
+    records = awkward_records()
+    for name, rows in records.items():
+        rows += pq.read_table(f"{small_tables}/{name}.parquet").to_pylist()
+    return write_tables(tmp_path_factory.mktemp("awkward"), records)
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=name_of)
+def test_query_returns_what_its_sql_says(spark, small_tables, awkward_tables, query):
+    # The strict loads would refuse every run with the awkward rows, and so never publish.
+    tables = small_tables if query in STRICT_LOADS else awkward_tables
+    rows = query(spark, tables)
+    assert_matches_sql(rows, EXPECTED[query], tables)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("query", WITH_ROWS_FOR_NOTHING, ids=name_of)
+def test_query_on_empty_tables(spark, tmp_path, query):
+    tables = write_tables(tmp_path, {})
+    assert_matches_sql(query(spark, tables), EXPECTED[query], tables)
+
+
+@pytest.mark.parametrize("query", WITH_LARGE_JOINS, ids=name_of)
+def test_query_without_broadcasts(spark, awkward_tables, as_if_large, query):
+    assert_matches_sql(query(spark, awkward_tables), EXPECTED[query], awkward_tables)
+
+
+def test_a_report_reads_only_the_columns_that_it_needs(spark, small_tables, capsys):
+    reports.accidents_by_month_region(spark, small_tables).explain("formatted")
+    scans = " ".join(line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line)
+    assert "qtde_obitos" in scans
+    assert not any(name in scans for name in ("end_acidente", "fase_dia", "qtde_feridosilesos"))

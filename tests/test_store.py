@@ -76,6 +76,16 @@ def test_rows_are_appended_by_column_name(spark, store):
         store.read("absent")
 
 
+def test_compaction_keeps_the_rows_and_the_key_sequence(spark, store):
+    with store.transaction() as changes:
+        for start in (0, 5):
+            changes.append("t", spark.range(start, start + 5), key="id")
+        changes.commit()
+    store.compact(max_folders=1)
+    assert len(store.snapshot().tables["t"].folders) == 1
+    assert (store.read("t").count(), store.snapshot().next_key("t")) == (10, 10)
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_freed_with_its_scope(spark):
     assert scratch_path(spark, "x").startswith(shared_folder(spark).rstrip("/"))
     outside = stage(spark.range(3))

@@ -41,7 +41,9 @@ def test_a_batch_counts_once_whichever_side_of_its_commit_the_stream_dies(
     inbox.receive({"row_id": 1})
 
     def run():
-        query = stream_into_store(inbox.stream, store, "copy", lambda c, batch: c.append("t", batch))
+        query = stream_into_store(
+            inbox.stream, store, "copy", lambda c, batch: c.append("t", batch)
+        )
         query.awaitTermination()
 
     def die(changes):
@@ -60,7 +62,10 @@ def test_a_batch_counts_once_whichever_side_of_its_commit_the_stream_dies(
 def test_landing_files_are_ingested_once_each(spark, tmp_path):
     ingestion = Ingestion(spark, *(str(tmp_path / name) for name in ("raw", "silver", "metadata")))
     arrivals = [
-        {"b 1+2/tipo_veiculo_2.csv": ["n;ind_veic_estrangeiro", '"2\n";sim'], "plain.csv": ["n", "0"]},
+        {
+            "b 1+2/tipo_veiculo_2.csv": ["n;ind_veic_estrangeiro", '"2\n";sim'],
+            "plain.csv": ["n", "0"],
+        },
         {"a/tipo_veiculo_1.csv": ["extra;n", "x;1"], "tipo_veiculo_3.csv.tmp": ["n", "3"]},
         {},
     ]
@@ -119,7 +124,9 @@ def test_unchanged_resendings_are_dropped_after_a_restart(spark, tmp_path):
 def test_late_rows_reach_their_week(spark, tmp_path, store):
     inbox, places = Inbox(spark, tmp_path, ACCIDENTS), example_sources(spark)["localidade"]
     for days in (["2023-01-08", "2024-06-01"], ["2023-01-02", None]):
-        inbox.receive(*({"data_acidente": d, "chv_localidade": "L1", "qtde_obitos": "2"} for d in days))
+        inbox.receive(
+            *({"data_acidente": d, "chv_localidade": "L1", "qtde_obitos": "2"} for d in days)
+        )
         monitors.stream_weekly_totals(inbox.stream, places, store).awaitTermination()
     assert tuples(store.read(monitors.WEEKLY_TOTALS)) == [
         (date(2023, 1, 2), "SP", 2, 0, 4),
