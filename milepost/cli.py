@@ -64,7 +64,7 @@ def ingest(spark: SparkSession, options: Options) -> None:
     elif options.files:
         ingestion.reload_files(options.files, options.load_no)
     elif options.describe_only:
-        ingestion.describe()
+        ingestion.describe().log()
     else:
         ingestion.run(options.load_no)
 

@@ -37,10 +37,19 @@ def _is_short(text: str, data_type: str) -> str:
     return _matches(text, rf"\d{{1,{_SAFE_DIGITS[data_type]}}}\z")
 
 
-def _is_number(text: str) -> str:
+def _is_no_word(text: str) -> str:
     """Whatever can start a number sorts before the colon, so words are turned away at once."""
+    return f"{text} < ':'"
+
+
+def _is_number(text: str) -> str:
     finite = f"abs(try_cast({text} AS DOUBLE)) < double('inf')"
-    return f"{text} < ':' AND {_matches(text, _NUMBER)} AND {finite}"
+    return f"{_is_no_word(text)} AND {_matches(text, _NUMBER)} AND {finite}"
+
+
+def may_be_number(name: str) -> Column:
+    """A nearly free test that every number passes and most other text fails."""
+    return F.expr(_is_no_word(identifier(name)))
 
 
 def as_number(name: str) -> Column:

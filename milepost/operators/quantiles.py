@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import measured
 from milepost.runtime.scratch import stage
 
-# Sorted values are cut into runs of at most 2 ** 14 rows.
-_RUN_BITS = 14
+# Sorted values are cut into runs of at most 2 ** 12 rows.
+_RUN_BITS = 12
 
 
 def describe_weighted(

@@ -22,7 +22,7 @@ from milepost.runtime.scratch import scratch_scope, stage_and_measure
 from milepost.runtime.threads import map_together, run_together
 from milepost.sinks.store import Snapshot, TableStore, Transaction
 from milepost.sources.deliveries import delivered
-from milepost.star.dimensions import build_dimension
+from milepost.star.dimensions import build_dimension, build_dimensions
 from milepost.star.facts import number_fact, resolve_keys
 from milepost.star.model import DIMENSIONS, FACTS, TABLES
 from milepost.star.schema import Dimension, Fact, Table
@@ -170,36 +170,44 @@ def _load(
     parents: Sources | None = None,
     append: bool = False,
 ) -> LoadReport:
-    """Rebuild ``dimensions``, resolve and check the facts, and only then number and commit them."""
+    """Build all ``dimensions`` or none, resolve and check the facts, and only then store them."""
     spark, tables, report = changes.spark, (*dimensions, *FACTS), LoadReport()
     if absent := sorted({table.domain for table in tables} - set(sources)):
         raise ValueError(f"{title} needs the domains {', '.join(absent)}")
 
-    def resolve_facts() -> dict[Fact, DataFrame]:
-        report.built_rows.update(write_dimensions(changes, dimensions, sources))
-        stored = read_tables(changes, DIMENSIONS)
+    def build() -> dict[str, DataFrame]:
+        built = build_dimensions(dimensions, sources)
+        members = built or read_tables(changes, DIMENSIONS)
 
-        def resolve(fact: Fact) -> tuple[Fact, DataFrame]:
-            return fact, _stage_checked(fact, resolve_keys(fact, sources, stored, parents), report)
+        def check(table: Table) -> tuple[str, DataFrame]:
+            if isinstance(table, Fact):
+                resolved = resolve_keys(table, sources, members, parents)
+                return table.name, _stage_checked(table, resolved, report)
+            report.built_rows[table.name] = built[table.name].count()
+            return table.name, built[table.name]
 
-        return dict(map_together(spark, resolve, FACTS))
+        return dict(map_together(spark, check, tables))
 
     def check_limits() -> list[Fault]:
         broken = audit_limits(sources, tables).where("violations > 0").drop("first_row_id")
         return [Fault(*row) for row in broken.collect()]
 
-    def write(fact: Fact) -> None:
-        rows = number_fact(fact, resolved[fact], changes.next_key(fact.name) if append else 1)
+    def write_dimension(dimension: Dimension) -> None:
+        changes.replace(dimension.name, staged[dimension.name], dimension.key)
+
+    def write_fact(fact: Fact) -> None:
+        rows = number_fact(fact, staged[fact.name], changes.next_key(fact.name) if append else 1)
         (changes.append if append else changes.replace)(fact.name, rows, fact.key)
         record_deliveries(changes, fact, report.deliveries[fact.name], replace=not append)
 
     with scratch_scope(spark):
-        resolved, broken_limits = run_together(spark, resolve_facts, check_limits)
+        staged, broken_limits = run_together(spark, build, check_limits)
         report.faults.extend(broken_limits)
         if report.faults:
             logger.warning("%s refused: %s", title, report.reasons)
             return report
-        map_together(spark, write, FACTS)
+        map_together(spark, write_dimension, dimensions)
+        map_together(spark, write_fact, FACTS)
     changes.commit()
     for table in tables:
         logger.info("%s: %s has %d rows", title, table.name, changes.tables[table.name].row_count)

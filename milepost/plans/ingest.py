@@ -21,7 +21,7 @@ from milepost.functions.paths import FILE_KEY, LINEAGE_COLUMNS
 from milepost.operators.frames import by_position
 from milepost.runtime.scratch import scratch_scope
 from milepost.runtime.threads import map_together, run_together
-from milepost.sinks.silver import SilverWriter
+from milepost.sinks.silver import Replace, clear_file, write_by_file
 from milepost.sources.csv_files import CsvFormat
 from milepost.sources.landing import LandedFiles, LandingFolder
 from milepost.sources.silver import ORIGIN_COLUMNS
@@ -45,7 +45,7 @@ class IngestReport:
 
     def log(self) -> None:
         for domain, rows in self.rows_by_domain.items():
-            logger.info("%s: %d rows ingested", domain, rows)
+            logger.info("%s: %d rows", domain, rows)
         for path in self.without_domain:
             logger.warning("%s: not ingested, because its name has no domain", path)
         for path, count in self.surplus_records.items():
@@ -92,15 +92,12 @@ class Ingestion:
                 self.landing.read,
                 lambda: _paths(self.landing.manifest().where("NOT accepted")),
             )
-            self._replace_domains(landed, landed.domains, load_no)
-            return _report(landed, without_domain)
+            return self._load(landed, landed.domains, Replace.DOMAIN, load_no, without_domain)
 
     def reload_domain(self, domain: str, load_no: int = 1) -> IngestReport:
         """Replace one domain's dataset with the files that it has now, even if those are none."""
         with scratch_scope(self.spark):
-            landed = self.landing.read(domain)
-            self._replace_domains(landed, [domain], load_no)
-            return _report(landed)
+            return self._load(self.landing.read(domain), [domain], Replace.DOMAIN, load_no)
 
     def reload_files(self, relative_paths: Sequence[str], load_no: int = 1) -> IngestReport:
         """Replace the rows and descriptions of just these files."""
@@ -114,42 +111,51 @@ class Ingestion:
         """Write only the files' descriptions, to see what a delivery holds before loading it."""
         with scratch_scope(self.spark):
             landed = self.landing.read()
-
-            def write(domain: str) -> None:
-                descriptions = describe_files(landed, domain, self.aliases)
-                self._writer.replace_descriptions(domain, descriptions)
-
-            map_together(self.spark, write, landed.domains)
+            self._write_descriptions(landed, landed.domains, Replace.DOMAIN)
             return _report(landed)
 
     def store_files(self, landed: LandedFiles, load_no: int) -> IngestReport:
         """Add files that have been read to silver, replacing any earlier load of them."""
-        without_rows = landed.files.where("record_count = surplus_records")
-        emptied = without_rows.select("domain_name", FILE_KEY).collect()
-
-        def write(domain: str) -> None:
-            keys = [key for name, key in emptied if name == domain]
-            self._writer.replace_files(domain, *self._outputs(landed, domain, load_no), keys)
-
-        map_together(self.spark, write, landed.domains)
-        return _report(landed)
+        report = self._load(landed, landed.domains, Replace.FILES, load_no)
+        without_rows = landed.counted_files.where("record_count = surplus_records")
+        for domain, key in without_rows.select("domain_name", FILE_KEY).collect():
+            clear_file(self.spark, self.silver_dir, domain, key)
+        return report
+
+    def _load(
+        self,
+        landed: LandedFiles,
+        domains: Sequence[str],
+        scope: Replace,
+        load_no: int,
+        without_domain: Sequence[str] = (),
+    ) -> IngestReport:
+        def write_rows(domain: str) -> None:
+            rows = clean(rows_with_lineage(landed, domain, load_no), domain, self.aliases)
+            write_by_file(rows, "parquet", self.silver_dir, domain, scope)
+
+        def describe() -> IngestReport:
+            report = _report(landed, without_domain)
+            self._write_descriptions(landed, domains, scope)
+            return report
+
+        report, _ = run_together(
+            self.spark, describe, lambda: map_together(self.spark, write_rows, domains)
+        )
+        report.log()
+        return report
 
-    @property
-    def _writer(self) -> SilverWriter:
-        return SilverWriter(self.spark, self.silver_dir, self.metadata_dir)
+    def _write_descriptions(
+        self, landed: LandedFiles, domains: Sequence[str], scope: Replace
+    ) -> None:
+        files = landed.counted_files
 
-    def _replace_domains(self, landed: LandedFiles, domains: Sequence[str], load_no: int) -> None:
         def write(domain: str) -> None:
-            self._writer.replace_domain(domain, *self._outputs(landed, domain, load_no))
+            descriptions = describe_files(files, domain, self.aliases)
+            write_by_file(descriptions, "json", self.metadata_dir, domain, scope)
 
         map_together(self.spark, write, domains)
 
-    def _outputs(
-        self, landed: LandedFiles, domain: str, load_no: int
-    ) -> tuple[DataFrame, DataFrame]:
-        rows = clean(rows_with_lineage(landed, domain, load_no), domain, self.aliases)
-        return rows, describe_files(landed, domain, self.aliases)
-
 
 def rows_with_lineage(landed: LandedFiles, domain: str, load_no: int = 1) -> DataFrame:
     """A domain's uncleaned rows with what silver adds, which replaces columns of the same name."""
@@ -160,11 +166,11 @@ def rows_with_lineage(landed: LandedFiles, domain: str, load_no: int = 1) -> Dat
 
 
 def describe_files(
-    landed: LandedFiles, domain: str, aliases: Mapping[str, str] | None = None
+    counted_files: DataFrame, domain: str, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Per file of the domain: its kept rows, and its own columns with those that silver adds."""
     added = F.lit([*LINEAGE_COLUMNS, *rules_for(domain, aliases).indicators])
-    files = landed.files.where(F.col("domain_name") == domain)
+    files = counted_files.where(F.col("domain_name") == domain)
     return files.withColumn("columns", F.array_union("header", added)).select(
         "source_file_name",
         "source_relative_path",
@@ -202,7 +208,7 @@ def _report(landed: LandedFiles, without_domain: Sequence[str] = ()) -> IngestRe
     """Sound files are summed per domain; only those with something to report are listed."""
     doubtful = F.expr("if(surplus_records > 0 OR stray_quotes, source_relative_path, NULL) AS path")
     found = (
-        landed.files.groupBy("domain_name", doubtful, "stray_quotes")
+        landed.counted_files.groupBy("domain_name", doubtful, "stray_quotes")
         .agg(
             F.expr("sum(record_count - surplus_records) AS kept"),
             F.expr("sum(surplus_records) AS surplus"),
@@ -212,11 +218,9 @@ def _report(landed: LandedFiles, without_domain: Sequence[str] = ()) -> IngestRe
     rows_by_domain: Counter[str] = Counter()
     for row in found:
         rows_by_domain[row.domain_name] += row.kept
-    report = IngestReport(
+    return IngestReport(
         dict(sorted(rows_by_domain.items())),
         list(without_domain),
         dict(sorted((row.path, row.surplus) for row in found if row.surplus)),
         sorted(row.path for row in found if row.stray_quotes),
     )
-    report.log()
-    return report

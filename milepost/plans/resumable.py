@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.domains import Sources
+from milepost.operators.frames import stack
 from milepost.operators.ordering import nulls_last, number_rows
 from milepost.plans.gold import LOADED_DELIVERIES, read_tables, record_deliveries
 from milepost.quality.keys import any_null
 from milepost.runtime.scratch import scratch_scope, stage
 from milepost.runtime.threads import run_together
-from milepost.sinks.store import TableStore, Transaction
+from milepost.sinks.store import Snapshot, TableStore, Transaction
 from milepost.sources.deliveries import delivery_dates
 from milepost.star.facts import resolve_keys, version_keys
 from milepost.star.schema import Fact
@@ -28,6 +29,14 @@ def unresolved_of(fact: Fact) -> str:
     return f"{fact.name}_unresolved"
 
 
+def loaded_and_unresolved(snapshot: Snapshot, fact: Fact) -> DataFrame:
+    """All rows that came to the fact, with whether they were ``loaded`` or set aside."""
+    parts = {True: fact.name, False: unresolved_of(fact)}
+    return stack(
+        snapshot.read(name).withColumn("loaded", F.lit(was)) for was, name in parts.items()
+    )
+
+
 def create_traced_fact(changes: Transaction, fact: Fact) -> None:
     """Create the fact and its unresolved rows if absent, both with each row's origin."""
     key, *others = (f"{field.name} {field.data_type}" for field in fact.fields)
@@ -66,6 +75,9 @@ def load_by_delivery(
     point leaves nothing for the next run to undo. ``before_commit`` is called with each delivery
     once it is written, and can stop the load by raising. Keys are resolved for ``look_ahead``
     deliveries at once, which is the most work that a stop can waste. Returns those loaded.
+
+    Rows with a null foreign key are set aside. Column limits aren't checked: a count that is too
+    large is loaded as null.
     """
     with store.transaction() as changes:
         create_traced_fact(changes, fact)

@@ -11,7 +11,7 @@ from milepost.functions.sqltext import identifier
 from milepost.functions.text import MISSING_LABEL, null_if_missing, null_if_token
 from milepost.operators.joins import lookup, measured
 from milepost.operators.ordering import nulls_last, number_rows, top_per_group
-from milepost.profiling.values import COLUMN_KEY, Values
+from milepost.profiling.values import Values
 from milepost.runtime.scratch import stage
 
 
@@ -28,12 +28,12 @@ def most_frequent(values: Values, count: int = 10) -> DataFrame:
     # which would shuffle all values again. Ranking them first makes sure that all of them survive.
     order = [(label == MISSING_LABEL).desc(), F.desc("frequency"), F.col("value")]
     counts = (
-        top_per_group(values.rows, COLUMN_KEY, order, count + len(values.missing) + 2)
-        .groupBy(*COLUMN_KEY, label.alias("value"))
+        top_per_group(values.rows, ["slot"], order, count + len(values.missing) + 2)
+        .groupBy("slot", label.alias("value"))
         .agg(F.sum("frequency").alias("row_count"))
     )
-    ranked = top_per_group(counts, COLUMN_KEY, [F.desc("row_count"), F.col("value")], count)
-    return ranked.select(*COLUMN_KEY, "rank_no", "value", "row_count")
+    ranked = top_per_group(counts, ["slot"], [F.desc("row_count"), F.col("value")], count)
+    return values.with_names(ranked.select("slot", "rank_no", "value", "row_count"))
 
 
 def histogram(values: Values, bins: int = 30) -> DataFrame:
@@ -51,7 +51,7 @@ def histogram(values: Values, bins: int = 30) -> DataFrame:
     numbers = stage(values.numbers())
     margin = "if(min(number) = max(number), 0.5D, 0D)"
     bounds = measured(
-        numbers.groupBy(*COLUMN_KEY).agg(
+        numbers.groupBy("slot").agg(
             F.expr(f"min(number) - {margin} AS low"), F.expr(f"max(number) + {margin} AS high")
         )
     )
@@ -62,17 +62,17 @@ def histogram(values: Values, bins: int = 30) -> DataFrame:
         f" size(filter(sequence(0, {bins - 1}), no -> {edge('no')} <= number)))"
     )
     placed = (
-        lookup(numbers, bounds, COLUMN_KEY, "inner")
+        lookup(numbers, bounds, ["slot"], "inner")
         .withColumn("guess", guess)
         .select(*bounds.columns, bin_no.alias("bin_no"), "frequency")
     )
     empty = bounds.selectExpr("*", f"explode(sequence(1, {bins})) AS bin_no", "0L AS frequency")
-    return (
+    return values.with_names(
         placed.unionByName(empty)
         .groupBy(*bounds.columns, "bin_no")
         .agg(F.sum("frequency").alias("row_count"))
         .selectExpr(
-            *COLUMN_KEY,
+            "slot",
             "bin_no",
             f"{edge('bin_no - 1')} AS lower_edge",
             f"{edge('bin_no')} AS upper_edge",

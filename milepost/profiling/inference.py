@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import as_number, as_plain_integer
 from milepost.operators.frames import by_position
 from milepost.operators.packed import Packed, pack
-from milepost.profiling.values import COLUMN_KEY, Datasets, Values, cells, rows_where, slot_names
+from milepost.profiling.values import COLUMN_KEY, Datasets, Values, rows_where
 from milepost.sources.landing import LandedFiles
 
 # From the narrowest type to the widest, with the way to read text as each.
@@ -26,10 +26,10 @@ def infer_types(packed: Packed) -> dict[str, dict[str, str]]:
     narrowest = F.coalesce(
         *(F.when(read("value").isNotNull(), no) for no, read in enumerate(_READERS.values()))
     )
-    widths = cells(packed).groupBy("slot").agg(F.max(narrowest).alias("width")).dropna()
-    types = {name: dict.fromkeys(dict(schema), "double") for name, schema in packed.schemas.items()}
-    for dataset, name, width in widths.select(*slot_names(packed), "width").collect():
-        types[dataset][name] = list(_READERS)[width]
+    widths = Values.of(packed, missing=(), counted=False).per_column(width=F.max(narrowest))
+    types: dict[str, dict[str, str]] = {dataset: {} for dataset in packed.schemas}
+    for dataset, name, width in widths.collect():
+        types[dataset][name] = "double" if width is None else list(_READERS)[width]
     return types
 
 

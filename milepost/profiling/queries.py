@@ -27,8 +27,8 @@ def read_datasets(spark: SparkSession, data_dir: str, *domains: Domain) -> Datas
     }
 
 
-def _values(spark: SparkSession, data_dir: str, *domains: Domain) -> Values:
-    return Values.of(pack(read_datasets(spark, data_dir, *domains)))
+def _values(spark: SparkSession, data_dir: str, *domains: Domain, **options) -> Values:
+    return Values.of(pack(read_datasets(spark, data_dir, *domains)), **options)
 
 
 def null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,13 @@ def null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns probably hold numbers, dates or categories."""
-    return summaries.likely_types(_values(spark, data_dir))
+    return summaries.likely_types(_values(spark, data_dir, missing=(), counted=False))
 
 
 def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the numbers in every column."""
-    return summaries.of_datasets_with_numbers(summaries.number_statistics(_values(spark, data_dir)))
+    statistics = summaries.number_statistics(_values(spark, data_dir, missing=()))
+    return summaries.of_datasets_with_numbers(statistics)
 
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-bin histograms of the accident and locality columns that hold numbers."""
-    return distributions.histogram(_values(spark, data_dir, ACCIDENTS, LOCALITIES))
+    return distributions.histogram(_values(spark, data_dir, ACCIDENTS, LOCALITIES, missing=()))
 
 
 def top_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import as_number
 from milepost.functions.text import MISSING_LABEL, null_if_missing
 from milepost.operators.packed import pack
 from milepost.profiling.summaries import QUARTILES
-from milepost.profiling.values import COLUMN_KEY, Datasets, aggregate_columns, cells, slot_names
+from milepost.profiling.values import COLUMN_KEY, Datasets, Values, aggregate_columns
 
 # 2 ** 14 registers: a standard error of 0.8%, and next to none for small counts.
 _HLL_PRECISION = 14
@@ -31,21 +30,21 @@ def estimate_distinct(datasets: Datasets) -> DataFrame:
 
 def estimate_quartiles(datasets: Datasets, rank_error: float = 0.0005) -> DataFrame:
     """Per numeric column: exact extremes, and quartiles within ``rank_error`` of their rank."""
-    packed, accuracy = pack(datasets), math.ceil(1 / rank_error)
+    values = Values.of(pack(datasets), missing=(), counted=False)
+    accuracy = math.ceil(1 / rank_error)
     sketched = (
-        cells(packed)
-        .select("slot", as_number("value").alias("number"))
+        values.numbers()
         .groupBy("slot")
         .agg(
-            F.count("number").alias("numeric_count"),
+            F.count("*").alias("numeric_count"),
             F.min("number").alias("min_value"),
             F.percentile_approx("number", list(QUARTILES.values()), accuracy).alias("quartiles"),
             F.max("number").alias("max_value"),
         )
     )
     quartiles = [F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES)]
-    return sketched.where("numeric_count > 0").select(
-        *slot_names(packed), "numeric_count", "min_value", *quartiles, "max_value"
+    return values.with_names(
+        sketched.select("slot", "numeric_count", "min_value", *quartiles, "max_value")
     )
 
 

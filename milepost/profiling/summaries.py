@@ -64,10 +64,9 @@ def likely_types(values: Values) -> DataFrame:
 
 def number_statistics(values: Values) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the numbers in every column."""
-    numbers = values.numbers()
-    described = describe_weighted(numbers, COLUMN_KEY, "number", "frequency", QUARTILES)
+    described = describe_weighted(values.numbers(), ["slot"], "number", "frequency", QUARTILES)
     return (
-        values.columns.join(described, COLUMN_KEY, "left")
+        values.columns.join(described, "slot", "left")
         .withColumnsRenamed({"min": "min_value", "max": "max_value"})
         .withColumn("numeric_count", F.coalesce("count", F.lit(0)))
         .select(*COLUMN_KEY, *STATISTICS)

@@ -12,11 +12,12 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import as_number
+from milepost.functions.numbers import as_number, may_be_number
 from milepost.functions.sqltext import literals, pick
 from milepost.functions.text import MISSING_TOKENS, null_if_missing, null_if_token
 from milepost.operators.frames import as_text, named, small_table, stack
@@ -50,66 +51,70 @@ def aggregate_columns(
     return stack(aggregate(dataset, table) for dataset, table in datasets.items())
 
 
-def cells(packed: Packed) -> DataFrame:
-    """Every ``value`` with its column's ``slot``, which is cheaper to group by than two names."""
-    firsts = itertools.accumulate(map(len, packed.schemas.values()), initial=0)
-    first = f"get(array({', '.join(map(str, firsts))}), dataset_no) AS first"
-    # No array is empty, and the inner form would have Catalyst compute each again to find that out.
-    listed = packed.rows.selectExpr(first, "posexplode_outer(cells) AS (no, value)")
-    return listed.selectExpr("first + no AS slot", "value")
-
-
-def slot_names(packed: Packed) -> list[Column]:
-    """The dataset and column names of the ``slot`` that ``cells`` gave."""
-    pairs = [(dataset, name) for dataset, schema in packed.schemas.items() for name, _ in schema]
-    return [
-        F.expr(pick([pair[side] for pair in pairs], "slot")).alias(key)
-        for side, key in enumerate(COLUMN_KEY)
-    ]
-
-
 @dataclass(frozen=True)
 class Values:
-    """``columns`` lists the columns, and ``rows`` each distinct ``value`` with its ``frequency``.
+    """``rows`` has each ``value`` with its ``frequency`` and the ``slot`` of its column.
 
-    Null and each of the ``missing`` tokens keep a row of their own, with a null value.
+    A slot is the column's place among those of all datasets, which is cheaper to group by than
+    two names. Null and each of the ``missing`` tokens keep rows of their own, with a null value.
     """
 
-    columns: DataFrame
+    packed: Packed
     rows: DataFrame
     missing: Sequence[str]
 
     @classmethod
-    def of(cls, packed: Packed, missing: Sequence[str] = MISSING_TOKENS) -> Values:
-        columns = small_table(
-            packed.rows.sparkSession,
-            (
-                (dataset, name, no, storage_type)
-                for dataset, schema in packed.schemas.items()
-                for no, (name, storage_type) in enumerate(schema, start=1)
-            ),
-            "dataset_name string, column_name string, column_no int, storage_type string",
-        )
-        counts = cells(packed).groupBy("slot", "value").agg(F.count("*").alias("frequency"))
-        value = null_if_token("value", missing).alias("value")
-        return cls(
-            columns.coalesce(1), counts.select(*slot_names(packed), value, "frequency"), missing
-        )
+    def of(
+        cls, packed: Packed, missing: Sequence[str] = MISSING_TOKENS, counted: bool = True
+    ) -> Values:
+        """One row per distinct value; or, if not ``counted``, one per cell and no shuffle."""
+        firsts = itertools.accumulate(map(len, packed.schemas.values()), initial=0)
+        first = f"get(array({', '.join(map(str, firsts))}), dataset_no) AS first"
+        # No array is empty, and the inner form would have Catalyst compute each again to check.
+        listed = packed.rows.selectExpr(first, "posexplode_outer(cells) AS (no, value)")
+        cells = listed.selectExpr("first + no AS slot", "value", "1L AS count")
+        counts = cells.groupBy("slot", "value").count() if counted else cells
+        rows = counts.select("slot", null_if_token("value", missing), "count")
+        return cls(packed, rows.toDF("slot", "value", "frequency"), missing)
+
+    @cached_property
+    def columns(self) -> DataFrame:
+        """One row per slot: its names, ``column_no`` in its dataset, and ``storage_type``."""
+        schema = "dataset_name string, column_name string, column_no int, storage_type string"
+        listed = ((slot, *column) for slot, column in enumerate(self._columns))
+        return small_table(self.rows.sparkSession, listed, f"slot int, {schema}").coalesce(1)
 
     def staged(self) -> Values:
         """Counted once, for several summaries to share."""
         return replace(self, rows=stage(self.rows))
 
     def numbers(self) -> DataFrame:
-        """The values that read as a ``number``, with their ``frequency``."""
+        """The values that read as a ``number``, with their slot and frequency."""
         # Catalyst would move a plain filter below the counting, and so read every repeat again.
         number = F.explode(F.array(as_number("value"))).alias("number")
-        return self.rows.select(*COLUMN_KEY, number, "frequency").where("number IS NOT NULL")
+        candidates = self.rows.where(may_be_number("value"))
+        return candidates.select("slot", number, "frequency").where("number IS NOT NULL")
 
     def per_column(self, **aggregates: Column) -> DataFrame:
         """Aggregate each column's values. A column without rows has one null of frequency 0."""
-        none = self.columns.selectExpr(*COLUMN_KEY, "string(NULL) AS value", "0L AS frequency")
-        return self.rows.unionByName(none).groupBy(*COLUMN_KEY).agg(*named(aggregates))
+        none = self.columns.selectExpr("slot", "string(NULL) AS value", "0L AS frequency")
+        return self.with_names(self.rows.unionByName(none).groupBy("slot").agg(*named(aggregates)))
+
+    def with_names(self, by_slot: DataFrame) -> DataFrame:
+        """Put the dataset and column names first, in place of ``slot``."""
+        names = (
+            f"{pick([column[side] for column in self._columns], 'slot')} AS {key}"
+            for side, key in enumerate(COLUMN_KEY)
+        )
+        return by_slot.selectExpr(*names, "* EXCEPT (slot)")
+
+    @property
+    def _columns(self) -> list[tuple[str, str, int, str]]:
+        return [
+            (dataset, name, no, storage_type)
+            for dataset, schema in self.packed.schemas.items()
+            for no, (name, storage_type) in enumerate(schema, start=1)
+        ]
 
 
 def rows_where(condition: Column) -> Column:

@@ -14,7 +14,8 @@ def audit_structure(landed: LandedFiles) -> DataFrame:
     baselines = landed.files.groupBy("domain_name").agg(
         F.min_by("header", path_order("source_relative_path")).alias("baseline")
     )
-    return landed.files.join(baselines, "domain_name").selectExpr(
+    counted = landed.scan.with_record_counts(landed.files)
+    return counted.join(baselines, "domain_name").selectExpr(
         "source_relative_path",
         "domain_name",
         "array_join(sort_array(array_except(header, baseline)), ';') AS added_columns",

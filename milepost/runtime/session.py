@@ -14,6 +14,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Very wide files would otherwise compile to methods that are too long for the JVM to optimize.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs repeat plan shapes per table, delivery and batch. These let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each expression was written costs several calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

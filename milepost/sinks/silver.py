@@ -1,60 +1,33 @@
-"""Writing the silver layer: each file's rows as Parquet and its description as JSON."""
+"""Writing the silver layer. Rows and descriptions alike get one folder per domain and file."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.paths import FILE_KEY
 from milepost.runtime.filesystem import require_replaceable
-from milepost.runtime.threads import run_together
-from milepost.sources.silver import domain_path
-
-
-@dataclass(frozen=True)
-class SilverWriter:
-    """Rows and descriptions both carry ``FILE_KEY``, so they are replaced in the same units."""
-
-    spark: SparkSession
-    silver_dir: str
-    metadata_dir: str
-
-    def replace_domain(self, domain: str, rows: DataFrame, descriptions: DataFrame) -> None:
-        """Make these the domain's only files. Other domains aren't touched."""
-        self._write(domain, rows, descriptions, "static")
-
-    def replace_files(
-        self, domain: str, rows: DataFrame, descriptions: DataFrame, emptied: Sequence[str] = ()
-    ) -> None:
-        """Replace the files that occur here, and those with the keys in ``emptied``.
-
-        Spark replaces only the partitions that get rows, so a file that has lost all its records
-        has to be named.
-        """
-        self._write(domain, rows, descriptions, "dynamic")
-        for key in emptied:
-            path = f"{domain_path(self.silver_dir, domain)}/{FILE_KEY}={key}"
-            rows.drop(FILE_KEY).where("false").write.parquet(path, mode="overwrite")
-
-    def replace_descriptions(self, domain: str, descriptions: DataFrame) -> None:
-        _save(descriptions, "json", self._checked(self.metadata_dir, domain), "static")
-
-    def _write(self, domain: str, rows: DataFrame, descriptions: DataFrame, scope: str) -> None:
-        rows_path = self._checked(self.silver_dir, domain)
-        descriptions_path = self._checked(self.metadata_dir, domain)
-        run_together(
-            self.spark,
-            lambda: _save(rows, "parquet", rows_path, scope),
-            lambda: _save(descriptions, "json", descriptions_path, scope),
-        )
-
-    def _checked(self, root: str, domain: str) -> str:
-        path = domain_path(root, domain)
-        require_replaceable(self.spark, path, f"{FILE_KEY}=*")
-        return path
-
-
-def _save(table: DataFrame, file_format: str, path: str, scope: str) -> None:
-    table.write.save(path, file_format, "overwrite", FILE_KEY, partitionOverwriteMode=scope)
+from milepost.sources.silver import domain_path, empty_silver
+
+
+class Replace(Enum):
+    """What a write replaces: all the domain's files, or only those that occur in it."""
+
+    DOMAIN = "static"
+    FILES = "dynamic"
+
+
+def write_by_file(
+    table: DataFrame, file_format: str, root: str, domain: str, scope: Replace
+) -> None:
+    """Write one domain's rows, which carry ``FILE_KEY``. Other domains aren't touched."""
+    path = domain_path(root, domain)
+    require_replaceable(table.sparkSession, path, f"{FILE_KEY}=*")
+    table.write.save(path, file_format, "overwrite", FILE_KEY, partitionOverwriteMode=scope.value)
+
+
+def clear_file(spark: SparkSession, silver_dir: str, domain: str, file_key: str) -> None:
+    """Store a file that has no rows, which ``Replace.FILES`` would leave with its earlier ones."""
+    path = f"{domain_path(silver_dir, domain)}/{FILE_KEY}={file_key}"
+    empty_silver(spark).write.parquet(path, mode="overwrite")

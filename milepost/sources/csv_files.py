@@ -85,18 +85,22 @@ class CsvScan:
         self._records = plain.unionByName(assembled.where("NOT is_header"))
 
     def files(self) -> DataFrame:
-        """Per file: its ``header``, how many records it has, and how many are short or surplus.
+        """Per file: ``file_uri``, ``uri_name``, its ``header`` and whether it has ``stray_quotes``.
 
-        A file whose quotes don't pair up has ``stray_quotes``. It is read one line to a record,
-        so that one stray quote can't swallow the lines after it.
+        A file whose quotes don't pair up is read one line to a record, so that one stray quote
+        can't swallow the lines after it.
         """
+        first_blocks = self._blocks.where("is_first_block")
+        return first_blocks.join(self._headers, "file_uri", "left").selectExpr(
+            "file_uri", "uri_name", "coalesce(header, array()) AS header", "stray_quotes"
+        )
+
+    def with_record_counts(self, files: DataFrame) -> DataFrame:
+        """Add to ``files()`` how many records each has, and how many are short or surplus."""
         widths = self._records.groupBy("file_uri", "width").count()
         return (
-            self._blocks.where("is_first_block")
-            .join(self._headers, "file_uri", "left")
-            .join(widths, "file_uri", "left")
-            .withColumn("header", F.expr("coalesce(header, array())"))
-            .groupBy("file_uri", "uri_name", "header", "stray_quotes")
+            files.join(widths, "file_uri", "left")
+            .groupBy(*files.columns)
             .agg(
                 F.expr("sum(coalesce(count, 0)) AS record_count"),
                 F.expr("sum(if(width < size(header), count, 0)) AS short_records"),

@@ -26,11 +26,16 @@ _CSV_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """Files that have been read. ``files`` has each one's lineage, number, header and counts."""
+    """Files that have been read. ``files`` has each one's lineage, number and header."""
 
     scan: CsvScan
     files: DataFrame
 
+    @cached_property
+    def counted_files(self) -> DataFrame:
+        """``files`` with their record counts, which take a pass over the staged lines."""
+        return stage(self.scan.with_record_counts(self.files))
+
     @cached_property
     def _layouts(self) -> dict[str, tuple[str, list[str]]]:
         prefix = paths.domain_name(F.col("uri_name")).alias("prefix")

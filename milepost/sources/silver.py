@@ -38,6 +38,12 @@ def stored_domains(spark: SparkSession, silver_dir: str) -> list[str]:
     return sorted(map(unquote, Location(spark, silver_dir).names("[^_.]*")))
 
 
+def empty_silver(spark: SparkSession) -> DataFrame:
+    """No rows, in the columns that every silver dataset has."""
+    types = dict.fromkeys(LINEAGE_COLUMNS, "string") | ORIGIN_COLUMNS
+    return small_table(spark, [], ", ".join(map(" ".join, types.items())))
+
+
 def read_silver(
     spark: SparkSession, silver_dir: str, domain: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -51,8 +57,7 @@ def read_silver(
     if folder.count(f"{FILE_KEY}=*") and not folder.count("_temporary"):
         rows = spark.read.parquet(escape_glob(path), mergeSchema=True).drop(FILE_KEY)
     elif folder.count("_SUCCESS"):
-        types = dict.fromkeys(LINEAGE_COLUMNS, "string") | ORIGIN_COLUMNS
-        rows = small_table(spark, [], ", ".join(map(" ".join, types.items())))
+        rows = empty_silver(spark)
     else:
         raise FileNotFoundError(f"Silver has no finished load of {domain}: {path}")
     if columns is None:

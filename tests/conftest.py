@@ -3,10 +3,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from milepost.sinks.store import TableStore
+from tests.builders import awkward_records, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,15 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(small_tables: str, tmp_path_factory) -> str:
+    """The small tables with awkward rows added."""
+    records = awkward_records()
+    for name, rows in records.items():
+        rows += pq.read_table(f"{small_tables}/{name}.parquet").to_pylist()
+    return write_tables(tmp_path_factory.mktemp("awkward"), records)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow.parquet as pq
 import pytest
 
 from milepost.analytics import duckdb_sql as analytics_sql
@@ -23,7 +22,7 @@ from milepost.star import duckdb_sql as star_sql
 from milepost.star import queries as star
 from milepost.steps import duckdb_sql as steps_sql
 from milepost.steps import queries as steps
-from tests.builders import awkward_records, write_tables
+from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 
 EXPECTED = {
@@ -138,15 +137,6 @@ def name_of(query) -> str:
     return query.__name__
 
 
-@pytest.fixture(scope="module")
-def awkward_tables(small_tables, tmp_path_factory) -> str:
-    """The small tables with awkward rows added."""
-    records = awkward_records()
-    for name, rows in records.items():
-        rows += pq.read_table(f"{small_tables}/{name}.parquet").to_pylist()
-    return write_tables(tmp_path_factory.mktemp("awkward"), records)
-
-
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_returns_what_its_sql_says(spark, small_tables, awkward_tables, query):
     # The strict loads would refuse every run with the awkward rows, and so never publish.
