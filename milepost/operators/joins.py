@@ -35,13 +35,16 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    known_small: bool = False,
 ) -> DataFrame:
     """``join_null_safe`` for ``rows`` among which one key may be very frequent.
 
-    Nothing is forced into a broadcast: Spark broadcasts ``table`` if it is under the session's
-    threshold. Otherwise both sides are shuffled, and the most frequent keys of ``rows`` are
-    salted over all partitions. ``keys_from`` can name a cheaper frame in which to find them.
+    ``table`` is broadcast if it is under the session's threshold, or ``known_small`` from a count.
+    Otherwise both sides are shuffled, and the most frequent keys of ``rows`` are salted over all
+    partitions. ``keys_from`` can name a cheaper frame in which to find those keys.
     """
+    if known_small:
+        return join_null_safe(rows, F.broadcast(table), on, how)
     if is_broadcast(table) or not (hashes := _hot_key_hashes(keys_from or rows, on)):
         return join_null_safe(rows, table, on, how)
     return join_null_safe(*_salt(rows, table, on, hashes), [*on, "_salt"], how).drop("_salt")

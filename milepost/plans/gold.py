@@ -11,7 +11,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.domains import Sources
@@ -22,8 +22,8 @@ from milepost.runtime.scratch import scratch_scope, stage_and_measure
 from milepost.runtime.threads import map_together, run_together
 from milepost.sinks.store import Snapshot, TableStore, Transaction
 from milepost.sources.deliveries import delivered
-from milepost.star.dimensions import build_dimension, build_dimensions
-from milepost.star.facts import number_fact, resolve_keys
+from milepost.star.dimensions import build_dimensions
+from milepost.star.facts import Tables, number_fact, resolve_keys
 from milepost.star.model import DIMENSIONS, FACTS, TABLES
 from milepost.star.schema import Dimension, Fact, Table
 
@@ -100,14 +100,14 @@ def refresh_all(store: TableStore, sources: Sources) -> LoadReport:
     """Rebuild the five dimensions and then the three facts, with new keys throughout."""
     create_tables(store)
     with store.transaction() as changes:
-        return _load("Full refresh", changes, DIMENSIONS, sources)
+        return _load("Full refresh", changes, sources, new_dimensions=True)
 
 
 def refresh_facts(store: TableStore, sources: Sources) -> LoadReport:
     """Rebuild the three facts against the stored dimensions, whose keys stay as they are."""
     create_tables(store)
     with store.transaction() as changes:
-        return _load("Facts refresh", changes, (), sources)
+        return _load("Facts refresh", changes, sources)
 
 
 def append_deliveries(
@@ -116,7 +116,8 @@ def append_deliveries(
     """Add the deliveries from ``since`` until ``before`` to the facts, continuing their keys.
 
     Vehicles find their accident among all deliveries until ``before``. Deliveries that the facts
-    already hold are skipped, so neither a retry nor an overlapping range repeats a row.
+    already hold are skipped, so neither a retry nor an overlapping range repeats a row. So append
+    a delivery once all its files are in; one that changes afterwards needs ``refresh_facts``.
     """
     create_tables(store)
     with store.transaction() as changes:
@@ -126,7 +127,7 @@ def append_deliveries(
             for domain, rows in delivered(sources, since, before).items()
         }
         title = f"Append from {since or 'the start'} until {before or 'now'}"
-        return _load(title, changes, (), batch, delivered(sources, before=before), append=True)
+        return _load(title, changes, batch, append=True, parents=delivered(sources, before=before))
 
 
 def record_deliveries(
@@ -146,74 +147,80 @@ def seed_dimensions(
     """
     with scratch_scope(store.spark), store.transaction() as changes:
         if empty := [each for each in dimensions if changes.next_key(each.name) == 1]:
-            write_dimensions(changes, empty, sources)
+            write_dimensions(changes, build_dimensions(empty, sources))
             changes.commit()
 
 
-def write_dimensions(
-    changes: Transaction, dimensions: Sequence[Dimension], sources: Sources
-) -> dict[str, int]:
-    """Replace dimensions within a transaction, and return their sizes."""
+def write_dimensions(changes: Transaction, built: Tables) -> None:
+    """Replace the stored dimensions by those of the same names in ``built``."""
 
-    def write(dimension: Dimension) -> tuple[str, int]:
-        rows = build_dimension(dimension, sources[dimension.domain])
-        return dimension.name, changes.replace(dimension.name, rows, dimension.key)["row_count"]
+    def write(dimension: Dimension) -> None:
+        changes.replace(dimension.name, built[dimension.name], dimension.key)
 
-    return dict(map_together(changes.spark, write, dimensions))
+    map_together(changes.spark, write, [each for each in DIMENSIONS if each.name in built])
 
 
 def _load(
     title: str,
     changes: Transaction,
-    dimensions: Sequence[Dimension],
     sources: Sources,
-    parents: Sources | None = None,
+    new_dimensions: bool = False,
     append: bool = False,
+    parents: Sources | None = None,
 ) -> LoadReport:
-    """Build all ``dimensions`` or none, resolve and check the facts, and only then store them."""
-    spark, tables, report = changes.spark, (*dimensions, *FACTS), LoadReport()
+    """Build and check everything in scratch space, and only then store and commit it."""
+    spark, report = changes.spark, LoadReport()
+    tables = TABLES if new_dimensions else FACTS
     if absent := sorted({table.domain for table in tables} - set(sources)):
         raise ValueError(f"{title} needs the domains {', '.join(absent)}")
-
-    def build() -> dict[str, DataFrame]:
-        built = build_dimensions(dimensions, sources)
-        members = built or read_tables(changes, DIMENSIONS)
-
-        def check(table: Table) -> tuple[str, DataFrame]:
-            if isinstance(table, Fact):
-                resolved = resolve_keys(table, sources, members, parents)
-                return table.name, _stage_checked(table, resolved, report)
-            report.built_rows[table.name] = built[table.name].count()
-            return table.name, built[table.name]
-
-        return dict(map_together(spark, check, tables))
-
-    def check_limits() -> list[Fault]:
-        broken = audit_limits(sources, tables).where("violations > 0").drop("first_row_id")
-        return [Fault(*row) for row in broken.collect()]
-
-    def write_dimension(dimension: Dimension) -> None:
-        changes.replace(dimension.name, staged[dimension.name], dimension.key)
-
-    def write_fact(fact: Fact) -> None:
-        rows = number_fact(fact, staged[fact.name], changes.next_key(fact.name) if append else 1)
-        (changes.append if append else changes.replace)(fact.name, rows, fact.key)
-        record_deliveries(changes, fact, report.deliveries[fact.name], replace=not append)
-
+    stored = None if new_dimensions else read_tables(changes, DIMENSIONS)
     with scratch_scope(spark):
-        staged, broken_limits = run_together(spark, build, check_limits)
-        report.faults.extend(broken_limits)
+        built, broken_limits = run_together(
+            spark,
+            lambda: _build(spark, sources, stored, parents, report),
+            lambda: audit_limits(sources, tables).where("violations > 0").collect(),
+        )
+        report.faults += [Fault(*limit[:4]) for limit in broken_limits]
         if report.faults:
             logger.warning("%s refused: %s", title, report.reasons)
             return report
-        map_together(spark, write_dimension, dimensions)
-        map_together(spark, write_fact, FACTS)
+        write_dimensions(changes, built)
+        _write_facts(changes, built, report, append)
     changes.commit()
     for table in tables:
         logger.info("%s: %s has %d rows", title, table.name, changes.tables[table.name].row_count)
     return report
 
 
+def _build(
+    spark: SparkSession,
+    sources: Sources,
+    stored_dimensions: Tables | None,
+    parents: Sources | None,
+    report: LoadReport,
+) -> Tables:
+    """New dimensions unless stored ones are given, and the facts resolved but not yet numbered."""
+    dimensions = stored_dimensions or build_dimensions(DIMENSIONS, sources)
+
+    def checked(table: Table) -> tuple[str, DataFrame]:
+        if isinstance(table, Fact):
+            resolved = resolve_keys(table, sources, dimensions, parents)
+            return table.name, _stage_checked(table, resolved, report)
+        report.built_rows[table.name] = dimensions[table.name].count()
+        return table.name, dimensions[table.name]
+
+    return dict(map_together(spark, checked, FACTS if stored_dimensions else TABLES))
+
+
+def _write_facts(changes: Transaction, built: Tables, report: LoadReport, append: bool) -> None:
+    def write(fact: Fact) -> None:
+        rows = number_fact(fact, built[fact.name], changes.next_key(fact.name) if append else 1)
+        (changes.append if append else changes.replace)(fact.name, rows, fact.key)
+        record_deliveries(changes, fact, report.deliveries[fact.name], replace=not append)
+
+    map_together(changes.spark, write, FACTS)
+
+
 def _stage_checked(fact: Fact, resolved: DataFrame, report: LoadReport) -> DataFrame:
     """Null keys are counted by the pass that stages the rows."""
     nulls = {key: F.expr(f"count_if({key} IS NULL)") for key in fact.foreign_keys}

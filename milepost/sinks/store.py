@@ -11,16 +11,16 @@ One job may write to a store at a time; a second one fails at its commit.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.operators.frames import named, small_table
+from milepost.operators.frames import small_table
 from milepost.runtime.filesystem import Location, OwnFolder, escape_glob, folder_name
 from milepost.runtime.scratch import scratch_path
 from milepost.runtime.threads import map_together
@@ -28,6 +28,8 @@ from milepost.runtime.threads import map_together
 
 @dataclass(frozen=True)
 class StoredTable:
+    """A table as a commit file lists it. Folders are relative to the store, so it can move."""
+
     schema: str
     folders: list[str]
     row_count: int = 0
@@ -85,27 +87,21 @@ class Transaction(Snapshot):
     def create_if_absent(self, name: str, schema: str) -> None:
         self.tables.setdefault(name, StoredTable(schema, []))
 
-    def replace(
-        self, name: str, rows: DataFrame, key: str | None = None, **metrics: Column
-    ) -> dict[str, Any]:
-        """Make ``rows`` the whole table. Returns ``row_count`` and the ``metrics`` over them."""
-        empty = StoredTable(rows.schema.toNullable().toDDL(), [])
-        return self._write(name, empty, rows, key, metrics)
-
-    def append(
-        self, name: str, rows: DataFrame, key: str | None = None, **metrics: Column
-    ) -> dict[str, Any]:
-        """Add ``rows`` by column name, creating the table if need be; otherwise as ``replace``."""
-        if not self.has(name):
-            return self.replace(name, rows, key, **metrics)
+    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Make ``rows`` the whole table. The highest value of ``key`` is kept for ``next_key``."""
+        self._write(name, StoredTable(rows.schema.toNullable().toDDL(), []), rows, key)
+
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add ``rows`` by column name, creating the table if need be."""
+        self.create_if_absent(name, rows.schema.toNullable().toDDL())
         table = self.tables[name]
-        return self._write(name, table, rows.to(StructType.fromDDL(table.schema)), key, metrics)
+        self._write(name, table, rows.to(StructType.fromDDL(table.schema)), key)
 
     def compact(self, name: str) -> None:
         """Rewrite a table's rows, unchanged, into one folder of evenly sized files."""
         table = self.tables[name]
         empty = StoredTable(table.schema, [], highest_key=table.highest_key)
-        self._write(name, empty, self.read(name).hint("rebalance"), None, {})
+        self._write(name, empty, self.read(name).hint("rebalance"), None)
 
     def commit(self) -> None:
         tables = {name: asdict(table) for name, table in self.tables.items()}
@@ -120,19 +116,12 @@ class Transaction(Snapshot):
         while self._unpublished:
             self._unpublished.pop().remove()
 
-    def _write(
-        self,
-        name: str,
-        before: StoredTable,
-        rows: DataFrame,
-        key: str | None,
-        metrics: Mapping[str, Column],
-    ) -> dict[str, Any]:
+    def _write(self, name: str, before: StoredTable, rows: DataFrame, key: str | None) -> None:
         folder = OwnFolder(self.spark, f"{self.root}/{folder_name(name)}", f"v{self.version + 1}")
         self._unpublished.append(folder)
-        counts = {"row_count": F.count("*"), "highest_key": F.max(key or F.lit(0))}
+        counts = F.count("*").alias("row_count"), F.max(key or F.lit(0)).alias("highest_key")
         observation = Observation()
-        rows.observe(observation, *named(counts | dict(metrics))).write.parquet(folder.path)
+        rows.observe(observation, *counts).write.parquet(folder.path)
         seen = observation.get
         added = [f"{folder_name(name)}/{folder.name}"] if seen["row_count"] else []
         self.tables[name] = StoredTable(

@@ -22,7 +22,12 @@ from milepost.functions.paths import path_order, relative_path
 from milepost.functions.sqltext import literal, literals
 from milepost.functions.text import NULL_TOKENS, null_if_token_sql
 from milepost.operators.joins import lookup
-from milepost.runtime.scratch import stage
+from milepost.runtime.scratch import stage, stage_and_measure
+
+# Up to these counts, what is known per block and per file is broadcast rather than have all lines
+# shuffled to meet it. Either is about 200 MB; a million blocks of the default size are 128 TB.
+MAX_BROADCAST_BLOCKS = 1_000_000
+MAX_BROADCAST_FILES = 300_000
 
 
 @dataclass(frozen=True)
@@ -76,8 +81,12 @@ class CsvScan:
         self.format = csv_format
         self._separator = literal(csv_format.separator)
         staged = stage(self._describe_lines(lines))
-        self._blocks = stage(_place_blocks(staged))
-        placed = _place_lines(staged, self._blocks)
+        self._blocks, counts = stage_and_measure(
+            _place_blocks(staged), blocks=F.count("*"), files=F.count_if("is_first_block")
+        )
+        self._has_few_files = counts["files"] <= MAX_BROADCAST_FILES
+        has_few_blocks = counts["blocks"] <= MAX_BROADCAST_BLOCKS
+        placed = _place_lines(staged, F.broadcast(self._blocks) if has_few_blocks else self._blocks)
         is_special = F.expr("span IS NOT NULL OR is_header")
         assembled = stage(self._assemble(placed.where(is_special)))
         self._headers = assembled.where("is_header").select("file_uri", self._header_names())
@@ -135,7 +144,8 @@ class CsvScan:
             "size(header) AS header_width",
         )
         candidates = self._records.where(F.col("uri_name").startswith(name_prefix))
-        kept = lookup(candidates, layouts, ["file_uri"], "inner").where("width <= header_width")
+        found = lookup(candidates, layouts, ["file_uri"], "inner", known_small=self._has_few_files)
+        kept = found.where("width <= header_width")
         value = null_if_token_sql("get(fields, place)", self.format.null_tokens)
         return (
             (_number_within_files(kept) if numbered else kept)
@@ -255,7 +265,7 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file, or all files of a folder or glob, as one table of text aligned by column name.
 
-    With ``max_rows``, only that many records from the start are kept, for a quick look.
+    With ``max_rows``, only that many records from the start are kept; the files are still read.
     """
     scan = CsvScan(text_lines(spark.read.option("recursiveFileLookup", True), path), csv_format)
     order = path_order(relative_path(F.col("file_uri"), "/"))

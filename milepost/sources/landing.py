@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from milepost.functions import paths
 from milepost.operators.frames import named, small_table
-from milepost.operators.joins import measured
 from milepost.operators.packed import Packed
 from milepost.runtime.filesystem import Location, escape_glob
 from milepost.runtime.scratch import stage
@@ -77,7 +77,7 @@ class LandedFiles:
             ((domain, no, self.columns(domain)) for no, domain in enumerate(domains)),
             "domain_name string, dataset_no int, wanted array<string>",
         )
-        records = self.scan.records(measured(self.files.join(wanted, "domain_name")))
+        records = self.scan.records(self.files.join(wanted, "domain_name"))
         schemas = {
             domain: [(name, "string") for name in self.columns(domain)] for domain in domains
         }
@@ -86,6 +86,8 @@ class LandedFiles:
 
 @dataclass(frozen=True)
 class LandingFolder:
+    """Lists, reads and watches the CSV files under ``path``."""
+
     spark: SparkSession
     path: str
     csv_format: CsvFormat = CsvFormat()
@@ -137,7 +139,7 @@ class LandingFolder:
         files = scan.files().withColumns(self._lineage).withColumn(paths.FILE_KEY, key)
         return LandedFiles(scan, stage(number(files)))
 
-    def _accepted_lines(self, reader) -> DataFrame:
+    def _accepted_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         lines = text_lines(reader.options(**_CSV_AT_ANY_DEPTH), escape_glob(self.path))
         return lines.where(F.col("uri_name").contains("_"))
 

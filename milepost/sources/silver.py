@@ -16,6 +16,7 @@ from milepost.operators.joins import lookup
 from milepost.operators.ordering import number_rows
 from milepost.runtime.filesystem import Location, escape_glob, folder_name
 from milepost.runtime.threads import map_together
+from milepost.sources.csv_files import MAX_BROADCAST_FILES
 
 # What silver adds to every row, besides its lineage: where it stood, and which load wrote it.
 ORIGIN_COLUMNS = {"source_file_no": "int", "source_line_no": "bigint", "load_no": "int"}
@@ -54,12 +55,12 @@ def read_silver(
     """
     path = domain_path(silver_dir, domain)
     folder = Location(spark, path)
-    if folder.count(f"{FILE_KEY}=*") and not folder.count("_temporary"):
-        rows = spark.read.parquet(escape_glob(path), mergeSchema=True).drop(FILE_KEY)
-    elif folder.count("_SUCCESS"):
-        rows = empty_silver(spark)
-    else:
+    has_files = folder.count(f"{FILE_KEY}=*")
+    # Loads of single files leave no success mark, and no temporary folder while they run.
+    if not folder.count("_SUCCESS") and (folder.count("_temporary") or not has_files):
         raise FileNotFoundError(f"Silver has no finished load of {domain}: {path}")
+    reader = spark.read.option("mergeSchema", True)
+    rows = reader.parquet(escape_glob(path)).drop(FILE_KEY) if has_files else empty_silver(spark)
     if columns is None:
         return rows
     absent = F.lit(None).cast("string")
@@ -91,10 +92,12 @@ def silver_sources(
     tables = map_together(spark, read, DOMAINS)
     files = stack(rows.select("source_relative_path") for rows in tables).distinct()
     ranks = number_rows(files, [path_order("source_relative_path")], "file_rank")
-    row_id = f"file_rank * {1 << _LINE_BITS}L + source_line_no AS row_id"
-    return {
-        domain.name: lookup(rows, ranks, ["source_relative_path"]).selectExpr(
-            row_id, *domain.columns, "source_relative_path", "reference_date"
+    has_few_files = ranks.count() <= MAX_BROADCAST_FILES
+
+    def identified(rows: DataFrame) -> DataFrame:
+        return lookup(rows, ranks, ["source_relative_path"], known_small=has_few_files).selectExpr(
+            f"file_rank * {1 << _LINE_BITS}L + source_line_no AS row_id",
+            "* EXCEPT (file_rank, source_line_no)",
         )
-        for domain, rows in zip(DOMAINS, tables, strict=True)
-    }
+
+    return {domain.name: identified(rows) for domain, rows in zip(DOMAINS, tables, strict=True)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from milepost.functions.text import MISSING_TOKENS, NULL_TOKENS
 from milepost.operators.frames import small_table
 from milepost.quality.structure import audit_structure
+from milepost.sources import csv_files
 from milepost.sources.csv_files import CsvFormat, read_csv, text_lines
 from milepost.sources.extracts import read_extracts
 from milepost.sources.landing import LandingFolder
@@ -84,6 +85,16 @@ def test_files_read_the_same_wherever_they_are_split(spark, tmp_path, configure,
     ]
 
 
+def test_more_files_than_can_be_broadcast_are_shuffled(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_BLOCKS", 1)
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_FILES", 1)
+    rows = read_csv(
+        spark, write_files(tmp_path, {"1.csv": ["a;b", "1;2"], "2.csv": ["b", '"3', '"']})
+    )
+    assert tuples(rows) == [("1", "2"), (None, "3\n")]
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
     # Deliberately broken quoting, made up for the test.
     files = {
