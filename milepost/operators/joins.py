@@ -45,7 +45,12 @@ def lookup(
     """
     if known_small:
         return join_null_safe(rows, F.broadcast(table), on, how)
-    if is_broadcast(table) or not (hashes := _hot_key_hashes(keys_from or rows, on)):
+    if is_broadcast(table):
+        return join_null_safe(rows, table, on, how)
+    if how in ("left_semi", "left_anti"):
+        # Only a key's presence counts, and its repeats mustn't be copied for every salt.
+        table = table.select(*map(identifier, on)).distinct()
+    if not (hashes := _hot_key_hashes(keys_from or rows, on)):
         return join_null_safe(rows, table, on, how)
     return join_null_safe(*_salt(rows, table, on, hashes), [*on, "_salt"], how).drop("_salt")
 
@@ -76,7 +81,7 @@ def measured(table: DataFrame) -> DataFrame:
     """Let the planner see the real size of a join side that is probably small.
 
     An aggregate is estimated to be about as large as its input, so the other side would be
-    shuffled before Spark found out otherwise. A staged table is judged by its bytes.
+    shuffled before Spark found out otherwise. A staged table is known by its bytes.
     """
     return table if is_broadcast(table) else stage(table)
 
@@ -88,8 +93,9 @@ def is_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salt_count(rows: DataFrame) -> int:
+    """Several salts to a partition, so that they fall evenly."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hash_of(names: Sequence[str]) -> str:
@@ -99,7 +105,7 @@ def _hash_of(names: Sequence[str]) -> str:
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Keys with more rows than salts, so copying their matches costs less than the result."""
     sample = rows.select(F.expr(_hash_of(keys)).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    enough = max(_MIN_HOT_ROWS, _shuffle_partitions(rows)) * _SAMPLE_FRACTION
+    enough = max(_MIN_HOT_ROWS, _salt_count(rows)) * _SAMPLE_FRACTION
     frequent = sample.groupBy("key").count().where(F.col("count") >= enough)
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
@@ -108,7 +114,7 @@ def _salt(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hashes: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
     """The salt is a hash of the row, so a repeated task sends each row to the same place."""
-    salts = 4 * _shuffle_partitions(rows)
+    salts = _salt_count(rows)
     is_hot = f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
     one_salt = F.expr(f"if({is_hot}, int(pmod({_hash_of(rows.columns)}, {salts})), 0)")
     every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")

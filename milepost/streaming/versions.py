@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +15,8 @@ from milepost.streaming.batches import scheduled
 def accident_versions(accidents: DataFrame) -> DataFrame:
     """The distinct combinations of number, place, day and counts, in a table or a stream."""
     values = typed("data_acidente", *ACCIDENT_COUNTS)
-    return accidents.select("num_acidente", "chv_localidade", *values).dropDuplicates()
+    versions = accidents.select("num_acidente", "chv_localidade", *values)
+    return (_thin_out(versions) if versions.isStreaming else versions).dropDuplicates()
 
 
 def stream_accident_versions(
@@ -25,3 +29,18 @@ def stream_accident_versions(
     """
     writer = accident_versions(accidents).writeStream.format("parquet")
     return scheduled(writer, checkpoint, interval).start(output)
+
+
+def _thin_out(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    On a stream ``dropDuplicates`` doesn't reduce before its shuffle, so all copies of a much
+    repeated row would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -61,8 +61,13 @@ def extract_cells(name: str, separator: str, encoding: str, content: bytes, limi
     return [(name, no, *cell) for no, record in enumerate(records, 1) for cell in record.items()]
 
 
-@pytest.mark.parametrize("block_bytes", ["128m", "1500"])
-def test_files_read_the_same_wherever_they_are_split(spark, tmp_path, configure, block_bytes):
+@pytest.mark.parametrize(
+    "block_bytes, compiled", [("128m", "true"), ("1500", "true"), ("1500", "false")]
+)
+def test_files_read_the_same_wherever_they_are_split(
+    spark, tmp_path, configure, block_bytes, compiled
+):
+    configure("spark.sql.codegen.wholeStage", compiled)
     chance = random.Random(3)
     files = {
         f"d_{no}.csv": chance.choice(["", "\N{BYTE ORDER MARK}"]) + random_file(chance)
