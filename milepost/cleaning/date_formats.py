@@ -55,7 +55,7 @@ def guess_dates(rows: DataFrame, name: str, file_columns: Sequence[str]) -> Data
     """
     shaped = _with_layout(rows, name)
     keys = [*file_columns, "_mark", "_year_first"]
-    spellings = shaped.groupBy(*keys, "_day").count()
+    spellings = _with_layout(rows.groupBy(*file_columns, name).count(), name)
     support = ", ".join(f"sum(if({_read(order)} IS NULL, 0, count))" for order in _FIELD_ORDERS)
     votes = spellings.groupBy(*keys).agg(F.expr(f"array({support}) AS _votes"))
     layouts = stage(_elect(votes, keys, file_columns))

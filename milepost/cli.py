@@ -165,7 +165,14 @@ def query(spark: SparkSession, options: Options) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument(
+        "--conf",
+        type=_pair,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; unlike those given to spark-submit, it overrides the jobs' defaults",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *folders: str) -> argparse.ArgumentParser:

@@ -186,7 +186,10 @@ def describe_files(
 
 
 def _merge_case_variants(rows: DataFrame) -> DataFrame:
-    """Names that differ only in case can't be stored side by side, so they share the first's."""
+    """Names that differ only in case can't be stored side by side, so they share one column.
+
+    It takes the spelling that sorts last, which is the lower-case one that rules and gold look for.
+    """
     spellings: dict[str, list[int]] = {}
     for no, name in enumerate(rows.columns):
         spellings.setdefault(name.lower(), []).append(no)
@@ -194,7 +197,7 @@ def _merge_case_variants(rows: DataFrame) -> DataFrame:
         return rows
     return by_position(rows).select(
         *(
-            F.coalesce(*(f"_{no}" for no in places)).alias(rows.columns[places[0]])
+            F.coalesce(*(f"_{no}" for no in places)).alias(max(rows.columns[no] for no in places))
             for places in spellings.values()
         )
     )

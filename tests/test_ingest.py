@@ -9,6 +9,7 @@ import pytest
 from milepost.cleaning.rules import CURRENT_FEED_ALIASES
 from milepost.functions.paths import LINEAGE_COLUMNS
 from milepost.plans.ingest import Ingestion, IngestReport
+from milepost.quality.silver import column_counts, file_counts
 from milepost.runtime.filesystem import folder_name
 from milepost.sources.silver import read_metadata, read_silver, stored_domains
 from tests.builders import tuples, write_files
@@ -68,6 +69,15 @@ def test_rows_gain_lineage_and_only_ruled_domains_are_cleaned(ingestion):
     assert (second["columns"], second["column_count"], second["row_count"]) == (columns, 8, 1)
     assert second["loaded_schema"] == dict.fromkeys(columns, "string")
 
+    counts = column_counts(ingestion.spark, ingestion.silver_dir, ingestion.metadata_dir)
+    of_first = counts.where("source_parent_folder = 'x'")
+    assert tuples(of_first, "column_name", "row_count", "null_count", "distinct_count") == [
+        ("flag_ferido", 2, 0, 2),
+        ("flag_obito", 2, 0, 1),
+        ("ind_motorista", 2, 1, 1),
+        ("qtde_feridosilesos", 2, 1, 1),
+    ]
+
     assert replace(ingestion, aliases=CURRENT_FEED_ALIASES).run() == report
     assert silver(ingestion, "Vitimas_DadosAbertos", "ind_motorista") == [("True",)] * 2 + [(None,)]
 
@@ -81,6 +91,23 @@ def test_without_files_nothing_is_written(ingestion):
         silver(ingestion, "d")
 
 
+def test_files_can_be_described_without_being_loaded(ingestion):
+    land(ingestion, {"d_1.csv": ["a", "1", "2;surplus"]})
+    assert ingestion.describe().surplus_records == {"d_1.csv": 1}
+    assert described(ingestion) == [("d_1.csv", 1)]
+    assert not Path(ingestion.silver_dir).exists()
+
+
+def test_an_unfinished_load_is_not_read_but_a_leftover_does_no_harm(ingestion):
+    land(ingestion, {"d_1.csv": ["a", "1"]})
+    ingestion.run()
+    for folder in ("d/_temporary", "cut/_temporary", "cut/source_file_key=x"):
+        Path(ingestion.silver_dir, folder).mkdir(parents=True)
+    assert silver(ingestion, "d", "a") == [("1",)]
+    with pytest.raises(FileNotFoundError, match="no finished load"):
+        silver(ingestion, "cut")
+
+
 def test_a_domain_reload_drops_withdrawn_files_and_spares_other_domains(ingestion, tmp_path):
     land(ingestion, {"d_1.csv": ["a", "1"], "d_2.csv": ["a", "2"], "other_1.csv": ["a", "3"]})
     ingestion.run()
@@ -108,6 +135,8 @@ def test_a_file_reload_replaces_only_those_files_even_by_nothing(ingestion):
     rows = silver(ingestion, "d", "a", "b", "source_file_no", "load_no")
     assert rows == [("3", None, 3, 1), ("4", "new", 2, 2), ("5", "new", 2, 2)]
     assert described(ingestion) == [("x/d_1.csv", 0), ("y/d_1.csv", 2), ("z/d_2.csv", 1)]
+    stored = tuples(file_counts(ingestion.spark, ingestion.silver_dir))
+    assert stored == [("y/d_1.csv", "d", 2, 2, 2), ("z/d_2.csv", "d", 3, 1, 1)]
     assert untouched and data_files(ingestion, "d/*d_2*") == untouched
     with pytest.raises(FileNotFoundError, match="absent_1.csv"):
         ingestion.reload_files(["absent_1.csv"])
@@ -115,7 +144,7 @@ def test_a_file_reload_replaces_only_those_files_even_by_nothing(ingestion):
 
 def test_awkward_domain_and_column_names_are_stored(ingestion):
     domain = "ação [1]=%+"
-    land(ingestion, {f"{domain}_1.csv": ["uf;a.b `c`", "SP;1"], f"{domain}_2.csv": ["UF", "PR"]})
+    land(ingestion, {f"{domain}_1.csv": ["UF;a.b `c`", "SP;1"], f"{domain}_2.csv": ["uf", "PR"]})
     ingestion.run()
     assert stored_domains(ingestion.spark, ingestion.silver_dir) == [domain]
     assert silver(ingestion, domain, "uf", "a.b `c`") == [("PR", None), ("SP", "1")]

@@ -4,7 +4,8 @@ import pytest
 
 from milepost.domains import ACCIDENTS, VICTIMS
 from milepost.plans import merges
-from milepost.star.model import DATE, DIMENSIONS
+from milepost.plans.gold import append_deliveries
+from milepost.star.model import DATE, DIMENSIONS, VEHICLE_TYPE
 from tests.builders import domain_rows, example_sources, tuples
 
 
@@ -61,11 +62,23 @@ def test_new_members_come_after_the_stored_ones_wherever_they_sort(spark, store)
     ]
 
 
-@pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)
-def test_extending_any_dimension_twice_adds_nothing(spark, store, dimension):
-    rows = example_sources(spark)[dimension.domain]
-    merge(store, merges.extend_dimension, dimension, rows)
-    before = store.snapshot().tables
-    merge(store, merges.extend_dimension, dimension, rows)
-    assert store.snapshot().tables == before
-    assert store.read(dimension.name).columns == dimension.columns
+def test_extending_the_dimensions_lets_new_members_through_but_no_oversized_ones(spark, store):
+    merges.extend_dimensions(store, example_sources(spark))
+    before = store.snapshot()
+    arrivals = [{"num_acidente": "1", "tipo_veiculo": name} for name in ("A", "x" * 101)]
+    merges.extend_dimensions(store, example_sources(spark, tipo_veiculo=arrivals))
+
+    after = store.snapshot()
+    assert [n for n in after.tables if after.tables[n] != before.tables[n]] == [VEHICLE_TYPE.name]
+    earlier = tuples(before.read(VEHICLE_TYPE.name))
+    assert tuples(after.read(VEHICLE_TYPE.name)) == [*earlier, (4, "A", None)]
+    assert all(after.read(each.name).columns == each.columns for each in DIMENSIONS)
+    assert append_deliveries(store, example_sources(spark, tipo_veiculo=arrivals[:1])).published
+
+
+def test_accidents_and_victims_are_merged_in_one_commit(spark, store):
+    merges.merge_current(store, example_sources(spark))
+    merged = store.snapshot()
+    assert merged.version == 1
+    assert tuples(merged.read(merges.CURRENT_ACCIDENTS), "row_id") == [(2,), (3,), (4,)]
+    assert merged.read(merges.CURRENT_VICTIMS).count() == 4

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -95,3 +96,11 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_freed_with_its_scope(spa
         assert file.exists()
     assert not file.exists()
     assert outside.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
