@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import measured
+from milepost.operators.joins import lookup, measured
 from milepost.runtime.scratch import stage
 
 # Sorted values are cut into runs of at most 2 ** 12 rows.
@@ -33,25 +33,19 @@ def describe_weighted(
 
 
 def _moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Values of equal weight go through Spark's stable variance, and those parts are pooled."""
-    parts = values.groupBy(*groups, "_weight").agg(
-        F.expr("sum(_weight) AS size"),
-        F.expr("avg(_value) AS centre"),
-        F.expr("var_pop(_value) AS spread"),
-        F.expr("min(_value) AS min"),
-        F.expr("max(_value) AS max"),
-    )
-    group = Window.partitionBy(*groups)
-    mean = F.expr("sum(size * centre)").over(group) / F.sum("size").over(group)
-    squares = "sum(size * (spread + pow(centre - mean, 2)))"
+    """Two passes, because a running variance loses digits on large, close numbers such as ids."""
+    centres = values.groupBy(*groups).agg(F.expr("sum(_weight * _value) / sum(_weight) AS _centre"))
+    drift = "sum(_weight * (_value - _centre))"
+    squares = f"sum(_weight * pow(_value - _centre, 2)) - pow({drift}, 2) / sum(_weight)"
     return (
-        parts.withColumn("mean", mean)
-        .groupBy(*groups, "mean")
+        lookup(values, measured(centres), groups, "inner")
+        .groupBy(*groups)
         .agg(
-            F.expr("sum(size) AS count"),
-            F.expr(f"sqrt(try_divide({squares}, sum(size) - 1)) AS std"),
-            F.expr("min(min) AS min"),
-            F.expr("max(max) AS max"),
+            F.expr(f"max(_centre) + {drift} / sum(_weight) AS mean"),
+            F.expr("sum(_weight) AS count"),
+            F.expr(f"sqrt(try_divide(greatest({squares}, 0), sum(_weight) - 1)) AS std"),
+            F.expr("min(_value) AS min"),
+            F.expr("max(_value) AS max"),
         )
     )
 

@@ -33,6 +33,7 @@ from milepost.profiling.summaries import duplicate_counts
 from milepost.quality.keys import audit_keys, count_rows
 from milepost.quality.limits import audit_limits
 from milepost.runtime.scratch import scratch_path, stage
+from milepost.runtime.threads import map_together
 from milepost.sinks.catalog import CatalogSchema
 from milepost.sinks.store import open_store
 from milepost.sources.deliveries import INITIAL_LOAD_END, delivered, read_domain, read_domains
@@ -226,7 +227,8 @@ def gold_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_overwrite(spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END) -> DataFrame:
     """Roll catalog tables back from all deliveries to those before ``cutoff``, and count them."""
-    return _through_catalog(spark, [_fitting_gold(spark, data_dir, end) for end in (None, cutoff)])
+    stars = map_together(spark, lambda end: _fitting_gold(spark, data_dir, end), [None, cutoff])
+    return _through_catalog(spark, stars)
 
 
 def _key_lookup(spark: SparkSession, data_dir: str, fact: Fact, dimension: Dimension) -> DataFrame:

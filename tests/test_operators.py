@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 
 import pytest
 from pyspark.sql import Window
@@ -123,6 +124,16 @@ def test_weighted_statistics_equal_those_of_the_repeated_values(spark, as_if_lar
     assert_same_rows(describe_weighted(rows, ["g"], "x", "w", levels), expected)
 
 
+def test_the_deviation_of_large_close_numbers_keeps_its_digits(spark):
+    numbers = [11e9 + offset for offset in random.Random(6).sample(range(6000), 1200)]
+    records = [("ids", x, 1) for x in numbers] + [("constant", 0.1, 7), ("constant", 0.1, 3)]
+    rows = small_table(spark, records, "g string, x double, w bigint")
+    assert tuples(describe_weighted(rows, ["g"], "x", "w", {"median": 0.5}), "g", "std") == [
+        ("constant", 0),
+        ("ids", pytest.approx(statistics.stdev(numbers), rel=1e-13)),
+    ]
+
+
 def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     chance = random.Random(2)
     nodes = chance.sample(range(-(2**60), 2**60), 1200)
