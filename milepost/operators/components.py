@@ -31,12 +31,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     passes: list[DataFrame] = []
     while True:
         slices = max(1, math.ceil(seen["edges"] / edges_per_task))
-        merged = stage(_merge_slices(remaining.repartitionByRange(slices, "a", "b"), len(passes)))
-        passes.append(merged)
         if slices == 1:
             break
+        merged = stage(_merge_slices(remaining.repartitionByRange(slices, "a", "b"), len(passes)))
+        passes.append(merged)
         remaining, seen = _stage_edges(_relabel(_relabel(remaining, "a", merged), "b", merged))
-    labels = passes.pop()
+    labels = stage(_merge_slices(remaining.coalesce(1), len(passes)))
     while passes:
         labels = stage(_relabel(passes.pop(), "component", labels))
     return labels

@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from milepost.runtime.filesystem import OwnFolder, escape_glob
+from milepost.runtime.filesystem import Location, OwnFolder, escape_glob
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return Location(spark, configured).qualified()
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
