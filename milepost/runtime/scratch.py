@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from milepost.runtime.filesystem import Location, OwnFolder, escape_glob
+from milepost.runtime.filesystem import OwnFolder, escape_glob
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return Location(spark, configured).qualified()
+        return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
@@ -40,23 +40,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _application_folder(application_id: str, root: str) -> str:
+def _open_folder(application_id: str, root: str) -> str:
     folder = OwnFolder(SparkSession.active(), root, f"milepost-{application_id}")
     folder.remove_at_exit()
-    return folder.path
+    return folder.qualified()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return _open_folder(spark.sparkContext.applicationId, shared_folder(spark))
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return _scope.get() or _application_folder(
-        spark.sparkContext.applicationId, shared_folder(spark)
-    )
+    return _scope.get() or _application_folder(spark)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused shared path that lasts until the enclosing scope or the application ends."""
+    """An unused shared path, with its scheme, that lasts until the enclosing scope or the
+    application ends.
+    """
     return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def application_path(spark: SparkSession, label: str) -> str:
+    """A ``scratch_path`` that outlasts any enclosing scope."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free everything staged inside the block on leaving it.
