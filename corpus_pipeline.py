@@ -31,7 +31,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a similarity of 0.8 in five-word shingles, keep one, with the smallest id."""
+    """Of texts linked by a similarity of 0.8 in five-word shingles, keep the smallest id."""
     return drop_near_duplicates(docs)
 
 

@@ -128,8 +128,8 @@ class CompressionModel:
         labels were, a text without a hit scores under a half.
         """
         windows = split_words(texts)
-        is_hit = self.dictionaries.gains(windows.vocabulary.to_numpy(zero_copy_only=False))
-        hits, sizes = windows.per_text((is_hit >= self.threshold)[windows.codes]), windows.per_text()
+        gains = self.dictionaries.gains(windows.vocabulary.to_numpy(zero_copy_only=False))
+        hits, sizes = windows.per_text(gains[windows.codes] >= self.threshold), windows.per_text()
         logits = _features(hits, sizes) @ self.weights
         scores = _logistic(np.where(hits > 0, logits, np.minimum(logits, -1)))
         return {"score": scores, "n_windows": sizes, "n_toxic_windows": hits}

@@ -4,7 +4,7 @@ EXACT_GROUPS = r"""
     SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
         doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(normalized) AS text_sha256
     FROM (
-        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalized
+        SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalized
         FROM documents
     )
     WINDOW equal AS (PARTITION BY normalized)
@@ -13,7 +13,7 @@ EXACT_GROUPS = r"""
 CLOSE_COPY_GROUPS = r"""
     WITH RECURSIVE words AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS w
         FROM documents

@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A licence, by SPDX id where it has one, and the sentences that state it, in order. A
-    sentence id that ends in ``?`` may be missing.
+    """A licence, by SPDX id where it has one, and the sentences that state it, in order. Each step
+    is one or more sentence ids, and one that ends in ``?`` may be missing.
     """
 
     license: str
@@ -147,8 +147,8 @@ _GRANTING_RULES = (
     Rule("Unlicense", "public_domain", ("unencumbered", "public_domain")),
     Rule("Apache-2.0", "permissive", ("grant:Apache-2.0", *_APACHE_HEADER)),
     *(
-        Rule(f"{family}-{version}-{scope}", terms, (f"grant:{family}-{version}", *more, *_GNU_HEADER))
-        for family, (_, versions, terms) in _GNU.items()
+        Rule(f"{name}-{version}-{scope}", terms, (f"grant:{name}-{version}", *more, *_GNU_HEADER))
+        for name, (_, versions, terms) in _GNU.items()
         for version in versions
         for scope, more in (("or-later", ["or_later"]), ("only", []))
     ),
@@ -156,8 +156,9 @@ _GRANTING_RULES = (
     Rule("Public-Domain", "public_domain", ("public_domain",)),
 )
 
-# "All rights reserved" just before a licence is part of its customary header.
+# "All rights reserved" between a copyright line and a licence is only its customary header.
+_HEADER = "copyright rights_reserved?"
 RULES = (
-    *(rule._replace(sentences=("rights_reserved?", *rule.sentences)) for rule in _GRANTING_RULES),
+    *(rule._replace(sentences=(_HEADER, *rule.sentences)) for rule in _GRANTING_RULES),
     Rule("All-Rights-Reserved", "reserved", ("rights_reserved",)),
 )

@@ -93,15 +93,15 @@ def _sentence_ids(sentence: Column) -> Column:
     They are ordered by where they end.
     """
 
+    def match(name: str, pattern: str) -> Column:
+        end = F.length(F.regexp_extract(sentence, f"^.*? (?:{pattern}) ", 0))
+        return F.struct(end.alias("end"), F.lit(name).alias("id"))
+
     def matches(patterns: Mapping[str, str]) -> Column:
-        ends = {
-            name: F.length(F.regexp_extract(sentence, f"^.*? (?:{pattern}) ", 0))
-            for name, pattern in patterns.items()
-        }
-        return F.array(*(F.struct(end.alias("end"), F.lit(n).alias("id")) for n, end in ends.items()))
+        return F.array(*(match(*known) for known in patterns.items()))
 
     grants = F.when(sentence.rlike(f" {ANY_GRANT}"), matches(GRANTS)).otherwise(F.array())
-    found = F.filter(F.concat(grants, matches(CLAUSES)), lambda match: match["end"] > 0)
+    found = F.filter(F.concat(grants, matches(CLAUSES)), lambda each: each["end"] > 0)
     return _once(
         F.sort_array(found)["id"],
         lambda ids: F.when(
@@ -110,18 +110,21 @@ def _sentence_ids(sentence: Column) -> Column:
     )
 
 
+def _written(step: str) -> str:
+    return "".join(f"<{name}>" for name in step.removesuffix("?").split())
+
+
 def _rule_pattern(rule: Rule) -> str:
     return "".join(
-        f"(?:<{re.escape(name.removesuffix('?'))}>)" + "?" * name.endswith("?")
-        for name in rule.sentences
+        f"(?:{re.escape(_written(step))})" + "?" * step.endswith("?") for step in rule.sentences
     )
 
 
 def _apply_rules(ids: Column) -> Column:
     """Each rule in turn rewrites the runs of ``<id>`` that it matches to ``[licence]``."""
-    needed = [next(name for name in rule.sentences if not name.endswith("?")) for rule in RULES]
+    needed = [next(step for step in rule.sentences if not step.endswith("?")) for rule in RULES]
     rules = F.arrays_zip(
-        F.lit([f"<{name}>" for name in needed]).alias("needs"),
+        F.lit(list(map(_written, needed))).alias("needs"),
         F.lit([_rule_pattern(rule) for rule in RULES]).alias("pattern"),
         F.lit([f"[{rule.license}]" for rule in RULES]).alias("verdict"),
     )
@@ -131,12 +134,13 @@ def _apply_rules(ids: Column) -> Column:
         return F.when(sequence.contains(rule["needs"]), rewritten).otherwise(sequence)
 
     written = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    return F.array_distinct(F.regexp_extract_all(F.aggregate(rules, written, apply), F.lit(r"\[(.*?)\]")))
+    concluded = F.aggregate(rules, written, apply)
+    return F.array_distinct(F.regexp_extract_all(concluded, F.lit(r"\[(.*?)\]")))
 
 
 def _terms(licenses: Column, sentences: Column) -> Column:
-    strictest_first = (
-        F.when(F.arrays_overlap(licenses, F.lit([r.license for r in RULES if r.terms == terms])), terms)
-        for terms in reversed(TERMS)
-    )
+    def has(terms: str) -> Column:
+        return F.arrays_overlap(licenses, F.lit([r.license for r in RULES if r.terms == terms]))
+
+    strictest_first = (F.when(has(terms), terms) for terms in reversed(TERMS))
     return F.coalesce(*strictest_first, F.when(F.size(sentences) > 0, UNKNOWN), F.lit("none"))

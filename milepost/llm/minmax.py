@@ -68,7 +68,8 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
         hashes = scramble(hashes + tokens[offset : offset + len(hashes)] * (following > offset))
     starts = following >= np.minimum(counts, width)[words.owners]
     ends = np.cumsum(words.per_text(starts))
-    sets = [np.unique_counts(part).values for part in np.split(hashes[starts].view(np.int64), ends[:-1])]
+    by_text = np.split(hashes[starts].view(np.int64), ends[:-1])
+    sets = [np.unique_counts(shingles).values for shingles in by_text]
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]), np.concatenate(sets))
 
 
@@ -76,16 +77,17 @@ def signatures(sets: pa.ListArray, permutations: int, seed: int) -> np.ndarray:
     """For each set and permutation, the least and the greatest value. Empty sets have zeros."""
     offsets = sets.offsets.to_numpy()
     values = sets.values.to_numpy().astype(np.uint32)
-    factors, shifts = np.random.default_rng(seed).integers(1 << 32, size=(2, permutations)).astype(np.uint32)
+    keys = np.random.default_rng(seed).integers(1 << 32, size=(permutations, 2)).astype(np.uint32)
     result = np.zeros((permutations, 2, len(sets)), np.uint32)
     filled = np.flatnonzero(np.diff(offsets))
     # A few sets at a time stay in the processor's cache through all permutations.
     for some in np.split(filled, np.flatnonzero(np.diff(offsets[filled] // _CACHED_VALUES)) + 1):
         if not len(some):
             continue
-        part, starts = values[offsets[some[0]] : offsets[some[-1] + 1]], offsets[some] - offsets[some[0]]
-        for no, (factor, shift) in enumerate(zip(factors | 1, shifts)):
-            permuted = (part ^ shift) * factor
+        first, end = offsets[some[0]], offsets[some[-1] + 1]
+        part, starts = values[first:end], offsets[some] - first
+        for no, (factor, mask) in enumerate(keys):
+            permuted = (part ^ mask) * (factor | 1)
             result[no, 0, some] = np.minimum.reduceat(permuted, starts)
             result[no, 1, some] = np.maximum.reduceat(permuted, starts)
     return result.transpose(2, 0, 1)

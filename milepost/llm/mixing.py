@@ -171,12 +171,13 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     numbered = number_rows(sizes, [F.asc_nulls_last("source")], "source_no", start=0)
     sources = numbered.withColumn("weight", _weight(recipe.weights).cast("double"))
     weight, ceiling = F.col("weight"), recipe.max_passes * F.col("source_size")
+    wanted = recipe.volume * F.col("source_size")
     level, n_full = 0.0, -1
     while True:
         is_full = level * weight >= ceiling
         state = sources.agg(
             F.count_if(is_full).alias("n_full"),
-            F.sum(recipe.volume * F.col("source_size") - is_full.cast("int") * ceiling).alias("rest"),
+            F.sum(wanted - is_full.cast("int") * ceiling).alias("rest"),
             F.sum(F.when(~is_full, weight)).alias("open_weight"),
         ).first()
         if state.n_full <= n_full or not state.open_weight:
@@ -186,7 +187,7 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
-        listed = (F.when(F.col("source").eqNullSafe(name), share) for name, share in weights.items())
+        listed = (F.when(F.col("source").eqNullSafe(name), weights[name]) for name in weights)
         return F.coalesce(*listed, F.lit(0))
     return F.get(F.lit(list(map(float, weights))), (F.col("source_no") % len(weights)).cast("int"))
 
@@ -202,7 +203,8 @@ def _running_total(
     a group into a few ranges per shuffle partition, and only the ranges' sums meet in one task.
     """
     range_bits = (8 * shuffle_partitions(rows)).bit_length()
-    ranged = rows.withColumns({"order": order, "range": F.shiftright(order, _ORDER_BITS - range_bits)})
+    leading_bits = F.shiftright(order, _ORDER_BITS - range_bits)
+    ranged = rows.withColumns({"order": order, "range": leading_bits})
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     across = earlier.partitionBy(*groups, F.col("range") < 0).orderBy("range")
     within = earlier.partitionBy(*groups, "range").orderBy("order", ties)
@@ -236,7 +238,7 @@ def _draw_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     # A source's short last block keeps its place at the end of each pass.
     turn, full_blocks = F.col("turn"), F.col("full_blocks")
     shuffled = permuted(turn, full_blocks, _seeded_order(recipe, "source_no", "pass_no"))
-    in_shard = Window.partitionBy("shard").orderBy(_seeded_order(recipe, "source_no", "draw"), "draw")
+    in_shard = Window.partitionBy("shard").orderBy(_seeded_order(recipe, "source_no", "draw"))
     return draws.select(
         "shard",
         (F.row_number().over(in_shard) - 1).alias("slot"),

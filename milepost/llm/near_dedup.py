@@ -58,20 +58,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _judge(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     texts = docs.select("doc_id", row_key().alias("row_key"), "text")
     signed = stage(_sign(texts, similarity).withColumn("node", F.monotonically_increasing_id()))
-    nodes = stage(
-        signed.groupBy("set_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
-    )
+    equal_sets = signed.groupBy("set_key")
+    nodes = stage(equal_sets.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")))
     distinct = signed.where("n_shingles > 0").join(nodes, "node", "left_semi")
     members = stage(_shared_buckets(distinct))
     sets = stage(_full_sets(texts, signed.join(members, "node", "left_semi"), similarity))
-    components = _Linker(sets, similarity, block_weight).components(members)
+    components = Linker(sets, similarity, block_weight).components(members)
 
     grouped = nodes.join(components, "node", "left").select(
         "set_key", "first_id", F.coalesce("component", "node").alias("group")
     )
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     labelled = lookup(grouped, firsts, ["group"], keys_from=components.toDF("node", "group"))
-    rows = lookup(signed.select("doc_id", "row_key", "n_shingles", "set_key"), labelled, ["set_key"])
+    rows = lookup(signed.drop("node", "buckets"), labelled, ["set_key"])
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -111,13 +110,14 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
     ).drop("text")
 
 
-class _Linker:
+class Linker:
     """Confirms links between the nodes whose full ``sets`` it has."""
 
     def __init__(self, sets: DataFrame, similarity: Similarity, block_weight: int) -> None:
         self._sets, self._similarity, self._block_weight = sets, similarity, block_weight
 
     def components(self, members: DataFrame) -> DataFrame:
+        """The ``component`` of every ``node`` that is linked with another member of a bucket."""
         around = stage(members.where("node != pivot").select("pivot", "node", "weight").distinct())
         cuts, seen = stage_and_measure(
             around.groupBy("pivot").agg(self._blocks(F.sum("weight")).alias("blocks")),
@@ -127,7 +127,7 @@ class _Linker:
             "pivot", "pmod(xxhash64(pivot, node), blocks) AS block", "node"
         )
         copies = cuts.selectExpr("pivot", "explode(sequence(0, blocks - 1))", "pivot AS node")
-        tiles = placed.union(copies).selectExpr("struct(pivot, block) AS tile", "node", "node AS label")
+        tiles = placed.union(copies).selectExpr("(pivot, block) AS tile", "node", "node AS label")
         components = connected_components(self._confirm(tiles))
         if (seen["most"] or 0) <= 1:
             return components
@@ -146,11 +146,11 @@ class _Linker:
             unsettled = lookup(members, plans.select("bucket"), ["bucket"], "inner")
             members = stage(self._without_hopeless(stage(unsettled)))
             plans, _ = self._plan_blocks(members)
-        spread = F.xxhash64("bucket", "node")
+        spread = F.shiftrightunsigned(F.xxhash64("bucket", "node"), 1)
         outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
         is_inner = F.col("label") == F.col("largest")
         placed = lookup(members, plans, ["bucket"], "inner").withColumn(
-            "block", F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+            "block", F.when(is_inner, outer + spread % inner).otherwise(spread % outer)
         )
         partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
         paired = placed.withColumn("partner", F.explode(F.array_remove(partners, block)))
@@ -175,7 +175,8 @@ class _Linker:
         fewest private shingles of any member. This empties buckets that only share a passage.
         """
         labels = members.select("node", "label").distinct()
-        held = labels.join(self._sets, "node").select("node", "label", F.explode("shingles").alias("shingle"))
+        held = labels.join(self._sets, "node").withColumn("shingle", F.explode("shingles"))
+        held = held.drop("shingles")
         owners = held.groupBy("shingle").agg((F.min("label") == F.max("label")).alias("is_private"))
         common = stage(owners.where(~F.col("is_private")).select("shingle"))
         shared = lookup(held, common, ["shingle"], "inner").groupBy("node").count()
@@ -191,12 +192,15 @@ class _Linker:
 
         def compare(batch: pa.ListArray) -> pa.Array:
             columns = (tile.values.flatten() for tile in batch)
-            links = [minmax.spanning_links(labels.to_numpy(), sets, similarity) for labels, sets in columns]
+            links = [
+                minmax.spanning_links(labels.to_numpy(), sets, similarity)
+                for labels, sets in columns
+            ]
             return pa.array(links, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
         links = arrow_function(tiles.sparkSession, compare, "array<struct<a: bigint, b: bigint>>")
         filled = tiles.join(self._sets, "node").repartition("tile")
-        gathered = filled.groupBy("tile").agg(F.collect_list(F.struct("label", "shingles")).alias("sets"))
+        gathered = filled.groupBy("tile").agg(F.expr("collect_list((label, shingles)) AS sets"))
         return gathered.select(F.inline(links("sets")))
 
     def _blocks(self, weight: Column) -> Column:

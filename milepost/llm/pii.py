@@ -48,7 +48,7 @@ def find_personal_data(
     mentions = stage(find_mentions(docs))
     trusted = learn_patterns(mentions, settings, seeds)
     span = ["text_key", "kind", "start", "end"]
-    candidates = mentions.where((F.col("kind") == CANDIDATE) & ~is_failed_base_match(F.col("value")))
+    candidates = mentions.where(F.col("kind") == CANDIDATE).where(~is_failed_base_match())
     found = lookup(_with_patterns(candidates), trusted, ["pattern"], "inner")
     certain = _mark_seeds(mentions, seeds).where("is_seed").withColumn("confidence", F.lit(1.0))
     spans = (
@@ -82,7 +82,7 @@ def learn_patterns(
             F.count_if("is_seed").cast("double").alias("belief"), F.count("*").alias("instances")
         )
     )
-    open_edges = edges.where(~F.col("is_seed") & ~is_failed_base_match(F.col("value")))
+    open_edges = edges.where(~F.col("is_seed") & ~is_failed_base_match())
     trusted, known = _trust(counts, settings)
     for _ in range(1, settings.rounds):
         beliefs = (
@@ -135,7 +135,7 @@ def _mark_seeds(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
 
 
 def _with_patterns(mentions: DataFrame) -> DataFrame:
-    """A row for each pattern of a mention: the word before, the two before, and one on each side."""
+    """A row for each pattern of a mention: the word before, two before, one on either side."""
     before, after = (
         F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after")
     )

@@ -71,9 +71,9 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return _without_overlapped_candidates(valid)
 
 
-def is_failed_base_match(value: Column) -> Column:
+def is_failed_base_match() -> Column:
     """Whether a candidate is shaped like an address or a card number, and so failed its check."""
-    return value.rlike(r"^(?:[0-9]+(?:\.[0-9]+){3}|[0-9](?:[\x20-]?[0-9]){13,18})$")
+    return F.col("value").rlike(r"^(?:[0-9]+(?:\.[0-9]+){3}|[0-9](?:[\x20-]?[0-9]){13,18})$")
 
 
 def _cut(kind: str, pattern: str) -> Column:

@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """A fifth of all ids are kept from training, to measure the model on. Null is not among them."""
+    """A fifth of all ids, null not among them, are kept from training to measure the model on."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
@@ -55,9 +55,10 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     records = warc.read_archives(spark, path)
     sized = records.withColumn("payload_bytes", F.length("payload").cast("bigint"))
-    resolved = warc.resolve_revisits(sized.drop("payload", "url"), ["payload_bytes", "payload_digest"])
+    measures = ["payload_bytes", "payload_digest"]
+    resolved = warc.resolve_revisits(sized.drop("payload", "url"), measures)
     return resolved.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "problem"
+        "page_id", *measures, "record_type", "refers_to", "n_segments", "problem"
     )
 
 
@@ -88,14 +89,16 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rule-based finds, counted and digested, and all spans with the learned ones."""
+    """Each document's finds by rule, counted and digested, and all its spans, learned ones too."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("pii", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+        own = F.filter("pii", lambda span: span.kind == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
 
     base = F.filter("pii", lambda span: span.kind != CANDIDATE)
     return found.select(

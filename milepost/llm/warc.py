@@ -44,7 +44,9 @@ _HEADER_OF = {
     "segment_no": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
-_DESCRIPTION = ["file", *list(_HEADER_OF)[:-3]]
+_NUMBERS = ("page_id", "segment_no", "total_length")
+_OF_SEGMENTS = ("origin", "segment_no", "total_length")
+_DESCRIPTION = ["file", *(name for name in _HEADER_OF if name not in _OF_SEGMENTS)]
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,10 @@ class ArchiveLayout:
 
 
 def write_archives(
-    pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayout(), date: datetime | None = None
+    pages: DataFrame,
+    path: str,
+    layout: ArchiveLayout = ArchiveLayout(),
+    date: datetime | None = None,
 ) -> None:
     """Write each row of ``pages`` (``page_id``, ``url``, ``html``) as a record in a new folder.
 
@@ -174,7 +179,7 @@ def _format_page(row: dict[str, Any], layout: ArchiveLayout, date: str) -> Itera
         "X-Page-ID": page["page_id"],
         "Content-Type": _HTTP_RESPONSE,
     }
-    block = warc_format.response_head()
+    block = warc_format.CHUNKED_HTML_HEAD
     if original == page:
         block += warc_format.chunked(row["payload"], layout.chunk_bytes)
     else:
@@ -240,7 +245,7 @@ def _parse(files: DataFrame, segments: bool) -> DataFrame:
                 for rows in _in_groups(sized_rows(path.as_py(), content.as_py())):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    numbers = {name: F.col(name).try_cast("bigint") for name in ("page_id", "segment_no", "total_length")}
+    numbers = {name: F.col(name).try_cast("bigint") for name in _NUMBERS}
     return files.mapInArrow(parse, schema).withColumns(
         numbers | {"url": F.nullif(F.btrim("url", F.lit("<>")), F.lit(NO_URL))}
     )

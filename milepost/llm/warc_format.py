@@ -11,6 +11,12 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
+CHUNKED_HTML_HEAD = (
+    b"HTTP/1.1 200 OK\r\n"
+    b"Content-Type: text/html; charset=utf-8\r\n"
+    b"Transfer-Encoding: chunked\r\n\r\n"
+)
+
 _LINE_END = b"\r\n"
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -65,11 +71,6 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         raise Damage("malformed_archive") from error
 
 
-def response_head() -> bytes:
-    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Transfer-Encoding: chunked"]
-    return "\r\n".join([*lines, "", ""]).encode()
-
-
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     chunks = [payload[at : at + chunk_bytes] for at in range(0, len(payload), chunk_bytes)]
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
