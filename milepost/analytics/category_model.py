@@ -2,106 +2,117 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from milepost.functions.sqltext import identifier, literal, literals
-from milepost.operators.ordering import top_per_group
-from milepost.runtime.scratch import stage_and_measure
+from milepost.functions.sqltext import column
+from milepost.operators.joins import lookup
+from milepost.operators.ordering import nulls_last, number_rows
+from milepost.runtime.scratch import stage, stage_and_measure
 
-# Each predictor's most frequent values get an effect, which fixes the model's size however many
-# spellings turn up. Rarer ones have too few rows to move away from no effect.
-_EFFECTS_PER_PREDICTOR = 64
-_MIN_USES = 50
-
-# The effect of one value on the log odds is expected to be about this large. The ridge penalty
-# follows from it, so it tames rare spellings and fades as the evidence grows.
-_TYPICAL_EFFECT = 0.3
-
-# Held-out accuracy stops improving after about ten iterations, and each is a pass over the data.
-_MAX_ITERATIONS = 15
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Multinomial logistic regression: per class, an intercept plus the ``effects`` of a row's
-    (predictor, value) pairs. Null and unseen values have no effect.
+    """Multinomial logistic regression: per class, an intercept plus an effect for each predictor's
+    value. Every value seen in training has one, null too; unseen values have none.
+
+    ``effects`` is a table of ``predictor_no``, ``value`` and an array with one entry per class.
     """
 
+    predictors: Sequence[str]
     intercepts: list[float]
-    effects: dict[tuple[str, str], list[float]]
+    effects: DataFrame
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, predictors: Sequence[str], label: str, classes: int
+        cls,
+        rows: DataFrame,
+        predictors: Sequence[str],
+        label: str,
+        classes: int,
+        typical_effect: float = 0.3,
+        tolerance: float = 1e-6,
+        max_iterations: int = 500,
     ) -> CategoryModel:
-        """Learn a ``label`` from 0 to ``classes - 1``. Equal rows are counted and weighted."""
-        counts = rows.groupBy(*predictors, F.col(label).cast("double").alias("_class")).count()
-        # One row per class without predictors keeps every class possible, even with no data.
-        smoothing = rows.sparkSession.range(classes, numPartitions=1).selectExpr(
-            "double(id) AS _class", "1L AS count"
+        """Learn a ``label`` from 0 to ``classes - 1``. Equal rows are counted and weighted.
+
+        One value is expected to move the log odds by about ``typical_effect``. The ridge penalty
+        follows from that, so it tames rare spellings and fades as the evidence grows. A fit that
+        doesn't reach the ``tolerance`` is warned of.
+        """
+        spark = rows.sparkSession
+        counts, seen = stage_and_measure(
+            rows.groupBy(*predictors, F.col(label).cast("double").alias("_class")).count(),
+            examples=F.zeroifnull(F.sum("count")) + classes,
         )
-        training, seen = stage_and_measure(
-            counts.unionByName(smoothing, allowMissingColumns=True), examples=F.sum("count")
+        values = counts.select(F.posexplode(F.array(*predictors)).alias("predictor_no", "value"))
+        vocabulary = number_rows(values.distinct(), nulls_last(values.columns), "feature", start=0)
+        examples = _look_up(counts, predictors, vocabulary, "feature").select(
+            "_class", "count", "_found"
         )
-        vocabulary = _vocabulary(training, predictors)
-        indicators = [
-            f"double({identifier(name)} <=> {literal(value)})" for name, value in vocabulary
-        ]
-        features = array_to_vector(F.expr(f"array({', '.join(indicators or ['0D'])})"))
+        # One row per class without predictors keeps every class possible, even with no data.
+        smoothing = spark.range(classes, numPartitions=1).selectExpr("double(id)", "1L", "array()")
+        features = _one_hot(F.col("_found"), max(vocabulary.count(), 1))
         fitted = LogisticRegression(
             labelCol="_class",
             weightCol="count",
             family="multinomial",
-            regParam=1 / (_TYPICAL_EFFECT**2 * seen["examples"]),
+            regParam=1 / (typical_effect**2 * seen["examples"]),
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(training.select("_class", "count", features.alias("features")))
-        effects = fitted.coefficientMatrix.toArray().T.tolist()
-        return cls(fitted.interceptVector.toArray().tolist(), dict(zip(vocabulary, effects)))
+            tol=tolerance,
+            maxIter=max_iterations,
+        ).fit(stage(examples.union(smoothing)).withColumn("features", features))
+        if fitted.summary.totalIterations >= max_iterations:
+            logger.warning("The fit of %s hasn't converged in %d iterations", label, max_iterations)
+
+        matrix = fitted.coefficientMatrix.toArray().T
+        per_class = pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * classes, matrix.ravel())
+        weights = pa.table({"feature": np.arange(len(matrix)), "effects": per_class})
+        effects = vocabulary.join(spark.createDataFrame(weights), "feature").drop("feature")
+        return cls(predictors, fitted.interceptVector.toArray().tolist(), stage(effects))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array with one entry per class."""
-        known: dict[str, list[str]] = {}
-        for name, value in self.effects:
-            known.setdefault(name, []).append(value)
-        places = [
-            f"int(coalesce(array_position(array({literals(values)}), {identifier(name)}), 0))"
-            for name, values in known.items()
+        found = [F.col("_found")[no] for no in range(len(self.predictors))]
+        weights = [
+            F.exp(sum((F.zeroifnull(effects[class_no]) for effects in found), F.lit(intercept)))
+            for class_no, intercept in enumerate(self.intercepts)
         ]
-
-        def log_weight(class_no: int) -> str:
-            terms = [f"{self.intercepts[class_no]!r}D"]
-            for no, (name, values) in enumerate(known.items()):
-                effects = ", ".join(f"{self.effects[name, value][class_no]!r}D" for value in values)
-                terms.append(f"get(array(0D, {effects}), _place_{no})")
-            return " + ".join(terms)
-
-        classes = range(len(self.intercepts))
-        total = " + ".join(f"_weight_{no}" for no in classes)
-        shares = ", ".join(f"_weight_{no} / ({total})" for no in classes)
-        return (
-            rows.selectExpr("*", *(f"{place} AS _place_{no}" for no, place in enumerate(places)))
-            .selectExpr("*", *(f"exp({log_weight(no)}) AS _weight_{no}" for no in classes))
-            .selectExpr(*map(identifier, rows.columns), f"array({shares}) AS probabilities")
+        weighed = _look_up(rows, self.predictors, self.effects, "effects").withColumn(
+            "_weights", F.array(*weights)
         )
-
-
-def _vocabulary(training: DataFrame, predictors: Sequence[str]) -> list[tuple[str, str]]:
-    uses = (
-        training.unpivot(["count"], list(predictors), "predictor", "value")
-        .dropna()
-        .groupBy("predictor", "value")
-        .agg(F.sum("count").alias("uses"))
-        .where(F.col("uses") >= _MIN_USES)
+        each = [F.col("_weights")[class_no] for class_no in range(len(weights))]
+        shares = F.array(*(weight / sum(each) for weight in each))
+        return weighed.select(*map(column, rows.columns), shares.alias("probabilities"))
+
+
+def _look_up(rows: DataFrame, predictors: Sequence[str], table: DataFrame, name: str) -> DataFrame:
+    """Add ``_found``: for each predictor, the column ``name`` of its value's row in ``table``."""
+    joined, slots = rows, [f"_found_{no}" for no in range(len(predictors))]
+    for no, (predictor, slot) in enumerate(zip(predictors, slots, strict=True)):
+        own = table.where(F.col("predictor_no") == no).select("value", name).toDF(predictor, slot)
+        joined = lookup(joined, own, [predictor], keys_from=rows)
+    return joined.withColumn("_found", F.array(*slots)).drop(*slots)
+
+
+def _one_hot(indices: Column, size: int) -> Column:
+    """A sparse MLlib vector with ones at ascending ``indices``. SQL makes those only from JSON."""
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(indices)).alias("values"),
     )
-    order = [F.desc("uses"), F.col("value")]
-    kept = top_per_group(uses, ["predictor"], order, _EFFECTS_PER_PREDICTOR).collect()
-    return [
-        (row.predictor, row.value) for row in sorted(kept, key=lambda r: (r.predictor, r.rank_no))
-    ]
+    written = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]

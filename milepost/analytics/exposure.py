@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +13,9 @@ from milepost.domains import typed
 from milepost.history.current import current_accidents, current_places
 from milepost.runtime.scratch import stage_and_measure
 
-_MAX_PASSES = 100
+logger = logging.getLogger(__name__)
+
+MAX_PASSES = 100
 
 # The fit has converged when a further step would change no expectation by more than this share.
 _TOLERANCE = 1e-6
@@ -69,7 +72,7 @@ def fit_poisson(rows: DataFrame, count: str, predictors: Sequence[str], mean: fl
 
     weights, step = np.zeros(len(terms)), np.zeros(len(terms))
     weights[0], best = np.log(mean), -np.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         trial = rows.withColumn("_log_mean", log_mean(weights + step))
         totals = trial.withColumn("_mean", F.exp("_log_mean")).selectExpr(*sums)
         likelihood, gradient, curvature, extent = totals.first()
@@ -80,4 +83,5 @@ def fit_poisson(rows: DataFrame, count: str, predictors: Sequence[str], mean: fl
         step = np.linalg.lstsq(np.reshape(curvature, (len(terms), -1)), gradient, rcond=1e-12)[0]
         if np.abs(step) @ extent < _TOLERANCE:
             return F.exp(log_mean(weights + step))
+    logger.warning("The fit of %s hasn't converged in %d passes", count, MAX_PASSES)
     return F.exp(log_mean(weights))

@@ -108,6 +108,26 @@ def test_a_model_with_one_class_or_no_data_still_gives_every_row_its_chances(spa
         assert chances[1] == pytest.approx(max(chances))
 
 
+def test_rare_values_get_their_effects_and_an_unfinished_fit_is_warned_of(spark, caplog):
+    # Only the 36 rarest of 100 values, and null, tell the classes apart.
+    frequent = [(str(no), row % 2) for no in range(64) for row in range(120)]
+    rare = [(str(no), no % 2) for no in range(64, 100) for _ in range(40)] + [(None, 1)] * 40
+    rows = small_table(spark, frequent + rare, "v string, y int")
+    scored = CategoryModel.fit(rows, ["v"], "y", classes=2).score(rows)
+    chance = {row.v: row.probabilities[1] for row in scored.distinct().collect()}
+    assert all(chance[value] > 0.7 if y else chance[value] < 0.3 for value, y in rare)
+    assert all(chance[value] == pytest.approx(0.5, abs=0.01) for value, _ in frequent)
+    assert "converged" not in caplog.text
+    CategoryModel.fit(rows, ["v"], "y", classes=2, max_iterations=1)
+    assert "hasn't converged" in caplog.text
+
+
+def test_an_unfinished_poisson_fit_is_warned_of(spark, monkeypatch, caplog):
+    monkeypatch.setattr("milepost.analytics.exposure.MAX_PASSES", 1)
+    fit_poisson(small_table(spark, [(1, 0.0), (9, 1.0)], "y long, a double"), "y", ["a"], mean=5)
+    assert "hasn't converged" in caplog.text
+
+
 def test_expected_accidents_meet_the_conditions_of_maximum_likelihood(spark, medium_tables):
     sql = f"""WITH {CURRENT}
         SELECT chv_localidade, count(row_id) AS n, ln(qtde_habitantes) AS a, ln(frota_total) AS b
