@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.sqltext import identifier
 from milepost.operators.ordering import STRETCH_BITS
+from milepost.runtime.scratch import stage
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Column) -> DataFrame:
@@ -43,14 +44,14 @@ def _choose(
 def with_previous(rows: DataFrame, key: str, position: str, value: str, name: str) -> DataFrame:
     """Add the ``value`` of the key's preceding row by ``position``, a unique integer.
 
-    This is ``lag`` without one task per key. Rows look back within their stretch of positions;
-    then only the first row of each stretch meets the rest of its key, to be handed the last
-    value of the stretch before.
+    This is ``lag`` without one task per key. All rows are sorted and cut into stretches of bounded
+    length, and look back within theirs; then only a key's first row of each stretch meets the
+    others, to be handed the last value of the stretch before.
     """
-    stretch = F.shiftright(position, STRETCH_BITS)
+    stretch = F.shiftright(F.monotonically_increasing_id(), STRETCH_BITS)
     nearby = Window.partitionBy(key, "_stretch").orderBy(position)
     whole = nearby.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = rows.withColumn("_stretch", stretch).withColumns(
+    local = stage(rows.orderBy(position).withColumn("_stretch", stretch)).withColumns(
         {
             "_previous": F.lag(value).over(nearby),
             "_closing": F.last(value).over(whole),

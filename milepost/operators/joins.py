@@ -113,9 +113,13 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def _salt(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hashes: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """The salt is a hash of the row, so a repeated task sends each row to the same place."""
+    """The salt is a hash of the row, so a repeated task sends each row to the same place.
+
+    Spark hashes no maps, so a row that has one is hashed as JSON.
+    """
     salts = _salt_count(rows)
     is_hot = f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
-    one_salt = F.expr(f"if({is_hot}, int(pmod({_hash_of(rows.columns)}, {salts})), 0)")
+    content = "xxhash64(to_json(struct(*)))" if "map<" in rows.schema.simpleString() else None
+    one_salt = F.expr(f"if({is_hot}, int(pmod({content or _hash_of(rows.columns)}, {salts})), 0)")
     every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return rows.withColumn("_salt", one_salt), table.withColumn("_salt", every_salt)

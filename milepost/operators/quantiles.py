@@ -10,12 +10,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup, measured
+from milepost.operators.joins import lookup
 from milepost.runtime.scratch import stage
 
 # Sorted values are cut into runs of at most 2 ** 12 rows.
 _RUN_BITS = 12
 
+# A factor under which no sum of finite values overflows.
+_SHRINK = "pow(2, -100)"
+
 
 def describe_weighted(
     rows: DataFrame, groups: Sequence[str], value: str, weight: str, levels: Mapping[str, float]
@@ -29,49 +32,78 @@ def describe_weighted(
     values = rows.select(*groups, F.col(value).alias("_value"), F.col(weight).alias("_weight"))
     run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
     runs = stage(values.orderBy("_value").withColumn("_run", run))
-    return _moments(runs, groups).join(_quantiles(runs, groups, levels), list(groups))
+    ranks = {name: f"((_total - 1) * {float(level)}D)" for name, level in levels.items()}
+    summary = stage(_summarize_runs(runs, groups, ranks))
+    centres = summary.where("_start = 0").select(*groups, "_centre", "_scale")
+    quantiles = _quantiles(runs, summary, groups, ranks)
+    return _moments(runs, centres, groups).join(quantiles, list(groups))
+
+
+def _summarize_runs(runs: DataFrame, groups: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """A group's first run and those that hold a wanted rank, each with the weight before it.
+
+    They also carry the group's ``_scale``, a power of two near its largest magnitude, and its rough
+    ``_centre`` in that unit, so that neither sums nor squares leave the range of a double.
+    """
+    group = f"OVER (PARTITION BY {', '.join(groups)})"
+    so_far = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY _run)"
+    holds_a_rank = (f"_start <= ceil({r}) AND _start + _size > floor({r})" for r in ranks.values())
+    scaled_sum = f"if(_scale > 1e200, _shrunk / _scale / {_SHRINK}, _sum / _scale)"
+    return (
+        runs.groupBy(*groups, "_run")
+        .agg(
+            F.expr("sum(_weight) AS _size"),
+            F.expr("sum(_weight * _value) AS _sum"),
+            F.expr(f"sum(_weight * (_value * {_SHRINK})) AS _shrunk"),
+            F.expr("max(abs(_value)) AS _peak"),
+        )
+        .selectExpr(
+            *groups,
+            "_run",
+            "_size",
+            f"sum(_size) {so_far} - _size AS _start",
+            f"sum(_size) {group} AS _total",
+            f"sum(_sum) {group} AS _sum",
+            f"sum(_shrunk) {group} AS _shrunk",
+            f"pow(2, least(zeroifnull(floor(log2(max(_peak) {group}))), 1023)) AS _scale",
+        )
+        .where(" OR ".join(["_start = 0", *holds_a_rank]))
+        .withColumn("_centre", F.expr(f"{scaled_sum} / _total"))
+    )
 
 
-def _moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Two passes, because a running variance loses digits on large, close numbers such as ids."""
-    centres = values.groupBy(*groups).agg(F.expr("sum(_weight * _value) / sum(_weight) AS _centre"))
-    drift = "sum(_weight * (_value - _centre))"
-    squares = f"sum(_weight * pow(_value - _centre, 2)) - pow({drift}, 2) / sum(_weight)"
+def _moments(values: DataFrame, centres: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Around a known centre, because a running variance loses digits on large, close numbers."""
+    offset = "(_value / _scale - _centre)"
+    drift = f"sum(_weight * {offset})"
+    squares = f"sum(_weight * pow({offset}, 2)) - pow({drift}, 2) / sum(_weight)"
+    variance = f"try_divide(greatest({squares}, 0), sum(_weight) - 1)"
     return (
-        lookup(values, measured(centres), groups, "inner")
+        lookup(values, centres, groups, "inner")
         .groupBy(*groups)
         .agg(
-            F.expr(f"max(_centre) + {drift} / sum(_weight) AS mean"),
+            F.expr(f"(max(_centre) + {drift} / sum(_weight)) * max(_scale) AS mean"),
             F.expr("sum(_weight) AS count"),
-            F.expr(f"sqrt(try_divide(greatest({squares}, 0), sum(_weight) - 1)) AS std"),
+            F.expr(f"sqrt({variance}) * max(_scale) AS std"),
             F.expr("min(_value) AS min"),
             F.expr("max(_value) AS max"),
         )
     )
 
 
-def _quantiles(runs: DataFrame, groups: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    group = Window.partitionBy(*groups)
-    ranks = {name: f"((_total - 1) * {float(level)}D)" for name, level in levels.items()}
-    holds_a_rank = (f"_start <= ceil({r}) AND _start + _size > floor({r})" for r in ranks.values())
-    wanted = (
-        runs.groupBy(*groups, "_run")
-        .agg(F.sum("_weight").alias("_size"))
-        .select(
-            "*",
-            (F.sum("_size").over(group.orderBy("_run")) - F.col("_size")).alias("_start"),
-            F.sum("_size").over(group).alias("_total"),
-        )
-        .where(" OR ".join(holds_a_rank))
-    )
-
+def _quantiles(
+    runs: DataFrame, summary: DataFrame, groups: Sequence[str], ranks: Mapping[str, str]
+) -> DataFrame:
     def interpolated(rank: str) -> str:
         below, above = (f"min(if(_end > {to}({rank}), _value, NULL))" for to in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
+        share = f"max({rank} - floor({rank}))"
+        across_zero = f"{below} * (1 - {share}) + {above} * {share}"
+        one_sided = f"{below} + ({above} - {below}) * {share}"
+        return f"if({below} < 0 AND {above} > 0, {across_zero}, {one_sided})"
 
     within_run = Window.partitionBy(*groups, "_run").orderBy("_value")
     return (
-        runs.join(measured(wanted), [*groups, "_run"])
+        runs.join(summary, [*groups, "_run"])
         .repartition(*groups)
         .withColumn("_end", F.col("_start") + F.sum("_weight").over(within_run))
         .groupBy(*groups)

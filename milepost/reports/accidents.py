@@ -81,7 +81,7 @@ def vehicle_encounters(accidents: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per pair of vehicle types, the accidents with both and how many of them were fatal.
 
     Accidents are first counted per distinct set of types, so pairs are listed once per set and
-    never per accident or vehicle.
+    never per accident or vehicle, and those of a large set are spread over many tasks.
     """
     mixed = vehicle_totals(vehicles).where(F.size("types") > 1)
     type_sets = (
@@ -92,6 +92,7 @@ def vehicle_encounters(accidents: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
     return _with_fatal_share(
         type_sets.selectExpr("*", "posexplode(types) AS (place, type_a)")
+        .repartition("types", "place")
         .selectExpr("*", "explode(slice(types, place + 2, size(types))) AS type_b")
         .groupBy("type_a", "type_b")
         .agg(*(F.sum(name).alias(name) for name in ("accidents", "fatal_accidents")))
