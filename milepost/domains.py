@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from milepost.functions.casting import read_as
 
 # One DataFrame per domain name. Each has the domain's data columns as text, `row_id` (unique, in
-# source order), `source_relative_path` and `reference_date` (the delivery).
+# source order), `source_relative_path` and `reference_date` (the delivery). Where row ids change
+# from run to run, there is also `source_order`, which sorts alike and doesn't.
 Sources = Mapping[str, DataFrame]
 
 

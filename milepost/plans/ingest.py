@@ -2,6 +2,9 @@
 
 Rows keep their text and their repeats. They gain lineage and their place in the source, and the
 domains that have cleaning rules are cleaned. Each file is also described in a JSON document.
+
+No delivered column is lost. One whose name is taken, by a column that silver adds or by another
+spelling of it, is stored under an alias, which the file's description gives in ``stored_as``.
 """
 
 from __future__ import annotations
@@ -13,18 +16,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.cleaning.rules import clean, rules_for
+from milepost.domains import DOMAINS
 from milepost.functions.paths import FILE_KEY, LINEAGE_COLUMNS
-from milepost.operators.frames import by_position
 from milepost.runtime.scratch import scratch_scope
-from milepost.runtime.threads import map_together, run_together
+from milepost.runtime.threads import MAX_CONCURRENT_ACTIONS, map_together, run_together
 from milepost.sinks.silver import Replace, clear_file, write_by_file
 from milepost.sources.csv_files import CsvFormat
 from milepost.sources.landing import LandedFiles, LandingFolder
-from milepost.sources.silver import ORIGIN_COLUMNS
+from milepost.sources.silver import ORIGIN_COLUMNS, alias_of, stored_columns
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +36,9 @@ READ_STRATEGY = "All columns loaded as string from CSV"
 
 _ADDED_COLUMNS = (*LINEAGE_COLUMNS, *ORIGIN_COLUMNS, FILE_KEY)
 
+# Cleaning rules and gold look for exactly these spellings, so no other may take their place.
+_KNOWN_COLUMNS = {name for domain in DOMAINS for name in domain.columns}
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -111,17 +117,32 @@ class Ingestion:
         """Write only the files' descriptions, to see what a delivery holds before loading it."""
         with scratch_scope(self.spark):
             landed = self.landing.read()
-            self._write_descriptions(landed, landed.domains, Replace.DOMAIN)
+            renames = self._renames(landed, landed.domains, Replace.DOMAIN)
+            self._write_descriptions(landed, renames, Replace.DOMAIN)
             return _report(landed)
 
     def store_files(self, landed: LandedFiles, load_no: int) -> IngestReport:
         """Add files that have been read to silver, replacing any earlier load of them."""
         report = self._load(landed, landed.domains, Replace.FILES, load_no)
         without_rows = landed.counted_files.where("record_count = surplus_records")
-        for domain, key in without_rows.select("domain_name", FILE_KEY).collect():
-            clear_file(self.spark, self.silver_dir, domain, key)
+        for some in itertools.batched(without_rows.toLocalIterator(), MAX_CONCURRENT_ACTIONS):
+            map_together(self.spark, self._clear, some)
         return report
 
+    def _clear(self, file: Row) -> None:
+        clear_file(self.spark, self.silver_dir, file.domain_name, file[FILE_KEY])
+
+    def _renames(
+        self, landed: LandedFiles, domains: Sequence[str], scope: Replace
+    ) -> dict[str, dict[str, str]]:
+        def of(domain: str) -> tuple[str, dict[str, str]]:
+            stays = scope is Replace.FILES
+            stored = stored_columns(self.spark, self.silver_dir, domain) if stays else []
+            added = [*_ADDED_COLUMNS, *rules_for(domain, self.aliases).indicators]
+            return domain, _needed_aliases(landed.columns(domain), stored, added)
+
+        return dict(map_together(self.spark, of, domains))
+
     def _load(
         self,
         landed: LandedFiles,
@@ -130,13 +151,16 @@ class Ingestion:
         load_no: int,
         without_domain: Sequence[str] = (),
     ) -> IngestReport:
+        renames = self._renames(landed, domains, scope)
+
         def write_rows(domain: str) -> None:
-            rows = clean(rows_with_lineage(landed, domain, load_no), domain, self.aliases)
-            write_by_file(rows, "parquet", self.silver_dir, domain, scope)
+            rows = _rows_with_lineage(landed, domain, renames[domain], load_no)
+            cleaned = clean(rows, domain, self.aliases)
+            write_by_file(cleaned, "parquet", self.silver_dir, domain, scope)
 
         def describe() -> IngestReport:
             report = _report(landed, without_domain)
-            self._write_descriptions(landed, domains, scope)
+            self._write_descriptions(landed, renames, scope)
             return report
 
         report, _ = run_together(
@@ -146,29 +170,48 @@ class Ingestion:
         return report
 
     def _write_descriptions(
-        self, landed: LandedFiles, domains: Sequence[str], scope: Replace
+        self, landed: LandedFiles, renames: Mapping[str, Mapping[str, str]], scope: Replace
     ) -> None:
         files = landed.counted_files
 
         def write(domain: str) -> None:
-            descriptions = describe_files(files, domain, self.aliases)
+            descriptions = _describe_files(files, domain, renames[domain], self.aliases)
             write_by_file(descriptions, "json", self.metadata_dir, domain, scope)
 
-        map_together(self.spark, write, domains)
+        map_together(self.spark, write, renames)
 
 
-def rows_with_lineage(landed: LandedFiles, domain: str, load_no: int = 1) -> DataFrame:
-    """A domain's uncleaned rows with what silver adds, which replaces columns of the same name."""
-    columns = [name for name in landed.columns(domain) if name.lower() not in _ADDED_COLUMNS]
+def _needed_aliases(
+    delivered: Sequence[str], stored: Sequence[str], added: Sequence[str]
+) -> dict[str, str]:
+    """The ``delivered`` columns that can't be stored under their own names, with their aliases.
+
+    Spark can't tell apart names that differ only in case. A spelling that is already ``stored``
+    keeps its place, and of several new ones the lower-case one gets it.
+    """
+    holders = {name.lower(): name for name in (*sorted(delivered), *stored, *_KNOWN_COLUMNS)}
+    return {
+        name: alias_of(name)
+        for name in delivered
+        if name.lower() in added or holders[name.lower()] != name or alias_of(name) in stored
+    }
+
+
+def _rows_with_lineage(
+    landed: LandedFiles, domain: str, renames: Mapping[str, str], load_no: int
+) -> DataFrame:
     origin = zip((F.col("file_no"), F.col("line_no"), F.lit(load_no)), ORIGIN_COLUMNS, strict=True)
     added = [*LINEAGE_COLUMNS, *(value.alias(name) for value, name in origin), FILE_KEY]
-    return _merge_case_variants(landed.table(domain, columns, added))
+    stored_names = (renames.get(name, name) for name in landed.columns(domain))
+    return landed.table(domain, carry=added).toDF(*stored_names, *_ADDED_COLUMNS)
 
 
-def describe_files(
-    counted_files: DataFrame, domain: str, aliases: Mapping[str, str] | None = None
+def _describe_files(
+    counted_files: DataFrame, domain: str, renames: Mapping[str, str], aliases: Mapping[str, str]
 ) -> DataFrame:
     """Per file of the domain: its kept rows, and its own columns with those that silver adds."""
+    pairs = map(F.lit, itertools.chain(*renames.items()))
+    renamed = F.create_map(*pairs).cast("map<string, string>")
     added = F.lit([*LINEAGE_COLUMNS, *rules_for(domain, aliases).indicators])
     files = counted_files.where(F.col("domain_name") == domain)
     return files.withColumn("columns", F.array_union("header", added)).select(
@@ -181,28 +224,11 @@ def describe_files(
         F.expr("map_from_arrays(columns, array_repeat('string', size(columns))) AS loaded_schema"),
         F.lit(READ_STRATEGY).alias("read_strategy"),
         "header",
+        F.map_filter(renamed, lambda name, _: F.array_contains("header", name)).alias("stored_as"),
         FILE_KEY,
     )
 
 
-def _merge_case_variants(rows: DataFrame) -> DataFrame:
-    """Names that differ only in case can't be stored side by side, so they share one column.
-
-    It takes the spelling that sorts last, which is the lower-case one that rules and gold look for.
-    """
-    spellings: dict[str, list[int]] = {}
-    for no, name in enumerate(rows.columns):
-        spellings.setdefault(name.lower(), []).append(no)
-    if len(spellings) == len(rows.columns):
-        return rows
-    return by_position(rows).select(
-        *(
-            F.coalesce(*(f"_{no}" for no in places)).alias(max(rows.columns[no] for no in places))
-            for places in spellings.values()
-        )
-    )
-
-
 def _paths(files: DataFrame) -> list[str]:
     return sorted(path for (path,) in files.select("source_relative_path").collect())
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.cleaning.rules import rules_for
+from milepost.domains import VICTIMS
 from milepost.functions.paths import LINEAGE_COLUMNS
 from milepost.functions.sqltext import identifier, literals, pick
 from milepost.operators.frames import stack
@@ -25,14 +27,17 @@ def file_counts(spark: SparkSession, silver_dir: str) -> DataFrame:
 
 
 def column_counts(spark: SparkSession, silver_dir: str, metadata_dir: str) -> DataFrame:
-    """Rows, nulls and distinct values per file and column that it delivered or cleaning derived."""
+    """Rows, nulls and distinct values per file and column that it delivered or cleaning derived.
+
+    A header that is spelled exactly like a lineage or derived column stands for that column.
+    """
     tables = _stored_tables(spark, silver_dir)
-    names = sorted({name.lower() for table in tables for name in table.columns})
+    names = sorted({name for table in tables for name in table.columns})
     # Values are counted under two numbers, which is far cheaper than under a path and a name.
     file = f"xxhash64({_PATH}) AS file"
 
     def cells(table: DataFrame) -> DataFrame:
-        slots = ", ".join(str(names.index(name.lower())) for name in table.columns)
+        slots = ", ".join(str(names.index(name)) for name in table.columns)
         values = ", ".join(f"string({identifier(name)})" for name in table.columns)
         return (
             table.selectExpr(file, f"array({values}) AS cells")
@@ -52,10 +57,13 @@ def column_counts(spark: SparkSession, silver_dir: str, metadata_dir: str) -> Da
         )
     )
     derived = f"array_except(columns, array({literals(LINEAGE_COLUMNS)}))"
+    header = F.col("column_name")
+    is_silvers = header.isin(*LINEAGE_COLUMNS, *rules_for(VICTIMS.legacy_feed).indicators)
+    alias = F.when(~is_silvers, F.try_element_at("stored_as", header))
     own_columns = (
         read_metadata(spark, metadata_dir)
-        .selectExpr(file, f"explode(array_union(header, {derived})) AS column_name")
-        .withColumn("stored_name", F.lower("column_name"))
+        .selectExpr(file, "stored_as", f"explode(array_union(header, {derived})) AS column_name")
+        .withColumn("stored_name", F.coalesce(alias, header))
     )
     lineage = stack(table.select(*LINEAGE_COLUMNS) for table in tables).distinct()
     other_lineage = [name for name in LINEAGE_COLUMNS if name != _PATH]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,11 @@ class Location:
         """The path with its scheme and host, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """``qualified``, and percent-encoded."""
+        path = self.absolute_path()
+        return self.qualified().removesuffix(path) + quote(path)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -38,6 +44,21 @@ class Location:
         """How many entries of this folder match a glob pattern."""
         return len(self._matches(pattern)) if self.exists() else 0
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and size of every file under this folder, one folder at a time."""
+        folders = [(self._path, "")]
+        while folders:
+            folder, prefix = folders.pop()
+            for status in self._fs.listStatus(folder):
+                path = status.getPath()
+                if status.isDirectory():
+                    folders.append((path, f"{prefix}{path.getName()}/"))
+                else:
+                    yield prefix + path.getName(), status.getLen()
+
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -78,7 +99,7 @@ class OwnFolder(Location):
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self._fs.mkdirs(self._path)
+        self.create_folder()
         self._fs.deleteOnExit(self._path)
 
 

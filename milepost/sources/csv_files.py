@@ -10,7 +10,7 @@ others are split into fields where they lie.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -28,6 +28,10 @@ from milepost.runtime.scratch import stage, stage_and_measure
 # shuffled to meet it. Either is about 200 MB; a million blocks of the default size are 128 TB.
 MAX_BROADCAST_BLOCKS = 1_000_000
 MAX_BROADCAST_FILES = 300_000
+MAX_BROADCAST_HEADER_BYTES = 50 << 20
+
+# A look at the first records starts from this guess at a line's length, and reads on if need be.
+_TYPICAL_LINE_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -75,20 +79,30 @@ def text_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
 
 
 class CsvScan:
-    """The headers and records in a batch of ``text_lines``, which are read exactly once."""
+    """The headers and records in a batch of ``text_lines``, which are read exactly once.
+
+    Of the file ``cut_uri`` the batch holds only the start, so its last record may be incomplete.
+    """
 
-    def __init__(self, lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> None:
+    def __init__(
+        self, lines: DataFrame, csv_format: CsvFormat = CsvFormat(), cut_uri: str = ""
+    ) -> None:
         self.format = csv_format
         self._separator = literal(csv_format.separator)
         staged = stage(self._describe_lines(lines))
         self._blocks, counts = stage_and_measure(
-            _place_blocks(staged), blocks=F.count("*"), files=F.count_if("is_first_block")
+            _place_blocks(staged, cut_uri), blocks=F.count("*"), files=F.count_if("is_first_block")
         )
-        self._has_few_files = counts["files"] <= MAX_BROADCAST_FILES
         has_few_blocks = counts["blocks"] <= MAX_BROADCAST_BLOCKS
         placed = _place_lines(staged, F.broadcast(self._blocks) if has_few_blocks else self._blocks)
         is_special = F.expr("span IS NOT NULL OR is_header")
-        assembled = stage(self._assemble(placed.where(is_special)))
+        assembled, sizes = stage_and_measure(
+            self._assemble(placed.where(is_special)),
+            names=F.expr("zeroifnull(sum(if(is_header, octet_length(text), 0)))"),
+        )
+        self._has_few_files = (
+            counts["files"] <= MAX_BROADCAST_FILES and sizes["names"] <= MAX_BROADCAST_HEADER_BYTES
+        )
         self._headers = assembled.where("is_header").select("file_uri", self._header_names())
         plain = placed.where(~is_special & ~F.col("blank")).select(*assembled.columns)
         self._records = plain.unionByName(assembled.where("NOT is_header"))
@@ -209,7 +223,7 @@ def _count_turns(lines: DataFrame) -> DataFrame:
     )
 
 
-def _place_blocks(lines: DataFrame) -> DataFrame:
+def _place_blocks(lines: DataFrame, cut_uri: str) -> DataFrame:
     """Per block, the shifts that turn its task's positions and turn counts into its file's."""
     blocks = lines.groupBy("file_uri", "uri_name", "block").agg(
         F.expr("count(*) AS lines"),
@@ -228,6 +242,7 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
         f"sum(turns) {so_far} - turns - first_turns AS turn_shift",
     )
     alternates = f"every(if(turn_shift % 2 = 0, fits_even_shift, fits_odd_shift)) {whole_file}"
+    ends_open = f"sum(turns) {whole_file} % 2 = 1 AND file_uri != {literal(cut_uri)}"
     return shifted.selectExpr(
         "file_uri",
         "uri_name",
@@ -236,7 +251,7 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
         "turn_shift",
         f"block = min(block) {whole_file} AS is_first_block",
         f"min(first_filled + line_shift) {whole_file} AS header_line",
-        f"sum(turns) {whole_file} % 2 = 1 OR NOT {alternates} AS stray_quotes",
+        f"{ends_open} OR NOT {alternates} AS stray_quotes",
     )
 
 
@@ -265,18 +280,47 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file, or all files of a folder or glob, as one table of text aligned by column name.
 
-    With ``max_rows``, only that many records from the start are kept; the files are still read.
+    With ``max_rows``, only that many records from the start are kept. Little more than those is
+    read, and the columns are those of the files that were.
     """
-    scan = CsvScan(text_lines(spark.read.option("recursiveFileLookup", True), path), csv_format)
-    order = path_order(relative_path(F.col("file_uri"), "/"))
-    files = stage(scan.files().withColumn("_file_order", order))
-    columns = [row.column_name for row in header_columns(files, "_file_order").dropna().collect()]
+    lines = text_lines(spark.read.option("recursiveFileLookup", True), path)
     if max_rows is None:
-        return scan.rows(files, columns)
-    rows = scan.rows(files, columns, ["_file_order", F.col("line_no").alias("_line_no")])
+        return _as_table(CsvScan(lines, csv_format))
+    place = [_file_order().alias("_file_order"), F.col("line_no").alias("_line_no")]
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    for leading, cut_uri in _ever_longer_starts(lines, listing, 2 * max_rows + 2):
+        rows = _as_table(CsvScan(leading, csv_format, cut_uri), place)
+        if not cut_uri or rows.count() > max_rows:
+            break
     return rows.orderBy("_file_order", "_line_no").limit(max_rows).drop("_file_order", "_line_no")
 
 
+def _file_order() -> Column:
+    return path_order(relative_path(F.col("file_uri"), "/"))
+
+
+def _as_table(scan: CsvScan, carry: Sequence[Column] = ()) -> DataFrame:
+    files = stage(scan.files())
+    columns = [row.column_name for row in header_columns(files, _file_order()).dropna().collect()]
+    return scan.rows(files, columns, carry)
+
+
+def _ever_longer_starts(
+    lines: DataFrame, listing: DataFrame, count: int
+) -> Iterator[tuple[DataFrame, str]]:
+    """Whole files and the first lines of one more, with that one's URI; in the end, all lines."""
+    files = listing.selectExpr("_metadata.file_path AS file_uri", "length")
+    in_order = files.select("*", _file_order().alias("order")).orderBy("order").toLocalIterator()
+    so_far = 0
+    for file in in_order:
+        so_far += file.length
+        while so_far >= count * _TYPICAL_LINE_BYTES:
+            start = lines.where(F.col("file_uri") == file.file_uri).coalesce(1).limit(count)
+            yield lines.where(_file_order() < F.lit(file.order)).union(start), file.file_uri
+            count *= 8
+    yield lines, ""
+
+
 def header_columns(files: DataFrame, order: Column | str, *groups: Column | str) -> DataFrame:
     """Every ``column_name`` in the files' headers, in order of first appearance.
 

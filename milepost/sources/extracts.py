@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from milepost.functions import csv_text
 from milepost.functions.text import null_if_missing
 
+# Bytes that aren't valid UTF-8 become U+FFFD, so that one bad file doesn't stop the others.
+_DECODED = (
+    "if(lower(_encoding) = 'utf-8', make_valid_utf8(string(content)), decode(content, _encoding))"
+)
+
 
 def read_extracts(
     extracts: DataFrame,
@@ -27,7 +32,7 @@ def read_extracts(
     kept = f"filter(_records, (record, no) -> no > 0 AND {fits})"
     wanted = kept if max_rows is None else f"slice({kept}, 1, {max_rows:d})"
     fields = (
-        described.selectExpr("*", "decode(content, _encoding) AS _text")
+        described.selectExpr("*", f"{_DECODED} AS _text")
         .selectExpr("*", f"{records} AS _records")
         .selectExpr("*", f"{csv_text.split_fields('get(_records, 0)', '_separator')} AS _header")
         .selectExpr("*", f"posexplode({wanted}) AS (_record_no, _record)")

@@ -1,7 +1,6 @@
 """The landing folder: dated CSV files at any depth, grouped into domains by their names.
 
-As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are taken to be
-unfinished and are skipped, and so are files of no bytes.
+Every file that ends in ``.csv`` counts, whatever its name or its folder's starts with.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ from milepost.operators.frames import named, small_table
 from milepost.operators.packed import Packed
 from milepost.runtime.filesystem import Location, escape_glob
 from milepost.runtime.scratch import stage
+from milepost.sources import overlooked
 from milepost.sources.csv_files import CsvFormat, CsvScan, header_columns, text_lines
 
-_CSV_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_CSV = ".csv"
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class LandedFiles:
 
     @cached_property
     def _layouts(self) -> dict[str, tuple[str, list[str]]]:
-        prefix = paths.domain_name(F.col("uri_name")).alias("prefix")
+        prefix = F.regexp_extract("domain_name", r"^\w*", 0).alias("prefix")
         order = paths.path_order("source_relative_path")
         layouts: dict[str, tuple[str, list[str]]] = {}
         for row in header_columns(self.files, order, "domain_name", prefix).collect():
@@ -69,18 +69,22 @@ class LandedFiles:
             files, present if columns is None else columns, carry, prefix, numbered
         )
 
-    def packed(self) -> Packed:
-        """Every domain that has a column, in one plan however many domains there are."""
-        domains = [domain for domain in self.domains if self.columns(domain)]
+    def packed(self, column: str | None = None) -> Packed:
+        """Every domain with all its columns, or just one, in one plan however many domains there
+        are. Domains without such a column are left out.
+        """
+        chosen = {
+            domain: [name for name in self.columns(domain) if column in (None, name)]
+            for domain in self.domains
+        }
+        domains = [domain for domain in chosen if chosen[domain]]
         wanted = small_table(
             self.files.sparkSession,
-            ((domain, no, self.columns(domain)) for no, domain in enumerate(domains)),
+            ((domain, no, chosen[domain]) for no, domain in enumerate(domains)),
             "domain_name string, dataset_no int, wanted array<string>",
         )
         records = self.scan.records(self.files.join(wanted, "domain_name"))
-        schemas = {
-            domain: [(name, "string") for name in self.columns(domain)] for domain in domains
-        }
+        schemas = {domain: [(name, "string") for name in chosen[domain]] for domain in domains}
         return Packed(schemas, records.select("dataset_no", "cells"))
 
 
@@ -95,13 +99,19 @@ class LandingFolder:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def all_files(self, ending: str = "") -> DataFrame:
+        """The lineage of every file, or of those with an ending. No file is opened."""
+        reader = self.spark.read.format("binaryFile").options(**_at_any_depth(ending))
+        listing = reader.load(escape_glob(self.path)).selectExpr("_metadata.file_path AS file_uri")
+        if (others := self._overlooked(ending)) is not None:
+            listing = listing.where(self._is_plain).unionByName(others.select("file_uri"))
+        return listing.select(*named(self._lineage))
+
     def manifest(self) -> DataFrame:
         """Every CSV file's lineage, whether it is ``accepted`` (has a domain), and ``file_no``,
-        its place in path order within the domain. No file is opened.
+        its place in path order within the domain.
         """
-        reader = self.spark.read.format("binaryFile").options(**_CSV_AT_ANY_DEPTH)
-        listing = reader.load(escape_glob(self.path)).selectExpr("_metadata.file_path AS file_uri")
-        files = listing.select(*named(self._lineage))
+        files = self.all_files(_CSV)
         accepted = F.col("domain_name") != ""
         return files.withColumns(
             {"accepted": accepted, "file_no": F.when(accepted, _file_number())}
@@ -109,25 +119,31 @@ class LandingFolder:
 
     def read(self, domain: str | None = None) -> LandedFiles:
         """Read all accepted files, or one domain's. Other files aren't opened."""
-        lines = self._accepted_lines(self.spark.read)
-        if domain is not None:
-            lines = lines.where(self._lineage["domain_name"] == domain)
+        wanted = F.lit(True) if domain is None else self._lineage["domain_name"] == domain
+        lines = self._lines(wanted)
         return self._parse(lines, lambda files: files.withColumn("file_no", _file_number()))
 
     def read_files(self, relative_paths: Sequence[str]) -> LandedFiles:
         """Read just these files, numbered as they stand among all files of their domains."""
         path = "source_relative_path"
-        lines = self._accepted_lines(self.spark.read).where(
-            self._lineage[path].isin(*relative_paths)
-        )
+        lines = self._lines(self._lineage[path].isin(*relative_paths))
         numbers = self.manifest().select(path, "file_no")
         return self._parse(lines, lambda files: files.join(numbers, path))
 
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of accepted files as a stream, for ``read_batch``."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    def watch(self, notices: str, files_per_batch: int | None = None) -> DataFrame:
+        """The lines of accepted files as a stream, for ``read_batch``.
+
+        Files that Spark overlooks join it when ``post_notices`` has noted them in ``notices``.
+        """
         # By default a stream ignores files whose timestamp is a week behind the newest seen.
-        return self._accepted_lines(self.spark.readStream.options(maxFileAge="36500d", **limit))
+        options = {"maxFileAge": "36500d"}
+        options |= {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self.post_notices(notices)
+        others = overlooked.noticed_files(self.spark, notices, **options)
+        return self._accepted_lines(self.spark.readStream.options(**options), others, F.lit(True))
+
+    def post_notices(self, notices: str) -> None:
+        overlooked.post_notices(self.spark, self.path, _CSV, notices)
 
     def read_batch(self, lines: DataFrame) -> LandedFiles:
         """Read a batch from ``watch``. Its files have no number: others may yet precede them."""
@@ -139,9 +155,26 @@ class LandingFolder:
         files = scan.files().withColumns(self._lineage).withColumn(paths.FILE_KEY, key)
         return LandedFiles(scan, stage(number(files)))
 
-    def _accepted_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        lines = text_lines(reader.options(**_CSV_AT_ANY_DEPTH), escape_glob(self.path))
-        return lines.where(F.col("uri_name").contains("_"))
+    def _overlooked(self, ending: str) -> DataFrame | None:
+        files = list(overlooked.find_overlooked(self.spark, self.path, ending))
+        return small_table(self.spark, files, overlooked.FILE_SCHEMA) if files else None
+
+    def _lines(self, wanted: Column) -> DataFrame:
+        return self._accepted_lines(self.spark.read, self._overlooked(_CSV), wanted)
+
+    def _accepted_lines(
+        self, reader: DataFrameReader | DataStreamReader, others: DataFrame | None, wanted: Column
+    ) -> DataFrame:
+        accepted = (F.locate("_", "uri_name", 2) > 0) & wanted
+        lines = text_lines(reader.options(**_at_any_depth(_CSV)), escape_glob(self.path))
+        if others is None:
+            return lines.where(accepted)
+        plain = lines.where(accepted & self._is_plain)
+        return plain.unionByName(overlooked.read_lines(others.where(accepted)))
+
+    @property
+    def _is_plain(self) -> Column:
+        return ~overlooked.has_awkward_path(self._lineage["source_relative_path"])
 
     @cached_property
     def _lineage(self) -> dict[str, Column]:
@@ -149,6 +182,10 @@ class LandingFolder:
         return paths.lineage(paths.relative_path(F.col("file_uri"), root), root.rpartition("/")[2])
 
 
+def _at_any_depth(ending: str) -> dict[str, str]:
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{ending}"}
+
+
 def _file_number() -> Column:
     in_order = Window.partitionBy("domain_name").orderBy(paths.path_order("source_relative_path"))
     return F.row_number().over(in_order)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.domains import DOMAINS, Domain, Sources
@@ -24,7 +25,8 @@ ORIGIN_COLUMNS = {"source_file_no": "int", "source_line_no": "bigint", "load_no"
 METADATA_SCHEMA = (
     "source_file_name string, source_relative_path string, source_parent_folder string, "
     "row_count bigint, column_count int, columns array<string>, "
-    "loaded_schema map<string, string>, read_strategy string, header array<string>"
+    "loaded_schema map<string, string>, read_strategy string, header array<string>, "
+    "stored_as map<string, string>"
 )
 
 # A row id is the file's number above this many bits of line number.
@@ -35,6 +37,11 @@ def domain_path(root: str, domain: str) -> str:
     return f"{root}/{folder_name(domain)}"
 
 
+def alias_of(name: str) -> str:
+    """What a delivered column is stored as if its own name is taken, in any spelling."""
+    return f"{name}~{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+
+
 def stored_domains(spark: SparkSession, silver_dir: str) -> list[str]:
     return sorted(map(unquote, Location(spark, silver_dir).names("[^_.]*")))
 
@@ -50,8 +57,11 @@ def read_silver(
 ) -> DataFrame:
     """A domain's rows, with all columns of all its files or just ``columns``.
 
-    A column that no file has is null text. A domain that was never loaded, or whose load didn't
-    finish, raises ``FileNotFoundError``; one that was loaded without rows is empty.
+    Names match exactly, and one that no file has is null text. A delivered column that is stored as
+    its ``alias_of`` is found by its own name too, unless silver's own column has that name.
+
+    A domain that was never loaded, or whose load didn't finish, raises ``FileNotFoundError``; one
+    that was loaded without rows is empty.
     """
     path = domain_path(silver_dir, domain)
     folder = Location(spark, path)
@@ -63,8 +73,19 @@ def read_silver(
     rows = reader.parquet(escape_glob(path)).drop(FILE_KEY) if has_files else empty_silver(spark)
     if columns is None:
         return rows
-    absent = F.lit(None).cast("string")
-    return rows.select(*(column(n) if n in rows.columns else absent.alias(n) for n in columns))
+
+    def find(name: str) -> Column:
+        stored = [each for each in (name, alias_of(name)) if each in rows.columns]
+        return column(stored[0]) if stored else F.lit(None).cast("string")
+
+    return rows.select(*(find(name).alias(name) for name in columns))
+
+
+def stored_columns(spark: SparkSession, silver_dir: str, domain: str) -> list[str]:
+    try:
+        return read_silver(spark, silver_dir, domain).columns
+    except FileNotFoundError:
+        return []
 
 
 def read_metadata(spark: SparkSession, metadata_dir: str) -> DataFrame:
@@ -75,18 +96,26 @@ def read_metadata(spark: SparkSession, metadata_dir: str) -> DataFrame:
 
 
 def silver_sources(
-    spark: SparkSession, silver_dir: str, feeds: Mapping[str, str] | None = None
+    spark: SparkSession,
+    silver_dir: str,
+    feeds: Mapping[str, str] | None = None,
+    allow_absent: bool = False,
 ) -> Sources:
-    """The four domains as the gold jobs take them. ``feeds`` can name other silver datasets.
+    """The four domains as the gold jobs take them. ``feeds`` can name other silver datasets. With
+    ``allow_absent``, one that was never loaded has no rows.
 
     ``row_id`` follows path order and then line order. Files are ranked now, not when they were
-    loaded, so it is right even if they arrived one by one and in any order.
+    loaded, so it is right even if they arrived one by one and in any order. It therefore changes
+    when files come or go; ``source_order`` sorts alike and never does.
     """
 
     def read(domain: Domain) -> DataFrame:
         texts = (*domain.columns, "source_relative_path", "reference_date")
         feed = (feeds or {}).get(domain.name, domain.feed)
-        rows = read_silver(spark, silver_dir, feed, (*texts, "source_line_no"))
+        if allow_absent and not Location(spark, domain_path(silver_dir, feed)).exists():
+            rows = empty_silver(spark).withColumns(dict.fromkeys(domain.columns, F.lit(None)))
+        else:
+            rows = read_silver(spark, silver_dir, feed, (*texts, "source_line_no"))
         return rows.selectExpr("source_line_no", *(f"string({name}) AS {name}" for name in texts))
 
     tables = map_together(spark, read, DOMAINS)
@@ -98,6 +127,8 @@ def silver_sources(
         return lookup(rows, ranks, ["source_relative_path"], known_small=has_few_files).selectExpr(
             f"file_rank * {1 << _LINE_BITS}L + source_line_no AS row_id",
             "* EXCEPT (file_rank, source_line_no)",
+            "struct(replace(source_relative_path, '/', chr(0)) AS path, source_line_no AS line)"
+            " AS source_order",
         )
 
     return {domain.name: identified(rows) for domain, rows in zip(DOMAINS, tables, strict=True)}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,11 +24,25 @@ def watch_landing(
     Files must appear whole, for example by a rename from ``.csv.tmp``. A batch replaces its own
     files' folders, so running it again after a stop repeats nothing.
     """
-    landing = ingestion.landing
+    landing, notices = ingestion.landing, f"{checkpoint}/notices"
 
     def handle(lines: DataFrame, batch_no: int) -> None:
         with scratch_scope(ingestion.spark):
             ingestion.store_files(landing.read_batch(lines), load_no=batch_no + 1)
 
-    writer = landing.watch(files_per_batch).writeStream.foreachBatch(handle)
-    return scheduled(writer, checkpoint, interval).start()
+    def keep_posting_notices() -> None:
+        trigger = ingestion.spark._jvm.org.apache.spark.sql.streaming.Trigger
+        seconds = max(1, trigger.ProcessingTime(interval).intervalMs() / 1000)
+        try:
+            while query.isActive:
+                landing.post_notices(notices)
+                time.sleep(seconds)
+        finally:
+            # Without notices the stream would go on and miss files.
+            query.stop()
+
+    writer = landing.watch(notices, files_per_batch).writeStream.foreachBatch(handle)
+    query = scheduled(writer, checkpoint, interval).start()
+    if interval:
+        threading.Thread(target=keep_posting_notices, daemon=True).start()
+    return query

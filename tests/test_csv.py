@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.functions.text import MISSING_TOKENS, NULL_TOKENS
 from milepost.operators.frames import small_table
 from milepost.quality.structure import audit_structure
-from milepost.sources import csv_files
+from milepost.sources import csv_files, overlooked
 from milepost.sources.csv_files import CsvFormat, read_csv, text_lines
 from milepost.sources.extracts import read_extracts
 from milepost.sources.landing import LandingFolder
@@ -90,6 +90,48 @@ def test_files_read_the_same_wherever_they_are_split(
     ]
 
 
+def test_overlooked_files_read_the_same_wherever_they_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlooked, "BLOCK_BYTES", 100)
+    chance = random.Random(5)
+    files = {f"_x/d_{no}.csv": "\N{BYTE ORDER MARK}" + random_file(chance) for no in range(4)}
+    files["_x/d_9.csv"] = "a;b\nno line feed;at the end"
+    write_files(tmp_path, {name: content.encode() for name, content in files.items()})
+    landed = LandingFolder(spark, str(tmp_path)).read()
+    found = landed.table("d", NAMES, ["source_relative_path", "record_no"], numbered=True).collect()
+    assert sorted(map(tuple, found), key=lambda row: row[-2:]) == [
+        (*map(record.get, NAMES), name, no)
+        for name, content in files.items()
+        for no, record in enumerate(parse(content), start=1)
+    ]
+
+
+def test_a_row_limit_reads_only_leading_lines(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.files.maxPartitionBytes", "100000")
+    tall = "x\n" * 10
+    files = {
+        "1.csv": ["n;a", "0;first"],
+        "2.csv": ["n;a", *(f'{no};"{tall}"' for no in range(1, 20_000))],
+        "3.csv": ["never read", "1"],
+    }
+    scanned, scan = [], csv_files.CsvScan
+
+    def counting_scan(lines, *others):
+        scanned.append(lines.count())
+        return scan(lines, *others)
+
+    monkeypatch.setattr(csv_files, "CsvScan", counting_scan)
+    rows = read_csv(spark, write_files(tmp_path, files), max_rows=3)
+    assert tuples(rows) == [("0", "first"), ("1", tall), ("2", tall)]
+    assert max(scanned) < 100
+
+
+def test_a_bad_byte_in_one_extract_stops_nothing(spark):
+    # Deliberately invalid UTF-8, made up for the test.
+    extracts = [("bad", b"a\nx\xff\n"), ("good", b"a\ny\n")]
+    table = small_table(spark, extracts, "dataset_name string, content binary")
+    assert tuples(read_extracts(table), "value") == [("x\N{REPLACEMENT CHARACTER}",), ("y",)]
+
+
 def test_more_files_than_can_be_broadcast_are_shuffled(spark, tmp_path, monkeypatch, as_if_large):
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_BLOCKS", 1)
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_FILES", 1)
