@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.dates import as_date_in_any
+from milepost.domains import Sources
+from milepost.functions.dates import as_date, as_date_in_any
+from milepost.operators.frames import stack
 from milepost.operators.joins import lookup
 from milepost.runtime.scratch import stage
 
+logger = logging.getLogger(__name__)
+
+_DAY, _FILE = "data_acidente", "source_relative_path"
+
 # The formats that agencies are known to use, in the order in which they are tried.
 KNOWN_FORMATS = (
     "yyyy-MM-dd",
@@ -37,18 +45,80 @@ _DAY_PART = (
 )
 
 
+@dataclass(frozen=True)
+class DateReading:
+    """Which spellings of an accident's day a load accepts besides the ISO one.
+
+    ``formats`` are tried in order. With ``guess``, each file's own values tell its format. A file
+    that fits both day-first and month-first throughout is read as ``month_first`` says.
+    """
+
+    formats: Sequence[str] = ()
+    guess: bool = False
+    month_first: bool = True
+
+    def standardize(self, sources: Sources) -> Sources:
+        """The days that can be read, as ISO. Guessing adds each row's ``file_format``."""
+        return {
+            name: self._standardize(rows) if _DAY in rows.columns else rows
+            for name, rows in sources.items()
+        }
+
+    def _standardize(self, rows: DataFrame) -> DataFrame:
+        if self.formats:
+            rows = standardize_dates(rows, _DAY, self.formats)
+        if not self.guess:
+            return rows
+        read = guess_dates(rows, _DAY, [_FILE], self.month_first)
+        rewritten = read.withColumn(_DAY, F.coalesce(F.col("data").cast("string"), _DAY))
+        return rewritten.select(*rows.columns, "file_format")
+
+
+def describe_dates(sources: Sources) -> DataFrame:
+    """Per file of standardized sources: its ``file_format``, if that was guessed, and how many of
+    its days are given but can't be read.
+    """
+
+    def days(name: str, rows: DataFrame) -> DataFrame:
+        guessed = F.col("file_format") if "file_format" in rows.columns else F.expr("string(NULL)")
+        return rows.select(F.lit(name).alias("domain"), _FILE, guessed.alias("file_format"), _DAY)
+
+    dated = stack(days(name, rows) for name, rows in sources.items() if _DAY in rows.columns)
+    unreadable = F.count_if((F.col(_DAY) != "") & as_date(_DAY).isNull())
+    return dated.groupBy("domain", _FILE, "file_format").agg(unreadable.alias("unreadable_dates"))
+
+
+def count_unreadable_dates(sources: Sources) -> dict[str, int]:
+    """The days that are given but can't be read, by domain. Any that there are, are warned of."""
+    files = describe_dates(sources).where("unreadable_dates > 0")
+    worst = F.max_by(_FILE, "unreadable_dates")
+    found = files.groupBy("domain").agg(F.sum("unreadable_dates"), worst).collect()
+    for totals in found:
+        logger.warning("%s: %d days can't be read and count as unknown, most in %s", *totals)
+    return {domain: count for domain, count, _ in found}
+
+
+def with_any_date(rows: DataFrame, name: str, result: str) -> DataFrame:
+    """Add the day that a text names in the first order of fields in which it names one."""
+    day = F.coalesce(*(F.expr(_read(order)) for order in _FIELD_ORDERS))
+    return _with_layout(rows, name).select(*rows.columns, day.alias(result))
+
+
 def standardize_dates(rows: DataFrame, name: str, formats: Sequence[str]) -> DataFrame:
     """Rewrite the values that fit one of the formats as ``yyyy-MM-dd``; leave the others."""
     return rows.withColumn(name, F.coalesce(as_date_in_any(name, formats).cast("string"), name))
 
 
-def guess_dates(rows: DataFrame, name: str, file_columns: Sequence[str]) -> DataFrame:
+def guess_dates(
+    rows: DataFrame, name: str, file_columns: Sequence[str], month_first: bool = False
+) -> DataFrame:
     """Read a text column of dates by formats that are learned from each file's own values.
 
     A value's layout is the mark between its digits and the end at which its year stands. Within
     a file, each layout gets the order of fields that makes the most of its values real days. So
     a file's ``25/03/2023`` decides how its ``04/03/2023`` is read, and a few ISO dates among them
-    are still recovered. Two-digit years are not guessed at.
+    are still recovered. Two-digit years are not guessed at. A tie between day-first and
+    month-first goes to the former, unless ``month_first``.
 
     Adds ``data``; ``date_format``, by which the row was read; ``file_format``, the one that reads
     most of the file; and ``ambiguous``, true where another order fits the layout just as well.
@@ -58,7 +128,7 @@ def guess_dates(rows: DataFrame, name: str, file_columns: Sequence[str]) -> Data
     spellings = _with_layout(rows.groupBy(*file_columns, name).count(), name)
     support = ", ".join(f"sum(if({_read(order)} IS NULL, 0, count))" for order in _FIELD_ORDERS)
     votes = spellings.groupBy(*keys).agg(F.expr(f"array({support}) AS _votes"))
-    layouts = stage(_elect(votes, keys, file_columns))
+    layouts = stage(_elect(votes, keys, file_columns, month_first))
     files = layouts.select(*file_columns, "file_format").distinct()
     decided = lookup(lookup(shaped, layouts.drop("file_format"), keys), files, file_columns)
     readings = " ".join(f"WHEN {no} THEN {_read(order)}" for no, order in enumerate(_FIELD_ORDERS))
@@ -99,10 +169,16 @@ def _read(order: Sequence[str]) -> str:
         THEN concat_ws('-', {", ".join(marked)}) END AS DATE)"""
 
 
-def _elect(votes: DataFrame, keys: Sequence[str], file_columns: Sequence[str]) -> DataFrame:
+def _elect(
+    votes: DataFrame, keys: Sequence[str], file_columns: Sequence[str], month_first: bool
+) -> DataFrame:
     most, usual = F.array_max("_votes"), F.slice("_votes", 1, len(_FIELD_ORDERS) - 1)
     spelled = F.array(*(F.array_join(F.lit(list(order)), "/") for order in _FIELD_ORDERS))
     winner = F.expr("int(array_position(_votes, array_max(_votes))) - 1")
+    if month_first:
+        by_day, by_month = (_FIELD_ORDERS.index((*f, "yyyy")) for f in (("dd", "MM"), ("MM", "dd")))
+        is_tie = (winner == by_day) & (F.col("_votes")[by_month] == most)
+        winner = F.when(is_tie, by_month).otherwise(winner)
     elected = votes.where(most > 0).select(
         *keys,
         most.alias("_support"),

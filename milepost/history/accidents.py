@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from milepost.domains import ACCIDENTS, typed, value_of
 from milepost.functions.dates import as_date_in, year_month
 from milepost.operators.dedup import last_per_key, with_previous
+from milepost.plans import ledger
 from milepost.profiling.sketches import distinct_sketch
 from milepost.sinks.store import TableStore
-from milepost.sources.deliveries import delivery_dates
 
 SUMMARY_TABLE = "delivery_summaries"
+SUMMARIZED_FILES = "summarized_files"
 
 
 def classify_changes(accidents: DataFrame) -> DataFrame:
@@ -32,8 +33,10 @@ def classify_changes(accidents: DataFrame) -> DataFrame:
         .when(F.col("previous") == F.col("content"), "repeated")
         .otherwise("corrected")
     )
+    has_number = F.col("num_acidente").isNotNull()
     tallies = (
-        with_previous(rows, "num_acidente", "row_id", "content", "previous")
+        with_previous(rows.where(has_number), "num_acidente", "row_id", "content", "previous")
+        .unionByName(rows.where(~has_number).drop("content"), allowMissingColumns=True)
         .withColumn("kind", kind)
         .groupBy("reference_date", "kind", F.expr("if(kind = 'new', delay, NULL) AS delay"))
         .count()
@@ -89,11 +92,13 @@ def restate_months(accidents: DataFrame) -> DataFrame:
 
 
 def summarize_deliveries(store: TableStore, accidents: DataFrame) -> None:
-    """Store a row count and a sketch of accident numbers per year of each delivery not yet seen."""
+    """Store a row count and a sketch of accident numbers per delivery and year of the new files."""
     with store.transaction() as changes:
-        done = delivery_dates(changes.read(SUMMARY_TABLE)) if changes.has(SUMMARY_TABLE) else []
+        offered = {ACCIDENTS.name: accidents}
+        files = ledger.new_files(changes, SUMMARIZED_FILES, offered)
         summaries = (
-            accidents.where(F.col("num_acidente").isNotNull() & ~F.col("reference_date").isin(done))
+            ledger.rows_of(offered, files)[ACCIDENTS.name]
+            .where(F.col("num_acidente").isNotNull())
             .groupBy("reference_date", F.year(value_of("data_acidente")).alias("ano"))
             .agg(
                 F.count("*").alias("row_count"),
@@ -101,6 +106,7 @@ def summarize_deliveries(store: TableStore, accidents: DataFrame) -> None:
             )
         )
         changes.append(SUMMARY_TABLE, summaries)
+        changes.append(SUMMARIZED_FILES, files)
         changes.commit()
 
 
@@ -112,4 +118,4 @@ def accidents_known(summaries: DataFrame) -> DataFrame:
         "ano",
         F.sum("row_count").over(so_far).alias("rows_so_far"),
         F.hll_sketch_estimate(F.hll_union_agg("numbers").over(so_far)).alias("accidents_estimate"),
-    )
+    ).distinct()

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from milepost.cleaning.date_formats import standardize_dates
-from milepost.domains import Sources
+from milepost.cleaning.date_formats import DateReading
 from milepost.plans.gold import LoadReport, refresh_all
 from milepost.plans.ingest import Ingestion
 from milepost.runtime.scratch import scratch_scope
@@ -14,27 +11,16 @@ from milepost.sources.silver import silver_sources
 
 
 def raw_to_gold(
-    ingestion: Ingestion, gold: TableStore, date_formats: Sequence[str] = ()
+    ingestion: Ingestion, gold: TableStore, dates: DateReading = DateReading()
 ) -> LoadReport:
     """Ingest the landing folder and rebuild gold from the silver that this leaves."""
     ingestion.run()
-    return silver_to_gold(ingestion.silver_dir, gold, date_formats)
+    return silver_to_gold(ingestion.silver_dir, gold, dates)
 
 
 def silver_to_gold(
-    silver_dir: str, gold: TableStore, date_formats: Sequence[str] = ()
+    silver_dir: str, gold: TableStore, dates: DateReading = DateReading()
 ) -> LoadReport:
     """Rebuild gold from stored silver. Raises ``FileNotFoundError`` if a domain is absent."""
     with scratch_scope(gold.spark):
-        sources = silver_sources(gold.spark, silver_dir)
-        return refresh_all(gold, with_date_formats(sources, date_formats))
-
-
-def with_date_formats(sources: Sources, formats: Sequence[str]) -> Sources:
-    """Let gold read accident days in these formats as well as the ISO one."""
-    return {
-        name: standardize_dates(rows, "data_acidente", formats)
-        if formats and "data_acidente" in rows.columns
-        else rows
-        for name, rows in sources.items()
-    }
+        return refresh_all(gold, dates.standardize(silver_sources(gold.spark, silver_dir)))

@@ -6,16 +6,17 @@ readers keep the tables that they had. Its report names every table and count at
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.cleaning.date_formats import count_unreadable_dates
 from milepost.domains import Sources
 from milepost.operators.ordering import preview
+from milepost.plans import ledger
 from milepost.quality.keys import any_null
 from milepost.quality.limits import audit_limits
 from milepost.runtime.scratch import scratch_scope, stage_and_measure
@@ -29,8 +30,8 @@ from milepost.star.schema import Dimension, Fact, Table
 
 logger = logging.getLogger(__name__)
 
-# The mark that lists, per source domain, the deliveries that its fact holds.
-LOADED_DELIVERIES = "loaded_deliveries"
+# The ledger of the source files whose rows the facts hold.
+LOADED_FILES = "loaded_files"
 
 
 class LoadRefused(ValueError):
@@ -52,11 +53,14 @@ class Fault:
 
 @dataclass
 class LoadReport:
-    """What a load built, by table, whether or not it was published."""
+    """What a load built, by table, whether or not it was published.
+
+    ``unreadable_dates`` counts, by domain, the days that were given but are loaded as unknown.
+    """
 
     built_rows: dict[str, int] = field(default_factory=dict)
     null_key_rows: dict[str, int] = field(default_factory=dict)
-    deliveries: dict[str, list[str]] = field(default_factory=dict)
+    unreadable_dates: dict[str, int] = field(default_factory=dict)
     faults: list[Fault] = field(default_factory=list)
 
     @property
@@ -100,14 +104,14 @@ def refresh_all(store: TableStore, sources: Sources) -> LoadReport:
     """Rebuild the five dimensions and then the three facts, with new keys throughout."""
     create_tables(store)
     with store.transaction() as changes:
-        return _load("Full refresh", changes, sources, new_dimensions=True)
+        return _load("Full refresh", changes, sources, TABLES)
 
 
 def refresh_facts(store: TableStore, sources: Sources) -> LoadReport:
     """Rebuild the three facts against the stored dimensions, whose keys stay as they are."""
     create_tables(store)
     with store.transaction() as changes:
-        return _load("Facts refresh", changes, sources)
+        return _load("Facts refresh", changes, sources, FACTS)
 
 
 def append_deliveries(
@@ -115,27 +119,24 @@ def append_deliveries(
 ) -> LoadReport:
     """Add the deliveries from ``since`` until ``before`` to the facts, continuing their keys.
 
-    Vehicles find their accident among all deliveries until ``before``. Deliveries that the facts
-    already hold are skipped, so neither a retry nor an overlapping range repeats a row. So append
-    a delivery once all its files are in; one that changes afterwards needs ``refresh_facts``.
+    Vehicles find their accident among all deliveries until ``before``. Files that the facts already
+    hold are skipped, so a retry repeats no row and a late file of a known delivery is added once.
     """
     create_tables(store)
     with store.transaction() as changes:
-        held = changes.marks.get(LOADED_DELIVERIES, {})
-        batch = {
-            domain: rows.where(~F.col("reference_date").isin(held.get(domain, [])))
-            for domain, rows in delivered(sources, since, before).items()
-        }
+        offered = _of_facts(delivered(sources, since, before))
+        files = unloaded_files(changes, offered)
         title = f"Append from {since or 'the start'} until {before or 'now'}"
-        return _load(title, changes, batch, append=True, parents=delivered(sources, before=before))
+        parents = delivered(sources, before=before)
+        return _load(title, changes, ledger.rows_of(offered, files), FACTS, files, parents)
 
 
-def record_deliveries(
-    changes: Transaction, fact: Fact, deliveries: Iterable[str], replace: bool = False
-) -> None:
-    """Note which deliveries a fact holds, so that later batch loads skip them."""
-    held = changes.marks.setdefault(LOADED_DELIVERIES, {})
-    held[fact.domain] = sorted({*deliveries, *([] if replace else held.get(fact.domain, []))})
+def unloaded_files(snapshot: Snapshot, sources: Sources) -> DataFrame:
+    """The files of ``sources`` that no load has taken yet."""
+    has_facts = any(snapshot.next_key(fact.name) > 1 for fact in FACTS if fact.domain in sources)
+    if has_facts and not snapshot.has(LOADED_FILES):
+        raise LoadRefused(f"{snapshot.root} doesn't say which files it holds; refresh its facts")
+    return ledger.new_files(snapshot, LOADED_FILES, sources)
 
 
 def seed_dimensions(
@@ -160,32 +161,44 @@ def write_dimensions(changes: Transaction, built: Tables) -> None:
     map_together(changes.spark, write, [each for each in DIMENSIONS if each.name in built])
 
 
+def _of_facts(sources: Sources) -> Sources:
+    return {fact.domain: sources[fact.domain] for fact in FACTS if fact.domain in sources}
+
+
 def _load(
     title: str,
     changes: Transaction,
     sources: Sources,
-    new_dimensions: bool = False,
-    append: bool = False,
+    tables: Sequence[Table],
+    appended_files: DataFrame | None = None,
     parents: Sources | None = None,
 ) -> LoadReport:
-    """Build and check everything in scratch space, and only then store and commit it."""
+    """Build and check the ``tables``, and commit them only if all are sound."""
     spark, report = changes.spark, LoadReport()
-    tables = TABLES if new_dimensions else FACTS
     if absent := sorted({table.domain for table in tables} - set(sources)):
         raise ValueError(f"{title} needs the domains {', '.join(absent)}")
-    stored = None if new_dimensions else read_tables(changes, DIMENSIONS)
     with scratch_scope(spark):
-        built, broken_limits = run_together(
+        resolved, broken_limits, report.unreadable_dates = run_together(
             spark,
-            lambda: _build(spark, sources, stored, parents, report),
+            lambda: _build(changes, sources, tables, parents, report),
             lambda: audit_limits(sources, tables).where("violations > 0").collect(),
+            lambda: count_unreadable_dates(sources),
         )
         report.faults += [Fault(*limit[:4]) for limit in broken_limits]
         if report.faults:
             logger.warning("%s refused: %s", title, report.reasons)
             return report
-        write_dimensions(changes, built)
-        _write_facts(changes, built, report, append)
+        write = changes.replace if appended_files is None else changes.append
+
+        def write_fact(fact: Fact) -> None:
+            start = 1 if appended_files is None else changes.next_key(fact.name)
+            write(fact.name, number_fact(fact, resolved[fact.name], start), fact.key)
+
+        run_together(
+            spark,
+            lambda: map_together(spark, write_fact, FACTS),
+            lambda: write(LOADED_FILES, appended_files or ledger.files_of(_of_facts(sources))),
+        )
     changes.commit()
     for table in tables:
         logger.info("%s: %s has %d rows", title, table.name, changes.tables[table.name].row_count)
@@ -193,32 +206,29 @@ def _load(
 
 
 def _build(
-    spark: SparkSession,
+    changes: Transaction,
     sources: Sources,
-    stored_dimensions: Tables | None,
+    tables: Sequence[Table],
     parents: Sources | None,
     report: LoadReport,
 ) -> Tables:
-    """New dimensions unless stored ones are given, and the facts resolved but not yet numbered."""
-    dimensions = stored_dimensions or build_dimensions(DIMENSIONS, sources)
-
-    def checked(table: Table) -> tuple[str, DataFrame]:
+    """The facts, resolved but not yet numbered. Any dimensions are written meanwhile."""
+    if tables == FACTS:
+        dimensions = read_tables(changes, DIMENSIONS)
+    else:
+        dimensions = build_dimensions(DIMENSIONS, sources)
+    resolved = {}
+
+    def build(table: Table) -> None:
         if isinstance(table, Fact):
-            resolved = resolve_keys(table, sources, dimensions, parents)
-            return table.name, _stage_checked(table, resolved, report)
-        report.built_rows[table.name] = dimensions[table.name].count()
-        return table.name, dimensions[table.name]
-
-    return dict(map_together(spark, checked, FACTS if stored_dimensions else TABLES))
-
-
-def _write_facts(changes: Transaction, built: Tables, report: LoadReport, append: bool) -> None:
-    def write(fact: Fact) -> None:
-        rows = number_fact(fact, built[fact.name], changes.next_key(fact.name) if append else 1)
-        (changes.append if append else changes.replace)(fact.name, rows, fact.key)
-        record_deliveries(changes, fact, report.deliveries[fact.name], replace=not append)
+            rows = resolve_keys(table, sources, dimensions, parents, origin=["row_id"])
+            resolved[table.name] = _stage_checked(table, rows, report)
+        else:
+            changes.replace(table.name, dimensions[table.name], table.key)
+            report.built_rows[table.name] = changes.tables[table.name].row_count
 
-    map_together(changes.spark, write, FACTS)
+    map_together(changes.spark, build, tables)
+    return resolved
 
 
 def _stage_checked(fact: Fact, resolved: DataFrame, report: LoadReport) -> DataFrame:
@@ -227,13 +237,11 @@ def _stage_checked(fact: Fact, resolved: DataFrame, report: LoadReport) -> DataF
     staged, seen = stage_and_measure(
         resolved,
         built=F.count("*"),
-        deliveries=F.to_json(F.collect_set("reference_date")),
         unresolved=F.count_if(any_null(fact.foreign_keys)),
         **nulls,
     )
     report.built_rows[fact.name] = seen["built"]
     report.null_key_rows[fact.name] = seen["unresolved"]
-    report.deliveries[fact.name] = sorted(json.loads(seen["deliveries"]))
     report.faults.extend(
         [Fault(fact.name, key, "null_key", seen[key]) for key in nulls if seen[key]]
     )

@@ -1,6 +1,7 @@
 """Merging a batch into a stored table. Merging the same batch again changes nothing.
 
-Each merge works inside a transaction, so the previous table stays readable until the commit.
+Each merge works inside a transaction, so the previous table stays readable until the commit. Only
+the folders that hold one of the batch's accident numbers are rewritten.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from milepost.operators.dedup import last_per_key
 from milepost.operators.frames import stack
 from milepost.operators.joins import join_null_safe, lookup
 from milepost.quality.limits import broken_limits
-from milepost.runtime.scratch import scratch_scope
+from milepost.runtime.scratch import scratch_scope, stage
 from milepost.runtime.threads import map_together, run_together
 from milepost.sinks.store import TableStore, Transaction
 from milepost.sources.deliveries import yearly_batches
@@ -26,6 +27,11 @@ from milepost.star.schema import Dimension
 CURRENT_ACCIDENTS = "current_accidents"
 CURRENT_VICTIMS = "current_victims"
 
+# The mark that lists the deliveries that were taken out of the merged accidents.
+WITHDRAWN = "withdrawn_deliveries"
+
+_NUMBER = ["num_acidente"]
+
 
 def unnumbered_of(table: str) -> str:
     """The table with the rows that couldn't be merged, because they have no accident number."""
@@ -33,21 +39,28 @@ def unnumbered_of(table: str) -> str:
 
 
 def upsert_accidents(changes: Transaction, batch: DataFrame) -> None:
-    """Keep each accident number once: its row with the highest ``row_id``, whenever that came."""
-    incoming = batch.where(F.col("num_acidente").isNotNull()).select(
-        "num_acidente",
-        "row_id",
-        "reference_date",
-        "chv_localidade",
-        *typed("data_acidente", *ACCIDENT_COUNTS),
-        F.col("reference_date").alias("first_delivery"),
-    )
-    rows = _with_stored(changes, CURRENT_ACCIDENTS, incoming)
-    winners = last_per_key(
-        rows, ["num_acidente"], "row_id", F.min("first_delivery").alias("earliest")
-    )
-    merged = winners.withColumn("first_delivery", F.col("earliest")).drop("earliest")
-    _store_merge(changes, CURRENT_ACCIDENTS, merged, batch)
+    """Keep each accident number once: its last row in source order, whenever that came."""
+    batch = _with_source_order(batch)
+    incoming = _versions(batch)
+    _merge(changes, CURRENT_ACCIDENTS, batch, incoming, lambda old: _latest(stack([old, incoming])))
+
+
+def withdraw_delivery(changes: Transaction, accidents: DataFrame, delivery: str) -> None:
+    """Make the merged accidents what they would be had ``delivery`` never been merged.
+
+    ``accidents`` are all rows merged so far, from which replaced versions are restored. Only the
+    numbers in that delivery are looked at again, and earlier withdrawals stay withdrawn.
+    """
+    withdrawn = changes.marks[WITHDRAWN] = sorted({delivery, *changes.marks.get(WITHDRAWN, [])})
+    versions, came_in = _versions(_with_source_order(accidents)), F.col("reference_date")
+
+    def restore(stored: DataFrame) -> DataFrame:
+        remaining = versions.where(~came_in.isin(withdrawn))
+        return _latest(lookup(remaining, stage(stored.select(_NUMBER)), _NUMBER, "left_semi"))
+
+    _rewrite(changes, CURRENT_ACCIDENTS, versions.where(came_in == delivery), restore)
+    unnumbered = unnumbered_of(CURRENT_ACCIDENTS)
+    changes.replace(unnumbered, changes.read(unnumbered).where(came_in != delivery))
 
 
 def replace_victims(changes: Transaction, batch: DataFrame) -> None:
@@ -56,12 +69,16 @@ def replace_victims(changes: Transaction, batch: DataFrame) -> None:
     Victims have no key of their own, so a re-sent accident's rows replace all its earlier ones. A
     batch holds whole deliveries, and one that was merged before replaces itself.
     """
-    incoming = batch.where(F.col("num_acidente").isNotNull()).withColumn("is_new", F.lit(True))
-    rows = _with_stored(changes, CURRENT_VICTIMS, incoming)
-    sendings = rows.select("num_acidente", "reference_date", "is_new")
-    latest = sendings.groupBy("num_acidente").agg(F.expr("max((reference_date, is_new)) AS last"))
-    merged = lookup(rows, latest.select("num_acidente", "last.*"), sendings.columns, "left_semi")
-    _store_merge(changes, CURRENT_VICTIMS, merged.drop("is_new"), batch)
+    batch = _with_source_order(batch)
+    incoming = batch.where(F.col("num_acidente").isNotNull())
+
+    def combine(stored: DataFrame) -> DataFrame:
+        rows = stack([stored, incoming.withColumn("is_new", F.lit(True))])
+        latest = rows.groupBy(_NUMBER).agg(F.expr("max((reference_date, is_new)) AS last"))
+        sendings = latest.select(*_NUMBER, "last.*")
+        return lookup(rows, sendings, sendings.columns, "left_semi").drop("is_new")
+
+    _merge(changes, CURRENT_VICTIMS, batch, incoming, combine)
 
 
 def extend_dimension(
@@ -120,16 +137,62 @@ def merge_by_year(
             changes.commit()
 
 
-def _with_stored(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    return stack([changes.read(table), rows]) if changes.has(table) else rows
+def _with_source_order(rows: DataFrame) -> DataFrame:
+    """What is stored must stay comparable with later batches, which row ids from silver don't."""
+    if "source_order" in rows.columns:
+        return rows
+    return rows.withColumn("source_order", F.expr("struct('' AS path, row_id AS line)"))
 
 
-def _store_merge(changes: Transaction, table: str, merged: DataFrame, batch: DataFrame) -> None:
+def _versions(accidents: DataFrame) -> DataFrame:
+    return accidents.where(F.col("num_acidente").isNotNull()).select(
+        "num_acidente",
+        "row_id",
+        "reference_date",
+        "chv_localidade",
+        *typed("data_acidente", *ACCIDENT_COUNTS),
+        F.col("reference_date").alias("first_delivery"),
+        "source_order",
+    )
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    earliest = F.min("first_delivery").alias("earliest")
+    winners = last_per_key(versions, _NUMBER, "source_order", earliest)
+    return winners.withColumn("first_delivery", F.col("earliest")).drop("earliest")
+
+
+def _merge(
+    changes: Transaction,
+    table: str,
+    batch: DataFrame,
+    incoming: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    changes.create_if_absent(table, incoming.schema.toNullable().toDDL())
     unnumbered = batch.where(F.col("num_acidente").isNull())
     if changes.has(unnumbered_of(table)):
-        unnumbered = unnumbered.join(changes.read(unnumbered_of(table)), "row_id", "left_anti")
+        stored = changes.read(unnumbered_of(table))
+        unnumbered = unnumbered.join(stored, "source_order", "left_anti")
     run_together(
         changes.spark,
-        lambda: changes.replace(table, merged),
+        lambda: _rewrite(changes, table, incoming, combine),
         lambda: changes.append(unnumbered_of(table), unnumbered),
     )
+
+
+def _rewrite(
+    changes: Transaction, table: str, affected: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the stored rows that have a number of ``affected`` by what ``change`` makes of them.
+
+    The other rows of their folders are carried over into a folder of their own, so that settled
+    accidents part from those that are still being corrected.
+    """
+    if not changes.tables[table].folders:
+        changes.append(table, change(changes.read(table)))
+        return
+    numbers = stage(affected.select(_NUMBER).distinct())
+    rows = changes.take_out(table, changes.folders_with(table, numbers))
+    changes.append(table, lookup(rows, numbers, _NUMBER, "left_anti"))
+    changes.append(table, change(lookup(rows, numbers, _NUMBER, "left_semi")))

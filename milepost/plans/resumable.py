@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from milepost.domains import Sources
 from milepost.operators.frames import stack
 from milepost.operators.ordering import nulls_last, number_rows
-from milepost.plans.gold import LOADED_DELIVERIES, read_tables, record_deliveries
+from milepost.plans.gold import LOADED_FILES, read_tables, unloaded_files
+from milepost.plans.ledger import rows_of
 from milepost.quality.keys import any_null
 from milepost.runtime.scratch import scratch_scope, stage
 from milepost.runtime.threads import run_together
@@ -69,7 +70,7 @@ def load_by_delivery(
     before_commit: Callable[[str], None] | None = None,
     look_ahead: int = 8,
 ) -> list[str]:
-    """Load the deliveries that aren't loaded yet against the stored dimensions, oldest first.
+    """Load the files that aren't loaded yet against the stored dimensions, oldest delivery first.
 
     A delivery's rows and the record that it is done are one commit, so a run that stops at any
     point leaves nothing for the next run to undo. ``before_commit`` is called with each delivery
@@ -82,9 +83,9 @@ def load_by_delivery(
     with store.transaction() as changes:
         create_traced_fact(changes, fact)
         changes.commit()
-    rows = sources[fact.domain]
-    done = changes.marks.get(LOADED_DELIVERIES, {}).get(fact.domain, [])
-    pending = [delivery for delivery in delivery_dates(rows) if delivery not in done]
+    offered = {fact.domain: sources[fact.domain]}
+    files = unloaded_files(changes, offered)
+    rows, pending = rows_of(offered, files)[fact.domain], delivery_dates(files)
     dimensions = read_tables(changes, fact.dimensions)
     for group in itertools.batched(pending, look_ahead):
         with scratch_scope(store.spark), store.transaction() as changes:
@@ -96,7 +97,7 @@ def load_by_delivery(
                 append_split(changes, fact, *(part.where(is_due) for part in parts))
                 if before_commit:
                     before_commit(delivery)
-                record_deliveries(changes, fact, [delivery])
+                changes.append(LOADED_FILES, files.where(is_due))
                 changes.commit()
                 logger.info("%s: delivery %s loaded", fact.name, delivery)
     return pending

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.operators.frames import small_table
+from milepost.operators.joins import lookup
 from milepost.runtime.filesystem import Location, OwnFolder, escape_glob, folder_name
 from milepost.runtime.scratch import scratch_path
 from milepost.runtime.threads import map_together
@@ -53,16 +54,28 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if not self.has(name):
             raise FileNotFoundError(f"No table {name} in {self.root}")
-        table = self.tables[name]
-        if not table.folders:
-            return small_table(self.spark, [], table.schema)
-        paths = (escape_glob(f"{self.root}/{folder}") for folder in table.folders)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self._read_folders(name, self.tables[name].folders)
+
+    def folders_with(self, name: str, keys: DataFrame) -> list[str]:
+        """The table's folders that have a row with the values of one of ``keys``."""
+        if not self.tables[name].folders:
+            return []
+        folder = F.expr("element_at(split(_metadata.file_path, '/'), -2) AS _folder")
+        placed = self.read(name).select(*keys.columns, folder)
+        found = lookup(placed, keys, keys.columns, "left_semi").select("_folder").distinct()
+        return [f"{folder_name(name)}/{own}" for (own,) in found.collect()]
 
     def next_key(self, name: str) -> int:
         """One more than the highest key that has been written to the table."""
         return self.tables[name].highest_key + 1 if self.has(name) else 1
 
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        schema = self.tables[name].schema
+        if not folders:
+            return small_table(self.spark, [], schema)
+        paths = (escape_glob(f"{self.root}/{folder}") for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:010d}.json")
 
@@ -97,6 +110,14 @@ class Transaction(Snapshot):
         table = self.tables[name]
         self._write(name, table, rows.to(StructType.fromDDL(table.schema)), key)
 
+    def take_out(self, name: str, folders: list[str]) -> DataFrame:
+        """Unlist some of a table's folders and return their rows, to be appended as changed."""
+        table, rows = self.tables[name], self._read_folders(name, folders)
+        kept = [folder for folder in table.folders if folder not in folders]
+        row_count = table.row_count - rows.count() if kept else 0
+        self.tables[name] = StoredTable(table.schema, kept, row_count, table.highest_key)
+        return rows
+
     def compact(self, name: str) -> None:
         """Rewrite a table's rows, unchanged, into one folder of evenly sized files."""
         table = self.tables[name]
@@ -130,7 +151,6 @@ class Transaction(Snapshot):
             before.row_count + seen["row_count"],
             max(before.highest_key, seen["highest_key"] or 0),
         )
-        return seen
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,9 @@ from milepost.star.schema import Dimension, Fact
 # Gold tables by name.
 Tables = Mapping[str, DataFrame]
 
+# The source columns that say where a fact row came from.
+ORIGIN = ("row_id", "reference_date")
+
 
 def _natural_keys(dimensions: Iterable[Dimension]) -> list[Column]:
     return [
@@ -33,8 +36,10 @@ def parent_lookup(parents: DataFrame, on: str, values: Sequence[Column | str]) -
     return first_per_key(parents.select(on, "row_id", *values), [on], "row_id").drop("row_id")
 
 
-def fact_inputs(fact: Fact, sources: Sources, parents: Sources | None = None) -> DataFrame:
-    """One typed row per source row: its origin, business key, natural keys and measures.
+def fact_inputs(
+    fact: Fact, sources: Sources, parents: Sources | None = None, origin: Sequence[str] = ORIGIN
+) -> DataFrame:
+    """One typed row per source row: its ``origin``, business key, natural keys and measures.
 
     Parent rows are looked for in ``parents``, if they reach further back than ``sources``.
     """
@@ -43,8 +48,7 @@ def fact_inputs(fact: Fact, sources: Sources, parents: Sources | None = None) ->
     own = [dimension for dimension in fact.dimensions if dimension not in inherited]
     texts = dict.fromkeys([fact.business_key.source, *([parent.on] if parent else [])])
     rows = sources[fact.domain].select(
-        "row_id",
-        "reference_date",
+        *origin,
         *texts,
         *_natural_keys(own),
         *(measure.value() for measure in fact.measures),
@@ -67,18 +71,22 @@ def attach_key(
 
 
 def resolve_keys(
-    fact: Fact, sources: Sources, dimensions: Tables, parents: Sources | None = None
+    fact: Fact,
+    sources: Sources,
+    dimensions: Tables,
+    parents: Sources | None = None,
+    origin: Sequence[str] = ORIGIN,
 ) -> DataFrame:
-    """The fact's rows without a primary key, each with its ``row_id`` and ``reference_date``.
+    """The fact's rows without a primary key, each with the ``origin`` columns of its source row.
 
     Versioned dimensions come last: they are the large ones and they multiply rows, and by then
     the wide text attributes have been exchanged for integers.
     """
-    rows = inputs = fact_inputs(fact, sources, parents)
+    rows = inputs = fact_inputs(fact, sources, parents, origin)
     for dimension in sorted(fact.dimensions, key=lambda dimension: dimension.is_versioned):
         rows = attach_key(rows, dimension, dimensions[dimension.name], keys_from=inputs)
         rows = rows.drop(*dimension.natural_key)
-    return rows.select("row_id", "reference_date", *fact.columns[1:])
+    return rows.select(*origin, *fact.columns[1:])
 
 
 def version_keys(fact: Fact) -> list[str]:
@@ -86,15 +94,19 @@ def version_keys(fact: Fact) -> list[str]:
     return [dimension.key for dimension in fact.dimensions if dimension.is_versioned]
 
 
-def number_fact(fact: Fact, resolved: DataFrame, start: int = 1) -> DataFrame:
-    """The finished table from staged ``resolve_keys`` rows, keyed gap-free in source order."""
+def number_fact(
+    fact: Fact, resolved: DataFrame, start: int = 1, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The finished table from staged ``resolve_keys`` rows, keyed gap-free in source order, and
+    followed by the columns in ``carry``.
+    """
     numbered = number_by_position(resolved, "row_id", version_keys(fact), fact.key, start)
-    return numbered.select(*fact.columns)
+    return numbered.select(*fact.columns, *carry)
 
 
 def build_fact(fact: Fact, sources: Sources, dimensions: Tables) -> DataFrame:
     """A fact against the given dimensions. Keys that don't resolve are null, for checks to find."""
-    return number_fact(fact, stage(resolve_keys(fact, sources, dimensions).drop("reference_date")))
+    return number_fact(fact, stage(resolve_keys(fact, sources, dimensions, origin=["row_id"])))
 
 
 def build_star(facts: Sequence[Fact], sources: Sources) -> dict[str, DataFrame]:

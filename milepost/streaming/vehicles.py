@@ -3,7 +3,8 @@
 A stream-to-stream join would pair a vehicle with every row of its accident, keep a hot number's
 state in one task, and couldn't take a match back when an earlier accident row turns up late. So
 the state is three tables that are only appended to: all vehicles, every accident row that was
-its number's first when it arrived, and the matches made. Nothing stored is ever rewritten.
+its number's first when it arrived, and the matches made. Nothing stored is ever rewritten. The
+first two are sorted by number, so that a batch reads only the files within its range of numbers.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from milepost.domains import typed
 from milepost.operators.dedup import first_per_key
 from milepost.operators.frames import stack
 from milepost.operators.joins import join_null_safe, lookup, measured
-from milepost.runtime.scratch import stage
+from milepost.runtime.scratch import stage, stage_and_measure
 from milepost.runtime.threads import run_together
 from milepost.sinks.store import Snapshot, TableStore, Transaction
 from milepost.streaming.batches import stream_into_store
@@ -52,7 +53,12 @@ def matched_vehicles(snapshot: Snapshot) -> DataFrame:
 
 
 def _match(changes: Transaction, batch: DataFrame) -> None:
-    arrived = stage(batch)
+    number = F.col("num_acidente")
+    arrived, seen = stage_and_measure(
+        batch, lowest=F.min(number), highest=F.max(number), nulls=F.count_if(number.isNull())
+    )
+    in_range = number.between(seen["lowest"], seen["highest"])
+    within_reach = in_range | number.isNull() if seen["nulls"] else in_range
     vehicles = arrived.where(F.col("row_id").isNotNull()).select(*_VEHICLE)
     accidents = arrived.where(F.col("accident_row_id").isNotNull()).select(*_NUMBER, *_ACCIDENT)
     changes.create_if_absent(VEHICLES_SEEN, vehicles.schema.toDDL())
@@ -60,19 +66,20 @@ def _match(changes: Transaction, batch: DataFrame) -> None:
 
     # Only the numbers in this batch can change, so the stored tables are filtered, not regrouped.
     numbers = measured(arrived.select(*_NUMBER).distinct())
-    known = join_null_safe(changes.read(FIRST_ACCIDENTS), numbers, _NUMBER, "left_semi")
+    nearby = changes.read(FIRST_ACCIDENTS).where(within_reach)
+    known = join_null_safe(nearby, numbers, _NUMBER, "left_semi")
     candidates = stack([known, accidents.withColumn("is_new", F.lit(True))])
     firsts = stage(first_per_key(candidates, _NUMBER, "accident_row_id"))
     improved = firsts.where("is_new")
     matches = stack(
         [
             lookup(vehicles, firsts, _NUMBER, "inner"),
-            lookup(changes.read(VEHICLES_SEEN), improved, _NUMBER, "inner"),
+            lookup(changes.read(VEHICLES_SEEN).where(within_reach), improved, _NUMBER, "inner"),
         ]
     )
     run_together(
         changes.spark,
         lambda: changes.append(MATCHES, matches.select("row_id", *_ACCIDENT)),
-        lambda: changes.append(VEHICLES_SEEN, vehicles),
-        lambda: changes.append(FIRST_ACCIDENTS, improved),
+        lambda: changes.append(VEHICLES_SEEN, vehicles.orderBy(number, "row_id")),
+        lambda: changes.append(FIRST_ACCIDENTS, improved.orderBy(number)),
     )

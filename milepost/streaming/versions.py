@@ -1,4 +1,4 @@
-"""Passing on each version of an accident once."""
+"""Following the versions of accidents: each passed on once, or only the latest kept."""
 
 from __future__ import annotations
 
@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.domains import ACCIDENT_COUNTS, typed
-from milepost.streaming.batches import scheduled
+from milepost.plans.merges import CURRENT_ACCIDENTS, upsert_accidents
+from milepost.runtime.scratch import stage
+from milepost.sinks.store import TableStore, Transaction
+from milepost.streaming.batches import scheduled, stream_into_store
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def accident_versions(accidents: DataFrame) -> DataFrame:
@@ -25,10 +31,29 @@ def stream_accident_versions(
     """Append each version to a Parquet table when first seen; unchanged re-sendings are dropped.
 
     Every version stays in the stream's state, which is spread by all eight values, so a hot
-    number or place doesn't gather it. Large histories need the RocksDB state store.
+    number or place doesn't gather it. The state is kept on disk, in RocksDB, unless the session
+    names a state store itself.
     """
-    writer = accident_versions(accidents).writeStream.format("parquet")
-    return scheduled(writer, checkpoint, interval).start(output)
+    settings = accidents.sparkSession.conf
+    writer = scheduled(accident_versions(accidents).writeStream, checkpoint, interval)
+    if settings.get(_STATE_STORE, None):
+        return writer.start(output, "parquet")
+    settings.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        return writer.start(output, "parquet")
+    finally:
+        settings.unset(_STATE_STORE)
+
+
+def stream_current_accidents(
+    accidents: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each accident once, in its latest version, by merging every batch into the store."""
+
+    def apply(changes: Transaction, batch: DataFrame) -> None:
+        upsert_accidents(changes, stage(batch))
+
+    return stream_into_store(accidents, store, CURRENT_ACCIDENTS, apply, interval)
 
 
 def _thin_out(rows: DataFrame) -> DataFrame:

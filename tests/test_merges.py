@@ -5,8 +5,11 @@ import pytest
 from milepost.domains import ACCIDENTS, VICTIMS
 from milepost.plans import merges
 from milepost.plans.gold import append_deliveries
+from milepost.plans.ingest import Ingestion
+from milepost.sources.deliveries import delivered
+from milepost.sources.silver import silver_sources
 from milepost.star.model import DATE, DIMENSIONS, VEHICLE_TYPE
-from tests.builders import domain_rows, example_sources, tuples
+from tests.builders import domain_rows, example_sources, tuples, write_files
 
 
 def merge(store, how, *arguments):
@@ -82,3 +85,52 @@ def test_accidents_and_victims_are_merged_in_one_commit(spark, store):
     assert merged.version == 1
     assert tuples(merged.read(merges.CURRENT_ACCIDENTS), "row_id") == [(2,), (3,), (4,)]
     assert merged.read(merges.CURRENT_VICTIMS).count() == 4
+
+
+def test_a_merge_stays_right_when_files_come_and_go(spark, store, tmp_path):
+    def merge_landed(name, lines, since):
+        folders = (str(tmp_path / name / layer) for layer in ("raw", "silver", "metadata"))
+        ingestion = Ingestion(spark, *folders)
+        header = "num_acidente;qtde_obitos"
+        files = {f"{ACCIDENTS.feed}_{no}.csv": [header, *rows] for no, rows in lines.items()}
+        write_files(tmp_path / name / "raw", files)
+        ingestion.run()
+        sources = silver_sources(spark, ingestion.silver_dir, allow_absent=True)
+        merge(store, merges.upsert_accidents, delivered(sources, since)[ACCIDENTS.name])
+
+    merge_landed("before", {1: ["1;0"], 2: ["2;0"], 3: ["7;0", ";9"]}, since="1")
+    merge_landed("after", {3: ["7;0", ";9"], 4: ["7;5"]}, since="3")
+    assert tuples(store.read(merges.CURRENT_ACCIDENTS), "qtde_obitos") == [(0,), (0,), (5,)]
+    assert store.read(merges.unnumbered_of(merges.CURRENT_ACCIDENTS)).count() == 1
+
+
+@pytest.mark.parametrize(
+    "how, domain, table",
+    [
+        (merges.upsert_accidents, ACCIDENTS, merges.CURRENT_ACCIDENTS),
+        (merges.replace_victims, VICTIMS, merges.CURRENT_VICTIMS),
+    ],
+)
+def test_folders_without_a_resent_number_stay(spark, store, how, domain, table):
+    merge(store, how, batch(spark, domain, "2021", (1, "1")))
+    (settled,) = store.snapshot().tables[table].folders
+    merge(store, how, batch(spark, domain, "2022", (2, "2"), (3, "3")))
+    merge(store, how, batch(spark, domain, "2023", (4, "3")))
+    stored = store.snapshot().tables[table]
+    assert settled in stored.folders and stored.row_count == 3
+    assert tuples(store.read(table), "row_id") == [(1,), (2,), (4,)]
+
+
+def test_withdrawals_restore_earlier_versions_and_stay_withdrawn(spark, store):
+    rows = (
+        batch(spark, ACCIDENTS, "1", (1, "a"))
+        .union(batch(spark, ACCIDENTS, "2", (2, "a"), (3, "b"), (4, "c"), (5, None)))
+        .union(batch(spark, ACCIDENTS, "3", (6, "a")))
+        .union(batch(spark, ACCIDENTS, "4", (7, "c"), (8, None)))
+    )
+    merge(store, merges.upsert_accidents, rows)
+    for delivery in "223":
+        merge(store, merges.withdraw_delivery, rows, delivery)
+    merged = store.read(merges.CURRENT_ACCIDENTS)
+    assert tuples(merged, "row_id", "first_delivery") == [(1, "1"), (7, "4")]
+    assert tuples(store.read(merges.unnumbered_of(merges.CURRENT_ACCIDENTS)), "row_id") == [(8,)]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -67,6 +68,7 @@ def test_landing_files_are_ingested_once_each(spark, tmp_path):
             "plain.csv": ["n", "0"],
         },
         {"a/tipo_veiculo_1.csv": ["extra;n", "x;1"], "tipo_veiculo_3.csv.tmp": ["n", "3"]},
+        {"_old/tipo_veiculo_4.csv": ["n", "4"], "_2024.csv": ["n", "0"]},
         {},
     ]
     for files in arrivals:
@@ -76,9 +78,24 @@ def test_landing_files_are_ingested_once_each(spark, tmp_path):
     assert tuples(read_silver(spark, ingestion.silver_dir, "tipo_veiculo", columns)) == [
         ("1", None, "x", "a", 2),
         ("2\n", "True", None, "b 1+2", 1),
+        ("4", None, None, "_old", 3),
     ]
 
 
+def test_a_running_watch_finds_files_in_hidden_folders(spark, tmp_path):
+    ingestion = Ingestion(spark, *(str(tmp_path / name) for name in ("raw", "silver", "metadata")))
+    (tmp_path / "raw").mkdir()
+    query = watch_landing(ingestion, str(tmp_path / "checkpoint"), interval="1 second")
+    write_files(tmp_path, {"arriving/d_1.csv": ["n", "1"]})
+    (tmp_path / "arriving").rename(tmp_path / "raw" / ".hidden")
+    deadline = time.monotonic() + 120
+    while not (tmp_path / "silver").exists() and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.processAllAvailable()
+    query.stop()
+    assert tuples(read_silver(spark, ingestion.silver_dir, "d", ["n"])) == [("1",)]
+
+
 def test_streamed_members_keep_their_keys(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, VEHICLES)
     for types in (["MOTO", ""], ["BICICLETA", "MOTO", None]):
@@ -117,7 +134,9 @@ def test_unchanged_resendings_are_dropped_after_a_restart(spark, tmp_path):
     inbox, folders = Inbox(spark, tmp_path, ACCIDENTS), [str(tmp_path / name) for name in "ab"]
     for counts in (["2", "2", None], ["2.0", "3", "x"]):
         inbox.receive(*({"qtde_obitos": count} for count in counts))
-        versions.stream_accident_versions(inbox.stream, *folders).awaitTermination()
+        query = versions.stream_accident_versions(inbox.stream, *folders)
+        query.awaitTermination()
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert tuples(spark.read.parquet(folders[0]), "qtde_obitos") == [(2,), (3,), (None,)]
 
 
