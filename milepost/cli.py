@@ -10,10 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.cleaning.date_formats import DateReading, describe_dates
 from milepost.cleaning.rules import CURRENT_FEED_ALIASES
+from milepost.domains import ACCIDENTS
 from milepost.plans import export, flow, gold, merges, profile, quarantine
 from milepost.plans.ingest import Ingestion
+from milepost.plans.releases import compare_releases
 from milepost.plans.resumable import load_by_delivery
+from milepost.quality import reconciliation
 from milepost.quality.keys import audit_keys
 from milepost.reports import star as star_reports
 from milepost.runtime.session import build_session
@@ -46,13 +50,24 @@ STAR_REPORTS = {
 def profile_landing(spark: SparkSession, options: Options) -> None:
     """Profile every domain in a landing folder, or one."""
     landing = LandingFolder(spark, options.raw, _csv_format(options))
-    _show(profile.profile_landing(landing, options.dataset, options.output).overview())
+    found = profile.profile_landing(landing, options.dataset, options.output, options.guess_dates)
+    _show(found.overview())
+
+
+def distributions(spark: SparkSession, options: Options) -> None:
+    """Show the most frequent values and the histogram of landed columns."""
+    landing = LandingFolder(spark, options.raw, _csv_format(options))
+    choice = (options.dataset, options.column, options.top, options.bins)
+    found = profile.column_distributions(landing, *choice)
+    _show(found.orderBy("dataset_name", "column_name", "kind", "item_no"), options.output)
 
 
 def profile_files(spark: SparkSession, options: Options) -> None:
     """Profile CSV files, folders or globs under names of your choice."""
     paths, csv_format = dict(options.datasets), _csv_format(options)
-    found = profile.profile_files(spark, paths, options.output, csv_format, options.max_rows)
+    found = profile.profile_files(
+        spark, paths, options.output, csv_format, options.max_rows, options.guess_dates
+    )
     _show(found.overview())
 
 
@@ -78,7 +93,9 @@ def watch(spark: SparkSession, options: Options) -> None:
 def load_gold(spark: SparkSession, options: Options) -> None:
     """Build and publish gold from stored silver."""
     store = TableStore(spark, options.gold)
-    everything = flow.with_date_formats(silver_sources(spark, options.silver), options.date_format)
+    everything = _dates(options).standardize(silver_sources(spark, options.silver))
+    if options.guess_dates:
+        _show(describe_dates(everything))
     period = (options.since, options.before)
     sources = delivered(everything, *period)
     if options.extend_dimensions:
@@ -90,6 +107,8 @@ def load_gold(spark: SparkSession, options: Options) -> None:
             gold.refresh_facts(store, sources).require_published()
         case "append":
             gold.append_deliveries(store, everything, *period).require_published()
+        case "quarterly":
+            quarantine.append_with_new_members(store, delivered(everything, before=options.before))
         case "by-delivery":
             gold.create_tables(store)
             gold.seed_dimensions(store, sources)
@@ -104,7 +123,7 @@ def load_gold(spark: SparkSession, options: Options) -> None:
 def run(spark: SparkSession, options: Options) -> None:
     """Ingest the landing folder and rebuild gold from it."""
     store = TableStore(spark, options.gold)
-    flow.raw_to_gold(_ingestion(spark, options), store, options.date_format).require_published()
+    flow.raw_to_gold(_ingestion(spark, options), store, _dates(options)).require_published()
     _show_gold(store)
 
 
@@ -114,6 +133,28 @@ def merge(spark: SparkSession, options: Options) -> None:
     merges.merge_current(TableStore(spark, options.store), sources)
 
 
+def withdraw(spark: SparkSession, options: Options) -> None:
+    """Take a delivery out of the merged accidents, restoring the versions that it replaced."""
+    accidents = silver_sources(spark, options.silver)[ACCIDENTS.name]
+    with TableStore(spark, options.store).transaction() as changes:
+        merges.withdraw_delivery(changes, accidents, options.delivery)
+        changes.commit()
+
+
+def reconcile(spark: SparkSession, options: Options) -> None:
+    """Account for every landed file in silver and gold; those that don't add up come first."""
+    landing = LandingFolder(spark, options.raw, _csv_format(options))
+    files = reconciliation.reconcile(landing, options.silver)
+    _show(files.orderBy(~reconciliation.is_unbalanced(), "source_relative_path"), options.output)
+
+
+def compare(spark: SparkSession, options: Options) -> None:
+    """Store the rows and keys that differ between two gold stores."""
+    stores = (TableStore(spark, root).snapshot() for root in (options.old, options.new))
+    totals = compare_releases(*map(gold.read_tables, stores), TableStore(spark, options.findings))
+    _show(totals.orderBy("table_name", "mes_ano"))
+
+
 def admit(spark: SparkSession, options: Options) -> None:
     """Load the accidents whose place is known, and hold back the others until it is."""
     store = TableStore(spark, options.store)
@@ -137,7 +178,11 @@ def compact(spark: SparkSession, options: Options) -> None:
 def export_gold(spark: SparkSession, options: Options) -> None:
     """Copy published gold to the catalog or, given a URL, to a database."""
     star = gold.read_tables(TableStore(spark, options.gold).snapshot())
-    export.export_star(_warehouse(spark, options), star, options.facts_only)
+    if options.append:
+        for name, count in export.append_star(_warehouse(spark, options), star).items():
+            print(f"{name}: {count} rows sent")
+    else:
+        export.export_star(_warehouse(spark, options), star, options.facts_only)
 
 
 def import_dimensions(spark: SparkSession, options: Options) -> None:
@@ -187,6 +232,9 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--clean-all", action="store_true", help="clean the current feeds too")
         if {"silver", "gold"} <= set(folders):
             sub.add_argument("--date-format", action="append", default=[], help="e.g. dd/MM/yyyy")
+            sub.add_argument("--day-first", action="store_true", help="where guessing can't tell")
+        if {"silver", "gold"} <= set(folders) or job in (profile_landing, profile_files):
+            sub.add_argument("--guess-dates", action="store_true", help="accept any date format")
         return sub
 
     sub = command("profile", profile_landing, "raw")
@@ -198,6 +246,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-rows", type=int, help="only each dataset's first records")
     sub.add_argument("--output", help="folder for the CSV reports")
 
+    sub = command("distributions", distributions, "raw")
+    sub.add_argument("--dataset", help="only this domain")
+    sub.add_argument("--column", help="only this column")
+    sub.add_argument("--top", type=int, default=10, help="how many frequent values")
+    sub.add_argument("--bins", type=int, default=30)
+    sub.add_argument("--output", help="new Parquet folder for the whole result")
+
     sub = command("ingest", ingest, "raw", "silver", "metadata")
     sub.add_argument("--load-no", type=int, default=1, help="stored with the rows")
     only = sub.add_mutually_exclusive_group()
@@ -209,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--interval", help="keep running and look this often, e.g. '5 minutes'")
 
     sub = command("gold", load_gold, "silver", "gold")
-    modes = ["full", "facts", "append", "by-delivery", "quarantine"]
+    modes = ["full", "facts", "append", "quarterly", "by-delivery", "quarantine"]
     sub.add_argument("--mode", choices=modes, default="full")
     sub.add_argument("--extend-dimensions", action="store_true", help="first add unseen members")
     sub.add_argument("--since", help="first delivery date to load")
@@ -218,12 +273,21 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", run, "raw", "silver", "metadata", "gold")
     sub = command("merge", merge, "silver", "store")
     sub.add_argument("--since", help="first delivery date to merge")
+    sub = command("withdraw", withdraw, "silver", "store")
+    sub.add_argument("delivery", help="the delivery date to take out")
+    sub = command("reconcile", reconcile, "raw", "silver")
+    sub.add_argument("--output", help="new Parquet folder for the whole result")
+    command("compare", compare, "old", "new", "findings")
     command("admit", admit, "silver", "store")
     command("audit", audit, "gold")
     command("compact", compact, "gold")
 
     exporting = command("export", export_gold, "gold")
-    exporting.add_argument("--facts-only", action="store_true")
+    only = exporting.add_mutually_exclusive_group()
+    only.add_argument("--facts-only", action="store_true", help="replace only the facts")
+    only.add_argument("--append", action="store_true", help="send only the rows that are missing")
+    exporting.add_argument("--bounded-text", action="store_true", help="create VARCHAR columns")
+    parser.set_defaults(bounded_text=False)
     for sub in (exporting, command("import-dimensions", import_dimensions, "gold")):
         sub.add_argument("namespace", help="catalog database or database schema")
         sub.add_argument("--jdbc-url")
@@ -271,6 +335,10 @@ def _csv_format(options: Options) -> CsvFormat:
     return CsvFormat(options.separator, options.encoding)
 
 
+def _dates(options: Options) -> DateReading:
+    return DateReading(options.date_format, options.guess_dates, not options.day_first)
+
+
 def _ingestion(spark: SparkSession, options: Options) -> Ingestion:
     folders = (options.raw, options.silver, options.metadata)
     aliases = CURRENT_FEED_ALIASES if options.clean_all else {}
@@ -283,7 +351,8 @@ def _warehouse(spark: SparkSession, options: Options) -> Database | CatalogSchem
         return CatalogSchema(spark, options.namespace)
     text = Path(options.jdbc_properties).read_text("utf-8") if options.jdbc_properties else ""
     lines = (line for line in text.splitlines() if "=" in line and not line.startswith("#"))
-    return Database(spark, options.jdbc_url, options.namespace, dict(map(_pair, lines)))
+    connection = (options.jdbc_url, options.namespace, dict(map(_pair, lines)))
+    return Database(spark, *connection, bounded_text=options.bounded_text)
 
 
 def _show(rows: DataFrame, output: str | None = None) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from milepost.domains import ACCIDENT_COUNTS, DOMAINS
-from milepost.functions.duckdb_sql import day, integers, total, union
+from milepost.functions.duckdb_sql import bigint, day, filled, integers, same, total, union
 from milepost.history.duckdb_sql import CURRENT
 from milepost.quality.duckdb_sql import breaks
 from milepost.quality.limits import limits_of
@@ -18,8 +18,8 @@ from milepost.star.duckdb_sql import (
     facts,
     sources,
 )
-from milepost.star.model import FACTS, TABLES
-from milepost.star.schema import Fact, Table
+from milepost.star.model import DATE, DIMENSIONS, FACTS, LOCALITY, TABLES
+from milepost.star.schema import Dimension, Fact, Table
 
 
 def unresolved(table: Table) -> str:
@@ -142,12 +142,26 @@ LEFT JOIN (
     SELECT nullif(chv_localidade, '') AS key, min(reference_date) AS arrived
     FROM localidade GROUP BY key) ON nullif(chv_localidade, '') IS NOT DISTINCT FROM key"""
 
-MERGED_ACCIDENTS = f"""
-SELECT num_acidente, row_id, reference_date, chv_localidade,
-    {day("data_acidente")} AS data_acidente, {integers(ACCIDENT_COUNTS)},
-    min(reference_date) OVER (PARTITION BY num_acidente) AS first_delivery
-FROM acidentes WHERE num_acidente IS NOT NULL
-QUALIFY row_id = max(row_id) OVER (PARTITION BY num_acidente)"""
+
+def _merged_accidents(condition: str) -> str:
+    return f"""
+    SELECT num_acidente, row_id, reference_date, chv_localidade,
+        {day("data_acidente")} AS data_acidente, {integers(ACCIDENT_COUNTS)},
+        min(reference_date) OVER (PARTITION BY num_acidente) AS first_delivery
+    FROM acidentes WHERE num_acidente IS NOT NULL AND {condition}
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY num_acidente)"""
+
+
+MERGED_ACCIDENTS = _merged_accidents("true")
+
+ACCIDENTS_AFTER_WITHDRAWAL = f"""
+WITH withdrawn AS (SELECT DISTINCT reference_date FROM acidentes ORDER BY 1 DESC LIMIT 1 OFFSET 1)
+SELECT o.num_acidente,
+    CASE WHEN n.row_id IS NULL THEN 'deleted' WHEN n.row_id = o.row_id THEN 'kept'
+        ELSE 'restored' END AS outcome,
+    o.row_id AS old_row_id, n.* EXCLUDE (num_acidente)
+FROM ({MERGED_ACCIDENTS}) o
+LEFT JOIN ({_merged_accidents("reference_date NOT IN (FROM withdrawn)")}) n USING (num_acidente)"""
 
 MERGED_VICTIMS = f"""WITH {CURRENT}
 SELECT row_id, num_acidente, reference_date, tp_envolvido, gravidade_lesao,
@@ -159,3 +173,96 @@ SELECT row_number() OVER (ORDER BY added_in, {LOCALITY_ORDER})::INT AS pk_locali
 FROM (
     SELECT {LOCALITY_MEMBER}, min(reference_date[1:4]) AS added_in
     FROM localidade GROUP BY ALL)"""
+
+
+def _exported(table: Table) -> str:
+    first_run = "if(reference_date < '20230701', 1, 2)" if isinstance(table, Fact) else "1"
+    keys = " + ".join(f"{name}::BIGINT" for name in table.columns if name.startswith("pk_"))
+    nulls = " + ".join(f"({name} IS NULL)::INT" for name in table.columns)
+    published = f"""SELECT * REPLACE (row_number() OVER (ORDER BY {table.key}) AS {table.key})
+        FROM {table.name}_fit WHERE NOT {unresolved(table)}"""
+    return f"""
+    SELECT run_no::INT AS run_no, '{table.name}' AS table_name,
+        count(*) FILTER (first_run = run_no) AS sent_rows, count(first_run) AS stored_rows,
+        {total("keys")} AS key_sum, {total("n_nulls")} AS null_count
+    FROM range(1, 4) runs(run_no)
+    LEFT JOIN (
+        SELECT {first_run} AS first_run, {keys} AS keys, {nulls} AS n_nulls FROM ({published})
+    ) ON first_run <= run_no
+    GROUP BY run_no"""
+
+
+APPENDED_EXPORTS = f"""WITH {fitting_star()}
+SELECT unnest(['database', 'catalog']) AS target, * FROM ({union(map(_exported, TABLES))})"""
+
+
+def _contents(table: Table, suffix: str) -> str:
+    """Each row's content as text, with that of its members in place of their keys."""
+    members = table.dimensions if isinstance(table, Fact) else ()
+    values = [name for each in (table, *members) for name in each.columns if name[:3] != "pk_"]
+    joins = " ".join(f"LEFT JOIN {each.name}{suffix} USING ({each.key})" for each in members)
+    content = ", ".join([*values, *(f"{each.key} IS NULL" for each in members)])
+    return f"""
+    SELECT '{table.name}' AS table_name, {"mes_ano" if members else "NULL::INT"} AS mes_ano,
+        json_array({content})::VARCHAR AS content, {suffix == ""} AS is_new,
+        {"NULL::INT" if members else table.key} AS member_key
+    FROM {table.name}{suffix} {joins}"""
+
+
+RELEASE_DIFFERENCES = f"""WITH {EARLY_DIMENSIONS}, {facts("_early")}, {STAR}
+SELECT table_name, mes_ano, {total("o")} AS old_rows, {total("n")} AS new_rows,
+    {total("greatest(n - o, 0)")} AS added_rows, {total("greatest(o - n, 0)")} AS removed_rows,
+    count(*) FILTER (moved) AS rekeyed_rows
+FROM (
+    SELECT table_name, mes_ano, count(*) FILTER (NOT is_new) AS o, count(*) FILTER (is_new) AS n,
+        min(member_key) != max(member_key) AS moved
+    FROM ({union(_contents(table, suffix) for table in TABLES for suffix in ("_early", ""))})
+    GROUP BY table_name, mes_ano, content)
+GROUP BY ALL"""
+
+
+def _batched(domain: str) -> str:
+    """A domain's fitting rows, each with a text that sorts as its batch does."""
+    is_late = f"{domain == 'vitimas'} AND source_relative_path = max(source_relative_path) OVER ()"
+    return f"""{domain}_batched AS (
+        FROM (SELECT *, CASE WHEN {is_late} THEN '2' WHEN reference_date < '20230701' THEN '0'
+            ELSE '1' || reference_date END AS batch FROM {domain})
+        WHERE NOT {_oversized(domain, TABLES)})"""
+
+
+def _grown(dimension: Dimension, member: str) -> str:
+    order = ", ".join(field.name for field in dimension.attributes)
+    return f"""{dimension.name} AS (
+        SELECT row_number() OVER (ORDER BY since, {order})::INT AS {dimension.key}, *
+        FROM (SELECT {member}, min(batch) AS since FROM {dimension.domain}_batched GROUP BY ALL))"""
+
+
+def _appended(fact: Fact) -> str:
+    detail = fact.dimensions[2]
+    joins = " ".join(
+        f"JOIN {d.name} ON {same('s', d.name, d.natural_key)} AND {d.name}.since <= batch"
+        for d in fact.dimensions
+    )
+    return f"""
+    SELECT '{fact.name}' AS table_name,
+        row_number() OVER (ORDER BY batch, row_id, pk_localidade) AS pk_fato, num_acidente,
+        pk_tempo, pk_localidade, {detail.key} AS pk_detalhe
+    FROM (
+        SELECT batch, row_id, {bigint("num_acidente")} AS num_acidente,
+            {day("data_acidente")} AS data, nullif(chv_localidade, '') AS localidade,
+            {filled(detail.natural_key)}
+        FROM {"vehicles" if fact.parent else f"{fact.domain}_batched"}) s {joins}"""
+
+
+_MEMBERS = {DATE: f"{day('data_acidente')} AS data", LOCALITY: LOCALITY_MEMBER}
+QUARTERLY_FACT_KEYS = f"""
+WITH {", ".join(_batched(domain.name) for domain in DOMAINS)},
+{", ".join(_grown(each, _MEMBERS.get(each) or filled(each.natural_key)) for each in DIMENSIONS)},
+vehicles AS (
+    SELECT v.*, a.data_acidente, a.chv_localidade
+    FROM tipo_veiculo_batched v
+    LEFT JOIN (
+        FROM acidentes_batched QUALIFY row_id = min(row_id) OVER (PARTITION BY num_acidente, batch)
+    ) a ON {same("v", "a", ["num_acidente"])} AND a.batch <= v.batch
+    QUALIFY row_number() OVER (PARTITION BY v.row_id ORDER BY a.row_id) = 1)
+SELECT * FROM ({union(map(_appended, FACTS))})"""

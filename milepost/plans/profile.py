@@ -2,25 +2,58 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.operators.packed import pack
+from milepost.profiling.distributions import distributions
 from milepost.profiling.profile import Profile, build_profile
+from milepost.profiling.values import Values
+from milepost.runtime.scratch import stage_and_measure
 from milepost.runtime.threads import map_together
 from milepost.sources.csv_files import CsvFormat, read_csv
 from milepost.sources.landing import LandingFolder
 
+logger = logging.getLogger(__name__)
+
 
 def profile_landing(
-    landing: LandingFolder, dataset: str | None = None, output_dir: str | None = None
+    landing: LandingFolder,
+    dataset: str | None = None,
+    output_dir: str | None = None,
+    guess_dates: bool = False,
 ) -> Profile:
     """Profile every domain of a landing folder, or one. Reports are exported if asked for."""
     packed = landing.read(dataset).packed()
     if dataset is not None and not packed.schemas:
         raise FileNotFoundError(f"No files of {dataset} in {landing.path}")
-    return _exported(build_profile(packed), output_dir)
+    return _exported(build_profile(packed, guess_dates), output_dir)
+
+
+def column_distributions(
+    landing: LandingFolder,
+    dataset: str | None = None,
+    column: str | None = None,
+    top: int = 10,
+    bins: int = 30,
+) -> DataFrame:
+    """The most frequent values and the histogram of every landed column, or of those chosen.
+
+    A chosen column that has no values, or no numbers, is warned of.
+    """
+    values = Values.of(landing.read(dataset).packed(column)).staged()
+    found, seen = stage_and_measure(
+        distributions(values, top, bins), items=F.count("*"), bins=F.count("lower_edge")
+    )
+    where = f"{column or 'any column'} of {dataset or 'any dataset'}"
+    if not seen["items"]:
+        logger.warning("There are no values in %s", where)
+    elif column is not None and not seen["bins"]:
+        logger.warning("There are no numbers in %s, so there is no histogram", where)
+    return found
 
 
 def profile_files(
@@ -29,12 +62,14 @@ def profile_files(
     output_dir: str | None = None,
     csv_format: CsvFormat = CsvFormat(),
     max_rows: int | None = None,
+    guess_dates: bool = False,
 ) -> Profile:
     """Profile files, folders or globs under names of your choice, or only their first records."""
     tables = map_together(
         spark, lambda path: read_csv(spark, path, csv_format, max_rows), paths.values()
     )
-    return _exported(build_profile(pack(dict(zip(paths, tables, strict=True)))), output_dir)
+    packed = pack(dict(zip(paths, tables, strict=True)))
+    return _exported(build_profile(packed, guess_dates), output_dir)
 
 
 def _exported(profile: Profile, output_dir: str | None) -> Profile:

@@ -17,10 +17,13 @@ from milepost.domains import ACCIDENTS, LOCALITIES, VICTIMS, Sources, typed
 from milepost.operators.frames import stack
 from milepost.operators.packed import pack
 from milepost.plans import gold, merges, quarantine
-from milepost.plans.export import export_star
+from milepost.plans.export import append_star, export_star
+from milepost.plans.releases import compare_releases
 from milepost.plans.resumable import load_by_delivery
 from milepost.profiling.values import Values, rows_where
 from milepost.runtime.scratch import stage
+from milepost.runtime.threads import map_together
+from milepost.sinks.catalog import CatalogSchema, trial_schema
 from milepost.sinks.database import Database
 from milepost.sinks.embedded import embedded_database
 from milepost.sinks.store import Snapshot, TableStore, open_store
@@ -31,7 +34,7 @@ from milepost.sources.deliveries import (
     read_domain,
     read_domains,
 )
-from milepost.star.facts import build_star
+from milepost.star.facts import Tables, build_star
 from milepost.star.model import ACCIDENT_FACT, FACTS, LOCALITY, TABLES
 from milepost.star.schema import Table
 
@@ -78,6 +81,38 @@ def gold_facts_append(
     return fact_keys(store.snapshot())
 
 
+def gold_append_with_new_members(
+    spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END
+) -> DataFrame:
+    """Run the quarterly load up to ``cutoff``, and then after each later delivery.
+
+    The last victim file is held back until the end, as a late file would be.
+    """
+    sources, store = read_domains(spark, data_dir), open_store(spark)
+    victims, path = sources[VICTIMS.name], F.col("source_relative_path")
+    on_time = {**sources, VICTIMS.name: victims.where(path != victims.agg(F.max(path)).first()[0])}
+    for before in [*delivery_dates(*delivered(on_time, since=cutoff).values()), None]:
+        quarantine.append_with_new_members(store, delivered(on_time, before=before))
+    quarantine.append_with_new_members(store, sources)
+    return fact_keys(store.snapshot())
+
+
+def gold_release_diff(
+    spark: SparkSession, data_dir: str, cutoff: str = INITIAL_LOAD_END
+) -> DataFrame:
+    """What a full refresh would change in gold as it stood at ``cutoff``, both built unchecked."""
+    sources = read_domains(spark, data_dir)
+
+    def release(before: str | None) -> Tables:
+        star = build_star(FACTS, delivered(sources, before=before))
+        with open_store(spark).transaction() as changes:
+            map_together(spark, lambda each: changes.replace(each.name, star[each.name]), TABLES)
+            changes.commit()
+        return gold.read_tables(changes)
+
+    return compare_releases(*map_together(spark, release, [cutoff, None]), open_store(spark))
+
+
 def gold_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load accident facts by delivery, stop half-way with one written but not recorded, restart."""
     sources, store = read_domains(spark, data_dir, ACCIDENTS, LOCALITIES), open_store(spark)
@@ -128,13 +163,75 @@ def gold_database_load(
         return stage(profile.withColumnRenamed("dataset_name", "table_name"))
 
 
+def jdbc_append_sink(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    cutoff: str = INITIAL_LOAD_END,
+) -> DataFrame:
+    """Append gold to a database and the catalog: its facts until ``cutoff``, then all of it twice.
+
+    Returns what each run sent and what the target then held. Without a ``database``, a local
+    session uses one inside its own process.
+    """
+    star = quarantine.fitting_star(read_domains(spark, data_dir))
+    early = {**star, **delivered({fact.name: star[fact.name] for fact in FACTS}, before=cutoff)}
+
+    def run(target: Database | CatalogSchema, run_no: int, offered: Tables) -> DataFrame:
+        sent = append_star(target, offered)
+        figures = (
+            target.read(table).selectExpr(
+                f"'{'database' if isinstance(target, Database) else 'catalog'}' AS target",
+                f"{run_no} AS run_no",
+                f"'{table.name}' AS table_name",
+                f"{sent[table.name]}L AS sent_rows",
+                "count(*) AS stored_rows",
+                f"{_key_sum(table)} AS key_sum",
+                " + ".join(f"count_if({n} IS NULL)" for n in table.columns) + " AS null_count",
+            )
+            for table in TABLES
+        )
+        return stage(stack(figures))
+
+    def three_runs(target: Database | CatalogSchema) -> DataFrame:
+        return stack(run(target, *offer) for offer in enumerate([early, star, star], start=1))
+
+    opened = contextlib.nullcontext(database) if database else embedded_database(spark, True)
+    with opened as relational, trial_schema(spark) as catalog:
+        return stack(map_together(spark, three_runs, [relational, catalog]))
+
+
 def accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accidents year by year into a table that holds each once, in its latest version."""
     store, accidents = open_store(spark), read_domain(spark, data_dir, ACCIDENTS)
     merges.merge_by_year(
         store, accidents, lambda changes, batch, _: merges.upsert_accidents(changes, batch)
     )
-    return store.read(merges.CURRENT_ACCIDENTS)
+    return store.read(merges.CURRENT_ACCIDENTS).drop("source_order")
+
+
+def delivery_withdrawal(
+    spark: SparkSession, data_dir: str, delivery: str | None = None
+) -> DataFrame:
+    """Merge all accidents, withdraw a delivery, and tell which were kept, restored or deleted.
+
+    By default that is the delivery before the latest, if there is one.
+    """
+    store, accidents = open_store(spark), read_domain(spark, data_dir, ACCIDENTS)
+    with store.transaction() as changes:
+        merges.upsert_accidents(changes, accidents)
+        changes.commit()
+        before = changes.read(merges.CURRENT_ACCIDENTS).select("num_acidente", "row_id")
+        for withdrawn in delivery_dates(accidents)[-2:-1] if delivery is None else [delivery]:
+            merges.withdraw_delivery(changes, accidents, withdrawn)
+            changes.commit()
+    after = store.read(merges.CURRENT_ACCIDENTS)
+    both = before.withColumnRenamed("row_id", "old_row_id").join(after, "num_acidente", "left")
+    return both.selectExpr(
+        "num_acidente",
+        "if(row_id IS NULL, 'deleted', if(row_id = old_row_id, 'kept', 'restored')) AS outcome",
+        "* EXCEPT (num_acidente, source_order)",
+    )
 
 
 def victim_replace_by_accident(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +248,7 @@ def victim_replace_by_accident(spark: SparkSession, data_dir: str) -> DataFrame:
     merges.merge_by_year(
         store, victims, lambda changes, batch, _: merges.replace_victims(changes, batch)
     )
-    return store.read(merges.CURRENT_VICTIMS)
+    return store.read(merges.CURRENT_VICTIMS).drop("source_order")
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +262,11 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(LOCALITY.name)
 
 
+def _key_sum(table: Table) -> str:
+    keys = (name for name in table.columns if name.startswith("pk_"))
+    return " + ".join(f"coalesce(sum({key}), 0)" for key in keys)
+
+
 def _refresh_twice(
     store: TableStore,
     refresh: Callable[[TableStore, Sources], gold.LoadReport],
@@ -177,7 +279,6 @@ def _refresh_twice(
     for run_no, inputs in enumerate([delivered(sources, before=cutoff), sources], start=1):
         report, stored = refresh(store, inputs), store.snapshot()
         for table in tables:
-            sums = (f"coalesce(sum({name}), 0)" for name in table.columns if name.startswith("pk_"))
             lines.append(
                 stored.read(table.name).selectExpr(
                     f"{run_no} AS run_no",
@@ -186,7 +287,7 @@ def _refresh_twice(
                     f"{report.null_key_rows.get(table.name, 0)}L AS null_key_rows",
                     f"{report.published} AS published",
                     "count(*) AS stored_rows",
-                    f"{' + '.join(sums)} AS key_sum",
+                    f"{_key_sum(table)} AS key_sum",
                 )
             )
     return stack(lines)

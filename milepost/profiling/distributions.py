@@ -11,7 +11,7 @@ from milepost.functions.sqltext import identifier
 from milepost.functions.text import MISSING_LABEL, null_if_missing, null_if_token
 from milepost.operators.joins import lookup, measured
 from milepost.operators.ordering import nulls_last, number_rows, top_per_group
-from milepost.profiling.values import Values
+from milepost.profiling.values import COLUMN_KEY, Values
 from milepost.runtime.scratch import stage
 
 
@@ -81,6 +81,15 @@ def histogram(values: Values, bins: int = 30) -> DataFrame:
     )
 
 
+def distributions(values: Values, top: int = 10, bins: int = 30) -> DataFrame:
+    """``most_frequent`` and ``histogram`` as one table, in rows of ``kind`` ``top`` and ``bin``."""
+    frequent = most_frequent(values, top).selectExpr("*", "'top' AS kind", "rank_no AS item_no")
+    binned = histogram(values, bins).selectExpr("*", "'bin' AS kind", "bin_no AS item_no")
+    return frequent.unionByName(binned, allowMissingColumns=True).select(
+        *COLUMN_KEY, "kind", "item_no", "value", "lower_edge", "upper_edge", "row_count"
+    )
+
+
 def drift(rows: DataFrame, period: str, names: Sequence[str]) -> DataFrame:
     """Per period and column: its missing share, values never seen before, and ``distance``.
 

@@ -87,18 +87,25 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, value) AS rank_no, value, coun
 FROM (SELECT {present("ind_veic_estrangeiro", NULL_TOKENS)} AS value FROM tipo_veiculo)
 GROUP BY value"""
 
-MOST_FREQUENT_VALUES = f"""WITH {CELLS}
-SELECT column_name,
-    row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, label)::INT AS rank_no,
+
+def most_frequent(condition: str) -> str:
+    """The ten most frequent values of the ``cells`` that meet a condition."""
+    return f"""
+SELECT dataset_name, column_name,
+    row_number() OVER (PARTITION BY dataset_name, column_name ORDER BY count(*) DESC, label)::INT
+        AS rank_no,
     label AS value, count(*) AS row_count
-FROM (SELECT *, coalesce(value, '<<NULL>>') AS label FROM cells WHERE dataset_name = 'acidentes')
-GROUP BY column_name, label
+FROM (SELECT *, coalesce(value, '<<NULL>>') AS label FROM cells WHERE {condition})
+GROUP BY dataset_name, column_name, label
 QUALIFY rank_no <= 10"""
 
-HISTOGRAMS = f"""WITH {CELLS},
-numbers AS (
+
+def histograms(condition: str) -> str:
+    """Thirty bins for the numbers among the ``cells`` that meet a condition."""
+    return f"""
+WITH numbers AS (
     SELECT dataset_name, column_name, {number("value")} AS x, count(*) AS n FROM cells
-    WHERE dataset_name IN ('acidentes', 'localidade') GROUP BY ALL),
+    WHERE {condition} GROUP BY ALL),
 bounds AS (
     SELECT dataset_name, column_name, min(x) - if(min(x) = max(x), 0.5, 0) AS low,
         max(x) + if(min(x) = max(x), 0.5, 0) AS high
@@ -112,6 +119,13 @@ SELECT dataset_name, column_name, bin_no, lower_edge, upper_edge,
 FROM bins JOIN numbers USING (dataset_name, column_name)
 GROUP BY ALL"""
 
+
+MOST_FREQUENT_VALUES = f"""WITH {CELLS}
+SELECT * EXCLUDE (dataset_name) FROM ({most_frequent("dataset_name = 'acidentes'")})"""
+
+HISTOGRAMS = f"""WITH {CELLS}
+SELECT * FROM ({histograms("dataset_name IN ('acidentes', 'localidade')")})"""
+
 DELIVERY_DRIFT = f"""WITH {CELLS},
 shares AS (
     SELECT reference_date, column_name, value,

@@ -63,16 +63,17 @@ class Profile:
         map_together(self.columns.sparkSession, write, reports)
 
 
-def build_profile(packed: Packed) -> Profile:
+def build_profile(packed: Packed, guess_dates: bool = False) -> Profile:
     """Profile the datasets in two passes: one over their values, one over their whole rows."""
     values, sizes = run_together(
         packed.rows.sparkSession,
         Values.of(packed).staged,
         lambda: stage(summaries.duplicate_counts(packed)),
     )
+    types = summaries.likely_types(values, guess_dates)
     columns = (
         summaries.null_counts(values)
-        .join(summaries.likely_types(values).drop("row_count", "numeric_count"), COLUMN_KEY)
+        .join(types.drop("row_count", "numeric_count"), COLUMN_KEY)
         .join(summaries.number_statistics(values), COLUMN_KEY)
         .join(values.columns, COLUMN_KEY)
         .join(sizes, "dataset_name")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.cleaning.date_formats import with_any_date
 from milepost.functions.dates import as_date
 from milepost.functions.numbers import as_number, percentage
 from milepost.functions.text import MISSING_TOKENS, null_if_token_sql
@@ -46,12 +49,18 @@ def null_counts(values: Values) -> DataFrame:
     )
 
 
-def likely_types(values: Values) -> DataFrame:
-    """Whether each column probably holds numbers, dates or categories."""
+def likely_types(values: Values, guess_dates: bool = False) -> DataFrame:
+    """Whether each column probably holds numbers, dates or categories.
+
+    Dates are ISO ones, or with ``guess_dates`` any that a load with guessed formats could read.
+    """
+    if guess_dates:
+        values = replace(values, rows=with_any_date(values.rows, "value", "day"))
+    day = F.col("day") if guess_dates else as_date("value")
     counts = values.per_column(
         row_count=F.sum("frequency"),
         numeric_count=rows_where(as_number("value").isNotNull()),
-        date_count=rows_where(as_date("value").isNotNull()),
+        date_count=rows_where(day.isNotNull()),
     )
     enough = F.greatest(F.col("row_count") * TYPE_THRESHOLD_PCT, F.lit(1))
     return counts.withColumn(
@@ -80,8 +89,12 @@ def of_datasets_with_numbers(statistics: DataFrame) -> DataFrame:
 
 
 def duplicate_counts(packed: Packed) -> DataFrame:
-    """Per dataset: its size, and the rows that repeat an earlier one, all missing values equal."""
-    content = F.expr(f"transform(cells, cell -> {null_if_token_sql('cell', MISSING_TOKENS)})")
+    """Per dataset: its size, and the rows that repeat an earlier one, all missing values equal.
+
+    Rows are compared by a SHA-256 digest, so their long texts stay out of the shuffle.
+    """
+    cells = F.expr(f"transform(cells, cell -> {null_if_token_sql('cell', MISSING_TOKENS)})")
+    content = F.unhex(F.sha2(F.to_json(cells), 256))
     counts = (
         packed.rows.select("dataset_no", content.alias("content"))
         .groupBy("dataset_no", "content")

@@ -98,7 +98,8 @@ class Values:
     def per_column(self, **aggregates: Column) -> DataFrame:
         """Aggregate each column's values. A column without rows has one null of frequency 0."""
         none = self.columns.selectExpr("slot", "string(NULL) AS value", "0L AS frequency")
-        return self.with_names(self.rows.unionByName(none).groupBy("slot").agg(*named(aggregates)))
+        rows = self.rows.unionByName(none, allowMissingColumns=True)
+        return self.with_names(rows.groupBy("slot").agg(*named(aggregates)))
 
     def with_names(self, by_slot: DataFrame) -> DataFrame:
         """Put the dataset and column names first, in place of ``slot``."""

@@ -69,7 +69,8 @@ FROM localidade"""
 TYPED_LOCALITIES = f"SELECT {LOCALITY_MEMBER} FROM localidade"
 
 VICTIM_PROFILES = f"SELECT DISTINCT {filled(VICTIM_ATTRIBUTES)} FROM vitimas"
-SORTED_VICTIM_PROFILES = f"{VICTIM_PROFILES} ORDER BY ALL"
+SORTED_VICTIM_PROFILES = f"""
+SELECT row_number() OVER (ORDER BY profile) AS position, * FROM ({VICTIM_PROFILES}) profile"""
 
 LOCALITY_KEYS = f"""WITH {STAR}
 SELECT pk_localidade, localidade, ano_ref, mes_ref FROM dim_localidade"""

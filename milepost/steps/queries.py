@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from milepost.functions import paths, text
 from milepost.functions.numbers import as_number
 from milepost.operators.dedup import first_per_key
 from milepost.operators.frames import project, stack
-from milepost.operators.ordering import nulls_last, number_by_position, preview
+from milepost.operators.ordering import nulls_last, number_by_position, number_rows, preview
 from milepost.operators.packed import pack
 from milepost.plans import gold
 from milepost.plans.export import export_star
@@ -34,7 +32,7 @@ from milepost.quality.keys import audit_keys, count_rows
 from milepost.quality.limits import audit_limits
 from milepost.runtime.scratch import scratch_path, stage
 from milepost.runtime.threads import map_together
-from milepost.sinks.catalog import CatalogSchema
+from milepost.sinks.catalog import trial_schema
 from milepost.sinks.store import open_store
 from milepost.sources.deliveries import INITIAL_LOAD_END, delivered, read_domain, read_domains
 from milepost.star import model
@@ -122,9 +120,9 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct victim profiles in the order in which they get their keys."""
+    """The distinct victim profiles with their ``position`` in the order of their keys."""
     profiles = distinct_rows(spark, data_dir)
-    return profiles.orderBy(*nulls_last(profiles.columns))
+    return number_rows(profiles, nulls_last(profiles.columns), "position")
 
 
 def dimension_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,10 +244,7 @@ def _fitting_gold(spark: SparkSession, data_dir: str, before: str | None = None)
 
 def _through_catalog(spark: SparkSession, stars: list[Tables]) -> DataFrame:
     """Load each star in turn into a database that exists only for this trial."""
-    schema = CatalogSchema(spark, f"trial_{uuid.uuid4().hex}", scratch_path(spark, "catalog"))
-    try:
+    with trial_schema(spark) as schema:
         for star in stars:
             export_star(schema, star)
         return stage(count_rows({table.name: schema.read(table) for table in model.TABLES}))
-    finally:
-        spark.sql(f"DROP DATABASE IF EXISTS {schema.namespace} CASCADE")

@@ -3,20 +3,22 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from milepost.plans import gold, quarantine
-from milepost.plans.flow import with_date_formats
+from milepost.cleaning.date_formats import DateReading
+from milepost.plans import gold, quarantine, releases
 from milepost.plans.resumable import load_by_delivery, unresolved_of
 from milepost.quality.keys import UnresolvedKeys, audit_keys, require_resolved_keys
 from milepost.sinks.store import TableStore
 from milepost.sources.deliveries import delivered
-from milepost.star.model import ACCIDENT_FACT, DIMENSIONS, FACTS, TABLES
+from milepost.star.model import ACCIDENT_FACT, DATE, DIMENSIONS, FACTS, TABLES
 from tests.builders import FIRST, SECOND, example_sources, texts, tuples
 
 ORPHAN_VEHICLE = {"num_acidente": "99", "tipo_veiculo": "MOTO", "ind_veic_estrangeiro": "NAO"}
 MISDATED_VICTIM = {"data_acidente": "2023-03-01", "chv_localidade": "L1"}
 LONG_STATE = {"chv_localidade": "L3", "uf": "ABC"}
 HUGE_COUNT = {"chv_localidade": "L1", "qtde_obitos": "3e9"}
+LATE_ACCIDENT = {"num_acidente": "8", "chv_localidade": "L1", "source_relative_path": "late.csv"}
 
 
 def contents(store, tables=TABLES):
@@ -218,7 +220,89 @@ def test_the_key_audit_finds_repeated_and_dangling_keys(published):
 
 
 def test_further_date_formats_can_be_let_in(spark):
-    sources = with_date_formats(
-        {"a": texts(spark, data_acidente=["02/01/2023", "x"])}, ["dd/MM/yyyy"]
+    days = {"a": texts(spark, data_acidente=["02/01/2023", "x"])}
+    assert tuples(DateReading(["dd/MM/yyyy"]).standardize(days)["a"]) == [("2023-01-02",), ("x",)]
+
+
+def test_day_first_files_are_reported_and_give_the_same_star_if_guessed(spark, store, published):
+    day_first = F.regexp_replace("data_acidente", "(.+)-(.+)-(.+)", "$3/$2/$1")
+    sources = dict(example_sources(spark))
+    for name in ("acidentes", "vitimas"):
+        sources[name] = sources[name].withColumn("data_acidente", day_first)
+    assert gold.refresh_all(store, sources).unreadable_dates == {"acidentes": 4, "vitimas": 4}
+
+    quarantine.refresh_with_quarantine(store, sources, DateReading(guess=True, month_first=False))
+    assert contents(store) == contents(published)
+    formats = store.read(quarantine.DATE_FORMATS)
+    assert tuples(formats, "file_format", "unreadable_dates") == [("dd/MM/yyyy", 1)] * 2
+
+
+@pytest.mark.parametrize(
+    "refresh, keys", [(gold.refresh_all, (1, 1, 1)), (gold.refresh_facts, (4, 1, 3))]
+)
+def test_a_refresh_replaces_a_full_store_by_less(spark, store, refresh, keys):
+    sources = dict(example_sources(spark))
+    gold.refresh_all(store, sources).require_published()
+    for fact in FACTS:
+        sources[fact.domain] = sources[fact.domain].where("num_acidente = '3'")
+    refresh(store, sources).require_published()
+    day, place, profile = keys
+    assert contents(store, FACTS) == {
+        "fato_acidente": [(1, 3, day, place, 1, 1, 0, 1, 1, None)],
+        "fato_vitima": [(1, 3, day, place, profile, False, False)],
+        "fato_veiculo_acidente": [(1, 3, day, place, 1, 1)],
+    }
+    assert store.read(DATE.name).count() == day
+
+
+def test_a_late_file_of_a_known_delivery_is_appended_once(spark, store, caplog):
+    everything = example_sources(spark, acidentes=[LATE_ACCIDENT])
+    gold.seed_dimensions(store, everything)
+    gold.refresh_facts(store, example_sources(spark))
+    assert gold.append_deliveries(store, everything).built_rows["fato_acidente"] == 1
+    grown = example_sources(spark, acidentes=[LATE_ACCIDENT] * 2)
+    assert gold.append_deliveries(store, grown).built_rows["fato_acidente"] == 0
+    assert "late.csv, have changed" in caplog.text
+    stored = tuples(store.read("fato_acidente"), "pk_fato_acidente", "num_acidente")
+    assert stored[4:] == [(5, 1), (6, 8)]
+
+
+def test_the_other_incremental_loads_take_late_files_too(spark, store):
+    everything = example_sources(spark, acidentes=[LATE_ACCIDENT])
+    gold.seed_dimensions(store, everything, ACCIDENT_FACT.dimensions)
+    for sources in (example_sources(spark), everything, everything):
+        load_by_delivery(store, ACCIDENT_FACT, sources)
+        quarantine.load_when_place_is_known(store, sources)
+    for table in (ACCIDENT_FACT.name, quarantine.LOADED_ACCIDENTS):
+        assert tuples(store.read(table), "row_id")[-2:] == [(4,), (5,)]
+
+
+def test_the_quarterly_load_changes_no_stored_row_and_a_rerun_adds_none(spark, store, published):
+    quarantine.append_with_new_members(store, example_sources(spark))
+    late = {"source_relative_path": "late.csv"}
+    everything = example_sources(
+        spark,
+        acidentes=[LATE_ACCIDENT, HUGE_COUNT | late],
+        localidade=[{"chv_localidade": "L1"} | late],
+        tipo_veiculo=[ORPHAN_VEHICLE | late],
     )
-    assert tuples(sources["a"]) == [("2023-01-02",), ("x",)]
+    set_aside = quarantine.append_with_new_members(store, everything)
+    assert set_aside == {"acidentes": 1, "vitimas": 0, "tipo_veiculo": 1, "localidade": 0}
+    assert not any(quarantine.append_with_new_members(store, everything).values())
+    now = contents(store)
+    assert all(now[name][: len(rows)] == rows for name, rows in contents(published).items())
+    assert [row[:5] for row in now["fato_acidente"][5:]] == [(6, 8, 4, 1, 4), (7, 8, 4, 4, 4)]
+
+
+def test_a_comparison_of_releases_stores_changed_rows_and_moved_keys(published, store):
+    old = gold.read_tables(published.snapshot())
+    shifted = {
+        name: rows.where("pk_tempo != 1").withColumn("pk_tempo", F.col("pk_tempo") - 1)
+        for name, rows in old.items()
+        if "pk_tempo" in rows.columns
+    }
+    totals = releases.compare_releases(old, old | shifted, store)
+    assert tuples(totals.where("table_name = 'dim_tempo'")) == [("dim_tempo", None, 4, 3, 0, 1, 3)]
+    assert tuples(store.read(releases.key_map_of(DATE))) == [(1, None), (2, 1), (3, 2), (4, 3)]
+    changed = store.read(releases.changes_of(ACCIDENT_FACT))
+    assert tuples(changed, "num_acidente", "pk_tempo", "removed_rows") == [(2, -1, 1)] * 2

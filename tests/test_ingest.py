@@ -9,9 +9,10 @@ import pytest
 from milepost.cleaning.rules import CURRENT_FEED_ALIASES
 from milepost.functions.paths import LINEAGE_COLUMNS
 from milepost.plans.ingest import Ingestion, IngestReport
+from milepost.quality.reconciliation import is_unbalanced, reconcile
 from milepost.quality.silver import column_counts, file_counts
 from milepost.runtime.filesystem import folder_name
-from milepost.sources.silver import read_metadata, read_silver, stored_domains
+from milepost.sources.silver import alias_of, read_metadata, read_silver, stored_domains
 from tests.builders import tuples, write_files
 
 
@@ -147,7 +148,51 @@ def test_awkward_domain_and_column_names_are_stored(ingestion):
     land(ingestion, {f"{domain}_1.csv": ["UF;a.b `c`", "SP;1"], f"{domain}_2.csv": ["uf", "PR"]})
     ingestion.run()
     assert stored_domains(ingestion.spark, ingestion.silver_dir) == [domain]
-    assert silver(ingestion, domain, "uf", "a.b `c`") == [("PR", None), ("SP", "1")]
+    assert silver(ingestion, domain, "uf", "a.b `c`") == [("PR", None), (None, "1")]
+    assert silver(ingestion, domain, "UF", "a.b `c`") == [("SP", "1"), (None, None)]
+
+
+def test_no_name_hides_a_file(ingestion):
+    paths = [".h/dom_1.csv", "_old/dom_2.csv", "_x=1/dom_3.csv", "a:b/dom_4:5.csv", "dom_6.csv"]
+    land(ingestion, {path: ["a", path] for path in [*paths, "x/_dom_7.csv", "_2024.csv"]})
+    land(ingestion, {"dom_empty.csv": b""})
+    assert ingestion.run() == IngestReport({"_dom": 1, "dom": 5}, ["_2024.csv"])
+    assert silver(ingestion, "dom", "source_file_no", "source_relative_path", "a") == [
+        (no, path, path) for no, path in enumerate(paths, start=1)
+    ]
+    assert silver(ingestion, "_dom", "a") == [("x/_dom_7.csv",)]
+    assert ("dom_empty.csv", 0) in described(ingestion)
+    assert ingestion.landing.manifest().count() == 8
+
+
+def test_a_column_whose_name_is_taken_keeps_its_values_across_loads(ingestion):
+    land(ingestion, {"d_1.csv": ["load_no;Obs", "7;a", "8;b", ";c"]})
+    ingestion.run()
+    land(ingestion, {"d_2.csv": ["obs", "d"]})
+    ingestion.reload_files(["d_2.csv"], load_no=2)
+
+    assert silver(ingestion, "d", "load_no", alias_of("load_no"), "Obs") == [
+        (1, "7", "a"), (1, "8", "b"), (1, None, "c"), (2, None, None)
+    ]
+    assert silver(ingestion, "d", "obs")[:2] == [("d",), (None,)]
+    counts = column_counts(ingestion.spark, ingestion.silver_dir, ingestion.metadata_dir)
+    assert tuples(counts, "column_name", "null_count", "distinct_count") == [
+        ("Obs", 0, 3), ("load_no", 1, 2), ("obs", 0, 1)
+    ]
+
+
+def test_files_that_silver_has_not_followed_are_reported(ingestion, tmp_path, caplog):
+    land(ingestion, {"d_same.csv": ["a", "1"], "d_grown.csv": ["a", "1"], "d_gone.csv": ["a", "1"]})
+    ingestion.run()
+    now = {"d_same.csv": ["a", "1"], "d_grown.csv": ["a", "1", "2"], "d_new.csv": ["a", "1"]}
+    later = replace(ingestion, raw_dir=write_files(tmp_path / "later", now))
+    files = reconcile(later.landing, later.silver_dir).where(is_unbalanced())
+    assert tuples(files, "source_relative_path", "outcome", "record_count", "silver_rows") == [
+        ("d_gone.csv", "withdrawn", None, 1),
+        ("d_grown.csv", "silver_only", 2, 1),
+        ("d_new.csv", "silver_only", 1, 0),
+    ]
+    assert "counts of 3 files" in caplog.text
 
 
 def test_a_domain_can_never_stand_for_another_folder(spark):

@@ -9,7 +9,7 @@ import pytest
 from milepost.domains import ACCIDENTS
 from milepost.history import accidents as history
 from milepost.operators.packed import pack
-from milepost.plans.profile import profile_files, profile_landing
+from milepost.plans.profile import column_distributions, profile_files, profile_landing
 from milepost.profiling import distributions, sketches, summaries
 from milepost.profiling.inference import describe_types, infer_types, with_types
 from milepost.profiling.values import Values
@@ -186,3 +186,30 @@ def test_known_accidents_are_estimated_without_reading_old_deliveries(spark, sto
         ("1", 2023, 4, 3),
         ("2", 2023, 30_004, pytest.approx(30_002, rel=0.05)),
     ]
+
+
+def test_statistics_of_numbers_whose_squares_or_sums_would_overflow(spark):
+    columns = {"a": ["1e200", "1", "2"], "b": ["1.5e308"] * 3, "c": ["1e-200", "3e-200", "2e-200"]}
+    statistics = summaries.number_statistics(values(spark, **columns))
+    assert [row[1:] for row in tuples(statistics, "column_name", "mean", "std")] == [
+        pytest.approx(pair, rel=1e-12, abs=0)
+        for pair in [(1e200 / 3, 1e200 / 3**0.5), (1.5e308, 0), (2e-200, 1e-200)]
+    ]
+
+
+def test_the_profiler_tells_day_first_columns_only_if_asked(spark):
+    days = values(spark, day=["25/03/2024", "2024-03-26", "03/27/2024"])
+    types = [tuples(summaries.likely_types(days, on), "inferred_type") for on in (False, True)]
+    assert types == [[("string_or_categorical",)], [("probably_datetime",)]]
+
+
+def test_distributions_of_a_chosen_raw_column(spark, tmp_path, caplog):
+    files = {"d_1.csv": ["n;word", "1;a", "1;b", "5;"], "other_1.csv": ["n", "9"]}
+    landing = LandingFolder(spark, write_files(tmp_path, files))
+    found = column_distributions(landing, "d", "n", top=1, bins=2)
+    assert tuples(found, "kind", "item_no", "value", "upper_edge", "row_count") == [
+        ("bin", 1, None, 3.0, 2), ("bin", 2, None, 5.0, 1), ("top", 1, "1", None, 2)
+    ]
+    assert column_distributions(landing, "d", "word").count() == 3
+    assert column_distributions(landing, "d", "absent").isEmpty()
+    assert "no numbers in word of d" in caplog.text and "no values in absent of d" in caplog.text

@@ -44,6 +44,10 @@ EXPECTED = {
     plans.gold_database_load: plans_sql.EXPORTED_COLUMN_COUNTS,
     plans.gold_refresh_with_quarantine: plans_sql.QUARANTINE_OUTCOMES,
     plans.fact_quarantine_replay: plans_sql.ADMISSION_STATUS,
+    plans.gold_append_with_new_members: plans_sql.QUARTERLY_FACT_KEYS,
+    plans.gold_release_diff: plans_sql.RELEASE_DIFFERENCES,
+    plans.jdbc_append_sink: plans_sql.APPENDED_EXPORTS,
+    plans.delivery_withdrawal: plans_sql.ACCIDENTS_AFTER_WITHDRAWAL,
     plans.accident_upsert: plans_sql.MERGED_ACCIDENTS,
     plans.victim_replace_by_accident: plans_sql.MERGED_VICTIMS,
     plans.dimension_upsert: plans_sql.GROWN_LOCALITY_DIMENSION,
