@@ -13,7 +13,7 @@ from milepost.operators.frames import small_table
 from milepost.runtime.scratch import stage, stage_and_measure
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 # Positions are grouped into stretches of 2 ** 18, and at most this many stretches are collected.
 STRETCH_BITS = 18
@@ -38,12 +38,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int
     """
     placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
     staged, seen = stage_and_measure(placed, last=F.max("_place"))
-    range_no = f"int(shiftright(_place, {_ROW_BITS}))"
-    last_range = (seen["last"] or 0) >> _ROW_BITS
+    range_no = f"int(shiftright(_place, {ROW_BITS}))"
+    last_range = (seen["last"] or 0) >> ROW_BITS
     sizes = dict(staged.groupBy(F.expr(range_no)).count().collect()) if last_range else {}
     starts = itertools.accumulate((sizes.get(no, 0) for no in range(last_range)), initial=start)
     first_of_range = f"get(array({', '.join(f'{first}L' for first in starts)}), {range_no})"
-    number = F.expr(f"{first_of_range} + _place % {1 << _ROW_BITS}L")
+    number = F.expr(f"{first_of_range} + _place % {1 << ROW_BITS}L")
     return staged.select(number.alias(name), "*").drop("_place")
 
 

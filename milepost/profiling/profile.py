@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from milepost.profiling import summaries
 from milepost.profiling.values import COLUMN_KEY, Values
 from milepost.runtime.filesystem import folder_name
 from milepost.runtime.scratch import stage
-from milepost.runtime.threads import map_together, run_together
+from milepost.runtime.threads import map_together
 from milepost.sinks.files import write_report
 
 
@@ -64,12 +64,11 @@ class Profile:
 
 
 def build_profile(packed: Packed, guess_dates: bool = False) -> Profile:
-    """Profile the datasets in two passes: one over their values, one over their whole rows."""
-    values, sizes = run_together(
-        packed.rows.sparkSession,
-        Values.of(packed).staged,
-        lambda: stage(summaries.duplicate_counts(packed)),
-    )
+    """Profile the datasets in one pass, which counts both their values and their whole rows."""
+    counted = Values.of(packed, of_row=summaries.row_digest()).staged()
+    values = replace(counted, rows=counted.rows.where("slot >= 0"))
+    contents = counted.rows.where("slot < 0").selectExpr("-1 - slot", "frequency")
+    sizes = summaries.duplicate_counts(packed, contents.toDF("dataset_no", "count"))
     types = summaries.likely_types(values, guess_dates)
     columns = (
         summaries.null_counts(values)

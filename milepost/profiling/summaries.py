@@ -88,19 +88,21 @@ def of_datasets_with_numbers(statistics: DataFrame) -> DataFrame:
     return statistics.withColumn("_most", most).where("_most > 0").drop("_most")
 
 
-def duplicate_counts(packed: Packed) -> DataFrame:
-    """Per dataset: its size, and the rows that repeat an earlier one, all missing values equal.
+def row_digest() -> Column:
+    """Stands for a packed row, all missing values equal, so its long texts needn't be shuffled."""
+    cells = F.expr(f"transform(cells, cell -> {null_if_token_sql('cell', MISSING_TOKENS)})")
+    return F.sha2(F.to_json(cells), 256)
+
 
-    Rows are compared by a SHA-256 digest, so their long texts stay out of the shuffle.
+def duplicate_counts(packed: Packed, contents: DataFrame | None = None) -> DataFrame:
+    """Per dataset: its size, and the rows that repeat an earlier one.
+
+    ``contents`` can give the ``dataset_no`` and ``count`` of each ``row_digest``, if known.
     """
-    cells = F.expr(f"transform(cells, cell -> {null_if_token_sql('cell', MISSING_TOKENS)})")
-    content = F.unhex(F.sha2(F.to_json(cells), 256))
-    counts = (
-        packed.rows.select("dataset_no", content.alias("content"))
-        .groupBy("dataset_no", "content")
-        .count()
-        .groupBy("dataset_no")
-        .agg(F.sum("count").alias("row_count"), F.expr("sum(count - 1) AS duplicate_rows"))
+    if contents is None:
+        contents = packed.rows.groupBy("dataset_no", F.unhex(row_digest())).count()
+    counts = contents.groupBy("dataset_no").agg(
+        F.sum("count").alias("row_count"), F.expr("sum(count - 1) AS duplicate_rows")
     )
     datasets = small_table(
         packed.rows.sparkSession,

@@ -65,14 +65,25 @@ class Values:
 
     @classmethod
     def of(
-        cls, packed: Packed, missing: Sequence[str] = MISSING_TOKENS, counted: bool = True
+        cls,
+        packed: Packed,
+        missing: Sequence[str] = MISSING_TOKENS,
+        counted: bool = True,
+        of_row: Column | None = None,
     ) -> Values:
-        """One row per distinct value; or, if not ``counted``, one per cell and no shuffle."""
+        """One row per distinct value; or, if not ``counted``, one per cell and no shuffle.
+
+        A text ``of_row`` is counted in the same pass, in the slot ``-1 - dataset_no``.
+        """
         firsts = itertools.accumulate(map(len, packed.schemas.values()), initial=0)
         first = f"get(array({', '.join(map(str, firsts))}), dataset_no) AS first"
         # No array is empty, and the inner form would have Catalyst compute each again to check.
-        listed = packed.rows.selectExpr(first, "posexplode_outer(cells) AS (no, value)")
-        cells = listed.selectExpr("first + no AS slot", "value", "1L AS count")
+        texts = F.col("cells") if of_row is None else F.array_prepend("cells", of_row)
+        listed = packed.rows.select(
+            "dataset_no", F.expr(first), F.posexplode_outer(texts).alias("no", "value")
+        )
+        slot = "first + no" if of_row is None else "if(no = 0, -1 - dataset_no, first + no - 1)"
+        cells = listed.selectExpr(f"{slot} AS slot", "value", "1L AS count")
         counts = cells.groupBy("slot", "value").count() if counted else cells
         rows = counts.select("slot", null_if_token("value", missing), "count")
         return cls(packed, rows.toDF("slot", "value", "frequency"), missing)

@@ -2,9 +2,9 @@
 
 Spark's CSV source applies one header to all files by position, can't tell a short record from
 empty fields, and must give a whole file to one task if a field may hold a line break. So files
-are read with the splittable text source, and their lines are staged once. Counting unpaired
-quotes per block then shows which lines belong together. Only those lines are shuffled; all
-others are split into fields where they lie.
+are read with the splittable text source. A first pass counts unpaired quotes per block, which
+shows which lines belong together. A second stages just the headers, the records of several
+lines and some counts. All other lines are split into fields straight from the files.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from milepost.functions import csv_text
 from milepost.functions.paths import path_order, relative_path
 from milepost.functions.sqltext import literal, literals
 from milepost.functions.text import NULL_TOKENS, null_if_token_sql
+from milepost.operators.frames import small_table, stack
 from milepost.operators.joins import lookup
+from milepost.operators.ordering import ROW_BITS
 from milepost.runtime.scratch import stage, stage_and_measure
 
 # Up to these counts, what is known per block and per file is broadcast rather than have all lines
@@ -78,34 +80,57 @@ def text_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     )
 
 
+def rereadable_lines(spark: SparkSession, paths: str, **options: str) -> DataFrame:
+    """``text_lines`` in blocks of one size, each in a task of its own.
+
+    Normally both depend on the cluster and on the other files that are read. Here a line has the
+    same place in its task in every pass, whichever files that pass picks.
+    """
+    reading = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        if reading.conf.isModifiable(name) or not name.startswith("spark."):
+            reading.conf.set(name, value)
+    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    reading.conf.set("spark.sql.files.openCostInBytes", block_bytes)
+    reading.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = text_lines(reading.read.options(**options), paths)
+    # The scan keeps the settings of its own session, and the union belongs to the caller's.
+    return small_table(spark, [], lines.schema.toDDL()).union(lines)
+
+
 class CsvScan:
-    """The headers and records in a batch of ``text_lines``, which are read exactly once.
+    """The headers and records in some files, which mustn't change while they are being read.
 
-    Of the file ``cut_uri`` the batch holds only the start, so its last record may be incomplete.
+    ``lines`` are ``rereadable_lines``, and are never copied. Any ``other_lines``, such as the
+    batch of a stream, are read once and staged. Of the file ``cut_uri`` there is only the start, so
+    its last record may be incomplete.
     """
 
     def __init__(
-        self, lines: DataFrame, csv_format: CsvFormat = CsvFormat(), cut_uri: str = ""
+        self,
+        lines: DataFrame | None,
+        other_lines: DataFrame | None = None,
+        csv_format: CsvFormat = CsvFormat(),
+        cut_uri: str = "",
     ) -> None:
         self.format = csv_format
         self._separator = literal(csv_format.separator)
-        staged = stage(self._describe_lines(lines))
+        self._lines = lines
+        self._staged = None if other_lines is None else stage(self._describe_lines(other_lines))
+        described = self._described(F.lit(True))
         self._blocks, counts = stage_and_measure(
-            _place_blocks(staged, cut_uri), blocks=F.count("*"), files=F.count_if("is_first_block")
+            _place_blocks(described, cut_uri),
+            blocks=F.count("*"),
+            files=F.count_if("is_first_block"),
         )
-        has_few_blocks = counts["blocks"] <= MAX_BROADCAST_BLOCKS
-        placed = _place_lines(staged, F.broadcast(self._blocks) if has_few_blocks else self._blocks)
-        is_special = F.expr("span IS NOT NULL OR is_header")
-        assembled, sizes = stage_and_measure(
-            self._assemble(placed.where(is_special)),
+        self._has_few_blocks = counts["blocks"] <= MAX_BROADCAST_BLOCKS
+        self._gathered, sizes = stage_and_measure(
+            self._gather(self._placed(described)),
             names=F.expr("zeroifnull(sum(if(is_header, octet_length(text), 0)))"),
         )
         self._has_few_files = (
             counts["files"] <= MAX_BROADCAST_FILES and sizes["names"] <= MAX_BROADCAST_HEADER_BYTES
         )
-        self._headers = assembled.where("is_header").select("file_uri", self._header_names())
-        plain = placed.where(~is_special & ~F.col("blank")).select(*assembled.columns)
-        self._records = plain.unionByName(assembled.where("NOT is_header"))
 
     def files(self) -> DataFrame:
         """Per file: ``file_uri``, ``uri_name``, its ``header`` and whether it has ``stray_quotes``.
@@ -114,13 +139,14 @@ class CsvScan:
         can't swallow the lines after it.
         """
         first_blocks = self._blocks.where("is_first_block")
-        return first_blocks.join(self._headers, "file_uri", "left").selectExpr(
+        headers = self._gathered.where("is_header").select("file_uri", self._header_names())
+        return first_blocks.join(headers, "file_uri", "left").selectExpr(
             "file_uri", "uri_name", "coalesce(header, array()) AS header", "stray_quotes"
         )
 
     def with_record_counts(self, files: DataFrame) -> DataFrame:
         """Add to ``files()`` how many records each has, and how many are short or surplus."""
-        widths = self._records.groupBy("file_uri", "width").count()
+        widths = self._gathered.where("NOT is_header").select("file_uri", "width", "count")
         return (
             files.join(widths, "file_uri", "left")
             .groupBy(*files.columns)
@@ -150,14 +176,18 @@ class CsvScan:
         ``cells`` has the fields of those names; absent fields and null tokens are null. A record
         with more fields than its header is left out. Each record also has its file's columns, the
         ``line_no`` on which it starts and, if ``numbered``, its gap-free ``record_no`` in the file.
-        ``name_prefix``, a start shared by the files' ``uri_name``s, lets Parquet skip other files.
+        ``name_prefix``, a start shared by the files' ``uri_name``s, keeps other files unopened.
         """
         layouts = files.selectExpr(
             "* EXCEPT (uri_name)",
             "transform(wanted, name -> int(array_position(header, string(name))) - 1) AS places",
             "size(header) AS header_width",
         )
-        candidates = self._records.where(F.col("uri_name").startswith(name_prefix))
+        is_wanted = F.col("uri_name").startswith(name_prefix)
+        assembled = self._gathered.where(is_wanted & F.expr("span IS NOT NULL AND NOT is_header"))
+        plain = self._placed(self._described(is_wanted)).where("NOT is_special AND NOT blank")
+        record = ["file_uri", "uri_name", "block", "line_no", "text", "width"]
+        candidates = plain.select(record).union(assembled.select(record))
         found = lookup(candidates, layouts, ["file_uri"], "inner", known_small=self._has_few_files)
         kept = found.where("width <= header_width")
         value = null_if_token_sql("get(fields, place)", self.format.null_tokens)
@@ -167,6 +197,16 @@ class CsvScan:
             .selectExpr("*", f"transform(places, place -> {value}) AS cells")
         )
 
+    def _described(self, is_wanted: Column) -> DataFrame:
+        parts = [] if self._staged is None else [self._staged.where(is_wanted)]
+        if self._lines is not None:
+            parts.append(self._describe_lines(self._lines.where(is_wanted)))
+        return stack(parts)
+
+    def _placed(self, described: DataFrame) -> DataFrame:
+        blocks = F.broadcast(self._blocks) if self._has_few_blocks else self._blocks
+        return _place_lines(described, blocks)
+
     def _describe_lines(self, lines: DataFrame) -> DataFrame:
         """A line ``turns`` if its unpaired quote can open or close a field; others are text."""
         unpaired = csv_text.has_unpaired_quote("text")
@@ -183,19 +223,24 @@ class CsvScan:
         )
         return _count_turns(described)
 
-    def _assemble(self, lines: DataFrame) -> DataFrame:
-        """Each header and each record of several lines, put together."""
-        text = "array_join(sort_array(collect_list(struct(line_no, text))).text, chr(10)) AS text"
+    def _gather(self, lines: DataFrame) -> DataFrame:
+        """Each header and each record of several lines, put together, and how many other records
+        each file has of each width.
+        """
+        pieces = "collect_list(if(is_special, struct(line_no, text), NULL))"
         return (
-            lines.groupBy("file_uri", "uri_name", "span")
+            lines.where("is_special OR NOT blank")
+            .groupBy("file_uri", "uri_name", "span", F.expr("if(is_special, NULL, width) AS width"))
             .agg(
                 F.min("block").alias("block"),
                 F.min("line_no").alias("line_no"),
                 F.bool_or("is_header").alias("is_header"),
-                F.expr(text),
+                F.expr(f"array_join(sort_array({pieces}).text, chr(10)) AS text"),
+                F.expr("greatest(count_if(NOT is_special), 1) AS count"),
+            )
+            .withColumn(
+                "width", F.coalesce("width", F.expr(csv_text.field_count("text", self._separator)))
             )
-            .withColumn("width", F.expr(csv_text.field_count("text", self._separator)))
-            .drop("span")
         )
 
     def _header_names(self) -> Column:
@@ -214,10 +259,11 @@ def _count_turns(lines: DataFrame) -> DataFrame:
     The lines are numbered twice, the second time with every turning line doubled. The numbers
     drift apart by one at each turn.
     """
+    place_in_task = F.expr(f"monotonically_increasing_id() % {1 << ROW_BITS}L")
     return (
-        lines.withColumn("position", F.monotonically_increasing_id())
+        lines.withColumn("position", place_in_task)
         .withColumn("copy", F.expr("explode(if(turns, array(0, 1), array(0)))"))
-        .withColumn("turns_before", F.monotonically_increasing_id() - F.col("position"))
+        .withColumn("turns_before", place_in_task - F.col("position"))
         .where("copy = 0")
         .drop("copy")
     )
@@ -263,6 +309,7 @@ def _place_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         "position + line_shift AS line_no",
         "position + line_shift <=> header_line AS is_header",
         f"if(NOT stray_quotes AND (turns OR {turns} % 2 = 1), {turns} div 2, NULL) AS span",
+        "span IS NOT NULL OR is_header AS is_special",
     )
 
 
@@ -283,13 +330,13 @@ def read_csv(
     With ``max_rows``, only that many records from the start are kept. Little more than those is
     read, and the columns are those of the files that were.
     """
-    lines = text_lines(spark.read.option("recursiveFileLookup", True), path)
+    lines = rereadable_lines(spark, path, recursiveFileLookup="true")
     if max_rows is None:
-        return _as_table(CsvScan(lines, csv_format))
+        return _as_table(CsvScan(lines, None, csv_format))
     place = [_file_order().alias("_file_order"), F.col("line_no").alias("_line_no")]
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    for leading, cut_uri in _ever_longer_starts(lines, listing, 2 * max_rows + 2):
-        rows = _as_table(CsvScan(leading, csv_format, cut_uri), place)
+    for whole, start, cut_uri in _ever_longer_starts(lines, listing, 2 * max_rows + 2):
+        rows = _as_table(CsvScan(whole, start, csv_format, cut_uri), place)
         if not cut_uri or rows.count() > max_rows:
             break
     return rows.orderBy("_file_order", "_line_no").limit(max_rows).drop("_file_order", "_line_no")
@@ -307,7 +354,7 @@ def _as_table(scan: CsvScan, carry: Sequence[Column] = ()) -> DataFrame:
 
 def _ever_longer_starts(
     lines: DataFrame, listing: DataFrame, count: int
-) -> Iterator[tuple[DataFrame, str]]:
+) -> Iterator[tuple[DataFrame, DataFrame | None, str]]:
     """Whole files and the first lines of one more, with that one's URI; in the end, all lines."""
     files = listing.selectExpr("_metadata.file_path AS file_uri", "length")
     in_order = files.select("*", _file_order().alias("order")).orderBy("order").toLocalIterator()
@@ -316,9 +363,9 @@ def _ever_longer_starts(
         so_far += file.length
         while so_far >= count * _TYPICAL_LINE_BYTES:
             start = lines.where(F.col("file_uri") == file.file_uri).coalesce(1).limit(count)
-            yield lines.where(_file_order() < F.lit(file.order)).union(start), file.file_uri
+            yield lines.where(_file_order() < F.lit(file.order)), start, file.file_uri
             count *= 8
-    yield lines, ""
+    yield lines, None, ""
 
 
 def header_columns(files: DataFrame, order: Column | str, *groups: Column | str) -> DataFrame:

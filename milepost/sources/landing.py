@@ -9,9 +9,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from milepost.functions import paths
 from milepost.operators.frames import named, small_table
@@ -19,7 +18,13 @@ from milepost.operators.packed import Packed
 from milepost.runtime.filesystem import Location, escape_glob
 from milepost.runtime.scratch import stage
 from milepost.sources import overlooked
-from milepost.sources.csv_files import CsvFormat, CsvScan, header_columns, text_lines
+from milepost.sources.csv_files import (
+    CsvFormat,
+    CsvScan,
+    header_columns,
+    rereadable_lines,
+    text_lines,
+)
 
 _CSV = ".csv"
 
@@ -33,7 +38,7 @@ class LandedFiles:
 
     @cached_property
     def counted_files(self) -> DataFrame:
-        """``files`` with their record counts, which take a pass over the staged lines."""
+        """``files`` with their record counts."""
         return stage(self.scan.with_record_counts(self.files))
 
     @cached_property
@@ -120,15 +125,15 @@ class LandingFolder:
     def read(self, domain: str | None = None) -> LandedFiles:
         """Read all accepted files, or one domain's. Other files aren't opened."""
         wanted = F.lit(True) if domain is None else self._lineage["domain_name"] == domain
-        lines = self._lines(wanted)
-        return self._parse(lines, lambda files: files.withColumn("file_no", _file_number()))
+        scan = self._scan(wanted)
+        return self._parse(scan, lambda files: files.withColumn("file_no", _file_number()))
 
     def read_files(self, relative_paths: Sequence[str]) -> LandedFiles:
         """Read just these files, numbered as they stand among all files of their domains."""
         path = "source_relative_path"
-        lines = self._lines(self._lineage[path].isin(*relative_paths))
+        scan = self._scan(self._lineage[path].isin(*relative_paths))
         numbers = self.manifest().select(path, "file_no")
-        return self._parse(lines, lambda files: files.join(numbers, path))
+        return self._parse(scan, lambda files: files.join(numbers, path))
 
     def watch(self, notices: str, files_per_batch: int | None = None) -> DataFrame:
         """The lines of accepted files as a stream, for ``read_batch``.
@@ -140,17 +145,19 @@ class LandingFolder:
         options |= {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         self.post_notices(notices)
         others = overlooked.noticed_files(self.spark, notices, **options)
-        return self._accepted_lines(self.spark.readStream.options(**options), others, F.lit(True))
+        reader = self.spark.readStream.options(**options, **_at_any_depth(_CSV))
+        plain = text_lines(reader, escape_glob(self.path)).where(_has_domain() & self._is_plain)
+        return plain.unionByName(overlooked.read_lines(others.where(_has_domain())))
 
     def post_notices(self, notices: str) -> None:
         overlooked.post_notices(self.spark, self.path, _CSV, notices)
 
     def read_batch(self, lines: DataFrame) -> LandedFiles:
         """Read a batch from ``watch``. Its files have no number: others may yet precede them."""
-        return self._parse(lines, lambda files: files.withColumn("file_no", F.expr("int(NULL)")))
+        scan = CsvScan(None, lines, self.csv_format)
+        return self._parse(scan, lambda files: files.withColumn("file_no", F.expr("int(NULL)")))
 
-    def _parse(self, lines: DataFrame, number: Callable[[DataFrame], DataFrame]) -> LandedFiles:
-        scan = CsvScan(lines, self.csv_format)
+    def _parse(self, scan: CsvScan, number: Callable[[DataFrame], DataFrame]) -> LandedFiles:
         key = paths.file_key(F.col("source_relative_path"))
         files = scan.files().withColumns(self._lineage).withColumn(paths.FILE_KEY, key)
         return LandedFiles(scan, stage(number(files)))
@@ -159,18 +166,13 @@ class LandingFolder:
         files = list(overlooked.find_overlooked(self.spark, self.path, ending))
         return small_table(self.spark, files, overlooked.FILE_SCHEMA) if files else None
 
-    def _lines(self, wanted: Column) -> DataFrame:
-        return self._accepted_lines(self.spark.read, self._overlooked(_CSV), wanted)
-
-    def _accepted_lines(
-        self, reader: DataFrameReader | DataStreamReader, others: DataFrame | None, wanted: Column
-    ) -> DataFrame:
-        accepted = (F.locate("_", "uri_name", 2) > 0) & wanted
-        lines = text_lines(reader.options(**_at_any_depth(_CSV)), escape_glob(self.path))
-        if others is None:
-            return lines.where(accepted)
-        plain = lines.where(accepted & self._is_plain)
-        return plain.unionByName(overlooked.read_lines(others.where(accepted)))
+    def _scan(self, wanted: Column) -> CsvScan:
+        accepted = _has_domain() & wanted
+        lines = rereadable_lines(self.spark, escape_glob(self.path), **_at_any_depth(_CSV))
+        if (others := self._overlooked(_CSV)) is None:
+            return CsvScan(lines.where(accepted), None, self.csv_format)
+        other_lines = overlooked.read_lines(others.where(accepted))
+        return CsvScan(lines.where(accepted & self._is_plain), other_lines, self.csv_format)
 
     @property
     def _is_plain(self) -> Column:
@@ -182,6 +184,10 @@ class LandingFolder:
         return paths.lineage(paths.relative_path(F.col("file_uri"), root), root.rpartition("/")[2])
 
 
+def _has_domain() -> Column:
+    return F.locate("_", "uri_name", 2) > 0
+
+
 def _at_any_depth(ending: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{ending}"}
 

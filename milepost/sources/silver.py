@@ -72,7 +72,8 @@ def read_silver(
     reader = spark.read.option("mergeSchema", True)
     rows = reader.parquet(escape_glob(path)).drop(FILE_KEY) if has_files else empty_silver(spark)
     if columns is None:
-        return rows
+        added = [*LINEAGE_COLUMNS, *ORIGIN_COLUMNS]
+        columns = [*(name for name in rows.columns if name not in added), *added]
 
     def find(name: str) -> Column:
         stored = [each for each in (name, alias_of(name)) if each in rows.columns]

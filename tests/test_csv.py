@@ -62,10 +62,11 @@ def extract_cells(name: str, separator: str, encoding: str, content: bytes, limi
 
 
 @pytest.mark.parametrize(
-    "block_bytes, compiled", [("128m", "true"), ("1500", "true"), ("1500", "false")]
+    "block_bytes, compiled, as_batch",
+    [("128m", "true", 0), ("1500", "true", 0), ("1500", "false", 0), ("1500", "true", 1)],
 )
 def test_files_read_the_same_wherever_they_are_split(
-    spark, tmp_path, configure, block_bytes, compiled
+    spark, tmp_path, configure, block_bytes, compiled, as_batch
 ):
     configure("spark.sql.codegen.wholeStage", compiled)
     chance = random.Random(3)
@@ -74,14 +75,15 @@ def test_files_read_the_same_wherever_they_are_split(
         for no in range(8)
     }
     write_files(tmp_path, {name: content.encode() for name, content in files.items()})
+    write_files(tmp_path, {f"other_{no}.csv": random_file(chance).encode() for no in range(9)})
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
-    lines = text_lines(spark.read, str(tmp_path)).cache()
+    lines = text_lines(spark.read, str(tmp_path))
     assert (lines.select("block").distinct().count() > 1) == (block_bytes == "1500")
-    configure("spark.sql.files.maxPartitionBytes", "128m")
 
-    landed = LandingFolder(spark, str(tmp_path)).read_batch(lines)
+    landing = LandingFolder(spark, str(tmp_path))
+    landed = landing.read_batch(lines) if as_batch else landing.read()
+    configure("spark.sql.files.maxPartitionBytes", "64m")
     found = landed.table("d", NAMES, ["source_relative_path", "record_no"], numbered=True).collect()
-    lines.unpersist()
 
     assert sorted(map(tuple, found), key=lambda row: row[-2:]) == [
         (*map(record.get, NAMES), name, no)
@@ -105,6 +107,14 @@ def test_overlooked_files_read_the_same_wherever_they_are_split(spark, tmp_path,
     ]
 
 
+def test_plain_lines_are_not_copied(spark, tmp_path):
+    raw = write_files(tmp_path, {"d_1.csv": ["n", *map(str, range(500)), '"two', 'lines"']})
+    rows = LandingFolder(spark, raw).read().table("d")
+    staged = [name for name in rows.inputFiles() if name.endswith(".parquet")]
+    assert rows.count() == 501
+    assert sum(spark.read.parquet(name).count() for name in staged) < 10
+
+
 def test_a_row_limit_reads_only_leading_lines(spark, tmp_path, monkeypatch, configure):
     configure("spark.sql.files.maxPartitionBytes", "100000")
     tall = "x\n" * 10
@@ -115,9 +125,9 @@ def test_a_row_limit_reads_only_leading_lines(spark, tmp_path, monkeypatch, conf
     }
     scanned, scan = [], csv_files.CsvScan
 
-    def counting_scan(lines, *others):
-        scanned.append(lines.count())
-        return scan(lines, *others)
+    def counting_scan(whole, start, *others):
+        scanned.append(whole.count() + start.count())
+        return scan(whole, start, *others)
 
     monkeypatch.setattr(csv_files, "CsvScan", counting_scan)
     rows = read_csv(spark, write_files(tmp_path, files), max_rows=3)
