@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 
 from milepost import cli
+from milepost.sinks.catalog import trial_schema
 from milepost.sinks.store import TableStore
-from tests.builders import EXAMPLE_FILES, tuples, write_files
+from tests.builders import EXAMPLE_FILES, SECOND, tuples, write_files
 
 
 @pytest.fixture
@@ -45,6 +46,29 @@ def test_from_landed_files_to_a_report(spark, run, tmp_path, capsys, caplog):
     assert "other_spelling" in capsys.readouterr().out
 
 
+def test_the_quarterly_routine(spark, run, tmp_path, capsys):
+    raw, silver, metadata, gold = (
+        tmp_path / name for name in ("raw", "silver", "metadata", "gold")
+    )
+    write_files(raw, EXAMPLE_FILES)
+    assert run("distributions", raw, "--column", "fase_dia", "--top", 1) == 0
+    assert "MANHA" in capsys.readouterr().out
+
+    assert run("ingest", raw, silver, metadata) == 0
+    assert run("gold", silver, gold, "--mode", "quarterly", "--guess-dates") == 0
+    assert "yyyy-MM-dd" in capsys.readouterr().out
+    assert run("reconcile", raw, silver) == 0
+    assert "dimension" in capsys.readouterr().out
+    with trial_schema(spark) as schema:
+        assert run("export", gold, schema.namespace, "--append") == 0
+    assert "fato_acidente: 5 rows sent" in capsys.readouterr().out
+
+    assert run("merge", silver, tmp_path / "current") == 0
+    assert run("withdraw", silver, tmp_path / "current", SECOND) == 0
+    current = TableStore(spark, str(tmp_path / "current")).read("current_accidents")
+    assert tuples(current, "num_acidente", "qtde_obitos") == [("1", 0), ("2", 1), ("3", None)]
+
+
 def test_gold_without_silver_fails_cleanly(run, tmp_path, caplog):
     assert run("gold", tmp_path / "silver", tmp_path / "gold") == 1
     assert "no finished load of Acidentes_DadosAbertos" in caplog.text
