@@ -44,8 +44,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``n_tokens``, ``token_ids`` and, to check a reader of the
     ids against, the SHA-256 of what they decode to.
     """
-    tokenizer = bpe.Tokenizer.load()
-    return bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, bpe.Tokenizer.load()).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

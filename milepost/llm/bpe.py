@@ -101,13 +101,15 @@ class Tokenizer:
     @cached_property
     def _packed_ids(self) -> Memo:
         """The ids of a run between white space, as the bytes of 32-bit integers."""
-        longest_first = sorted(self.special, key=len, reverse=True)
+        # No reference leads back to the tokenizer, so the memos go as soon as it does.
+        automaton, special = self.automaton, self.special
+        longest_first = sorted(special, key=len, reverse=True)
         around_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        of_word = Memo(lambda word: _pack(self.automaton.encode(word + _WORD_END)))
+        of_word = Memo(lambda word: _pack(automaton.encode(word + _WORD_END)))
 
         def of_part(part: str) -> bytes:
-            if part in self.special:
-                return _pack([self.special[part]])
+            if part in special:
+                return _pack([special[part]])
             return b"".join(map(of_word.__getitem__, _split_words(part)))
 
         return Memo(lambda run: b"".join(map(of_part, around_special.split(run.decode()))))
@@ -154,6 +156,17 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, readable: bool = False)
     return rows.withColumn("decoded", decode(F.col("token_ids")))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task and not two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "decoded": shared.value.decode(ids)}
+
+    return annotate(docs, there_and_back, "token_ids array<int>, decoded string")
+
+
 @functools.cache
 def _compile(path: str) -> Tokenizer:
     with open(path, encoding="utf-8") as file:

@@ -106,22 +106,14 @@ class CompressionModel:
         under dictionaries that were trained without it.
         """
         windows = split_words(texts)
-        words = windows.vocabulary.to_numpy(zero_copy_only=False)
-        owners, codes = np.divmod(
-            np.unique_counts(windows.owners * len(words) + windows.codes).values, len(words) or 1
-        )
-
-        def train(used: np.ndarray) -> Dictionaries:
-            seen = used[owners]
-            odds = (used & toxic).sum() / max((used & ~toxic).sum(), 1)
-            return _train(words, owners[seen], codes[seen], toxic, odds, dictionary_bytes)
-
+        pa.default_memory_pool().release_unused()
+        sample = _Sample(windows, toxic, dictionary_bytes)
         folds = np.arange(len(toxic)) % _FOLDS
-        hits = sum(_hits(windows, words, folds == no, train(folds != no)) for no in range(_FOLDS))
+        hits = sum(sample.hits(folds == no, sample.train(folds != no)) for no in range(_FOLDS))
         sizes = windows.per_text()
         curves = [_fit_curve(_features(at_threshold, sizes), toxic) for at_threshold in hits]
         best = int(np.argmin([loss for loss, _ in curves]))
-        return cls(train(folds >= 0), float(_THRESHOLDS[best]), curves[best][1])
+        return cls(sample.train(folds >= 0), float(_THRESHOLDS[best]), curves[best][1])
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Each text's ``score``, ``n_windows`` and ``n_toxic_windows``. Whatever the training
@@ -135,40 +127,57 @@ class CompressionModel:
         return {"score": scores, "n_windows": sizes, "n_toxic_windows": hits}
 
 
-def _train(
-    words: np.ndarray,
-    owners: np.ndarray,
-    codes: np.ndarray,
-    toxic: np.ndarray,
-    odds: float,
-    size: int,
-) -> Dictionaries:
-    """Fill each dictionary with the windows of its class that help most to tell the two apart.
-
-    Zstandard's own trainer would fill both with the same common words. ``owners`` and ``codes``
-    list each text's distinct windows; ``odds`` is toxic texts per ordinary one.
-    """
-    in_toxic = toxic[owners]
-    toxic_texts = np.bincount(codes[in_toxic], minlength=len(words))
-    ordinary_texts = np.bincount(codes[~in_toxic], minlength=len(words))
-    needed = np.maximum(_MIN_CONTRAST * odds * (ordinary_texts + 1), _MIN_SUPPORT)
-    suspect = toxic_texts >= needed
-
-    votes = in_toxic & suspect[codes]
-    weight = np.minimum(1, _VOTES_PER_TEXT / np.bincount(owners[votes])[owners[votes]])
-    support = np.bincount(codes[votes], weight, len(words))
-    toxic_content = _content(words[_descending(support, support >= needed)], size)
-
-    # The ordinary windows that matter are frequent and compress well as toxic ones.
-    common = _descending(ordinary_texts, (ordinary_texts > 0) & ~suspect)[:_ORDINARY_CANDIDATES]
-    as_toxic = _Compressor(toxic_content)
-    saved = np.array([1 - as_toxic.length(word) / len(_encode(word)) for word in words[common]])
-    value = ordinary_texts[common] * saved.clip(0.05) ** 4
-    return Dictionaries(toxic_content, _content(words[common[_descending(value, value > 0)]], size))
-
-
-def _descending(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    places = np.flatnonzero(wanted)
+class _Sample:
+    """The windows of labelled texts. Methods take a mask that picks some of the texts."""
+
+    def __init__(self, windows: Pieces, toxic: np.ndarray, dictionary_bytes: int) -> None:
+        self._windows, self._toxic, self._size = windows, toxic, dictionary_bytes
+        self._words = windows.vocabulary.to_numpy(zero_copy_only=False)
+        width = len(self._words) or 1
+        uses = np.unique_counts(windows.owners * width + windows.codes).values
+        self._uses = np.array(np.divmod(uses, width), np.int32)
+
+    def train(self, texts: np.ndarray) -> Dictionaries:
+        """Fill each dictionary with the windows of its class that help most to tell the two apart.
+        Zstandard's own trainer would fill both with the same common words.
+        """
+        support, ordinary_texts = self._evidence(texts)
+        toxic = _content(self._words[_descending(support)], self._size)
+
+        # The ordinary windows that matter are frequent and compress well as toxic ones.
+        common = _descending(ordinary_texts)[:_ORDINARY_CANDIDATES]
+        as_toxic, words = _Compressor(toxic), self._words[common]
+        saved = np.array([1 - as_toxic.length(word) / len(_encode(word)) for word in words])
+        value = ordinary_texts[common] * saved.clip(0.05) ** 4
+        return Dictionaries(toxic, _content(words[_descending(value)], self._size))
+
+    def hits(self, texts: np.ndarray, dictionaries: Dictionaries) -> np.ndarray:
+        """How many windows reach each threshold, by threshold and text."""
+        chosen = texts[self._windows.owners]
+        owners, codes = self._windows.owners[chosen], self._windows.codes[chosen]
+        used, gain_of = np.flatnonzero(np.bincount(codes)), np.zeros(len(self._words))
+        gain_of[used] = dictionaries.gains(self._words[used])
+        gains = gain_of[codes]
+        return np.array([np.bincount(owners[gains >= at], None, len(texts)) for at in _THRESHOLDS])
+
+    def _evidence(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's support as a mark of toxic text, and as one of ordinary text."""
+        owners, codes = self._uses[:, texts[self._uses[0]]]
+        in_toxic = self._toxic[owners]
+        toxic_texts = np.bincount(codes[in_toxic], minlength=len(self._words))
+        ordinary_texts = np.bincount(codes[~in_toxic], minlength=len(self._words))
+        odds = (texts & self._toxic).sum() / max((texts & ~self._toxic).sum(), 1)
+        needed = np.maximum(_MIN_CONTRAST * odds * (ordinary_texts + 1), _MIN_SUPPORT)
+        suspect = toxic_texts >= needed
+        votes = in_toxic & suspect[codes]
+        weight = np.minimum(1, _VOTES_PER_TEXT / np.bincount(owners[votes])[owners[votes]])
+        support = np.bincount(codes[votes], weight, len(self._words))
+        return support * (support >= needed), ordinary_texts * ~suspect
+
+
+def _descending(values: np.ndarray) -> np.ndarray:
+    """The places of the values that aren't 0, largest first."""
+    places = np.flatnonzero(values)
     return places[np.argsort(-values[places], kind="stable")]
 
 
@@ -178,16 +187,6 @@ def _content(best_first: Iterable[str], size: int) -> bytes:
     return bytes(8) + windows[-size:] + bytes(8)
 
 
-def _hits(
-    windows: Pieces, words: np.ndarray, texts: np.ndarray, dictionaries: Dictionaries
-) -> np.ndarray:
-    """The hits of the chosen ``texts``, by threshold and text."""
-    chosen = texts[windows.owners]
-    codes, places = np.unique_inverse(windows.codes[chosen])
-    gains, owners = dictionaries.gains(words[codes])[places], windows.owners[chosen]
-    return np.array([np.bincount(owners[gains >= at], minlength=len(texts)) for at in _THRESHOLDS])
-
-
 def _features(hits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(hits)), np.log1p(hits), hits > 1, np.log1p(sizes) / 10])
 

@@ -24,15 +24,11 @@ class Pieces:
 
     @classmethod
     def from_lists(cls, lists: pa.ListArray) -> Pieces:
-        flat = lists.flatten()
+        encoded = lists.flatten().dictionary_encode()
+        codes = encoded.indices.to_numpy()
         owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        filled = pc.binary_length(flat).to_numpy() > 0
-        return cls.from_flat(flat.filter(filled), owners[filled], len(lists))
-
-    @classmethod
-    def from_flat(cls, pieces: pa.Array, owners: np.ndarray, n_texts: int) -> Pieces:
-        encoded = pieces.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), owners, n_texts)
+        filled = codes != encoded.dictionary.index("").as_py()
+        return cls(encoded.dictionary, codes[filled], owners[filled], len(lists))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every piece, the same in every batch."""

@@ -42,7 +42,10 @@ def arrow_function(
     prepare_workers(spark)
 
     def on_arrays(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        # Workers outlive their tasks, and Arrow's pool would keep what any of them once needed.
+        result = function(*arrays)
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_arrays, returns)
 
