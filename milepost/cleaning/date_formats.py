@@ -130,7 +130,8 @@ def guess_dates(
     votes = spellings.groupBy(*keys).agg(F.expr(f"array({support}) AS _votes"))
     layouts = stage(_elect(votes, keys, file_columns, month_first))
     files = layouts.select(*file_columns, "file_format").distinct()
-    decided = lookup(lookup(shaped, layouts.drop("file_format"), keys), files, file_columns)
+    by_layout = lookup(shaped, layouts.drop("file_format"), keys)
+    decided = lookup(by_layout, files, file_columns, keys_from=rows)
     readings = " ".join(f"WHEN {no} THEN {_read(order)}" for no, order in enumerate(_FIELD_ORDERS))
     was_read = F.col("data").isNotNull()
     return decided.withColumn("data", F.expr(f"CASE _order {readings} END")).select(

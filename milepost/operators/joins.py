@@ -13,7 +13,6 @@ from milepost.runtime.scratch import stage
 # Hot keys are looked for in a sample. It only steers where rows go, never which rows return.
 _SAMPLE_FRACTION = 0.01
 _MIN_HOT_ROWS = 2_000
-_MAX_HOT_KEYS = 1_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -103,11 +102,15 @@ def _hash_of(names: Sequence[str]) -> str:
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Keys with more rows than salts, so copying their matches costs less than the result."""
+    """Keys with more rows than salts, so copying their matches costs less than the result.
+
+    As many of the most frequent are taken as there are salts. Any further key then has under a
+    quarter of an average partition's rows, and so needs none.
+    """
     sample = rows.select(F.expr(_hash_of(keys)).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
     enough = max(_MIN_HOT_ROWS, _salt_count(rows)) * _SAMPLE_FRACTION
     frequent = sample.groupBy("key").count().where(F.col("count") >= enough)
-    return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    return [row.key for row in frequent.orderBy(F.desc("count")).take(_salt_count(rows))]
 
 
 def _salt(

@@ -16,6 +16,7 @@ from milepost.operators.frames import stack
 from milepost.operators.joins import lookup
 from milepost.runtime.scratch import stage, stage_and_measure
 from milepost.sinks.store import Snapshot
+from milepost.sources.csv_files import MAX_BROADCAST_FILES
 
 logger = logging.getLogger(__name__)
 
@@ -52,8 +53,12 @@ def new_files(snapshot: Snapshot, ledger: str, sources: Sources) -> DataFrame:
 
 
 def rows_of(sources: Sources, files: DataFrame) -> Sources:
-    """The rows that come from some of the ``new_files``."""
-    return {
-        name: lookup(rows, files.where(F.col("domain") == name).select(_FILE), _FILE, "left_semi")
-        for name, rows in sources.items()
-    }
+    """The rows that come from some of the ``new_files``. Scans skip all earlier deliveries."""
+    count, earliest = files.agg(F.count("*"), F.min("reference_date")).first()
+
+    def own_rows(domain: str) -> DataFrame:
+        recent = sources[domain].where(F.col("reference_date") >= earliest)
+        own = files.where(F.col("domain") == domain).select(_FILE)
+        return lookup(recent, own, _FILE, "left_semi", known_small=count <= MAX_BROADCAST_FILES)
+
+    return {domain: own_rows(domain) for domain in sources}

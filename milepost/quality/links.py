@@ -87,7 +87,7 @@ def orphans(sources: Sources) -> DataFrame:
         .when(F.col("meant").isNotNull(), "other_spelling")
         .otherwise("no_accident")
     )
-    return lookup(unmatched, numbers, ["number"]).select(
+    return lookup(unmatched, numbers, ["number"], keys_from=children.select(number)).select(
         *children.columns, reason.alias("reason"), F.col("meant").alias("accident_row_id")
     )
 

@@ -37,8 +37,8 @@ def wide_table(sources: Sources) -> DataFrame:
         .join(victim_totals(sources[VICTIMS.name]), "num_acidente", "left")
         .join(vehicle_totals(sources[VEHICLES.name]), "num_acidente", "left")
     )
-    places = current_places(sources[LOCALITIES.name], "uf", "municipio")
-    return lookup(accidents, measured(places), ["chv_localidade"]).select(
+    places = measured(current_places(sources[LOCALITIES.name], "uf", "municipio"))
+    return lookup(accidents, places, ["chv_localidade"], keys_from=sources[ACCIDENTS.name]).select(
         "num_acidente",
         "data",
         "uf",

@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from milepost.runtime.filesystem import OwnFolder, escape_glob
+from milepost.runtime.filesystem import Location, OwnFolder, escape_glob
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -28,22 +28,30 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach, with its scheme and host.
+
+    Only a local session may leave it unset.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return _qualified(context.applicationId, configured)
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
     return context.getCheckpointDir()
 
 
+@functools.cache
+def _qualified(application_id: str, path: str) -> str:
+    return Location(SparkSession.active(), path).qualified()
+
+
 @functools.cache
 def _open_folder(application_id: str, root: str) -> str:
     folder = OwnFolder(SparkSession.active(), root, f"milepost-{application_id}")
     folder.remove_at_exit()
-    return folder.qualified()
+    return folder.path
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -55,9 +63,7 @@ def _current_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused shared path, with its scheme, that lasts until the enclosing scope or the
-    application ends.
-    """
+    """An unused shared path that lasts until the enclosing scope or the application ends."""
     return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 

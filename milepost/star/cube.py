@@ -37,7 +37,7 @@ class GoldCube:
         for dimension in fact.dimensions:
             if wanted := _wanted(dimension, by):
                 attributes = self.tables[dimension.name].select(dimension.key, *wanted)
-                rows = lookup(rows, attributes, [dimension.key])
+                rows = lookup(rows, attributes, [dimension.key], keys_from=self.tables[fact.name])
         return _sums(rows, by, measures, F.lit(1))
 
 
