@@ -17,11 +17,11 @@ import hashlib
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm import minmax
-from milepost.llm.documents import broadcast_if_few, keep_one_per_group, row_key
+from milepost.llm.documents import MAX_BROADCAST_KEYS, broadcast_if_few, keep_one_per_group, row_key
 from milepost.llm.minmax import Similarity
 from milepost.llm.workers import annotate, arrow_function
 from milepost.operators.components import connected_components
@@ -32,6 +32,8 @@ from milepost.runtime.scratch import stage, stage_and_measure
 BLOCK_WEIGHT = 1 << 17
 _SET_WEIGHT = 256
 
+_CROWD_SAMPLE = 0.02
+
 # Beyond this many blocks in a bucket, shuffling its shingles once costs less than pairing blocks.
 _BLOCKS_WORTH_PRUNING = 8
 
@@ -60,8 +62,7 @@ def _judge(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFr
     signed = stage(_sign(texts, similarity).withColumn("node", F.monotonically_increasing_id()))
     equal_sets = signed.groupBy("set_key")
     nodes = stage(equal_sets.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")))
-    distinct = signed.where("n_shingles > 0").join(nodes, "node", "left_semi")
-    members = stage(_shared_buckets(distinct))
+    members = stage(_shared_buckets(signed.where("n_shingles > 0"), nodes))
     sets = stage(_full_sets(texts, signed.join(members, "node", "left_semi"), similarity))
     components = Linker(sets, similarity, block_weight).components(members)
 
@@ -89,14 +90,29 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.withColumn("set_key", own_key).drop("text")
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The ``bucket``, ``pivot``, ``node`` and ``weight`` of every member of a bucket of several."""
-    weight = F.col("n_shingles") + _SET_WEIGHT
-    members = signed.select(F.explode("buckets").alias("bucket"), "node", weight.alias("weight"))
-    shared = stage(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = stage(lookup(members, shared, ["bucket"], "inner"))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("weight", "node"))["node"].alias("pivot"))
-    return lookup(members, pivots, ["bucket"])
+def _shared_buckets(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``bucket``, ``pivot``, ``node`` and ``weight`` of every member of a bucket of several.
+
+    Nearly all buckets have one member, and one shuffle weeds those out. Buckets that a sample shows
+    to be crowded are spread over all tasks for it. The sample only steers where rows go.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    sampled = signed.sample(_CROWD_SAMPLE, seed=0).select(bucket).groupBy("bucket").count()
+    crowded = stage(sampled.where("count > 1").orderBy(F.desc("count")).limit(MAX_BROADCAST_KEYS))
+    is_crowded = F.col("count").isNotNull()
+    together = Window.partitionBy("bucket", F.when(is_crowded, F.col("node")))
+    members = stage(
+        signed.join(nodes, "node", "left_semi")
+        .select(bucket, "node", (F.col("n_shingles") + _SET_WEIGHT).alias("weight"))
+        .join(F.broadcast(crowded), "bucket", "left")
+        .withColumn("has_company", is_crowded | (F.count("*").over(together) > 1))
+        .where("has_company")
+        .select("bucket", "node", "weight")
+    )
+    pivots = members.groupBy("bucket").agg(
+        F.min(F.struct("weight", "node"))["node"].alias("pivot"), F.count("*").alias("count")
+    )
+    return lookup(members, pivots.where("count > 1").drop("count"), ["bucket"], "inner")
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
