@@ -136,7 +136,7 @@ class Linker:
         """The ``component`` of every ``node`` that is linked with another member of a bucket."""
         around = stage(members.where("node != pivot").select("pivot", "node", "weight").distinct())
         cuts, seen = stage_and_measure(
-            around.groupBy("pivot").agg(self._blocks(F.sum("weight")).alias("blocks")),
+            around.groupBy("pivot").agg(self._blocks(self._load()).alias("blocks")),
             most=F.max("blocks"),
         )
         placed = lookup(around, cuts, ["pivot"]).selectExpr(
@@ -174,7 +174,7 @@ class Linker:
         return self._confirm(paired.select(tile.alias("tile"), "node", "label"))
 
     def _plan_blocks(self, members: DataFrame) -> tuple[DataFrame, int]:
-        weights = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
+        weights = members.groupBy("bucket", "label").agg(self._load().alias("weight"))
         plans = weights.groupBy("bucket").agg(
             F.max(F.struct("weight", "label"))["label"].alias("largest"),
             self._blocks(F.max("weight")).alias("inner"),
@@ -219,5 +219,9 @@ class Linker:
         gathered = filled.groupBy("tile").agg(F.expr("collect_list((label, shingles)) AS sets"))
         return gathered.select(F.inline(links("sets")))
 
+    def _load(self) -> Column:
+        """A set is never cut, so however long it is it calls for no more than one block."""
+        return F.sum(F.least("weight", F.lit(self._block_weight)))
+
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self._block_weight)

@@ -102,6 +102,14 @@ def test_pairs_just_at_the_threshold_share_bands_as_often_as_promised(size):
     assert agree.mean() == pytest.approx(0.85 ** (2 * similarity.banding[1]), rel=0.06)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    chance = random.Random(3)
+    long_text = prose(chance, 150_000)
+    texts = [long_text, edited(chance, long_text, 1_000), f"{long_text} {prose(chance, 50_000)}"]
+    found = near_duplicates(documents(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_odd_rows(spark):
     sizes = [len(shingles(text, 5)) for _, text, _ in odd_rows()]
     found = tuples(near_duplicates(odd_documents(spark)))
