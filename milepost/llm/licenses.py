@@ -9,12 +9,12 @@ the row, in the JVM, so nothing is shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.documents import columns_except, whole_text
+from milepost.llm.documents import columns_except, once, whole_text
 from milepost.llm.license_rules import (
     ANY_GRANT,
     CLAUSES,
@@ -48,7 +48,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     def conclude(sentences: Column) -> Column:
         found = F.when(F.size(sentences) > 0, _apply_rules(sentences["id"])).otherwise(F.array())
-        return _once(
+        return once(
             found,
             lambda licenses: F.struct(
                 licenses.alias("licenses"),
@@ -57,7 +57,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             ),
         )
 
-    scanned = _once(_identify_sentences(F.lower(whole_text())), conclude)
+    scanned = once(_identify_sentences(F.lower(whole_text())), conclude)
     others = columns_except(docs, ["licenses", "terms", "license_sentences"])
     return docs.select(*others, F.inline(F.array(scanned)))
 
@@ -69,18 +69,13 @@ def normalize_sentence(sentence: Column) -> Column:
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _has_any(text: Column, words: tuple[str, ...]) -> Column:
     return F.exists(F.lit(list(words)), lambda word: text.contains(word))
 
 
 def _identify_sentences(text: Column) -> Column:
     def identify(sentence: Column, no: Column) -> Column:
-        ids = _once(normalize_sentence(sentence), _sentence_ids)
+        ids = once(normalize_sentence(sentence), _sentence_ids)
         numbered = F.transform(ids, lambda name: F.struct(name, no)).cast(_SENTENCES)
         return F.when(_has_any(sentence, CUE_WORDS), numbered).otherwise(F.array())
 
@@ -102,7 +97,7 @@ def _sentence_ids(sentence: Column) -> Column:
 
     grants = F.when(sentence.rlike(f" {ANY_GRANT}"), matches(GRANTS)).otherwise(F.array())
     found = F.filter(F.concat(grants, matches(CLAUSES)), lambda each: each["end"] > 0)
-    return _once(
+    return once(
         F.sort_array(found)["id"],
         lambda ids: F.when(
             (F.size(ids) == 0) & _has_any(sentence, LEGAL_WORDS), F.lit([UNKNOWN])

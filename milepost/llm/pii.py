@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.documents import columns_except
+from milepost.llm.documents import columns_except, once
 from milepost.llm.pii_rules import CANDIDATE, KINDS, find_mentions, is_failed_base_match, text_key
 from milepost.operators.joins import lookup
 from milepost.runtime.scratch import stage, stage_and_measure
@@ -64,7 +64,7 @@ def find_personal_data(
     by_text = stage(spans.groupBy("text_key").agg(ordered.alias("pii")))
 
     keyed = docs.select(text_key().alias("text_key"), F.struct(*columns_except(docs, ["pii"])))
-    joined = keyed.toDF("text_key", "row").join(by_text, "text_key", "left")
+    joined = lookup(keyed.toDF("text_key", "row"), by_text, ["text_key"])
     return joined.select("row.*", F.coalesce("pii", F.array()).alias("pii"))
 
 
@@ -103,18 +103,22 @@ def redact(docs: DataFrame) -> DataFrame:
     """Replace the ``pii`` spans in each ``text`` by ``[kind]``. Spans that overlap become one, of
     the first one's kind. A null text stays null.
     """
-
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.col("text").substr((done.end + 1).cast("int"), (span.start - done.end).cast("int"))
-        longer = F.concat(done.text, gap, F.lit("["), span.kind, F.lit("]"))
-        text = F.when(span.start >= done.end, longer).otherwise(done.text)
-        return F.struct(text.alias("text"), F.greatest(done.end, span.end).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr("text", (done.end + 1).cast("int")))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return docs.withColumn("text", F.aggregate("pii", nothing, cover, finish))
+    kinds, starts = F.col("pii.kind"), F.col("pii.start").cast("array<int>")
+    # With the ends sorted too, a span overlaps no earlier one if the end before its own is past.
+    ends = F.array_prepend(F.sort_array(F.col("pii.end").cast("array<int>")), 0)
+    spans = F.arrays_zip(kinds.alias("kind"), starts.alias("start"), ends.alias("after"))
+
+    def rebuild(characters: Column) -> Column:
+        def piece(span: Column) -> Column:
+            length = F.coalesce(span.start, F.size(characters)) - span.after
+            gap = F.array_join(F.slice(characters, span.after + 1, length), "")
+            mark = F.concat(F.lit("["), span.kind, F.lit("]"))
+            return F.when(length >= 0, F.concat_ws("", gap, mark))
+
+        return F.array_join(F.transform(spans, piece), "")
+
+    redacted = F.when(F.size("pii") > 0, once(F.split("text", ""), rebuild))
+    return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
 def _trust(patterns: DataFrame, settings: Bootstrap) -> tuple[DataFrame, int]:

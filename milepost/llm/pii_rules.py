@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.documents import whole_text
+from milepost.llm.documents import once, whole_text
 
 BASE_PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -77,17 +77,13 @@ def is_failed_base_match() -> Column:
 
 
 def _cut(kind: str, pattern: str) -> Column:
-    """The text's matches, each with the gap before it; a last piece holds the rest."""
-    pieces = F.arrays_zip(F.split("text", pattern), F.regexp_extract_all("text", F.lit(pattern), 0))
-    return F.struct(F.lit(kind).alias("kind"), _with_next_gap(pieces).alias("pieces"))
-
-
-def _with_next_gap(pieces: Column) -> Column:
-    def link(once: Column) -> Column:
-        return F.arrays_zip(once["0"], once["1"], F.slice(once["0"], 2, F.size(once)))
-
-    linked = F.transform(F.array(pieces), link)[0]
-    return linked.cast("array<struct<before: string, value: string, after: string>>")
+    """The text's matches, each with the gaps around it; a last piece holds the rest."""
+    values = F.regexp_extract_all("text", F.lit(pattern), 0)
+    pieces = once(
+        F.split("text", pattern),
+        lambda gaps: F.arrays_zip(gaps, values, F.slice(gaps, 2, F.size(gaps))),
+    ).cast("array<struct<before: string, value: string, after: string>>")
+    return F.struct(F.lit(kind).alias("kind"), pieces.alias("pieces"))
 
 
 def _in_context(value: Column) -> Column:

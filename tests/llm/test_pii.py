@@ -85,6 +85,7 @@ def test_very_long_runs_are_scanned_in_linear_time(spark):
     found = find_personal_data(documents(spark, rows), Bootstrap(rounds=1))
     last = found.selectExpr("doc_id", "size(pii)", "element_at(pii, -1).end = length(text)")
     assert tuples(last) == [(no, 20_001 if no == 4 else 1, True) for no in range(5)]
+    assert tuples(redact(found), "doc_id", "text")[4][1] == "[email] " * 20_000 + "; [email]"
 
 
 @pytest.mark.parametrize("rounds, reaches_badges", [(1, False), (3, True)])
