@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
@@ -25,13 +26,12 @@ from pyspark.sql import functions as F
 from milepost.llm.bpe_automaton import TokenAutomaton
 from milepost.llm.workers import Memo, annotate, arrow_function
 
-# In the automaton one character outside the byte alphabet stands for the word-end suffix.
-_WORD_END = " "
+# The automaton reads a word's bytes, and then this symbol for the word-end suffix.
+_WORD_END = 256
 
 # Byte-level BPE writes visible Latin-1 bytes as themselves, and the others from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_TO_SYMBOL = {byte: 0x100 + no for no, byte in enumerate(_HIDDEN_BYTES)}
-_SYMBOL_TO_BYTE = {symbol: byte for byte, symbol in _BYTE_TO_SYMBOL.items()}
+_TO_BYTES = {0x100 + no: byte for no, byte in enumerate(_HIDDEN_BYTES)}
 
 # How a supported file normalizes a text and splits it into words.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -57,7 +57,19 @@ _PREPARATION = {
         ],
     },
 }
-_find_words = regex.compile(_WORDS).findall
+
+
+def _latin_1_pattern() -> re.Pattern:
+    """``_WORDS`` with its classes spelled out for Latin-1, which the faster ``re`` can match."""
+    alphabet = "".join(map(chr, range(256)))
+
+    def spell_out(named: re.Match) -> str:
+        return re.escape("".join(regex.findall(named[0], alphabet)))
+
+    return re.compile(re.sub(r"\\p\{.\}|\\s", spell_out, _WORDS))
+
+
+_find_latin_1_words = _latin_1_pattern().findall
 
 
 @dataclass(frozen=True)
@@ -103,16 +115,23 @@ class Tokenizer:
         """The ids of a run between white space, as the bytes of 32-bit integers."""
         # No reference leads back to the tokenizer, so the memos go as soon as it does.
         automaton, special = self.automaton, self.special
-        longest_first = sorted(special, key=len, reverse=True)
-        around_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        of_word = Memo(lambda word: _pack(automaton.encode(word + _WORD_END)))
+        specials = [re.escape(token) for token in sorted(special, key=len, reverse=True)]
+        around_special = re.compile(f"({'|'.join(specials) or '(?!)'})").split
+        needs_care = re.compile("|".join([r"[^\x00-\xff]", *specials])).search
+        of_word = Memo(lambda word: _pack(automaton.encode((*word.encode(), _WORD_END))))
 
         def of_part(part: str) -> bytes:
             if part in special:
                 return _pack([special[part]])
-            return b"".join(map(of_word.__getitem__, _split_words(part)))
+            return b"".join(map(of_word.__getitem__, _find_any_words(part)))
+
+        def of_run(run: bytes) -> bytes:
+            text = run.decode()
+            if needs_care(text):
+                return b"".join(map(of_part, around_special(text)))
+            return b"".join(map(of_word.__getitem__, _find_latin_1_words(text.lower())))
 
-        return Memo(lambda run: b"".join(map(of_part, around_special.split(run.decode()))))
+        return Memo(of_run)
 
     @cached_property
     def _label_texts(self) -> pa.Array:
@@ -123,7 +142,7 @@ class Tokenizer:
         def spell(label: str) -> bytes:
             if label in self.special:
                 return f"{label} ".encode()
-            return _mark_end(label, self.suffix).translate(_SYMBOL_TO_BYTE).encode("latin-1")
+            return _as_bytes(label.removesuffix(self.suffix)) + b" " * label.endswith(self.suffix)
 
         return pa.array([label and spell(label) for label in self.labels], pa.binary())
 
@@ -174,12 +193,12 @@ def _compile(path: str) -> Tokenizer:
     _require_supported(stored)
     model = stored["model"]
     suffix = model["end_of_word_suffix"]
-    vocabulary = {_mark_end(token, suffix): no for token, no in model["vocab"].items()}
+    spellings = {token: _spell(token, suffix) for token in model["vocab"]}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     automaton = TokenAutomaton.compile(
-        vocabulary,
-        [token for token in vocabulary if len(token.removesuffix(_WORD_END)) == 1],
-        [(left, _mark_end(right, suffix)) for left, right in pairs],
+        {spellings[token]: no for token, no in model["vocab"].items()},
+        [spelling for token, spelling in spellings.items() if len(token.removesuffix(suffix)) == 1],
+        [(spellings[left], spellings[right]) for left, right in pairs],
     )
     special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     by_id = {no: token for token, no in (model["vocab"] | special).items()}
@@ -205,20 +224,19 @@ def _pack(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def _mark_end(token: str, suffix: str) -> str:
-    return token.removesuffix(suffix) + _WORD_END if token.endswith(suffix) else token
+def _as_bytes(symbols: str) -> bytes:
+    return symbols.translate(_TO_BYTES).encode("latin-1")
 
 
-def _split_words(text: str) -> list[str]:
-    """Words in the byte alphabet. Latin-1 is the same in all versions of Unicode. Other characters
-    are classed by the library's own tables, which are slower to call.
-    """
-    if max(text, default="") <= "\xff":
-        words = _find_words(text.lower())
-        return [word.encode().decode("latin-1").translate(_BYTE_TO_SYMBOL) for word in words]
+def _spell(token: str, suffix: str) -> tuple[int, ...]:
+    return (*_as_bytes(token.removesuffix(suffix)), *[_WORD_END] * token.endswith(suffix))
+
+
+def _find_any_words(text: str) -> list[str]:
+    """Beyond Latin-1, Unicode versions differ, so the library's own tables class the characters."""
     steps = _library_steps()
-    normalized = steps.normalizer.normalize_str(text)
-    return [word for word, _ in steps.pre_tokenizer.pre_tokenize_str(normalized)]
+    words = steps.pre_tokenizer.pre_tokenize_str(steps.normalizer.normalize_str(text))
+    return [_as_bytes(word).decode() for word, _ in words]
 
 
 @functools.cache

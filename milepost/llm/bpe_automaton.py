@@ -18,6 +18,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+# The symbols of a word or token: characters or numbers.
+Spelling = str | tuple[int, ...]
+
 _NO_TOKEN = -1
 
 
@@ -27,13 +30,16 @@ class TokenAutomaton:
     intervals whose ends ``missing[s]`` lists. The last state is the start, and lacks nothing.
     """
 
-    spellings: Mapping[int, str]
+    spellings: Mapping[int, Spelling]
     columns: Sequence[int]
     missing: Sequence[array]
 
     @classmethod
     def compile(
-        cls, vocabulary: Mapping[str, int], symbols: Sequence[str], merges: Sequence[Sequence[str]]
+        cls,
+        vocabulary: Mapping[Spelling, int],
+        symbols: Sequence[Spelling],
+        merges: Sequence[Sequence[Spelling]],
     ) -> TokenAutomaton:
         """Apply the merges' gadgets in order. Each merge must join known tokens into a new one."""
         spellings = {vocabulary[symbol]: symbol for symbol in symbols}
@@ -67,46 +73,54 @@ class TokenAutomaton:
             for state, token in zip([_NO_TOKEN, *tokens], tokens)
         )
 
-    def encode(self, word: str) -> list[int]:
+    def encode(self, word: Spelling) -> list[int]:
         """The labels of the one path that spells ``word``.
 
         Longer arcs are tried first, and a dead end is backed out of. Only one path leads to each
         position, so none is entered twice and the time is linear in the word's length.
         """
-        longest, shorter, lengths = self._prefix_tables
-        missing, columns, size = self.missing, self.columns, len(word)
-        path, at = [_NO_TOKEN], 0
+        root, missing, size = self._trie, self.missing, len(word)
+        arcs, gaps, at = [], missing[_NO_TOKEN], 0
         while at < size:
-            token, end = _NO_TOKEN, at + 1
-            while end <= size and (found := longest.get(word[at:end])) is not None:
-                token, end = found, end + 1
-            while token == _NO_TOKEN or bisect_right(missing[path[-1]], columns[token]) % 2:
-                if token == _NO_TOKEN:
-                    token = path.pop()
-                    if not path:
+            (branches, arc), end = root, at
+            while end < size and (node := branches.get(word[end])):
+                branches, arc = node
+                end += 1
+            while arc is None or bisect_right(gaps, arc.column) % 2:
+                if arc is None:
+                    if not arcs:
                         raise ValueError(f"The vocabulary lacks a symbol of {word[:40]!r}")
-                    at -= lengths[token]
-                token = shorter[token]
-            path.append(token)
-            at += lengths[token]
-        return path[1:]
+                    arc = arcs.pop()
+                    at, gaps = at - arc.length, missing[arcs[-1].token if arcs else _NO_TOKEN]
+                arc = arc.shorter
+            arcs.append(arc)
+            at, gaps = at + arc.length, missing[arc.token]
+        return [arc.token for arc in arcs]
 
     @cached_property
-    def _prefix_tables(self) -> tuple[dict[str, int], list[int], list[int]]:
-        """For every prefix of a label, the longest label that it begins with. For every label, the
-        next shorter one that it begins with, and its length.
-        """
-        longest: dict[str, int] = {}
-        shorter, lengths = [_NO_TOKEN] * len(self.columns), [0] * len(self.columns)
+    def _trie(self) -> tuple[dict, _Arc | None]:
+        """A node has its branches by symbol, and the longest label that its path begins with."""
+        root = ({}, None)
         for token, spelling in sorted(self.spellings.items(), key=lambda item: len(item[1])):
-            for end in range(1, len(spelling)):
-                shorter[token] = longest.setdefault(spelling[:end], shorter[token])
-            longest[spelling], lengths[token] = token, len(spelling)
-        return longest, shorter, lengths
+            branches, longest = root
+            for symbol in spelling[:-1]:
+                branches, longest = branches.setdefault(symbol, ({}, longest))
+            branches[spelling[-1]] = ({}, _Arc(token, self.columns[token], len(spelling), longest))
+        return root
+
+
+@dataclass(frozen=True, slots=True)
+class _Arc:
+    """A label, and the next ``shorter`` one that it begins with."""
+
+    token: int
+    column: int
+    length: int
+    shorter: _Arc | None
 
 
 def _numbered(
-    merges: Sequence[Sequence[str]], vocabulary: Mapping[str, int], known: set[int]
+    merges: Sequence[Sequence[Spelling]], vocabulary: Mapping[Spelling, int], known: set[int]
 ) -> list[tuple[int, int, int]]:
     rules = []
     for left, right in merges:
