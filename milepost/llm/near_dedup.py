@@ -4,11 +4,12 @@ Documents with equal sets become one *node*. Nodes that share a band key form a
 never listed. Instead sets meet in *tiles* of bounded size, which compare what they hold and return
 spanning links. Two passes decide every pair of every bucket:
 
-1. All buckets with the same *pivot*, their smallest set, make one tile. If that is too large it is
-   cut into blocks, each with a copy of the pivot. This settles small buckets, and connects a large
-   family of near copies in linear time.
-2. What is left are large buckets that still span several components. Their blocks meet pairwise,
-   except for the blocks of the largest component, which have nothing to learn from each other.
+1. All buckets with the same *pivot*, their most central member, make one tile. If that is too large
+   it is cut into blocks, each with a copy of the pivot. This settles small buckets, and connects a
+   large family of near copies in linear time.
+2. What is left are large buckets that still span several components. Those around the same largest
+   component become one, so that no pair meets once per band. Members that provably have no further
+   link leave. The blocks of the others meet pairwise, except two of that largest component.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ BLOCK_WEIGHT = 1 << 17
 _SET_WEIGHT = 256
 
 _CROWD_SAMPLE = 0.02
+_MEMBER = ("node", "weight", "label")
 
 # Beyond this many blocks in a bucket, shuffling its shingles once costs less than pairing blocks.
-_BLOCKS_WORTH_PRUNING = 8
+_BLOCKS_WORTH_PRUNING = 16
 
 
 def near_duplicates(
@@ -109,10 +111,16 @@ def _shared_buckets(signed: DataFrame, nodes: DataFrame) -> DataFrame:
         .where("has_company")
         .select("bucket", "node", "weight")
     )
-    pivots = members.groupBy("bucket").agg(
-        F.min(F.struct("weight", "node"))["node"].alias("pivot"), F.count("*").alias("count")
-    )
-    return lookup(members, pivots.where("count > 1").drop("count"), ["bucket"], "inner")
+    return _with_pivots(members)
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """The more company a node has over all its buckets, the closer it is to its family's centre."""
+    sizes = stage(members.groupBy("bucket").count().where("count > 1"))
+    sized = stage(lookup(members, sizes, ["bucket"], "inner"))
+    ranked = sized.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
+    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    return lookup(sized.drop("count"), pivots, ["bucket"])
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,10 +165,12 @@ class Linker:
 
     def _link_components(self, members: DataFrame) -> DataFrame:
         """A bucket's blocks below ``outer`` hold its other components, the rest its largest one."""
+        plans, _ = self._plan_blocks(members)
+        unsettled = lookup(members, plans, ["bucket"], "inner")
+        members = stage(unsettled.selectExpr("largest AS bucket", *_MEMBER).distinct())
         plans, most_outer = self._plan_blocks(members)
         if most_outer > _BLOCKS_WORTH_PRUNING:
-            unsettled = lookup(members, plans.select("bucket"), ["bucket"], "inner")
-            members = stage(self._without_hopeless(stage(unsettled)))
+            members = stage(self._without_hopeless(members))
             plans, _ = self._plan_blocks(members)
         spread = F.shiftrightunsigned(F.xxhash64("bucket", "node"), 1)
         outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
@@ -186,9 +196,10 @@ class Linker:
     def _without_hopeless(self, members: DataFrame) -> DataFrame:
         """Leave out the members that provably have no link to another component in their bucket.
 
-        A shingle that no other component holds adds to the union of any such pair and not to the
-        intersection. So a member's similarity is at most its other shingles, over its size plus the
-        fewest private shingles of any member. This empties buckets that only share a passage.
+        A member can only have in common with a partner the shingles that some other component
+        holds. The partner adds to their union at least its private shingles, and whatever it has
+        beyond those common ones. This removes texts that only share a passage, and the copies in a
+        family that were edited too much.
         """
         labels = members.select("node", "label").distinct()
         held = labels.join(self._sets, "node").withColumn("shingle", F.explode("shingles"))
@@ -198,9 +209,12 @@ class Linker:
         shared = lookup(held, common, ["shingle"], "inner").groupBy("node").count()
         size = F.col("weight") - _SET_WEIGHT
         counted = stage(members.join(shared, "node", "left").fillna(0, ["count"]))
-        fewest = counted.groupBy("bucket").agg(F.min(size - F.col("count")).alias("fewest_private"))
-        has_chance = self._similarity.holds(F.col("count"), size + F.col("fewest_private"))
-        return lookup(counted, fewest, ["bucket"]).where(has_chance).select(members.columns)
+        least = counted.groupBy("bucket").agg(
+            F.min(size - F.col("count")).alias("fewest_private"), F.min(size).alias("smallest")
+        )
+        added = F.greatest("fewest_private", F.col("smallest") - F.col("count"))
+        has_chance = self._similarity.holds(F.col("count"), size + added)
+        return lookup(counted, least, ["bucket"]).where(has_chance).select(members.columns)
 
     def _confirm(self, tiles: DataFrame) -> DataFrame:
         """Links between labels, from rows of ``tile``, ``node`` and ``label``."""
@@ -215,8 +229,10 @@ class Linker:
             return pa.array(links, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
         links = arrow_function(tiles.sparkSession, compare, "array<struct<a: bigint, b: bigint>>")
-        filled = tiles.join(self._sets, "node").repartition("tile")
-        gathered = filled.groupBy("tile").agg(F.expr("collect_list((label, shingles)) AS sets"))
+        places, seen = stage_and_measure(tiles, count=F.count("*"))
+        filled = self._sets.join(broadcast_if_few(places, seen["count"]), "node")
+        by_tile = filled.repartition("tile").groupBy("tile")
+        gathered = by_tile.agg(F.expr("collect_list((label, shingles)) AS sets"))
         return gathered.select(F.inline(links("sets")))
 
     def _load(self) -> Column:
