@@ -5,13 +5,13 @@ from __future__ import annotations
 import base64
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.compression_model import CompressionModel, Dictionaries
 from milepost.llm.documents import whole_text
 from milepost.llm.workers import annotate
-from milepost.operators.frames import stack
+from milepost.operators.frames import small_table, stack
 from milepost.runtime.filesystem import Location
 from milepost.runtime.scratch import stage
 
@@ -89,11 +89,14 @@ def _plain_words() -> Column:
 
 
 def _within_budget(texts: DataFrame, budget: int) -> DataFrame:
-    """Each class's distinct texts in order of ``draw``, for as long as they fit into ``budget``."""
+    """Of the sampled rows, each class's distinct texts that fit into ``budget``, by ``draw``."""
     sizes = texts.groupBy("draw").agg(
         F.max("toxic").alias("toxic"), F.max(F.octet_length("text")).alias("bytes")
     )
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
-    fitting = sizes.where(F.col("bytes") <= budget).withColumn("so_far", so_far)
-    taken = fitting.where(F.col("so_far") <= budget).select("draw", "toxic")
-    return texts.join(taken, ["draw", "toxic"]).distinct()
+    taken, room = [], {True: budget, False: budget}
+    for draw, toxic, size in sorted(sizes.collect()):
+        if size <= room[toxic]:
+            taken.append((draw, toxic))
+            room[toxic] -= size
+    listed = small_table(texts.sparkSession, taken, "draw bigint, toxic boolean")
+    return texts.join(F.broadcast(listed), ["draw", "toxic"]).distinct()
