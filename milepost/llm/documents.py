@@ -12,7 +12,7 @@ from milepost.runtime.scratch import stage_and_measure
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# A table of row keys and a few numbers is broadcast up to this size, which is about 10 MB.
+# A table of row keys and a few numbers is broadcast up to this size, which is some 40 MB.
 MAX_BROADCAST_KEYS = 250_000
 
 
