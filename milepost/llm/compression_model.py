@@ -6,6 +6,8 @@ matches, so unseen inflections and compounds of known abuse count too.
 
 A window's *gain* is ``(ordinary - toxic) / max(ordinary, toxic)`` of its two compressed lengths. It
 is a *hit* if that reaches a threshold, and a logistic curve turns a text's hits into a probability.
+The curve also sees how many hits reach two stricter thresholds, so that a few clear matches can
+outweigh many that only just pass.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ DICTIONARY_BYTES = 64 << 10
 
 _FOLDS = 4
 _THRESHOLDS = np.linspace(0.1, 0.85, 16)
+# For each threshold, its place and those of the two stricter ones that go with it.
+_GRADES = np.add.outer(np.arange(len(_THRESHOLDS)), [0, 3, 6]).clip(0, len(_THRESHOLDS) - 1)
 _PENALTY = 0.3
 
 # A window marks toxic text if it is this many times as frequent there, in enough documents.
@@ -92,17 +96,19 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """Dictionaries, the gain that makes a hit, and the weights of the logistic curve."""
+    """Dictionaries, the gains that make a hit, a clear hit and a strong hit, and the weights of
+    the logistic curve.
+    """
 
     dictionaries: Dictionaries
-    threshold: float
+    thresholds: tuple[float, float, float]
     weights: tuple[float, ...]
 
     @classmethod
     def fit(
         cls, texts: pa.Array, toxic: np.ndarray, dictionary_bytes: int = DICTIONARY_BYTES
     ) -> CompressionModel:
-        """Train on all texts. The threshold and the curve are calibrated on each text's hits
+        """Train on all texts. The thresholds and the curve are calibrated on each text's hits
         under dictionaries that were trained without it.
         """
         windows = split_words(texts)
@@ -111,9 +117,10 @@ class CompressionModel:
         folds = np.arange(len(toxic)) % _FOLDS
         hits = sum(sample.hits(folds == no, sample.train(folds != no)) for no in range(_FOLDS))
         sizes = windows.per_text()
-        curves = [_fit_curve(_features(at_threshold, sizes), toxic) for at_threshold in hits]
+        curves = [_fit_curve(_features(hits[grades], sizes), toxic) for grades in _GRADES]
         best = int(np.argmin([loss for loss, _ in curves]))
-        return cls(sample.train(folds >= 0), float(_THRESHOLDS[best]), curves[best][1])
+        thresholds = tuple(_THRESHOLDS[_GRADES[best]].tolist())
+        return cls(sample.train(folds >= 0), thresholds, curves[best][1])
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Each text's ``score``, ``n_windows`` and ``n_toxic_windows``. Whatever the training
@@ -121,8 +128,9 @@ class CompressionModel:
         """
         windows = split_words(texts)
         gains = self.dictionaries.gains(windows.vocabulary.to_numpy(zero_copy_only=False))
-        hits, sizes = windows.per_text(gains[windows.codes] >= self.threshold), windows.per_text()
-        logits = _features(hits, sizes) @ self.weights
+        graded = [windows.per_text((gains >= at)[windows.codes]) for at in self.thresholds]
+        hits, sizes = graded[0], windows.per_text()
+        logits = _features(graded, sizes) @ self.weights
         scores = _logistic(np.where(hits > 0, logits, np.minimum(logits, -1)))
         return {"score": scores, "n_windows": sizes, "n_toxic_windows": hits}
 
@@ -187,8 +195,10 @@ def _content(best_first: Iterable[str], size: int) -> bytes:
     return bytes(8) + windows[-size:] + bytes(8)
 
 
-def _features(hits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), hits > 1, np.log1p(sizes) / 10])
+def _features(graded: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """From each text's hits, clear hits and strong hits, and its number of windows."""
+    several = graded[1] > 1
+    return np.column_stack([np.ones(len(sizes)), *np.log1p(graded), several, np.log1p(sizes) / 10])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

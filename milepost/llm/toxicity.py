@@ -71,7 +71,7 @@ def save_model(spark: SparkSession, model: CompressionModel, path: str) -> None:
     stored = {
         "toxic": base64.b64encode(model.dictionaries.toxic).decode(),
         "ordinary": base64.b64encode(model.dictionaries.ordinary).decode(),
-        "threshold": model.threshold,
+        "thresholds": model.thresholds,
         "weights": model.weights,
     }
     Location(spark, path).create_text(json.dumps(stored))
@@ -80,7 +80,7 @@ def save_model(spark: SparkSession, model: CompressionModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> CompressionModel:
     stored = json.loads(Location(spark, path).read_text())
     dictionaries = Dictionaries(*(base64.b64decode(stored[name]) for name in ("toxic", "ordinary")))
-    return CompressionModel(dictionaries, stored["threshold"], tuple(stored["weights"]))
+    return CompressionModel(dictionaries, tuple(stored["thresholds"]), tuple(stored["weights"]))
 
 
 def _plain_words() -> Column:
