@@ -189,14 +189,15 @@ def _compare(docs: DataFrame, directory: Directory, pages: dict[int, int]) -> Da
     """Send each text to its owner, which merges equal ones. This is the texts' only shuffle.
 
     Every overflow page has an owner of its own, which passes its distinct texts on to be compared
-    with those of the key's other pages.
+    with those of the key's other pages. A row's page depends on the partition that it comes from
+    too, so copies whose ids are all null or all the same are spread as well.
     """
     owners, first_pages = len(directory.buckets), []
     for key, count in pages.items():
         first_pages.append((key, owners, count))
         owners += count
     overflow = small_table(docs.sparkSession, first_pages, "key bigint, first_page int, pages int")
-    page = F.col("first_page") + F.pmod(F.hash("doc_id"), F.col("pages"))
+    page = F.col("first_page") + F.pmod(F.hash("doc_id", F.spark_partition_id()), F.col("pages"))
     return (
         directory.route(_keyed_texts(docs, directory.key_bits))
         .join(F.broadcast(overflow), "key", "left")

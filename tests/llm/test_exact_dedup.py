@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from milepost.llm import duckdb_sql, queries
+from milepost.llm import duckdb_sql, exact_dedup, queries
 from milepost.llm.exact_dedup import Directory, HashIndex, drop_exact_duplicates, exact_duplicates
 from milepost.operators.frames import small_table
 from tests.builders import tuples
@@ -48,6 +48,14 @@ def test_colliding_keys_are_chained_and_a_hot_text_is_spread(spark, tmp_path, as
     assert tuples(probed, "keep_id", "group_size") == [(400, 500), (None, None)]
 
 
+@pytest.mark.parametrize("doc_id", ["NULL", "7"])
+def test_copies_under_one_id_are_spread_over_overflow_pages(spark, doc_id):
+    docs = spark.range(320, numPartitions=16).selectExpr(f"bigint({doc_id}) doc_id", "'hot' text")
+    pages = exact_dedup._compare(docs, Directory(key_bits=1), {0: 8, 1: 8})
+    sizes = [size for (size,) in tuples(pages, "group_size")]
+    assert sum(sizes) == 320 and max(sizes) <= 160
+
+
 def test_only_overfull_buckets_split(spark):
     loads = small_table(spark, [(0b0000, 6), (0b0010, 6), (0b1100, 9)], "key bigint, bytes bigint")
     directory = Directory(key_bits=4).grown(loads, capacity=10, total=21)
