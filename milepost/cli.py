@@ -228,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
         if "raw" in folders or job is profile_files:
             sub.add_argument("--separator", default=";")
             sub.add_argument("--encoding", default="utf-8")
+            sub.add_argument(
+                "--lower-headers", action="store_true", help="merge names that differ only in case"
+            )
         if "metadata" in folders:
             sub.add_argument("--clean-all", action="store_true", help="clean the current feeds too")
         if {"silver", "gold"} <= set(folders):
@@ -332,7 +335,7 @@ def _find_query(text: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _csv_format(options: Options) -> CsvFormat:
-    return CsvFormat(options.separator, options.encoding)
+    return CsvFormat(options.separator, options.encoding, lower_headers=options.lower_headers)
 
 
 def _dates(options: Options) -> DateReading:

@@ -38,11 +38,16 @@ _TYPICAL_LINE_BYTES = 256
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """``encoding`` is UTF-8 or a single-byte extension of ASCII, such as ``iso-8859-1``."""
+    """``encoding`` is UTF-8 or a single-byte extension of ASCII, such as ``iso-8859-1``.
+
+    With ``lower_headers``, names are read in lower case, so that files which spell a column
+    differently fill the same one. Two spellings within one file still stay apart.
+    """
 
     separator: str = ";"
     encoding: str = "utf-8"
     null_tokens: tuple[str, ...] = NULL_TOKENS
+    lower_headers: bool = False
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator in '"\r\n':
@@ -245,7 +250,8 @@ class CsvScan:
 
     def _header_names(self) -> Column:
         """An empty or repeated name gets its position added, so that no column is lost."""
-        names = csv_text.split_fields("text", self._separator)
+        line = "lower(text)" if self.format.lower_headers else "text"
+        names = csv_text.split_fields(line, self._separator)
         unusable = f"name = '' OR array_position({names}, name) <= no"
         renamed = "concat(if(name = '', 'unnamed', name), '_', no + 1)"
         return F.expr(

@@ -12,6 +12,7 @@ from milepost.plans.ingest import Ingestion, IngestReport
 from milepost.quality.reconciliation import is_unbalanced, reconcile
 from milepost.quality.silver import column_counts, file_counts
 from milepost.runtime.filesystem import folder_name
+from milepost.sources.csv_files import CsvFormat
 from milepost.sources.silver import alias_of, read_metadata, read_silver, stored_domains
 from tests.builders import tuples, write_files
 
@@ -209,3 +210,10 @@ def test_a_folder_with_other_contents_is_not_replaced(ingestion):
     with pytest.raises(FileExistsError, match="not replacing"):
         ingestion.run()
     assert Path(ingestion.silver_dir, "notes/precious.txt").exists()
+
+
+def test_spellings_of_different_files_are_merged_on_request(ingestion):
+    files = {"d_1.csv": ["NUM;Órgão", "77;a"], "d_2.csv": ["órgão;num;Num", "b;78;79"]}
+    land(ingestion, files)
+    replace(ingestion, csv_format=CsvFormat(lower_headers=True)).run()
+    assert silver(ingestion, "d", "num", "órgão", "num_3") == [("77", "a", None), ("78", "b", "79")]
