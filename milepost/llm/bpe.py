@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 from milepost.llm.bpe_automaton import TokenAutomaton
 from milepost.llm.workers import Memo, annotate, arrow_function
 
-# The automaton reads a word's bytes, and then this symbol for the word-end suffix.
-_WORD_END = 256
+# The automaton reads a word's bytes as Latin-1, and then this symbol for the word-end suffix.
+_WORD_END = chr(256)
+
+# A forgotten run is only split into words again, which costs far less than encoding them.
+_REMEMBERED_RUNS = 170_000
 
 # Byte-level BPE writes visible Latin-1 bytes as themselves, and the others from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -118,7 +121,7 @@ class Tokenizer:
         specials = [re.escape(token) for token in sorted(special, key=len, reverse=True)]
         around_special = re.compile(f"({'|'.join(specials) or '(?!)'})").split
         needs_care = re.compile("|".join([r"[^\x00-\xff]", *specials])).search
-        of_word = Memo(lambda word: _pack(automaton.encode((*word.encode(), _WORD_END))))
+        of_word = Memo(lambda word: _pack(automaton.encode(word.decode("latin-1") + _WORD_END)))
 
         def of_part(part: str) -> bytes:
             if part in special:
@@ -126,12 +129,14 @@ class Tokenizer:
             return b"".join(map(of_word.__getitem__, _find_any_words(part)))
 
         def of_run(run: bytes) -> bytes:
+            if run.isalpha():
+                return of_word[run if run.islower() else run.lower()]
             text = run.decode()
             if needs_care(text):
                 return b"".join(map(of_part, around_special(text)))
-            return b"".join(map(of_word.__getitem__, _find_latin_1_words(text.lower())))
+            return b"".join([of_word[word.encode()] for word in _find_latin_1_words(text.lower())])
 
-        return Memo(of_run)
+        return Memo(of_run, _REMEMBERED_RUNS)
 
     @cached_property
     def _label_texts(self) -> pa.Array:
@@ -228,15 +233,15 @@ def _as_bytes(symbols: str) -> bytes:
     return symbols.translate(_TO_BYTES).encode("latin-1")
 
 
-def _spell(token: str, suffix: str) -> tuple[int, ...]:
-    return (*_as_bytes(token.removesuffix(suffix)), *[_WORD_END] * token.endswith(suffix))
+def _spell(token: str, suffix: str) -> str:
+    return token.removesuffix(suffix).translate(_TO_BYTES) + _WORD_END * token.endswith(suffix)
 
 
-def _find_any_words(text: str) -> list[str]:
+def _find_any_words(text: str) -> list[bytes]:
     """Beyond Latin-1, Unicode versions differ, so the library's own tables class the characters."""
     steps = _library_steps()
     words = steps.pre_tokenizer.pre_tokenize_str(steps.normalizer.normalize_str(text))
-    return [_as_bytes(word).decode() for word, _ in words]
+    return [_as_bytes(word) for word, _ in words]
 
 
 @functools.cache

@@ -8,38 +8,71 @@ follow one another, a new arc ``uv`` leads straight to the end, and the state be
 All arcs with one label end in the same state, so a state is named by the last token read. A state
 has most arcs, and so its row of the table lists those that it lacks. Labels are ordered so that a
 token and all later tokens that begin with it are neighbours, which makes each loss one interval.
+Every worker holds all tables, so they are flat arrays: a few megabytes for 50,000 tokens.
 """
 
 from __future__ import annotations
 
 from array import array
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-
-# The symbols of a word or token: characters or numbers.
-Spelling = str | tuple[int, ...]
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 _NO_TOKEN = -1
 
 
+class Labels(NamedTuple):
+    """The arcs' labels as a trie, with its nodes numbered level by level from the root, 0.
+
+    Node ``n`` is entered by ``symbols[n]``, has the nodes from ``children[n]`` up to
+    ``children[n + 1]`` below it, and its path begins with no longer label than ``longest[n]``.
+    By token, ``shorter`` has the next label that it begins with, and ``lengths`` is 0 for no label.
+    """
+
+    symbols: str
+    children: array
+    longest: array
+    shorter: array
+    lengths: array
+    depth: int
+
+    @classmethod
+    def of(cls, tokens: Mapping[str, int], n_tokens: int) -> Labels:
+        paths = sorted({label[: end + 1] for label in tokens for end in range(len(label))})
+        paths.sort(key=len)
+        longest = {"": _NO_TOKEN}
+        for path in paths:
+            longest[path] = tokens.get(path, longest[path[:-1]])
+        shorter, lengths = array("i", [_NO_TOKEN]) * n_tokens, array("i", [0]) * n_tokens
+        for label, token in tokens.items():
+            shorter[token], lengths[token] = longest[label[:-1]], len(label)
+        branches = Counter(path[:-1] for path in paths)
+        children = array("i", accumulate((branches[path] for path in longest), initial=1))
+        symbols = "".join([" ", *(path[-1] for path in paths)])
+        return cls(symbols, children, array("i", longest.values()), shorter, lengths, max(lengths))
+
+
 @dataclass(frozen=True)
 class TokenAutomaton:
     """State ``s`` has an arc for token ``t`` unless ``columns[t]`` lies in one of the half-open
-    intervals whose ends ``missing[s]`` lists. The last state is the start, and lacks nothing.
+    intervals whose ends are ``gaps[rows[s]:rows[s + 1]]``. The last state is the start, and lacks
+    nothing.
     """
 
-    spellings: Mapping[int, Spelling]
-    columns: Sequence[int]
-    missing: Sequence[array]
+    labels: Labels
+    columns: array
+    rows: array
+    gaps: array
 
     @classmethod
     def compile(
         cls,
-        vocabulary: Mapping[Spelling, int],
-        symbols: Sequence[Spelling],
-        merges: Sequence[Sequence[Spelling]],
+        vocabulary: Mapping[str, int],
+        symbols: Sequence[str],
+        merges: Sequence[Sequence[str]],
     ) -> TokenAutomaton:
         """Apply the merges' gadgets in order. Each merge must join known tokens into a new one."""
         spellings = {vocabulary[symbol]: symbol for symbol in symbols}
@@ -63,64 +96,51 @@ class TokenAutomaton:
                 _add_interval(missing[left], columns[right], columns[right] + widths[right])
             widths[left] -= widths[merged]
             columns[merged] = columns[left] + widths[left]
-        return cls(spellings, columns, missing)
+        return cls(
+            Labels.of({spelling: token for token, spelling in spellings.items()}, n_tokens),
+            array("i", columns),
+            array("i", accumulate(map(len, missing), initial=0)),
+            array(missing[0].typecode, chain.from_iterable(missing)),
+        )
 
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether these tokens are what BPE makes of the word that they spell."""
         return all(
-            token in self.spellings
-            and bisect_right(self.missing[state], self.columns[token]) % 2 == 0
-            for state, token in zip([_NO_TOKEN, *tokens], tokens)
+            self.labels.lengths[token]
+            and bisect_right(self.gaps, self.columns[token], *self.rows[state : state + 2]) % 2 == 0
+            for state, token in zip([len(self.columns), *tokens], tokens)
         )
 
-    def encode(self, word: Spelling) -> list[int]:
+    def encode(self, word: str) -> list[int]:
         """The labels of the one path that spells ``word``.
 
         Longer arcs are tried first, and a dead end is backed out of. Only one path leads to each
         position, so none is entered twice and the time is linear in the word's length.
         """
-        root, missing, size = self._trie, self.missing, len(word)
-        arcs, gaps, at = [], missing[_NO_TOKEN], 0
+        symbols, children, longest, shorter, lengths, depth = self.labels
+        columns, rows, gaps = self.columns, self.rows, self.gaps
+        states, at, size = [len(columns)], 0, len(word)
         while at < size:
-            (branches, arc), end = root, at
-            while end < size and (node := branches.get(word[end])):
-                branches, arc = node
-                end += 1
-            while arc is None or bisect_right(gaps, arc.column) % 2:
-                if arc is None:
-                    if not arcs:
+            node = 0
+            for symbol in word[at : at + depth]:
+                if (child := symbols.find(symbol, children[node], children[node + 1])) < 0:
+                    break
+                node = child
+            token, low, high = longest[node], rows[states[-1]], rows[states[-1] + 1]
+            while token == _NO_TOKEN or bisect_right(gaps, columns[token], low, high) % 2:
+                if token == _NO_TOKEN:
+                    if not at:
                         raise ValueError(f"The vocabulary lacks a symbol of {word[:40]!r}")
-                    arc = arcs.pop()
-                    at, gaps = at - arc.length, missing[arcs[-1].token if arcs else _NO_TOKEN]
-                arc = arc.shorter
-            arcs.append(arc)
-            at, gaps = at + arc.length, missing[arc.token]
-        return [arc.token for arc in arcs]
-
-    @cached_property
-    def _trie(self) -> tuple[dict, _Arc | None]:
-        """A node has its branches by symbol, and the longest label that its path begins with."""
-        root = ({}, None)
-        for token, spelling in sorted(self.spellings.items(), key=lambda item: len(item[1])):
-            branches, longest = root
-            for symbol in spelling[:-1]:
-                branches, longest = branches.setdefault(symbol, ({}, longest))
-            branches[spelling[-1]] = ({}, _Arc(token, self.columns[token], len(spelling), longest))
-        return root
-
-
-@dataclass(frozen=True, slots=True)
-class _Arc:
-    """A label, and the next ``shorter`` one that it begins with."""
-
-    token: int
-    column: int
-    length: int
-    shorter: _Arc | None
+                    token = states.pop()
+                    at, low, high = at - lengths[token], rows[states[-1]], rows[states[-1] + 1]
+                token = shorter[token]
+            states.append(token)
+            at += lengths[token]
+        return states[1:]
 
 
 def _numbered(
-    merges: Sequence[Sequence[Spelling]], vocabulary: Mapping[Spelling, int], known: set[int]
+    merges: Sequence[Sequence[str]], vocabulary: Mapping[str, int], known: set[int]
 ) -> list[tuple[int, int, int]]:
     rules = []
     for left, right in merges:

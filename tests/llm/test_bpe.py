@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import copy
 import hashlib
 import itertools
 import os
@@ -11,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 import tokenizers
 
-from milepost.llm import queries
+from milepost.llm import bpe, queries
 from milepost.llm.bpe import Tokenizer, decode_tokens, encode_texts
 from milepost.llm.bpe_automaton import TokenAutomaton
+from milepost.llm.workers import Memo
 from milepost.operators.frames import small_table
 from tests.builders import tuples
 from tests.llm.corpus import documents, odd_documents, odd_rows
@@ -70,6 +72,14 @@ def test_awkward_texts_get_the_ids_of_the_library(library):
     assert Tokenizer.load().encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_forgetting_runs_and_words_changes_no_id(library, monkeypatch):
+    monkeypatch.setattr(bpe, "Memo", lambda compute, *_: Memo(compute, entries=3))
+    runs = ["road", "Road", "ROAD", "road,", "it's", "ação", "AÇÃO", "οδός", "b2b", "<|endoftext|>"]
+    text = " ".join(random.Random(1).choices(runs, k=500))
+    (ids,) = copy.copy(Tokenizer.load()).encode(pa.array([text])).to_pylist()
+    assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_the_query_digests_what_the_library_gives(spark, small_tables, library):
     def expected(doc):
         ids = library.encode(doc["text"], add_special_tokens=False).ids
