@@ -22,13 +22,15 @@ class Rule(NamedTuple):
 # From the least to the most restrictive.
 TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
 
-# A sentence without any of these is not about licensing. Those of the first group mark a sentence
-# as unknown if nothing else fits it.
+# These mark a sentence as unknown if nothing else fits it.
 LEGAL_WORDS = ("licens", "licenc", "warrant", "redistribut")
+# Every match of GRANTS or CLAUSES must hold one of these, because other sentences are skipped. They
+# are looked for before normalizing, when anything may stand between words, so none spans two.
 CUE_WORDS = (
     *LEGAL_WORDS,
-    *("copyright", "reserved", "permission", "public domain", "commons", "liable", "advertising"),
-    *("misrepresent", "source distribution", "later version", "under"),
+    *("under", "subject", "governed", "copyright", "reserved", "later", "gpl", "gnu", "domain"),
+    *("unencumbered", "permission", "advertising", "endorse", "misrepresent", "altered"),
+    *("distribut", "provided", "liable"),
 )
 
 _GRANT = (

@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 
 from milepost.llm import queries
+from milepost.llm.license_rules import CLAUSES
 from milepost.llm.licenses import scan_licenses
 from tests.builders import tuples
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
@@ -21,6 +22,11 @@ MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaini
 MIT_NOTICE = "The copyright notice and this permission notice shall be included in all copies. "
 GPL = """# You can redistribute it and/or modify it under the terms of the GNU General Public
 # License as published by the Free Software Foundation; either version 2 of the License"""
+ZLIB = """Permission is granted to anyone to use this software for any purpose:
+ 1. The origin of this software must not be misrepresented.
+ 2. Altered source versions must be plainly marked as such, and must not be misrepresented.
+ 3. This notice may not be removed or altered from any source
+ distribution."""
 
 CASES = {
     BSD: (["BSD-2-Clause"], "permissive"),
@@ -40,10 +46,65 @@ CASES = {
     "Available under a Creative Commons Attribution 4.0 licence": (["CC-BY-4.0"], "permissive"),
     "Released under CC0. All rights reserved.": (["CC0-1.0", "All-Rights-Reserved"], "reserved"),
     "All rights reserved. Shared under CC0.": (["All-Rights-Reserved", "CC0-1.0"], "reserved"),
+    "This work is governed by the GPL v3.": (["GPL-3.0-only"], "copyleft"),
+    "Use is subject to the terms of CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
+    "It was placed into the public\ndomain.": (["Public-Domain"], "public_domain"),
+    ZLIB: (["Zlib"], "permissive"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "She studied at MIT, under a tree.": ([], "none"),
 }
 
+# The fewest words that make each known sentence, in each of its forms.
+SHORTEST = {
+    "grant:MIT": [
+        *(f"{verb} under MIT" for verb in ("licenced", "released", "distributed", "published")),
+        *(f"{verb} under MIT" for verb in ("available", "provided", "shared", "modify it")),
+        *("subject to the terms of MIT", "governed by MIT", "SPDX License Identifier MIT"),
+    ],
+    "copyright": ["copyright 2001"],
+    "rights_reserved": ["all rights reserved"],
+    "or_later": ["any later version", "or later", "GPL v2+", "LGPL 2.1+"],
+    "public_domain": ["placed into the public domain"],
+    "unencumbered": ["this is free and unencumbered software"],
+    "mit_permission": ["permission is hereby granted free of charge to any person obtaining"],
+    "mit_notice": ["this permission notice shall be included in all copies"],
+    "isc_permission": ["permission to use copy modify and distribute this software for any"],
+    "bsd_permission": ["redistribution and use in source and binary forms"],
+    "bsd_source": ["redistributions of source code must retain"],
+    "bsd_binary": ["redistributions in binary form must reproduce"],
+    "bsd_advertising": ["all advertising materials mentioning features"],
+    "bsd_endorsement": ["be used to endorse or promote products"],
+    "zlib_permission": ["permission is granted to anyone to use this software for any purpose"],
+    "zlib_origin": ["the origin of this software must not be misrepresented"],
+    "zlib_altered": ["altered source versions must be plainly marked"],
+    "zlib_notice": ["this notice may not be removed or altered"],
+    "apache_compliance": ["you may not use this file except in compliance with the licence"],
+    "apache_copy": ["you may obtain a copy of the license at"],
+    "apache_details": ["see the license for the specific language governing"],
+    "gnu_no_warranty": ["is distributed in the hope that it will be useful"],
+    "gnu_details": ["see the GNU General Public License for more details"],
+    "gnu_copy": ["you should have received a copy of the GNU"],
+    "as_is": ["provided as is", "distributed as is"],
+    "no_liability": ["in no event shall they be liable"],
+}
+
+
+def test_the_cue_words_skip_no_known_sentence_wherever_it_wraps(spark, monkeypatch):
+    assert set(CLAUSES) <= set(SHORTEST)
+    wrapped = [
+        (f"{sentence[:at]}{wrap}{sentence[at + 1 :]}", name)
+        for name, sentences in SHORTEST.items()
+        for sentence in sentences
+        for at in range(len(sentence))
+        if sentence[at] == " "
+        for wrap in (" ", "\n", "\r\n * ")
+    ]
+    docs = documents(spark, ((no, *each) for no, each in enumerate(wrapped)))
+    screened = sorted(scan_licenses(docs).collect())
+    assert all(row.source in [each.id for each in row.license_sentences] for row in screened)
+    monkeypatch.setattr("milepost.llm.licenses.CUE_WORDS", ("",))
+    assert screened == sorted(scan_licenses(docs).collect())
+
 
 def test_rules_need_their_sentences_in_order(spark):
     found = scan_licenses(documents(spark, enumerate(CASES))).collect()
