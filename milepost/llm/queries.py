@@ -19,7 +19,7 @@ from milepost.llm.minmax import Similarity
 from milepost.llm.mixing import Recipe, mix_sources
 from milepost.llm.pii_rules import BASE_PATTERNS, CANDIDATE
 from milepost.llm.repetition import COUNTS, MAX_SHARES, repetition_rules
-from milepost.llm.sharding import assign_shards
+from milepost.llm.sharding import write_shards
 from milepost.llm.workers import arrow_function
 from milepost.runtime.scratch import scratch_path
 
@@ -72,15 +72,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot in a shuffle whose shards are at most one row apart."""
+    """Shuffle all documents into shards at most one row apart, and report each as it reads back."""
+    docs, path = read_table(spark, data_dir, "documents"), scratch_path(spark, "shards")
     payload = whole_text().cast("binary")
-    described = read_table(spark, data_dir, "documents").select(
+    return write_shards(docs, path, N_SHARDS).select(
         "doc_id",
         (F.length(payload).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(payload).alias("text_crc32"),
-    )
-    return assign_shards(described, N_SHARDS).select(
-        *described.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

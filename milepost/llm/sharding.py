@@ -16,6 +16,7 @@ from milepost.llm.documents import columns_except
 from milepost.llm.words import scramble
 from milepost.llm.workers import arrow_function
 from milepost.operators.ordering import number_rows
+from milepost.runtime.filesystem import escape_glob
 
 _ROUNDS = 8
 _ADDED = ("row_no", "shard", "slot")
@@ -103,9 +104,10 @@ def assign_shards(
     return numbered.withColumn("place", place).select("row.*", "row_no", "place.*")
 
 
-def write_shards(rows: DataFrame, path: str, n_shards: int, seed: int = 0) -> None:
+def write_shards(rows: DataFrame, path: str, n_shards: int, seed: int = 0) -> DataFrame:
     """Write ``rows`` to a new folder as ``shard=<n>``. Many tasks share a large shard; its files
-    in name order hold its slots in order.
+    in name order hold its slots in order. Returns the rows as they read back from the folder.
     """
     placed = assign_shards(rows, n_shards, seed).repartitionByRange("shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(escape_glob(path))

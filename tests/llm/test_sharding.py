@@ -9,7 +9,7 @@ import pytest
 from milepost.llm import queries
 from milepost.llm.sharding import ShardLayout, assign_shards, write_shards
 from tests.builders import tuples
-from tests.llm.corpus import documents, odd_documents, odd_rows
+from tests.llm.corpus import documents, in_order, odd_documents, odd_rows
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 3, 16, 17, 1000, 4097])
@@ -38,6 +38,19 @@ def test_the_query_fills_even_shards_without_gaps(spark, medium_tables):
     )
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_the_query_reports_whole_documents_from_written_shards(spark, tmp_path, monkeypatch, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "scratch_path", lambda _, label: str(tmp_path / label))
+    found = queries.shuffled_shards(spark, str(tmp_path))
+    stored = pq.read_table(tmp_path / "shards").to_pylist()
+    assert in_order((doc["doc_id"], doc["text"], doc["source"]) for doc in stored) == in_order(rows)
+    assert all("/shards/shard=" in file for file in found.inputFiles())
+    assert tuples(found, "shard", "slot", "text_crc32") == sorted(
+        (doc["shard"], doc["slot"], zlib.crc32((doc["text"] or "").encode())) for doc in stored
+    )
+
+
 def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark, as_if_large):
     docs = odd_documents(spark)
     first, second = (
