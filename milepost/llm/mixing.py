@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.documents import (
     WORD_PATTERN,
+    once,
     repeat_rows,
     row_key,
     shuffle_partitions,
@@ -29,6 +30,7 @@ from milepost.runtime.scratch import stage, stage_and_measure
 _ORDER_BITS = 62
 _TICKETS_PER_CELL = 1024
 _SHUFFLE_ROUNDS = 48
+_ORIGIN = ("doc_id", "row_key", "offset")
 
 
 @dataclass(frozen=True)
@@ -73,27 +75,40 @@ class Mix:
     layout: DataFrame
     slots: DataFrame
 
-    def usage(self) -> DataFrame:
+    def usage(self, blocks: DataFrame | None = None) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (its words in
         the mix, repeats counted) and ``source``. Repeated rows are mixed as separate documents.
+
+        The words are counted in the given ``blocks``. Without any, they are as planned.
         """
-        rows = lookup(self._taken(), self.sources, ["source_no"], keys_from=self.layout)
+        taken = self._taken() if blocks is None else self._found_in(blocks)
+        rows = lookup(taken, self.sources, ["source_no"], keys_from=self.layout)
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
-        """The mix itself: ``shard``, ``slot``, ``source`` and the block's ``words``."""
-        words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-        texts = self.docs.select(row_key("source").alias("row_key"), "text").distinct()
-        placed = self.layout.join(texts, "row_key").withColumn("words", words).drop("text")
-        piece = F.slice("words", F.expr("int(start - offset + 1)"), F.expr("int(end - start)"))
-        in_order = F.sort_array(F.collect_list(F.struct("start", piece.alias("words"))))
-        packed = (
-            self._pieces(placed).groupBy("source_no", "block").agg(in_order["words"].alias("words"))
-        )
+        """The mix itself: ``shard``, ``slot``, ``source``, the block's ``words`` and its ``parts``.
+        Each part says which row (``doc_id``, ``row_key``, ``offset``) gave the next ``n_words``.
+        """
+        in_order = F.sort_array(F.collect_list("piece")).alias("pieces")
+        packed = self._cut_texts().groupBy("source_no", "block").agg(in_order)
         filled = self.slots.join(packed, ["source_no", "block"])
         named = lookup(filled, self.sources, ["source_no"], keys_from=self.slots)
-        taken = F.slice(F.flatten("words"), 1, F.col("n_words").cast("int"))
-        return named.select("shard", "slot", "source", taken.alias("words"))
+
+        def unpack(piece: Column) -> Column:
+            room = (F.col("n_words") - piece.at).cast("int")
+            return piece.withField("words", F.slice(F.split(piece.words, " "), 1, room))
+
+        def part(piece: Column) -> Column:
+            row = (piece[name].alias(name) for name in _ORIGIN)
+            return F.struct(*row, F.size(piece.words).alias("n_words"))
+
+        def block(pieces: Column) -> Column:
+            parts = F.transform(pieces, part)
+            return F.struct(F.flatten(pieces.words).alias("words"), parts.alias("parts"))
+
+        reached = F.filter("pieces", lambda piece: piece.at < F.col("n_words"))
+        content = once(F.transform(reached, unpack), block)
+        return named.select("shard", "slot", "source", F.inline(F.array(content)))
 
     def documents(self) -> DataFrame:
         """The mix as whole rows of ``docs``, each once for every pass that takes all its words.
@@ -115,11 +130,40 @@ class Mix:
         verdicts = copies.union(more).groupBy("row_key").sum().toDF("row_key", "holds", "copies")
         return repeat_rows(self.docs, row_key("source"), verdicts)
 
+    def _cut_texts(self) -> DataFrame:
+        """Each document's ``piece`` of each ``block``. A text is split once, however many blocks it
+        fills. A piece's words travel as one string, which is far smaller than an array of them.
+        """
+        length, offset = self.recipe.block_words, F.col("offset")
+        keyed = self.docs.select(row_key("source").alias("row_key"), "text")
+        placed = self.layout.where("size > 0").join(keyed.dropDuplicates(["row_key"]), "row_key")
+
+        def cut(words: Column, block: Column) -> Column:
+            start = F.greatest(offset, block * length)
+            first, count = start - offset + 1, (block + 1) * length - start
+            text = F.array_join(F.slice(words, first.cast("int"), count.cast("int")), " ")
+            piece = F.struct((start % length).alias("at"), *_ORIGIN, text.alias("words"))
+            return F.struct(block.alias("block"), piece.alias("piece"))
+
+        pieces = once(
+            F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0),
+            lambda words: F.transform(self._blocks_reached(), lambda block: cut(words, block)),
+        )
+        return placed.select("source_no", F.inline(pieces))
+
+    def _found_in(self, blocks: DataFrame) -> DataFrame:
+        row = ["row_key", "offset"]
+        totals = blocks.select(F.inline("parts")).groupBy(row).agg(F.sum("n_words").alias("taken"))
+        return self.layout.join(totals, row, "left").fillna(0, ["taken"])
+
+    def _blocks_reached(self) -> Column:
+        length = self.recipe.block_words
+        return F.expr(f"sequence(offset DIV {length}, (offset + size - 1) DIV {length})")
+
     def _pieces(self, placed: DataFrame) -> DataFrame:
         """A row for each ``block`` that a document reaches into, with the ``start`` and ``end``."""
         length = self.recipe.block_words
-        blocks = f"sequence(offset DIV {length}, (offset + size - 1) DIV {length})"
-        pieces = placed.where("size > 0").withColumn("block", F.explode(F.expr(blocks)))
+        pieces = placed.where("size > 0").withColumn("block", F.explode(self._blocks_reached()))
         return pieces.selectExpr(
             "*",
             f"greatest(offset, block * {length}) AS start",

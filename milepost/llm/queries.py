@@ -133,8 +133,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words the training mix takes, beside its source's target."""
-    return mix_sources(read_table(spark, data_dir, "documents"), TRAINING_MIX).usage()
+    """How many of each document's words the mix's packed blocks hold, and its source's target."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"), TRAINING_MIX)
+    return mix.usage(mix.blocks())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

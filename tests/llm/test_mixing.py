@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.llm import queries
-from milepost.llm.mixing import Recipe, mix_sources, permuted
+from milepost.llm.mixing import Mix, Recipe, mix_sources, permuted
 from tests.builders import tuples
 from tests.llm.corpus import documents, odd_documents, odd_rows, words_of
 
@@ -77,6 +77,21 @@ def test_the_blocks_hold_exactly_the_words_that_are_reported_as_taken(mix, rows)
     ]
 
 
+def test_a_blocks_parts_name_the_document_of_each_word(mix):
+    for block in mix.blocks().collect():
+        owners = [part.doc_id for part in block.parts for _ in range(part.n_words)]
+        assert owners == [int(word.split(":")[0]) for word in block.words]
+
+
+def test_the_query_counts_the_words_of_the_packed_blocks(spark, medium_tables, mix, monkeypatch):
+    one_shard = mix.blocks().where("shard = 0")
+    monkeypatch.setattr(queries, "mix_sources", lambda *_: mix)
+    monkeypatch.setattr(Mix, "blocks", lambda _: one_shard)
+    held = Counter(int(word.split(":")[0]) for row in one_shard.collect() for word in row.words)
+    usage = queries.source_mix(spark, medium_tables).collect()
+    assert {row.doc_id: row.taken for row in usage if row.taken} == held
+
+
 def test_the_shards_counts_vary_as_multinomial_ones_do(mix):
     slots = tuples(mix.slots, "shard", "source_no")
     share = np.mean([source == 1 for _, source in slots])
@@ -121,6 +136,7 @@ def test_odd_rows(spark):
     usage = odd.usage().collect()
     assert sorted(row.size for row in usage) == sorted(len(words_of(row[1])) for row in odd_rows())
     assert_meets_targets(usage)
+    assert Counter(odd.usage(odd.blocks()).collect()) == Counter(usage)
     whole = odd.documents()
     assert whole.dtypes == docs.dtypes and whole.where("doc_id = 5").count() == 4
 
