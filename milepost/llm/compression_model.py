@@ -106,10 +106,17 @@ class CompressionModel:
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, toxic: np.ndarray, dictionary_bytes: int = DICTIONARY_BYTES
+        cls,
+        texts: pa.Array,
+        toxic: np.ndarray,
+        dictionary_bytes: int = DICTIONARY_BYTES,
+        class_sizes: tuple[int, int] | None = None,
     ) -> CompressionModel:
         """Train on all texts. The thresholds and the curve are calibrated on each text's hits
         under dictionaries that were trained without it.
+
+        If the texts are a sample, ``class_sizes`` says how many ordinary and toxic ones they stand
+        for, so that the curve reflects the real share of toxic texts and not the sample's.
         """
         windows = split_words(texts)
         pa.default_memory_pool().release_unused()
@@ -117,7 +124,8 @@ class CompressionModel:
         folds = np.arange(len(toxic)) % _FOLDS
         hits = sum(sample.hits(folds == no, sample.train(folds != no)) for no in range(_FOLDS))
         sizes = windows.per_text()
-        curves = [_fit_curve(_features(hits[grades], sizes), toxic) for grades in _GRADES]
+        counts = _counts_as(toxic, class_sizes)
+        curves = [_fit_curve(_features(hits[grades], sizes), toxic, counts) for grades in _GRADES]
         best = int(np.argmin([loss for loss, _ in curves]))
         thresholds = tuple(_THRESHOLDS[_GRADES[best]].tolist())
         return cls(sample.train(folds >= 0), thresholds, curves[best][1])
@@ -205,18 +213,33 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
-    """The loss and weights of a ridge logistic regression, by Newton's method with step halving."""
+def _counts_as(toxic: np.ndarray, class_sizes: tuple[int, int] | None) -> np.ndarray:
+    """Each text's class size over its sampled size. A mean of 1 keeps the penalty's strength."""
+    if class_sizes is None or not len(toxic):
+        return np.ones(len(toxic))
+    classes = toxic.astype(int)
+    counts = np.array(class_sizes)[classes] / np.bincount(classes)[classes]
+    return counts / counts.mean()
+
+
+def _fit_curve(
+    features: np.ndarray, toxic: np.ndarray, counts: np.ndarray
+) -> tuple[float, tuple[float, ...]]:
+    """The loss and weights of a ridge logistic regression, by Newton's method with step halving.
+    Each text ``counts`` so many times.
+    """
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return (np.logaddexp(0, logits) - toxic * logits).sum() + _PENALTY * weights @ weights / 2
+        misfit = np.logaddexp(0, logits) - toxic * logits
+        return (counts * misfit).sum() + _PENALTY * weights @ weights / 2
 
     weights = np.zeros(features.shape[1])
     while True:
         chance = _logistic(features @ weights)
-        slope = features.T @ (chance - toxic) + _PENALTY * weights
-        bend = (features.T * chance * (1 - chance)) @ features + _PENALTY * np.eye(len(weights))
+        slope = features.T @ (counts * (chance - toxic)) + _PENALTY * weights
+        spread = counts * chance * (1 - chance)
+        bend = (features.T * spread) @ features + _PENALTY * np.eye(len(weights))
         step = np.linalg.solve(bend, slope)
         while loss(weights - step) > loss(weights):
             step /= 2

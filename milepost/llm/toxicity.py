@@ -28,7 +28,8 @@ def train_toxicity(
     """Fit a model to ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
     The fit runs in this process, on at most ``sample_rows`` ids and ``sample_bytes`` of distinct,
-    whole texts from each class, chosen by hash. Null ids and labels are ignored, and an id or text
+    whole texts from each class, chosen by hash. Each class then weighs as much as all its labelled
+    ids, so the bounds don't shift the scores. Null ids and labels are ignored, and an id or text
     with both labels counts as toxic. Without toxic examples the model rejects nothing.
     """
     known = stage(
@@ -45,8 +46,11 @@ def train_toxicity(
     texts = stage(labelled.select("toxic", _plain_words().alias("text")))
     sample = _within_budget(texts.withColumn("draw", F.xxhash64("text")), sample_bytes)
     table = sample.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")])
+    sizes = dict(known.groupBy("toxic").count().collect())
     return CompressionModel.fit(
-        table["text"].combine_chunks(), table["toxic"].to_numpy().astype(bool)
+        table["text"].combine_chunks(),
+        table["toxic"].to_numpy().astype(bool),
+        class_sizes=(sizes.get(False, 0), sizes.get(True, 0)),
     )
 
 

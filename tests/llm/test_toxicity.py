@@ -63,11 +63,22 @@ def test_the_fit_ignores_partitioning_and_survives_saving(spark, labelled, model
 
 @pytest.mark.parametrize("bound", [{"sample_rows": 10}, {"sample_bytes": 4_500}])
 def test_the_sample_is_bounded(labelled, monkeypatch, bound):
-    monkeypatch.setattr(CompressionModel, "fit", lambda texts, toxic: toxic)
+    monkeypatch.setattr(CompressionModel, "fit", lambda texts, toxic, class_sizes: toxic)
     toxic = toxicity.train_toxicity(*labelled, **bound)
     assert 9 <= toxic.sum() <= 12 and 9 <= (~toxic).sum() <= 12
 
 
+def test_a_bound_that_evens_out_the_classes_does_not_move_the_cut(spark):
+    # All 100 toxic texts hold the word, but so do twice as many of the 4,000 ordinary ones.
+    labels = [(no, int(no < 100)) for no in range(4_100)]
+    rows = [(no, f"{no} kalo {INSULTS[0] if no < 300 else 'mira'}") for no, _ in labels]
+    tables = documents(spark, rows), small_table(spark, labels, LABELS)
+    bounded = toxicity.train_toxicity(*tables, sample_rows=400)
+    (row,) = toxicity.score_toxicity(documents(spark, rows[200:201]), bounded).collect()
+    assert row.n_toxic_windows == 1
+    assert row.score == pytest.approx(1 / 3, abs=0.12)
+
+
 def test_odd_rows_are_scored_and_pass_the_filter_unchanged(spark, model):
     docs = odd_documents(spark)
     assert all(0 <= row.score < 0.5 for row in toxicity.score_toxicity(docs, model).collect())
