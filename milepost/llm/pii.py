@@ -8,7 +8,9 @@ patterns reveal identifiers that no rule describes. No Python runs on the execut
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from milepost.llm.pii_rules import CANDIDATE, KINDS, find_mentions, is_failed_ba
 from milepost.operators.joins import lookup
 from milepost.runtime.scratch import stage, stage_and_measure
 
+_DIGEST_CHARS = 64
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -26,13 +30,17 @@ class Bootstrap:
     A pattern's confidence is the summed belief in its distinct instances, over their number plus
     ``doubt``. Seeds have belief 1. Another instance has ``decay`` times the confidence of its best
     trusted pattern, so that belief fades with distance from the seeds. Trust takes a confidence of
-    ``min_confidence``, and spreads at most ``rounds`` steps.
+    ``min_confidence``, and spreads until no confidence changes, or for ``rounds`` steps if given.
     """
 
     min_confidence: float = 0.7
     doubt: float = 2.0
     decay: float = 0.9
-    rounds: int = 3
+    rounds: int | None = None
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.decay <= 1 or self.doubt < 0:
+            raise ValueError("Confidences settle only with a decay of 0 to 1 and no negative doubt")
 
 
 def find_personal_data(
@@ -44,6 +52,9 @@ def find_personal_data(
     ``email``, ``ip``, ``card``, ``phone``, which have confidence 1 and may overlap one another, and
     ``identifier`` for what the patterns add. Null and empty texts have none. ``seeds`` can list
     more identifiers in a column ``value``. Copies of a text lend a pattern no more weight.
+
+    An identifier, listed or learned, may have any length. It must be a run of grouped digits or a
+    token with a digit or an ``@``, as ``find_mentions`` describes; plain words are never one.
     """
     mentions = stage(find_mentions(docs))
     trusted = learn_patterns(mentions, settings, seeds)
@@ -72,19 +83,20 @@ def learn_patterns(
     mentions: DataFrame, settings: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
 ) -> DataFrame:
     """The trusted patterns around ``find_mentions``: ``pattern``, ``confidence``, ``instances``."""
+    marked = _mark_seeds(mentions, seeds).withColumn("failed", is_failed_base_match())
     edges = stage(
-        _with_patterns(_mark_seeds(mentions, seeds))
+        _with_patterns(marked.withColumn("value", _short_key(F.col("value"))))
         .groupBy("pattern", "value")
-        .agg(F.max("is_seed").alias("is_seed"))
+        .agg(F.max("is_seed").alias("is_seed"), F.max("failed").alias("failed"))
     )
     counts = stage(
         edges.groupBy("pattern").agg(
             F.count_if("is_seed").cast("double").alias("belief"), F.count("*").alias("instances")
         )
     )
-    open_edges = edges.where(~F.col("is_seed") & ~is_failed_base_match())
+    open_edges = edges.where(~F.col("is_seed") & ~F.col("failed"))
     trusted, known = _trust(counts, settings)
-    for _ in range(1, settings.rounds):
+    for _ in itertools.count() if settings.rounds is None else range(1, settings.rounds):
         beliefs = (
             lookup(open_edges, trusted, ["pattern"], "inner")
             .groupBy("value")
@@ -121,13 +133,24 @@ def redact(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def _trust(patterns: DataFrame, settings: Bootstrap) -> tuple[DataFrame, int]:
-    """Rounding keeps the order in which beliefs were summed from deciding a tie."""
+def _short_key(value: Column) -> Column:
+    """A long value's digest, behind a mark that no value starts with."""
+    digest = F.concat(F.lit("#"), F.sha2(value, 256))
+    return F.when(F.length(value) > _DIGEST_CHARS, digest).otherwise(value)
+
+
+def _trust(patterns: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Decimal | None]:
+    """The trusted patterns and the exact sum of their confidences. These never fall from one step
+    to the next, so an equal sum means that none has changed.
+
+    Rounding keeps the order in which beliefs were summed from deciding a tie.
+    """
     confidence = F.round(F.col("belief") / (F.col("instances") + settings.doubt), 9)
     scored = patterns.select("pattern", confidence.alias("confidence"), "instances")
     trusted = scored.where(F.col("confidence") >= settings.min_confidence)
-    staged, seen = stage_and_measure(trusted, patterns=F.count("*"))
-    return staged, seen["patterns"]
+    total = F.sum(F.col("confidence").cast("decimal(20, 9)"))
+    staged, seen = stage_and_measure(trusted, total=total)
+    return staged, seen["total"]
 
 
 def _mark_seeds(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:

@@ -20,12 +20,16 @@ BASE_PATTERNS = {
 
 # What might be an identifier: seven or more grouped digits, or a token with a digit or an @ in it.
 CANDIDATE = "identifier"
+# Java looks behind by whole code points only if the pattern holds one beyond 16 bits.
+_PLAIN = r"[\p{L}\p{N}" + "\U00010000&&[^0-9]]"
+_REST_OF_GROUP = r"(?:[.-]?[0-9])*+(?![\p{L}\p{N}@_])"
 _CANDIDATE_PATTERN = (
-    r"(?<![\p{L}\p{N}])(?=[\p{L}(._+/-]{0,64}+[0-9@])"
-    r"(?:\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,30}+(?![\p{L}\p{N}@_])"
-    r"|[\p{L}\p{N}]++(?:[._@+/-][\p{L}\p{N}]++)*+)"
+    r"(?<![\p{L}\p{N}])"
+    rf"(?:\(?[0-9](?:[\x20().-]{{0,2}}[0-9]){{6}}{_REST_OF_GROUP}"
+    rf"(?:[\x20().-]{{1,2}}[0-9]{_REST_OF_GROUP})*+"
+    rf"|(?<!{_PLAIN}[._+/-])(?=(?:{_PLAIN}++[._+/-]?+)*+[0-9@])"
+    r"[\p{L}\p{N}]++(?:[._@+/-][\p{L}\p{N}]++)*+)"
 )
-_CANDIDATE_LENGTHS = (6, 128)
 KINDS = (*BASE_PATTERNS, CANDIDATE)
 
 _CONTEXT_CHARS = 48
@@ -40,6 +44,10 @@ def text_key() -> Column:
 def find_mentions(docs: DataFrame) -> DataFrame:
     """The valid base matches in each distinct text, and the candidates that overlap none of them.
 
+    A candidate is a run of seven or more digits, grouped by spaces, brackets, dots or hyphens, or a
+    token with a digit or an ``@`` in it. A token is letters and digits, joined by single characters
+    of ``._@+/-``, and may have any length.
+
     Columns: ``text_key``, ``kind``, ``start`` and ``end`` (in code points, the end exclusive),
     ``value``, and the text just ``before`` and ``after`` it. Offsets are running sums of lengths,
     so a text is cut once per kind and never searched again.
@@ -99,7 +107,7 @@ def _is_valid(kind: Column, value: Column) -> Column:
         .when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
         .when(kind == "card", F.when(F.length(digits).between(14, 19), _passes_luhn(digits)))
         .when(kind == "phone", F.length(digits).between(10, 15))
-        .otherwise(F.length(value).between(*_CANDIDATE_LENGTHS) & value.rlike("[0-9@]"))
+        .otherwise(value.rlike("[0-9@]"))
     )
 
 

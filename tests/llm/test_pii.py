@@ -11,6 +11,7 @@ import pytest
 
 from milepost.llm import queries
 from milepost.llm.pii import Bootstrap, find_personal_data, redact
+from milepost.llm.pii_rules import find_mentions
 from tests.builders import texts, tuples
 from tests.llm.corpus import documents, in_order, odd_documents, odd_rows, with_clashing_columns
 
@@ -103,6 +104,34 @@ def test_patterns_spread_from_the_seeds_round_by_round(spark, rounds, reaches_ba
     assert discovered(found) == {*members, *["ZZ-99999"] * reaches_badges}
 
 
+def test_trust_spreads_until_the_confidences_settle(spark):
+    cues = ["contact", "badge", "locker", "ticket"]
+    lines = [f"contact user{no}@example.com" for no in range(20_000)]
+    for step, size in enumerate([600, 60, 20]):
+        lines += [f"{cue} S{step}-{no:05}" for cue in cues[step : step + 2] for no in range(size)]
+    docs = documents(spark, enumerate([*lines, "ticket ZZ-99999"]))
+    found = find_personal_data(docs, Bootstrap(min_confidence=0.55))
+    assert discovered(found.where("text = 'ticket ZZ-99999'")) == {"ZZ-99999"}
+
+
+def test_identifiers_of_any_length_are_found_whole(spark):
+    learned = ["12345", "k7" * 200, "k" * 200 + "7", " ".join(["123"] * 50)]
+    listed = ["A12", "z9" * 200]
+    lines = [
+        *(f"contact user{no}@example.com" for no in range(300)),
+        *(f"contact {each}" for each in learned),
+        *(f"order {each}" for each in [*listed, "z9" * 201]),
+    ]
+    docs, seeds = documents(spark, enumerate(lines)), texts(spark, value=listed)
+    assert discovered(find_personal_data(docs, seeds=seeds)) == {*learned, *listed}
+
+
+def test_long_runs_that_fail_at_their_end_are_not_searched_again(spark):
+    runs = ["1 " * 150_000 + "1x", "𝐚" * 150_000, "²." * 150_000]
+    found = find_mentions(documents(spark, ((0, f"{run}; B2") for run in runs)))
+    assert tuples(found.selectExpr("length(value) AS size")) == [(2,)] * 4 + [(299_999,)]
+
+
 def test_further_seeds_can_be_given(spark):
     ids = [f"P{no:07}" for no in range(12)]
     docs = documents(spark, enumerate([*(f"patient {each}" for each in ids), "order X1234567"]))
