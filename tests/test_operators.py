@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from milepost.operators import ordering
+from milepost.operators import joins, ordering
 from milepost.operators.components import connected_components
 from milepost.operators.dedup import first_per_key, last_per_key, with_previous
 from milepost.operators.frames import small_table, stack
@@ -76,6 +76,17 @@ def test_salting_changes_no_result(spark, skewed, as_if_large, how):
     assert largest_partition_share(salted) < 0.25
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_a_split_is_the_same_however_many_keys_are_absent(
+    spark, skewed, as_if_large, monkeypatch, max_bytes
+):
+    monkeypatch.setattr(joins, "_MAX_KEY_LIST_BYTES", max_bytes)
+    table = small_table(spark, [(1,), (1,), (2,), (-1,)], "key long")
+    matched, others = joins.split_by_match(skewed, table, "key")
+    assert_same_rows(matched, skewed.where("key IN (1, 2)"))
+    assert_same_rows(others, skewed.where("key IS NULL OR key NOT IN (1, 2)"))
+
+
 def test_null_matches_null_but_not_empty_text(spark):
     rows, table = texts(spark, k=[None, "", "x"]), texts(spark, k=[None], v=["found"])
     assert tuples(lookup(rows, table, ["k"])) == [("", None), ("x", None), (None, "found")]
