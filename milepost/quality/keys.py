@@ -15,6 +15,9 @@ from milepost.operators.frames import stack
 from milepost.star.facts import Tables
 from milepost.star.schema import Dimension, Fact, Table
 
+# A 64-bit word tells which of 2 ** 6 neighbouring key values occur.
+_WORD_BITS = 6
+
 
 class UnresolvedKeys(ValueError):
     """Fact rows refer to members that their dimensions don't have."""
@@ -52,6 +55,8 @@ def audit_keys(stored: Tables, tables: Sequence[Table]) -> DataFrame:
     """Violations of each primary and foreign key, and as a warning, repeated natural keys.
 
     Every table is read once, and one shuffle counts how often each table uses each key value.
+    Keys that nothing refers to, such as those of facts, need no count per value: their violations
+    are their rows less their distinct values, which are held as one bit each.
     """
     keys = [table.key for table in tables]
 
@@ -64,17 +69,25 @@ def audit_keys(stored: Tables, tables: Sequence[Table]) -> DataFrame:
         return stored[table.name].selectExpr(f"{no} AS table_no", listed)
 
     def findings(no: int, table: Table) -> Iterator[str]:
-        surplus = f"if(value IS NULL, uses_{no}, greatest(uses_{no} - 1, 0))"
+        surplus = "own_rows - coalesce(bit_count(own_values), 0)"
         yield _finding(table, table.key, "primary_key", f"if(key_no = {no}, {surplus}, 0)")
         for key in foreign_keys(table):
-            owner = keys.index(key)
-            dangles = f"key_no = {owner} AND value IS NOT NULL AND uses_{owner} = 0"
+            dangles = f"key_no = {keys.index(key)} AND slot IS NOT NULL AND own_rows = 0"
             yield _finding(table, key, "foreign_key", f"if({dangles}, uses_{no}, 0)")
 
+    referring = [no for no, table in enumerate(tables) if foreign_keys(table)]
+    referred = [keys.index(key) for table in tables for key in foreign_keys(table)]
+    word = F.shiftright("value", _WORD_BITS)
+    slot = F.when(F.col("key_no").isin(referred), F.col("value")).otherwise(word)
+    bit = f"shiftleft(1L, int(value & {(1 << _WORD_BITS) - 1}))"
     uses = (
         stack(itertools.starmap(mentions, enumerate(tables)))
-        .groupBy("key_no", "value")
-        .agg(*(F.expr(f"count_if(table_no = {no}) AS uses_{no}") for no in range(len(tables))))
+        .groupBy("key_no", slot.alias("slot"))
+        .agg(
+            F.expr("count_if(table_no = key_no) AS own_rows"),
+            F.expr(f"bit_or(if(table_no = key_no, {bit}, 0L)) AS own_values"),
+            *(F.expr(f"count_if(table_no = {no}) AS uses_{no}") for no in referring),
+        )
     )
     rules = itertools.chain.from_iterable(itertools.starmap(findings, enumerate(tables)))
     audits = [uses.selectExpr(f"inline(array({', '.join(rules)}))")]

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.domains import ACCIDENTS, LOCALITIES, Domain
 from milepost.plans import quarantine
+from milepost.quality.keys import audit_keys
+from milepost.star.model import VICTIM_FACT
 from tests.builders import FIRST, tuples
 
 
@@ -53,3 +55,20 @@ def test_admitted_accidents_are_not_shuffled(spark, store, as_if_large):
     statuses = quarantine.admission_status(store.snapshot()).groupBy("status").count()
     assert tuples(statuses) == [("loaded", 19_800), ("waiting", 200)]
     assert 0 < spent["shuffled_rows"] < 2_000
+
+
+def test_the_key_audit_keeps_no_group_per_fact_row(spark):
+    fact, members = VICTIM_FACT, spark.range(3)
+    tables = {d.name: members.selectExpr(f"id AS {d.key}", "id localidade") for d in fact.dimensions}
+    odd = f"-1, -1, 63, 64, NULL, NULL, {2**63 - 1}, {2**63 - 1}, {-(2**63)}"
+    keys = spark.range(-50_000, 50_000).union(spark.sql(f"SELECT explode(array({odd}))"))
+    tables[fact.name] = keys.selectExpr(
+        f"id AS {fact.key}", "if(id = 63, 3, 0) pk_tempo", "NULL pk_localidade", "2 pk_vitima"
+    )
+    with costs(spark) as spent:
+        found = tuples(audit_keys(tables, [*fact.dimensions, fact]).where("violations > 0"))
+    assert found == [
+        (fact.name, fact.key, "primary_key", 7),
+        (fact.name, "pk_tempo", "foreign_key", 2),
+    ]
+    assert 0 < spent["shuffled_rows"] < 2_000
