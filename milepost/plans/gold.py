@@ -236,6 +236,7 @@ def _stage_checked(fact: Fact, resolved: DataFrame, report: LoadReport) -> DataF
     nulls = {key: F.expr(f"count_if({key} IS NULL)") for key in fact.foreign_keys}
     staged, seen = stage_and_measure(
         resolved,
+        compact=True,
         built=F.count("*"),
         unresolved=F.count_if(any_null(fact.foreign_keys)),
         **nulls,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.frames import stack
-from milepost.operators.joins import lookup
+from milepost.operators.joins import is_broadcast, join_null_safe, lookup
 from milepost.runtime.scratch import scratch_scope, stage
 from milepost.runtime.threads import map_together
 from milepost.sinks.store import TableStore, Transaction
@@ -77,30 +77,51 @@ def _compare_members(changes: Transaction, dimension: Dimension, members: DataFr
 def _compare_facts(
     changes: Transaction, fact: Fact, both: DataFrame, members: dict[Dimension, DataFrame]
 ) -> DataFrame:
-    rows = both.withColumn("moved", F.lit(False))
-    for dimension in fact.dimensions:
-        on = ["is_new", dimension.key]
-        known = members[dimension].select(*on, "identity", *["mes_ano"] * (dimension is DATE))
-        rows = lookup(rows, known, on, keys_from=both)
-        rows = rows.withColumn(dimension.key, F.col("identity")).drop("identity")
+    def identified(is_new: bool) -> DataFrame:
+        in_release = F.col("is_new") == is_new
+        rows = stored = both.where(in_release)
+        for dimension in fact.dimensions:
+            key, month = dimension.key, ["mes_ano"] * (dimension is DATE)
+            known = members[dimension].where(in_release).select(key, "identity", *month)
+            identity = F.col("identity")
+            if is_new and not month and not is_broadcast(known):
+                known = _irregular_keys(stored, known, key)
+                identity = F.when(F.col("is_irregular"), identity).otherwise(F.col(key))
+            rows = lookup(rows, known, [key], keys_from=stored)
+            rows = rows.withColumn(key, identity).drop("identity", "is_irregular")
+        return rows.withColumn("moved", F.lit(False))
+
+    rows = stack(map(identified, (False, True)))
     return _totals(fact, _count_contents(changes, fact, rows, ["mes_ano", *fact.columns[1:]]))
 
 
+def _irregular_keys(facts: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The foreign keys in use that aren't simply their own identity.
+
+    A sound new release has none, so its facts needn't be shuffled to meet a large dimension.
+    """
+    used = join_null_safe(facts.select(key).distinct(), known, [key], "left")
+    is_irregular = F.expr(f"NOT identity <=> {key} OR count(*) OVER (PARTITION BY {key}) > 1")
+    return stage(used.withColumn("is_irregular", is_irregular).where("is_irregular"))
+
+
 def _count_contents(
     changes: Transaction, table: Table, rows: DataFrame, content: list[str]
 ) -> DataFrame:
-    counts = stage(
-        rows.groupBy(content).agg(
-            F.expr("count_if(NOT is_new) AS old_rows"),
-            F.expr("count_if(is_new) AS new_rows"),
-            F.expr("least(count_if(moved), 1) AS rekeyed_rows"),
-        )
-    ).selectExpr(
+    """Unchanged contents only count towards their month, so their other values aren't kept."""
+    counted = rows.groupBy(content).agg(
+        F.expr("count_if(NOT is_new) AS old_rows"),
+        F.expr("count_if(is_new) AS new_rows"),
+        F.expr("least(count_if(moved), 1) AS rekeyed_rows"),
+    )
+    has_changed = F.col("old_rows") != F.col("new_rows")
+    kept = {name: F.when(has_changed, F.col(name)) for name in content if name != "mes_ano"}
+    counts = stage(counted.withColumns(kept), compact=isinstance(table, Fact)).selectExpr(
         "*",
         "greatest(new_rows - old_rows, 0) AS added_rows",
         "greatest(old_rows - new_rows, 0) AS removed_rows",
     )
-    changed = counts.where("old_rows != new_rows")
+    changed = counts.where(has_changed)
     changes.replace(changes_of(table), changed.select(*content, "added_rows", "removed_rows"))
     return counts
 

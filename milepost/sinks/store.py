@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from milepost.operators.frames import small_table
 from milepost.operators.joins import lookup
 from milepost.runtime.filesystem import Location, OwnFolder, escape_glob, folder_name
-from milepost.runtime.scratch import scratch_path
+from milepost.runtime.scratch import COMPACT_PARQUET, scratch_path
 from milepost.runtime.threads import map_together
 
 
@@ -142,7 +142,9 @@ class Transaction(Snapshot):
         self._unpublished.append(folder)
         counts = F.count("*").alias("row_count"), F.max(key or F.lit(0)).alias("highest_key")
         observation = Observation()
-        rows.observe(observation, *counts).write.parquet(folder.path)
+        is_numeric = all(kind in ("int", "bigint", "boolean") for _, kind in rows.dtypes)
+        options = COMPACT_PARQUET if is_numeric else {}
+        rows.observe(observation, *counts).write.options(**options).parquet(folder.path)
         seen = observation.get
         added = [f"{folder_name(name)}/{folder.name}"] if seen["row_count"] else []
         self.tables[name] = StoredTable(

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.domains import ACCIDENTS, LOCALITIES, Domain
-from milepost.plans import quarantine
+from milepost.operators.frames import small_table
+from milepost.plans import quarantine, releases
 from milepost.quality.keys import audit_keys
-from milepost.star.model import VICTIM_FACT
+from milepost.star.model import LOCALITY, TABLES, VICTIM_FACT
 from tests.builders import FIRST, tuples
 
 
@@ -72,3 +73,42 @@ def test_the_key_audit_keeps_no_group_per_fact_row(spark):
         (fact.name, "pk_tempo", "foreign_key", 2),
     ]
     assert 0 < spent["shuffled_rows"] < 2_000
+
+
+def release(spark: SparkSession, places: list[tuple], victims: DataFrame) -> dict[str, DataFrame]:
+    """A gold of ``places`` as key and name, and of victims with an ``id`` and a ``place``."""
+    tables = {table.name: small_table(spark, [], table.schema) for table in TABLES}
+    members = [(*place, *[None] * (len(LOCALITY.columns) - 2)) for place in places]
+    facts = victims.selectExpr("id", "xxhash64(id)", "1", "int(place)", "1", "true", "true")
+    return tables | {
+        LOCALITY.name: small_table(spark, members, LOCALITY.schema),
+        VICTIM_FACT.name: facts.toDF(*VICTIM_FACT.columns),
+    }
+
+
+def test_a_comparison_writes_no_unchanged_contents(spark, store):
+    same = release(spark, [(1, "a")], spark.range(100_000).selectExpr("id", "1 AS place"))
+    with costs(spark) as spent:
+        totals = releases.compare_releases(same, same, store)
+    assert tuples(totals)[-1] == (VICTIM_FACT.name, None, 100_000, 100_000, 0, 0, 0)
+    assert 0 < spent["written_bytes"] < 200_000
+
+
+def test_a_large_comparison_allows_for_faulty_members(spark, store, as_if_large):
+    victims = small_table(spark, enumerate([1, 2, 3, 9, None]), "id bigint, place int")
+    old = release(spark, [(1, "a"), (2, "a"), (3, "b"), (9, "c")], victims)
+    new = release(spark, [(1, "a"), (2, "a"), (3, "b"), (3, "b")], victims)
+    releases.compare_releases(old, new, store)
+    changed = store.read(releases.changes_of(VICTIM_FACT))
+    found = tuples(changed, "pk_localidade", "added_rows", "removed_rows")
+    assert found == [(-9, 0, 1), (3, 1, 0), (None, 1, 0)]
+
+
+def test_whole_numbers_are_stored_in_few_bits_and_unchanged(spark, store):
+    extremes = [(-(2**63), 2**31 - 1), (2**63 - 1, -(2**31)), (None, None)]
+    odd = small_table(spark, extremes, "id bigint, n int").coalesce(1)
+    with costs(spark) as spent, store.transaction() as changes:
+        changes.replace("t", spark.range(100_000).selectExpr("id", "0 AS n").union(odd))
+        changes.commit()
+    assert tuples(store.read("t").where("NOT n <=> 0")) == extremes
+    assert 0 < spent["written_bytes"] < 100_000
