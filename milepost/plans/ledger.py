@@ -25,8 +25,10 @@ _FILE = ["source_relative_path", "reference_date"]
 
 def files_of(sources: Sources) -> DataFrame:
     """The entries that ``sources`` make in a ledger: each file's domain, delivery and rows."""
-    origins = (rows.select(F.lit(name).alias("domain"), *_FILE) for name, rows in sources.items())
-    return stack(origins).groupBy("domain", *_FILE).agg(F.count("*").alias("row_count"))
+    return stack(
+        rows.groupBy(F.lit(name).alias("domain"), *_FILE).agg(F.count("*").alias("row_count"))
+        for name, rows in sources.items()
+    )
 
 
 def new_files(snapshot: Snapshot, ledger: str, sources: Sources) -> DataFrame:

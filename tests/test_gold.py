@@ -178,6 +178,12 @@ def test_quarantine_keeps_raw_rows_with_reasons_and_publishes_the_rest(spark, st
     assert set_aside("vitimas", "row_id") == []
 
 
+def test_an_oversized_row_takes_no_other_row_with_its_id_along(spark, store, published):
+    sources = example_sources(spark, acidentes=[HUGE_COUNT | {"row_id": 1}])
+    quarantine.refresh_with_quarantine(store, sources)
+    assert contents(store) == contents(published)
+
+
 def test_accidents_wait_for_their_place_across_runs(spark, store):
     sources = example_sources(
         spark,

@@ -9,12 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.domains import ACCIDENTS, LOCALITIES, Domain
+from milepost.domains import ACCIDENTS, LOCALITIES, VEHICLES, Domain
 from milepost.operators.frames import small_table
 from milepost.plans import quarantine, releases
 from milepost.quality.keys import audit_keys
-from milepost.star.model import LOCALITY, TABLES, VICTIM_FACT
-from tests.builders import FIRST, tuples
+from milepost.star.model import LOCALITY, TABLES, VEHICLE_FACT, VICTIM_FACT
+from tests.builders import FIRST, SECOND, example_sources, tuples
 
 
 @contextmanager
@@ -112,3 +112,16 @@ def test_whole_numbers_are_stored_in_few_bits_and_unchanged(spark, store):
         changes.commit()
     assert tuples(store.read("t").where("NOT n <=> 0")) == extremes
     assert 0 < spent["written_bytes"] < 100_000
+
+
+def test_a_quarterly_load_does_not_shuffle_the_earlier_accidents(spark, store):
+    history = many(spark, ACCIDENTS, 30_000, num_acidente="id", chv_localidade="'L1'")
+    sources = {**example_sources(spark), ACCIDENTS.name: history}
+    quarantine.append_with_new_members(store, sources)
+    late = many(spark, VEHICLES, 2, num_acidente="id + 29998", reference_date=f"'{SECOND}'")
+    sources[VEHICLES.name] = sources[VEHICLES.name].unionByName(late)
+    with costs(spark) as spent:
+        quarantine.append_with_new_members(store, sources)
+    stored = tuples(store.read(VEHICLE_FACT.name), "num_acidente", "pk_localidade")
+    assert stored[-2:] == [(29_998, 1), (29_999, 1)]
+    assert 0 < spent["shuffled_rows"] < 3_000

@@ -87,6 +87,15 @@ def test_a_split_is_the_same_however_many_keys_are_absent(
     assert_same_rows(others, skewed.where("key IS NULL OR key NOT IN (1, 2)"))
 
 
+@pytest.mark.parametrize("max_words", [1, 1 << 19])
+def test_possible_matches_lose_no_match(spark, skewed, monkeypatch, max_words):
+    monkeypatch.setattr(joins, "_MAX_WORDS", max_words)
+    wanted = spark.range(200).selectExpr("nullif(id, 0) AS key")
+    matches = "key IS NULL OR key BETWEEN 1 AND 199"
+    found = joins.possible_matches(skewed, wanted, "key")
+    assert_same_rows(found.where(matches), skewed.where(matches))
+
+
 def test_null_matches_null_but_not_empty_text(spark):
     rows, table = texts(spark, k=[None, "", "x"]), texts(spark, k=[None], v=["found"])
     assert tuples(lookup(rows, table, ["k"])) == [("", None), ("x", None), (None, "found")]
