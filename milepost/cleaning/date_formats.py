@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost.domains import Sources
 from milepost.functions.dates import as_date, as_date_in_any
 from milepost.operators.frames import stack
-from milepost.operators.joins import lookup
+from milepost.operators.joins import is_broadcast, lookup
 from milepost.runtime.scratch import stage
 
 logger = logging.getLogger(__name__)
@@ -36,6 +36,7 @@ _FIELD_ORDERS = (
     ("MM", "dd", "yyyy"),
     ("yyyy", "dd", "MM"),
 )
+_READINGS = {f"_reading_{no}": order for no, order in enumerate(_FIELD_ORDERS)}
 
 # Eight digits, or three groups with the same mark between them and the year at one end; then an
 # optional time.
@@ -58,7 +59,10 @@ class DateReading:
     month_first: bool = True
 
     def standardize(self, sources: Sources) -> Sources:
-        """The days that can be read, as ISO. Guessing adds each row's ``file_format``."""
+        """The days that can be read, as ISO. Guessing adds each row's ``file_format``.
+
+        A load reads its sources many times, so rows with guessed days are staged.
+        """
         return {
             name: self._standardize(rows) if _DAY in rows.columns else rows
             for name, rows in sources.items()
@@ -71,7 +75,7 @@ class DateReading:
             return rows
         read = guess_dates(rows, _DAY, [_FILE], self.month_first)
         rewritten = read.withColumn(_DAY, F.coalesce(F.col("data").cast("string"), _DAY))
-        return rewritten.select(*rows.columns, "file_format")
+        return stage(rewritten.select(*rows.columns, "file_format"))
 
 
 def describe_dates(sources: Sources) -> DataFrame:
@@ -123,16 +127,21 @@ def guess_dates(
     Adds ``data``; ``date_format``, by which the row was read; ``file_format``, the one that reads
     most of the file; and ``ambiguous``, true where another order fits the layout just as well.
     """
-    shaped = _with_layout(rows, name)
+    spellings = stage(rows.groupBy(*file_columns, name).count())
+    texts = stage(_with_readings(spellings.select(name).distinct(), name))
+
+    def shaped(table: DataFrame) -> DataFrame:
+        # Days repeat, so each text is read once, unless times of day make the texts too many.
+        return lookup(table, texts, [name]) if is_broadcast(texts) else _with_readings(table, name)
+
     keys = [*file_columns, "_mark", "_year_first"]
-    spellings = _with_layout(rows.groupBy(*file_columns, name).count(), name)
-    support = ", ".join(f"sum(if({_read(order)} IS NULL, 0, count))" for order in _FIELD_ORDERS)
-    votes = spellings.groupBy(*keys).agg(F.expr(f"array({support}) AS _votes"))
+    support = ", ".join(f"sum(if({reading} IS NULL, 0, count))" for reading in _READINGS)
+    votes = shaped(spellings).groupBy(*keys).agg(F.expr(f"array({support}) AS _votes"))
     layouts = stage(_elect(votes, keys, file_columns, month_first))
     files = layouts.select(*file_columns, "file_format").distinct()
-    by_layout = lookup(shaped, layouts.drop("file_format"), keys)
+    by_layout = lookup(shaped(rows), layouts.drop("file_format"), keys)
     decided = lookup(by_layout, files, file_columns, keys_from=rows)
-    readings = " ".join(f"WHEN {no} THEN {_read(order)}" for no, order in enumerate(_FIELD_ORDERS))
+    readings = " ".join(f"WHEN {no} THEN {reading}" for no, reading in enumerate(_READINGS))
     was_read = F.col("data").isNotNull()
     return decided.withColumn("data", F.expr(f"CASE _order {readings} END")).select(
         *rows.columns,
@@ -152,6 +161,12 @@ def _with_layout(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _with_readings(rows: DataFrame, name: str) -> DataFrame:
+    """Add the text's layout, and the day that it names in each order of fields."""
+    readings = {reading: F.expr(_read(order)) for reading, order in _READINGS.items()}
+    return _with_layout(rows, name).withColumns(readings).drop("_day")
+
+
 def _read(order: Sequence[str]) -> str:
     """SQL for the day that ``_day`` names if its fields stand in this order.
 

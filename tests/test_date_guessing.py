@@ -2,10 +2,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from milepost.cleaning.date_formats import guess_dates
+from milepost.cleaning.date_formats import DateReading, guess_dates
 from milepost.cleaning.queries import date_format_guessing, multi_format_dates
 from milepost.operators.frames import small_table
-from tests.builders import tuples
+from tests.builders import example_sources, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -52,3 +52,20 @@ def test_guessing_finds_the_days_that_the_known_formats_find(spark, medium_table
     guessed = date_format_guessing(spark, medium_tables).where("table_name = 'acidentes'")
     known = multi_format_dates(spark, medium_tables)
     assert_same_rows(guessed.select("row_id", "data"), known.select("row_id", "data"))
+
+
+def test_guessed_days_are_not_worked_out_again_by_every_reader(spark, capsys):
+    day_first = {"data_acidente": "25/03/2023", "source_relative_path": "day_first.csv"}
+    sources = example_sources(spark, acidentes=[day_first])
+    rows = DateReading(guess=True).standardize({"acidentes": sources["acidentes"]})["acidentes"]
+    assert tuples(rows, "data_acidente", "file_format")[-1] == ("2023-03-25", "dd/MM/yyyy")
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "regexp" not in plan and "Join" not in plan
+
+
+def test_texts_too_many_to_broadcast_are_read_alike(spark, configure):
+    files = {"a": ["25/03/2023 08:15", "04/03/2023", "20230102", "x", None], None: ["04/03/2023"]}
+    expected = guess(spark, files)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert guess(spark, files) == expected
