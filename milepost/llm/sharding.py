@@ -17,10 +17,14 @@ from milepost.llm.words import scramble
 from milepost.llm.workers import arrow_function
 from milepost.operators.ordering import number_rows
 from milepost.runtime.filesystem import escape_glob
+from milepost.runtime.scratch import scratch_scope, short_lived_shuffles
 
 _ROUNDS = 8
 _ADDED = ("row_no", "shard", "slot")
 
+# Texts take about a third less room than with Snappy, Spark's usual codec.
+_TEXT_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class ShardLayout:
@@ -93,7 +97,8 @@ def assign_shards(
     """
     packed = rows.select(F.struct(*columns_except(rows, _ADDED)).alias("row"))
     order = [F.col("row")[name].asc_nulls_last() for name in order_by]
-    numbered = number_rows(packed, [*order, F.xxhash64(F.to_json("row"))], "row_no", start=0)
+    content = F.xxhash64(F.to_json("row"))
+    numbered = number_rows(packed, [*order, content], "row_no", start=0, compression=_TEXT_CODEC)
     layout = ShardLayout(numbered.count(), n_shards, seed)
 
     def locate(row_numbers: pa.Array) -> pa.Array:
@@ -104,10 +109,18 @@ def assign_shards(
     return numbered.withColumn("place", place).select("row.*", "row_no", "place.*")
 
 
-def write_shards(rows: DataFrame, path: str, n_shards: int, seed: int = 0) -> DataFrame:
+def write_shards(
+    rows: DataFrame, path: str, n_shards: int, seed: int = 0, compression: str = _TEXT_CODEC
+) -> DataFrame:
     """Write ``rows`` to a new folder as ``shard=<n>``. Many tasks share a large shard; its files
     in name order hold its slots in order. Returns the rows as they read back from the folder.
+
+    The rows are shuffled to be numbered, staged, and shuffled again to be placed. The first
+    shuffle is freed before the second is written, and only the shards outlast the call.
     """
-    placed = assign_shards(rows, n_shards, seed).repartitionByRange("shard", "slot")
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return rows.sparkSession.read.schema(placed.schema).parquet(escape_glob(path))
+    spark = rows.sparkSession
+    with scratch_scope(spark), short_lived_shuffles(spark):
+        placed = assign_shards(rows, n_shards, seed).repartitionByRange("shard", "slot")
+        writer = placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+        writer.parquet(path, compression=compression)
+    return spark.read.schema(placed.schema).parquet(escape_glob(path))

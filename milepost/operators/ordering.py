@@ -28,16 +28,22 @@ def nulls_last(names: Sequence[str], descending: Collection[str] = ()) -> list[C
     ]
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    start: int = 1,
+    compression: str | None = None,
+) -> DataFrame:
     """Prepend a gap-free ``bigint`` that counts from ``start`` in the given order.
 
     A window without a partition would move every row to one task. Instead the rows are sorted
     into ranges and numbered within each, and the sizes of the earlier ranges are added. Range
     bounds are sampled anew by every run of a sort, so the sorted rows are staged before they
-    are counted. Only one count per range leaves the cluster.
+    are counted, with ``compression`` if given. Only one count per range leaves the cluster.
     """
     placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-    staged, seen = stage_and_measure(placed, last=F.max("_place"))
+    staged, seen = stage_and_measure(placed, compression=compression, last=F.max("_place"))
     range_no = f"int(shiftright(_place, {ROW_BITS}))"
     last_range = (seen["last"] or 0) >> ROW_BITS
     sizes = dict(staged.groupBy(F.expr(range_no)).count().collect()) if last_range else {}

@@ -28,6 +28,8 @@ COMPACT_PARQUET = {
     "compression": "zstd",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -95,23 +97,42 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a query's shuffle files are freed as soon as it ends.
+
+    Otherwise they stay until the next garbage collection. This holds for the whole session, and a
+    DataFrame that runs a second time has to shuffle again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        elif before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stage(rows: DataFrame, compact: bool = False, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage.
 
-    ``compact`` suits rows that consist of whole numbers.
+    ``compact`` suits rows that consist of whole numbers. ``compression`` names a Parquet codec.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     writer = rows.write.options(**(COMPACT_PARQUET if compact else {}))
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def stage_and_measure(
-    rows: DataFrame, compact: bool = False, **metrics: Column
+    rows: DataFrame, compact: bool = False, compression: str | None = None, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    staged = stage(rows.observe(observation, *named), compact)
+    staged = stage(rows.observe(observation, *named), compact, compression)
     return staged, observation.get

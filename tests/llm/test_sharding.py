@@ -1,15 +1,42 @@
 from __future__ import annotations
 
+import random
+import time
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from milepost.llm import queries
 from milepost.llm.sharding import ShardLayout, assign_shards, write_shards
+from milepost.runtime.scratch import shared_folder
 from tests.builders import tuples
-from tests.llm.corpus import documents, in_order, odd_documents, odd_rows
+from tests.llm.corpus import documents, in_order, odd_documents, odd_rows, prose
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def staged_files(spark: SparkSession) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).rglob("*.parquet"))
+
+
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+
+def lasting_shuffle_files(spark: SparkSession, known: set[Path]) -> set[Path]:
+    """Those beyond the ``known``, once Spark has had time to remove them in the background."""
+    deadline = time.monotonic() + 10
+    while (new := shuffle_files(spark) - known) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return new
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 3, 16, 17, 1000, 4097])
@@ -69,5 +96,49 @@ def test_written_shards_are_in_slot_order_and_computable(spark, tmp_path, as_if_
     assert stored == list(ShardLayout(200, 2, seed=5).rows_at(1, np.arange(100)))
 
 
+def test_staged_rows_and_shards_take_well_under_two_copies(spark, tmp_path, monkeypatch):
+    chance, source = random.Random(1), tmp_path / "documents.parquet"
+    texts = [prose(chance, 300) for _ in range(2_000)]
+    pq.write_table(pa.table({"doc_id": range(2_000), "text": texts}), source)
+    sizes, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        write(writer, path, **options)
+        sizes.extend(file.stat().st_size for file in Path(urlparse(path).path).rglob("*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    stored = write_shards(spark.read.parquet(str(source)), str(tmp_path / "s"), 4)
+    assert tuples(stored, "doc_id", "text") == list(enumerate(texts))
+    assert 0 < sum(sizes) < 1.5 * source.stat().st_size
+
+
+def test_shuffles_and_staged_rows_are_freed_once_used(spark, tmp_path, monkeypatch):
+    staged, shuffled = staged_files(spark), shuffle_files(spark)
+    held, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        held.append(lasting_shuffle_files(spark, shuffled))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    stored = write_shards(documents(spark, odd_rows()), str(tmp_path / "s"), 3)
+    assert held and not any(held)
+    assert staged_files(spark) <= staged and not lasting_shuffle_files(spark, shuffled)
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    assert in_order(stored.select("doc_id", "text", "source").collect()) == in_order(odd_rows())
+
+
+def test_a_refused_write_leaves_the_folder_and_the_session_as_they_were(spark, tmp_path, request):
+    (tmp_path / "other").write_text("kept")
+    staged = staged_files(spark)
+    spark.conf.set(SHUFFLE_CLEANUP, "false")
+    request.addfinalizer(lambda: spark.conf.unset(SHUFFLE_CLEANUP))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(documents(spark, [(1, "x")]), str(tmp_path), 2)
+    assert [file.name for file in tmp_path.iterdir()] == ["other"]
+    assert staged_files(spark) <= staged
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 3).isEmpty()
