@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.domains import ACCIDENTS, LOCALITIES, VEHICLES, Domain
@@ -19,18 +20,29 @@ from tests.builders import FIRST, SECOND, example_sources, tuples
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
-    """Totals over the stages that run inside the block, filled in on leaving it."""
+    """Totals over the stages that run inside the block, filled in on leaving it.
+
+    A long session forgets its skipped stages first, and then the oldest. So while a marker stage
+    from the start of the block is remembered, a forgotten stage is one that did no work.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
+        spark.range(0, 1, numPartitions=1).collect()
         yield totals
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+    marker, *stage_ids = sorted({stage_id for job in jobs for stage_id in job.stageIds})
+    for stage_id in stage_ids:
+        try:
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError:
+            if tracker.getStageInfo(marker) and not tracker.getStageInfo(stage_id):
+                continue
+            raise
         totals.update(
             shuffled_rows=stage.shuffleWriteRecords(),
             written_rows=stage.outputRecords(),
